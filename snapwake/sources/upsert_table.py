@@ -1,0 +1,62 @@
+"""A table of the latest row per key that takes small batches cheaply."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapwake.operators.keys import latest_rows
+from snapwake.sources.tables import PartitionedTable
+
+_SEGMENT = "segment"
+
+
+class UpsertTable:
+    """Keeps, per key, the row that is greatest in `order`, in whatever order rows come.
+
+    Rewriting a large table for every small batch would cost far more than the batch. So a batch
+    is stored as a partition of its own and reads pick the winners. All partitions are merged into
+    one when the later ones have outgrown the first, or when there are `max_segments` of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_segments: int = 64,
+    ):
+        self._table = PartitionedTable(spark, path, [_SEGMENT])
+        self._keys = keys
+        self._order = order
+        self._max_segments = max_segments
+
+    def read(self) -> DataFrame | None:
+        """The latest row of every key; None before the first upsert."""
+        rows = self._stored_rows()
+        is_merged = len(self._table.partitions()) <= 1
+        return rows if is_merged else latest_rows(rows, self._keys, self._order)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Take in a batch. Taking it in again changes nothing."""
+        self._table.recover()
+        segments = sorted(map(int, self._table.partitions()))
+        merged = segments if self._is_time_to_merge(segments) else []
+        if merged:
+            rows = rows.unionByName(self._stored_rows())
+        winners = latest_rows(rows, self._keys, self._order)
+        segment = max(segments, default=0) + 1
+        self._table.replace(winners.withColumn(_SEGMENT, F.lit(segment)), clearing=merged)
+
+    def _stored_rows(self) -> DataFrame | None:
+        rows = self._table.read()
+        return None if rows is None else rows.drop(_SEGMENT)
+
+    def _is_time_to_merge(self, segments: list[int]) -> bool:
+        if len(segments) < 2:
+            return False
+        first, *later = map(self._table.partition_bytes, segments)
+        return sum(later) >= first or len(segments) >= self._max_segments
