@@ -103,7 +103,8 @@ def long_text_change_files(
 
 
 def command_line_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run both catalogs through the command line; list each run's outputs with size and columns."""
+    """Run both catalogs through the command line, and list each run's outputs with their size and
+    columns. After the first run, only change files with records are listed."""
     folder = job_folder(spark, work_dir)
     config = FEEDS_FOLDER / "trade_catalog.yaml"
     feed = load_feed(config, folder)
@@ -117,7 +118,9 @@ def command_line_run(spark: SparkSession, data_dir: str, work_dir: str | None =
         outputs = {files.file_name(kind): files.read_class(kind) for kind in files.present()}
         outputs["state"] = store.read_state().rows
         for name, rows in outputs.items():
-            listing.append((run_no, name, rows.count(), ",".join(rows.columns)))
+            row_count = rows.count()
+            if row_count or run_no == 1 or name == "state":
+                listing.append((run_no, name, row_count, ",".join(rows.columns)))
     schema = "run_no int, output_name string, row_count bigint, column_names string"
     return local_table(spark, listing, schema)
 

@@ -17,7 +17,7 @@ from snapwake.layout import HashMode, Layout
 
 # The ways in which YAML spells its booleans; a flag without a value is false.
 _TRUE_WORDS = ("true", "yes", "on")
-_FALSE_WORDS = ("false", "no", "off", "null", "~", "")
+_FALSE_WORDS = ("false", "no", "off", "null", "~")
 
 _Choice = TypeVar("_Choice", bound=StrEnum)
 
@@ -177,7 +177,7 @@ class _Settings:
         return value
 
     def flag(self, key: str, default: bool = False) -> bool:
-        word = str(self._unread.pop(key, default)).lower()
+        word = str(self._unread.pop(key, default) or False).lower()
         if word not in _TRUE_WORDS + _FALSE_WORDS:
             raise ConfigError(f"{key} of {self._where} must be true or false")
         return word in _TRUE_WORDS

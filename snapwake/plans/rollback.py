@@ -18,9 +18,12 @@ def roll_back(feed: Feed, store: FileStore) -> DataFrame:
     The archived state returns by a rename, and the snapshots are not compared again: inserts and
     deletes trade places, and only the keys that were updated are looked up in the archive. The
     undoing changes get change files and a run number of their own, and are returned. Calling this
-    again undoes the run before.
+    again undoes the run before, unless there is a stopped rollback to finish.
     """
-    store.recover()
+    resumed = store.recover_restore()
+    if resumed is not None:
+        return from_outcome(resumed, feed.layout)
+
     outcome = store.read_outcome()
     opposite = F.when(is_class(INSERT), DELETE).otherwise(INSERT)
     undo = outcome.where(is_class(INSERT, DELETE)).withColumn(CHANGE_TYPE, opposite)

@@ -26,6 +26,7 @@ from snapwake.sources.journal import Commit
 from snapwake.sources.scratch import local_table
 
 _LINE_END = "\n"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Sorts rows into folders while they are written, under a name that no feed has a use for.
 CLASS_FOLDER = "snapwake_change_class"
@@ -63,7 +64,9 @@ def read_csv(
         reader = reader.option("lineSep", csv.line_separator)
     if not csv.header:
         return reader.schema(text_schema(columns)).csv(path)
-    rows = reader.option("enforceSchema", False).csv(path)
+    rows = reader.csv(path)
+    if len(rows.inputFiles()) > 1:
+        rows = reader.schema(rows.schema).option("enforceSchema", False).csv(path)
     return rows if columns is None else select_configured(rows, columns)
 
 
@@ -88,13 +91,21 @@ def _writer(rows: DataFrame, csv: CsvFormat) -> DataFrameWriter:
         lineSep=_LINE_END,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        # A lone null would be an empty line, which readers skip.
-        quoteAll=len(set(rows.columns) - {CLASS_FOLDER}) == 1,
+        quoteAll=_needs_all_quoted(flat.drop(CLASS_FOLDER), csv),
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
 
 
+def _needs_all_quoted(rows: DataFrame, csv: CsvFormat) -> bool:
+    """Whether readers would lose something: a lone null, which makes an empty line, or a value's
+    leading byte order mark at the very start of a file."""
+    if len(rows.columns) == 1:
+        return True
+    first = named(rows.columns)[0].cast("string")
+    return not csv.header and not rows.where(first.startswith(_BYTE_ORDER_MARK)).isEmpty()
+
+
 class ChangeFiles:
     """The outputs of one run: `<prefix>_inserted`, `<prefix>_updated` and `<prefix>_deleted`.
 
@@ -153,9 +164,9 @@ class ChangeFiles:
         if not change_types:
             return
         outbox = posixpath.dirname(self.paths[change_types[0]])
-        part_format = replace(self._csv, header=False) if self._csv.single_file else self._csv
+        writer = _writer(changes, self._csv).partitionBy(CLASS_FOLDER)
         with WorkFolder(self._files, outbox, "_writing") as work:
-            _writer(changes, part_format).partitionBy(CLASS_FOLDER).csv(f"{work}/parts")
+            writer.csv(f"{work}/parts", header=self._csv.header and not self._csv.single_file)
             for change_type in change_types:
                 output = self._assemble(work, change_type)
                 hidden = f"{outbox}/_{CLASS_NAMES[change_type]}-{commit.name}"

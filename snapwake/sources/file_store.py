@@ -29,6 +29,8 @@ AFTER_CHANGES = "after_changes"
 # The points that a publication passes, in order.
 PUBLICATION_STEPS = (AFTER_CHANGES, AFTER_STAGING, DURING_PUBLISH)
 
+_UNDO = "undo"
+
 
 class FileStore:
     """Keeps a feed at the paths of its configuration.
@@ -119,9 +121,20 @@ class FileStore:
         """
         archived = f"{self._last_run_folder()}/{REPLACED}"
         with self._journal.commit() as commit:
-            self._write_classes(commit, undo, f"{commit.folder}/undo", initial_load=False)
+            self._write_classes(commit, undo, f"{commit.folder}/{_UNDO}", initial_load=False)
+            write_manifest(self._files, f"{commit.folder}/{_UNDO}", commit, undo.schema, {})
             self._table.plan_swap(commit, archived if self._files.exists(archived) else None)
-        return self._spark.read.schema(undo.schema).parquet(f"{commit.folder}/undo")
+        return self._undo_of(commit)
+
+    def recover_restore(self) -> DataFrame | None:
+        """Finish whatever was stopped while publishing; if it was a restore, return its `undo`."""
+        commit = self._table.recover()
+        return self._undo_of(commit) if commit else None
+
+    def _undo_of(self, commit: Commit) -> DataFrame | None:
+        folder = f"{commit.folder}/{_UNDO}"
+        manifest = read_manifest(self._files, folder)
+        return read_parquet(self._spark, folder, manifest) if manifest else None
 
     def _state_at(self, path: str) -> State | None:
         if not self._files.exists(path):

@@ -27,6 +27,14 @@ def read_manifest(files: Files, folder: str) -> dict:
     return files.read_json(f"{folder}/{MANIFEST}") or {}
 
 
+def write_manifest(
+    files: Files, folder: str, commit: Commit, schema: StructType, notes: dict
+) -> None:
+    """Describe a prepared folder."""
+    content = {"commit": commit.name, "schema": schema.jsonValue(), "notes": notes}
+    files.write_json(f"{folder}/{MANIFEST}", content)
+
+
 def read_parquet(spark: SparkSession, folder: str, manifest: dict) -> DataFrame:
     """The rows in a folder, under the schema in its manifest if it has one."""
     reader = spark.read.schema(StructType.fromJson(manifest["schema"])) if manifest else spark.read
@@ -66,10 +74,6 @@ class _JournaledTable:
         written_order = [field["name"] for field in manifest["schema"]["fields"]]
         return read_parquet(self.spark, self.path, manifest).select(named(written_order))
 
-    def _write_manifest(self, folder: str, commit: Commit, schema: StructType, notes: dict) -> None:
-        content = {"commit": commit.name, "schema": schema.jsonValue(), "notes": notes}
-        self.files.write_json(f"{folder}/{MANIFEST}", content)
-
     def _set_aside(self, commit: Commit, path: str, name: str) -> None:
         if self.files.exists(path):
             commit.set_aside(path, name)
@@ -99,7 +103,7 @@ class PublishedTable(_JournaledTable):
         self, commit: Commit, prepared: str, schema: StructType, notes: dict
     ) -> None:
         """Add the staging and publishing of a complete Parquet folder to a commit."""
-        self._write_manifest(prepared, commit, schema, notes)
+        write_manifest(self.files, prepared, commit, schema, notes)
         self._set_aside(commit, self.staging_path, "stale_staging")
         commit.place(prepared, self.staging_path)
         commit.mark(AFTER_STAGING)
@@ -139,7 +143,7 @@ class PartitionedTable(_JournaledTable):
         with self.journal.commit() as commit:
             prepared = f"{commit.folder}/prepared"
             rows.write.partitionBy(*self.partition_by).parquet(prepared)
-            self._write_manifest(prepared, commit, rows.schema, notes or {})
+            write_manifest(self.files, prepared, commit, rows.schema, notes or {})
             if not self.files.exists(self.path):
                 commit.place(prepared, self.path)
                 return

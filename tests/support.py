@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snapwake.booktrade.tables import SCHEMAS, table_path
+from snapwake.sources.files import Files
 
 
 def day(number: int) -> date:
@@ -18,16 +24,65 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(number - 1)
 
 
+def md5_of(*values: str | None) -> str:
+    """The hash of values written together without separator."""
+    return hashlib.md5("".join("null" if v is None else v for v in values).encode()).hexdigest()
+
+
 def bag(rows: DataFrame | list) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def similar_by_brute_force(left: Iterable[str], right: Iterable[str], threshold: float) -> list:
+    """All pairs of texts whose sets of trigrams are that similar, with their similarity."""
+    ours, theirs = (
+        {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in side if len(text) > 2}
+        for side in (left, right)
+    )
+    pairs = ((a, b, len(x & y) / len(x | y)) for a, x in ours.items() for b, y in theirs.items())
+    return [pair for pair in pairs if pair[2] >= threshold]
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_move(number: int) -> Iterator[SimpleNamespace]:
+    """End the block just before its `number`th rename; `happened` tells if it had that many."""
+    stop, real_move = SimpleNamespace(happened=False, moves=0), Files.move
+
+    def move(files: Files, source: str, target: str) -> None:
+        stop.moves += 1
+        if stop.moves == number:
+            raise InterruptedError
+        real_move(files, source, target)
+
+    with mock.patch.object(Files, "move", move):
+        try:
+            yield stop
+        except InterruptedError:
+            stop.happened = True
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the book trade's tables as views."""
     connection = duckdb.connect()
