@@ -22,6 +22,7 @@ from snapwake.sources.tables import (
     PublishedTable,
     read_manifest,
     read_parquet,
+    write_manifest,
 )
 
 AFTER_CHANGES = "after_changes"
