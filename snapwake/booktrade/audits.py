@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwake.booktrade.tables import CATALOG, FORMER_CATALOG, OFFERS, catalogs, load
-from snapwake.changes import NEW, OLD
-from snapwake.functions.columns import unpack
-from snapwake.layout import Layout
+from snapwake.booktrade.tables import (
+    CATALOG,
+    EDITION_CONTENT,
+    FORMER_CATALOG,
+    OFFERS,
+    catalogs,
+    load,
+    offer_series,
+)
 from snapwake.operators import audits
-from snapwake.operators.diff import pair_rows
+from snapwake.operators.history import column_activity
 from snapwake.operators.series import first_and_last
 
-EDITION_CONTENT = Layout(
-    ["edition_id", "isbn_10", "list_price", "page_count", "in_print", "blurb", "modified_at"],
-    keys=["edition_id"],
-    ignored=["modified_at"],
-)
-
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different offers whose seller and sku read the same when written together."""
@@ -32,6 +31,11 @@ def ignored_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ignored_drift(*catalogs(spark, data_dir), CATALOG)
 
 
+def column_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the offers' updates ignoring a column would save, or tracking it would add."""
+    return column_activity(offer_series(spark, data_dir))
+
+
 def state_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the earlier installation's state that were edited after being hashed."""
     return audits.stale_hashes(load(spark, data_dir, "legacy_state"), FORMER_CATALOG)
@@ -40,10 +44,4 @@ def state_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editions for which `modified_at` misses a change or moves without one."""
     dumps = first_and_last(load(spark, data_dir, "edition_extracts"))
-    pairs = pair_rows(*dumps, EDITION_CONTENT, unique=True)
-    return audits.unreliable_timestamps(pairs, EDITION_CONTENT.tracked, "modified_at").select(
-        "new.edition_id",
-        "finding",
-        *unpack(OLD, ["modified_at"], "old_"),
-        *unpack(NEW, ["modified_at"], "new_"),
-    )
+    return audits.unreliable_timestamps(*dumps, EDITION_CONTENT, "modified_at")

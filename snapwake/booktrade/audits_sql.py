@@ -1,9 +1,16 @@
 """What the jobs in `audits` return, in DuckDB SQL."""
 
-from snapwake.booktrade.shared_sql import BOOK_COLUMNS, EDITION_PAIRS, book_pairs, each, joined
+from snapwake.booktrade.shared_sql import (
+    BOOK_COLUMNS,
+    CONTENT,
+    EDITION_PAIRS,
+    OFFER_STEPS,
+    book_pairs,
+    each,
+    joined,
+)
 
 _TRACKED = BOOK_COLUMNS[3:]
-_CONTENT = ("isbn_10", "list_price", "page_count", "in_print", "blurb")
 
 KEY_COLLISION_AUDIT = f"""
 SELECT {joined("seller_id::VARCHAR", "sku")} AS key_text, seller_id, sku,
@@ -41,7 +48,7 @@ FROM legacy_state WHERE NOT (key_hash_ok AND nonkey_hash_ok)
 SILENT_CHANGE_AUDIT = f"""
 WITH compared AS (
     SELECT n.edition_id, o.modified_at AS old_modified_at, n.modified_at AS new_modified_at,
-           {each("o.# IS DISTINCT FROM n.#", _CONTENT, " OR ")} AS changed,
+           {each("o.# IS DISTINCT FROM n.#", CONTENT, " OR ")} AS changed,
            n.modified_at IS NOT NULL AND (o.modified_at IS NULL OR o.modified_at < n.modified_at)
                AS moved
     FROM {EDITION_PAIRS} WHERE o.edition_id = n.edition_id)
@@ -49,3 +56,20 @@ SELECT edition_id, if(changed, 'silent_change', 'empty_touch') AS finding,
        old_modified_at, new_modified_at
 FROM compared WHERE changed <> moved
 """
+
+_COLUMN_ACTIVITY = """
+SELECT '#' AS column_name, '#' IN ('price', 'qty_in_stock') AS is_tracked,
+       count(*) AS compared_rows, count(*) FILTER ('#' IN changed) AS changed_rows,
+       count(*) FILTER ('#' IN changed AND NOT list_has_any(
+           [name FOR name IN changed IF name <> '#'], ['price', 'qty_in_stock'])) AS decisive_rows
+FROM compared"""
+
+_OFFER_VALUES = ("isbn_10", "price", "qty_in_stock", "seller_note")
+
+COLUMN_ROLE_AUDIT = f"""
+WITH {OFFER_STEPS}, compared AS (
+    SELECT [{each("if(o.# IS DISTINCT FROM n.#, '#', '')", _OFFER_VALUES)}] AS changed
+    FROM offers o JOIN offers n
+      ON o.next_date = n.extract_date AND o.seller_id = n.seller_id AND o.sku = n.sku)
+{each(_COLUMN_ACTIVITY, _OFFER_VALUES, " UNION ALL ")}
+"""

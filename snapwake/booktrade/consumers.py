@@ -24,7 +24,9 @@ from snapwake.sources.scratch import materialize
 from snapwake.sources.tables import PublishedTable
 
 
-def change_events_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def change_events_json(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write each change of the catalog as a JSON event, and return the events read back."""
     path = f"{job_folder(spark, work_dir)}/events"
     write_events(book_pairs(spark, data_dir), CATALOG, path)

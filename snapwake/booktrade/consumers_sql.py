@@ -1,6 +1,13 @@
 """What the jobs in `consumers` return, in DuckDB SQL. JSON text has no single right spelling."""
 
-from snapwake.booktrade.shared_sql import BOOK, BOOK_COLUMNS, PATCHES, each, single_books, through_csv
+from snapwake.booktrade.shared_sql import (
+    BOOK,
+    BOOK_COLUMNS,
+    PATCHES,
+    each,
+    single_books,
+    through_csv,
+)
 
 REPLICA_SYNC = f"""
 WITH {single_books(through_csv("catalog_old"), through_csv("catalog_new"))}
@@ -14,7 +21,8 @@ UNION ALL SELECT *, NULL FROM catalog_old ANTI JOIN winners USING (isbn_10)
 """
 
 _THREE_VALUES = """
-    SELECT isbn_10, '#' AS column_name, old_# AS base_value, new_# AS extract_value, # AS patch_value
+    SELECT isbn_10, '#' AS column_name, old_# AS base_value, new_# AS extract_value,
+           # AS patch_value
     FROM books JOIN winners USING (isbn_10) WHERE change_type IN ('U', 'N') AND op_code <> 'D'"""
 
 THREE_WAY_CONFLICTS = f"""

@@ -7,7 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwake.booktrade.tables import CATALOG, OFFERS, book_pairs, catalogs, load, normal_isbn
+from snapwake.booktrade.tables import (
+    CATALOG,
+    EDITION_CONTENT,
+    OFFERS,
+    book_pairs,
+    catalogs,
+    load,
+    normal_isbn,
+)
 from snapwake.changes import CHANGE_TYPE, REPORTED, is_class
 from snapwake.functions import equality
 from snapwake.functions.hashing import with_hashes
@@ -69,6 +77,22 @@ def unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.unchanged_rows(*catalogs(spark, data_dir), CATALOG)
 
 
+def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as a run would store it, in which unchanged books keep their old titles."""
+    return diff.next_snapshot(*catalogs(spark, data_dir), CATALOG)
+
+
+def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact size of each class, as a dry run that shuffles only keys and hashes."""
+    return diff.count_changes(*catalogs(spark, data_dir), CATALOG)
+
+
+def wide_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed editions with their whole blurbs, found without shuffling any blurb."""
+    dumps = first_and_last(load(spark, data_dir, "edition_extracts"))
+    return diff.changes_by_hash(*dumps, EDITION_CONTENT)
+
+
 def publisher_change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the catalog's changes per publisher and in total."""
     return diff.count_changes_by(*catalogs(spark, data_dir), CATALOG, "publisher")

@@ -4,6 +4,7 @@ from snapwake.booktrade.shared_sql import (
     BOOK,
     BOOK_COLUMNS,
     CLASS_COUNTS,
+    CONTENT,
     EDITION_PAIRS,
     book_pairs,
     dump,
@@ -31,6 +32,21 @@ UPDATED_ROWS = f"SELECT {each('new_# AS #')} FROM ({CHANGE_FEED}) WHERE change_t
 DELETED_ROWS = f"SELECT {each('old_# AS #')} FROM ({CHANGE_FEED}) WHERE change_type = 'D'"
 UNCHANGED_ROWS = f"SELECT {each('old_# AS #')} FROM ({CHANGE_FEED}) WHERE change_type = 'N'"
 
+NEXT_SNAPSHOT = f"""
+SELECT {each("new_# AS #")} FROM ({CHANGE_FEED}) WHERE change_type IN ('I', 'U')
+UNION ALL {UNCHANGED_ROWS}
+"""
+
+CHANGE_COUNTS = f"SELECT {CLASS_COUNTS} FROM ({CHANGE_FEED})"
+
+WIDE_ROW_CHANGES = f"""
+SELECT CASE WHEN o.edition_id IS NULL THEN 'I' WHEN n.edition_id IS NULL THEN 'D'
+            ELSE 'U' END AS change_type,
+       {each("if(n.edition_id IS NULL, o.#, n.#) AS #", ("edition_id", *CONTENT, "modified_at"))}
+FROM {EDITION_PAIRS}
+WHERE {each("o.# IS DISTINCT FROM n.#", ("edition_id", *CONTENT), " OR ")}
+"""
+
 PUBLISHER_CHANGE_ROLLUP = f"""
 WITH {book_pairs()}
 SELECT if(change_type = 'D', old_publisher, new_publisher) AS publisher, false AS is_total,

@@ -14,7 +14,7 @@ from snapwake.functions.text import dollars_as_cents, whole_number
 from snapwake.functions.times import utc_date
 from snapwake.operators import history
 from snapwake.operators.series import RUN
-from snapwake.operators.skew import lookup
+from snapwake.operators.skew import measured_lookup
 from snapwake.plans.change_log import ChangeLog, LoggedState
 from snapwake.plans.running_totals import RunningTotals
 from snapwake.plans.tombstones import TombstoneState
@@ -43,7 +43,7 @@ def backfill_runs(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def partitioned_change_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write all days' changes of price and quantity in folders by date and class; read them back."""
+    """Log all changes of price and quantity in folders by date and class, and read them back."""
     offers = offer_series(spark, data_dir).tracked_only()
     log = ChangeLog(spark, f"{job_folder(spark, work_dir)}/changes", offers.layout)
     log.write(offers.changes(), offers.runs)
@@ -55,9 +55,8 @@ def state_as_of(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     offers = offer_series(spark, data_dir).keeping([*OFFERS.tracked, "seller_note"])
     log = ChangeLog(spark, f"{job_folder(spark, work_dir)}/changes", offers.layout)
     log.write(offers.changes(), offers.runs)
-    return log.state_as_of(
-        [first + timedelta(days) for first in offers.runs[:1] for days in AS_OF_DAYS_AFTER_FIRST_RUN]
-    )
+    delays = [timedelta(days) for days in AS_OF_DAYS_AFTER_FIRST_RUN]
+    return log.state_as_of([first + delay for first in offers.runs[:1] for delay in delays])
 
 
 def version_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -116,11 +115,17 @@ def significant_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that were reported wrongly, or not at all, because a file came after its day."""
     offers = offer_series(spark, data_dir)
-    received = load(spark, data_dir, "offer_deliveries").select(
-        "delivery_id", utc_date(F.col("received_at")).alias("received_on")
+    loads = ["delivery_id", RUN]
+    received = load(spark, data_dir, "offer_deliveries").select("delivery_id", "received_at")
+    late_loads = (
+        offers.rows.select(loads)
+        .distinct()
+        .join(received, "delivery_id")
+        .where(utc_date(F.col("received_at")) > F.col(RUN))
+        .select(*loads, F.lit(True).alias("is_late"))
     )
-    dated = replace(offers, rows=lookup(offers.rows, received, ["delivery_id"]))
-    return history.restatements(dated, is_late=F.col("received_on") > F.col(RUN))
+    marked = replace(offers, rows=measured_lookup(offers.rows, late_loads, loads))
+    return history.restatements(marked, F.col("is_late"))
 
 
 def _stock_value(offer: Column) -> Column:

@@ -81,7 +81,8 @@ WITH {OFFER_STEPS},
 totals AS (
     SELECT seller_id, extract_date, next_date, count(*) AS n,
            sum({cents("price")} * CASE WHEN regexp_full_match(qty_in_stock, '[0-9]{{1,9}}')
-                                       THEN qty_in_stock::BIGINT END)::DECIMAL(30, 0) * 0.01 AS worth
+                                       THEN qty_in_stock::BIGINT END
+           )::DECIMAL(30, 0) * 0.01 AS worth
     FROM offers GROUP BY ALL)
 SELECT c.seller_id, c.extract_date, coalesce(n.n, 0) AS offer_count,
        (coalesce(n.worth, 0) - coalesce(o.worth, 0))::DECIMAL(38, 2) AS value_delta,

@@ -5,9 +5,11 @@ from snapwake.booktrade.shared_sql import BOOK_COLUMNS, each, single_books
 REKEYED_ROWS = f"""
 WITH {single_books()},
 gone AS (
-    FROM books WHERE change_type = 'D' QUALIFY count(*) OVER (PARTITION BY old_title, old_author) = 1),
+    FROM books WHERE change_type = 'D'
+    QUALIFY count(*) OVER (PARTITION BY old_title, old_author) = 1),
 come AS (
-    FROM books WHERE change_type = 'I' QUALIFY count(*) OVER (PARTITION BY new_title, new_author) = 1)
+    FROM books WHERE change_type = 'I'
+    QUALIFY count(*) OVER (PARTITION BY new_title, new_author) = 1)
 SELECT o.isbn_10 AS old_isbn, n.isbn_10 AS new_isbn, o.old_title AS title, o.old_author AS author,
        {each("o.old_# IS DISTINCT FROM n.new_#", BOOK_COLUMNS[3:], " OR ")} AS tracked_changed
 FROM gone o JOIN come n ON o.old_title = n.new_title AND o.old_author = n.new_author

@@ -9,7 +9,6 @@ from snapwake.booktrade.tables import CATALOG, SELLER, catalogs, job_folder, loa
 from snapwake.operators.config_checks import find_problems, resolve_columns
 from snapwake.operators.history import group_checksums
 from snapwake.operators.profiles import compare_profiles, key_candidates, reconcile_deliveries
-from snapwake.operators.series import RUN
 from snapwake.sources import raw_lines
 from snapwake.sources.tables import PublishedTable
 
@@ -75,4 +74,4 @@ def extract_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_candidate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each combination of four columns would key a day's offers."""
     offers = load(spark, data_dir, "offer_extracts")
-    return key_candidates(offers, ["seller_id", "sku", "isbn_10", "price"], within=[RUN])
+    return key_candidates(offers, ["seller_id", "sku", "isbn_10", "price"])

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from snapwake.booktrade.tables import CATALOG, normal_isbn
 from snapwake.changes import NEW, OLD
 from snapwake.functions.text import empty_to_null, jaccard, trigrams, words
-from snapwake.operators.skew import HotKeys, lookup, pair_join
+from snapwake.operators.skew import HotKeys, lookup, measured_lookup, pair_join
+from snapwake.sources.scratch import materialize
+
+# An entry stands for all rows of one ISBN in one of the two catalogs.
+_ENTRY = "entry"
+_ENTRIES = {OLD: "old_entry", NEW: "new_entry"}
 
-_PAIR = ["old_isbn", "new_isbn"]
 _MOST_TYPOS = 2
 
 
@@ -18,14 +22,25 @@ def describe_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFram
     The rows of an ISBN are folded into one description, `old` or `new`, that has a value wherever
     any of them has. `same_label` is true if some old and some new row agree in title and author.
     """
-    agreeing = _with_equal_label(pairs, old, new).withColumn("same_label", F.lit(True))
-    described = lookup(pairs, agreeing, _PAIR)
-    for side, catalog in ((OLD, old), (NEW, new)):
-        isbn = f"{side}_isbn"
-        values = [F.max(empty_to_null(F.col(name))).alias(name) for name in CATALOG.values]
-        books = catalog.groupBy(F.col("isbn_10").alias(isbn)).agg(F.struct(*values).alias(side))
-        described = lookup(described, books, [isbn], hot=HotKeys.of(pairs, [isbn]))
-    return described
+    both = list(_ENTRIES.values())
+    pairs = pairs.withColumns({_ENTRIES[side]: _entry(side, f"{side}_isbn") for side in _ENTRIES})
+    before, after = (
+        catalog.select(_entry(side, "isbn_10").alias(_ENTRY), *CATALOG.values)
+        for side, catalog in ((OLD, old), (NEW, new))
+    )
+    wanted = pairs.select(F.explode(F.array(*both)).alias(_ENTRY)).distinct()
+    books = materialize(measured_lookup(before.union(after), wanted, [_ENTRY], "inner"), "books")
+
+    values = [F.max(empty_to_null(F.col(name))).alias(name) for name in CATALOG.values]
+    folded = books.rows.groupBy(_ENTRY).agg(F.struct(*values, F.count("*").alias("row_count")))
+    joined = pairs
+    for side, entry in _ENTRIES.items():
+        joined = lookup(joined, folded.toDF(entry, side), [entry], hot=HotKeys.of(pairs, [entry]))
+    described = materialize(joined, "described-pairs")
+
+    agreeing = _with_equal_label(described.rows, books.rows).withColumn("same_label", F.lit(True))
+    often_queued = HotKeys.of(described.rows, both, described.row_count)
+    return lookup(described.rows, agreeing, both, hot=often_queued).drop(*both)
 
 
 def match_features() -> dict[str, Column]:
@@ -55,14 +70,29 @@ def match_features() -> dict[str, Column]:
     }
 
 
-def _with_equal_label(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    label = ["title", "author"]
-    before, after = (
-        catalog.select(F.col("isbn_10").alias(isbn), *label).dropna().distinct()
-        for isbn, catalog in zip(_PAIR, (old, new))
+def _entry(side: str, isbn: str) -> Column:
+    return F.concat(F.lit(f"{side}:"), isbn)
+
+
+def _with_equal_label(described: DataFrame, books: DataFrame) -> DataFrame:
+    """The distinct pairs of entries that have a title and author in common.
+
+    The labels of the smaller entry are looked for in the larger. So a stand-in ISBN that is on
+    many books and in many pairs is not gone through once for each pair.
+    """
+    old, new = _ENTRIES.values()
+    old_is_smaller = F.col(OLD)["row_count"] <= F.col(NEW)["row_count"]
+    searches = described.where(old_is_smaller.isNotNull()).select(
+        old,
+        new,
+        F.when(old_is_smaller, F.col(old)).otherwise(F.col(new)).alias("smaller"),
+        F.when(old_is_smaller, F.col(new)).otherwise(F.col(old)).alias("larger"),
     )
-    expected = pair_join(pairs.select(_PAIR).dropna().distinct(), before, "old_isbn", "inner")
-    return expected.join(after, ["new_isbn", *label], "left_semi").select(_PAIR).distinct()
+    labelled = books.dropna(subset=["title", "author"])
+    labels = labelled.select(_ENTRY, F.struct("title", "author")).distinct()
+    sought = pair_join(searches.distinct(), labels.toDF("smaller", "label"), "smaller", "inner")
+    found = sought.join(labels.toDF("larger", "label"), ["larger", "label"], "left_semi")
+    return found.select(old, new).distinct()
 
 
 def _title_words(title: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import suppress
 from functools import reduce
 
@@ -114,13 +115,13 @@ def command_line_run(spark: SparkSession, data_dir: str, work_dir: str | None =
         extract = export_csv(catalog.toDF(*feed.layout.columns), folder)
         if cli.main([str(config), extract, "--base-dir", folder, "--quiet"], spark):
             raise SnapwakeError(f"the run of {extract} was refused")
-        files = store.change_files()
-        outputs = {files.file_name(kind): files.read_class(kind) for kind in files.present()}
-        outputs["state"] = store.read_state().rows
-        for name, rows in outputs.items():
-            row_count = rows.count()
-            if row_count or run_no == 1 or name == "state":
-                listing.append((run_no, name, row_count, ",".join(rows.columns)))
+        files, state = store.change_files(), store.read_state()
+        listing.append((run_no, "state", state.rows.count(), ",".join(state.rows.columns)))
+        for kind in files.present():
+            # One task would have to read all of such a file, so it was counted as it was written.
+            row_count, header = state.record.counts.of(kind), files.read_class(kind).columns
+            if row_count or run_no == 1:
+                listing.append((run_no, files.file_name(kind), row_count, ",".join(header)))
     schema = "run_no int, output_name string, row_count bigint, column_names string"
     return local_table(spark, listing, schema)
 
@@ -157,7 +158,9 @@ def repeated_extract_run(
     return capture.state().agg(*known, F.count("*").alias("state_after"))
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def restart_after_stop(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A recovery drill: stop the run of the new catalog at each step of publishing, start it
     again, and count the change files and the state. All rows must equal an undisturbed run."""
     folder = job_folder(spark, work_dir)
@@ -192,10 +195,18 @@ def multi_feed_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Run an old and a new extract of catalog, offers and editions side by side, each from its
     YAML file, and count each feed's changes. A feed that failed is logged and has null counts."""
     folder = job_folder(spark, work_dir)
+
+    # Generators, so that an unreadable table fails within its own feed.
+    def whole(*tables: str) -> Iterator[DataFrame]:
+        return (load(spark, data_dir, table) for table in tables)
+
+    def dated(table: str) -> Iterator[DataFrame]:
+        yield from first_and_last(load(spark, data_dir, table))
+
     extracts = {
-        "catalog.yaml": catalogs(spark, data_dir),
-        "offers.yaml": first_and_last(load(spark, data_dir, "offer_extracts")),
-        "editions.yaml": first_and_last(load(spark, data_dir, "edition_extracts")),
+        "catalog.yaml": whole("catalog_old", "catalog_new"),
+        "offers.yaml": dated("offer_extracts"),
+        "editions.yaml": dated("edition_extracts"),
     }
     feeds = [(load_feed(FEEDS_FOLDER / name, folder), both) for name, both in extracts.items()]
     return summarize(spark, run_feeds(spark, feeds)).drop("held", "error")

@@ -78,10 +78,13 @@ def added_column_run(spark: SparkSession, data_dir: str, work_dir: str | None =
     return after.outcome().select("isbn_10", CHANGE_TYPE, *after.feed.layout.values)
 
 
-def duplicate_key_gate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def duplicate_key_gate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Try the new catalog on a feed that refuses repeated ISBNs, and return those that stop it."""
     folder = job_folder(spark, work_dir)
-    capture = Capture(spark, feed_in(folder, "catalog", CATALOG, duplicate_keys=DuplicateKeys.REFUSE))
+    feed = feed_in(folder, "catalog", CATALOG, duplicate_keys=DuplicateKeys.REFUSE)
+    capture = Capture(spark, feed)
     old, new = catalogs(spark, data_dir)
     capture.seed(old)
     try:
@@ -154,6 +157,6 @@ def state_rollback(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def state_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the earlier installation's state without its copies, and show what still conflicts."""
+    """Publish the earlier installation's state without its copies; show what still conflicts."""
     target = PublishedTable(spark, f"{job_folder(spark, work_dir)}/current")
     return repair_state(load(spark, data_dir, "legacy_state"), target)

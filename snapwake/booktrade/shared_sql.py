@@ -25,7 +25,7 @@ def through_csv(table: str, prefix: str = "") -> str:
 
 def dump(table: str, pick: str) -> str:
     """A subquery with the rows of a table's `min` or `max` date."""
-    return f"(SELECT * FROM {table} WHERE extract_date = (SELECT {pick}(extract_date) FROM {table}))"
+    return f"(FROM {table} WHERE extract_date = (SELECT {pick}(extract_date) FROM {table}))"
 
 
 def book_pairs(old: str = "catalog_old", new: str = "catalog_new") -> str:
@@ -50,8 +50,10 @@ SELECT change_type, {each("if(change_type = 'D', old_#, new_#) AS #")}
 FROM pairs WHERE change_type <> 'N'"""
 
 CLASS_COUNTS = """
-    count(*) FILTER (change_type = 'I') AS inserted, count(*) FILTER (change_type = 'U') AS updated,
-    count(*) FILTER (change_type = 'D') AS deleted, count(*) FILTER (change_type = 'N') AS unchanged"""
+    count(*) FILTER (change_type = 'I') AS inserted,
+    count(*) FILTER (change_type = 'U') AS updated,
+    count(*) FILTER (change_type = 'D') AS deleted,
+    count(*) FILTER (change_type = 'N') AS unchanged"""
 
 
 def single_books(
@@ -75,6 +77,9 @@ books AS (
     FULL JOIN (FROM new_rows ANTI JOIN repeated USING (isbn_10)) n ON o.isbn_10 = n.isbn_10)"""
 
 
+# The columns that make up an edition's content.
+CONTENT = ("isbn_10", "list_price", "page_count", "in_print", "blurb")
+
 EDITION_PAIRS = f"""{dump("edition_extracts", "min")} o
 FULL JOIN {dump("edition_extracts", "max")} n ON o.edition_id = n.edition_id"""
 

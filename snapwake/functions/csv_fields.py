@@ -34,4 +34,5 @@ def field_value(field: Column) -> Column:
     """The text that a raw field stands for; null if it is empty."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unescaped).otherwise(field)
+    is_empty = field.isin("", '""')
+    return F.when(is_empty, None).when(field.startswith('"'), unescaped).otherwise(field)

@@ -63,7 +63,8 @@ def score_deliveries(
     for name, (part, whole) in shares.items():
         evidence = F.sum(whole).over(own)
         typical = F.percentile(F.try_divide(part, whole), 0.5).over(own)
-        usual = (typical * evidence + (overall[name] or 0.0) * _PRIOR_KEYS) / (evidence + _PRIOR_KEYS)
+        prior = overall[name] or 0.0
+        usual = (typical * evidence + prior * _PRIOR_KEYS) / (evidence + _PRIOR_KEYS)
         extracts = extracts.withColumn(f"_usual_{name}", usual)
         scores[name] = _excess(part, whole, F.col(f"_usual_{name}"))
 

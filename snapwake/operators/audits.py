@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from snapwake.changes import NEW, OLD
 from snapwake.functions.columns import named, pack, subset, unpack
-from snapwake.functions.hashing import text_of
-from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout
+from snapwake.functions.hashing import hash_of, text_of
+from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, HashMode, Layout
 from snapwake.operators.skew import HotKeys, hot_pairing_rows, pair_join, repeat_rows
 from snapwake.sources.stored_format import fitting_hashes
 
@@ -74,19 +74,28 @@ def stale_hashes(state: DataFrame, layout: Layout) -> DataFrame:
     return checked.where(~(F.col("key_hash_ok") & F.col("nonkey_hash_ok")))
 
 
-def unreliable_timestamps(pairs: DataFrame, content: Sequence[str], timestamp: str) -> DataFrame:
-    """The matched pairs about which a modification time misleads, with the `finding`.
+def unreliable_timestamps(
+    old: DataFrame, new: DataFrame, layout: Layout, timestamp: str
+) -> DataFrame:
+    """The keys of both snapshots, each unique, about which a modification time misleads.
 
-    It is 'silent_change' if `content` changed while the time did not advance, and 'empty_touch'
-    if the time advanced while the content stayed.
+    Gives the key, the `finding`, and the times prefixed `old_` and `new_`. The finding is
+    'silent_change' if a tracked value changed while the time did not advance, and 'empty_touch'
+    if the time advanced while the values stayed. The values are shuffled only as a hash.
     """
-    old, new = F.col(OLD), F.col(NEW)
-    changed = subset(old, content) != subset(new, content)
-    advanced = F.coalesce(new[timestamp] > old[timestamp], new[timestamp].isNotNull())
-    misleading = pairs.where(old.isNotNull() & new.isNotNull() & (changed != advanced))
-    return misleading.withColumn(
-        "finding", F.when(changed, "silent_change").otherwise("empty_touch")
+    old_time, new_time = named(f"{side}_{timestamp}" for side in (OLD, NEW))
+    before, after = (
+        rows.select(
+            *named([*layout.keys, timestamp]),
+            hash_of(rows, layout.tracked, HashMode.FRAMED).alias(f"_{side}_hash"),
+        ).withColumnRenamed(timestamp, f"{side}_{timestamp}")
+        for side, rows in ((OLD, old), (NEW, new))
     )
+    changed = F.col("_old_hash") != F.col("_new_hash")
+    advanced = F.coalesce(new_time > old_time, new_time.isNotNull())
+    finding = F.when(changed, "silent_change").otherwise("empty_touch").alias("finding")
+    misleading = before.join(after, list(layout.keys)).where(changed != advanced)
+    return misleading.select(*named(layout.keys), finding, old_time, new_time)
 
 
 def _unchanged_but_different(

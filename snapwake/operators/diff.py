@@ -1,8 +1,8 @@
 """Comparing two snapshots by key.
 
 Rows match on the joined text of their keys and differ if the joined text of their tracked columns
-does. A key with m old and n new rows stands for m times n pairs. Only `classify` and
-`change_feed`, which show both images, form those pairs; the other operators count partners.
+does. A key with m old and n new rows stands for m times n pairs. Only the operators that return a
+row for every pair form them; the others count partners.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from snapwake.changes import (
     INSERT,
     NEW,
     OLD,
+    REPORTED,
     UNCHANGED,
     UPDATE,
     change_class,
@@ -27,8 +28,15 @@ from snapwake.changes import (
 from snapwake.functions.columns import named, pack, unpack
 from snapwake.functions.equality import Equality
 from snapwake.functions.hashing import hash_of, text_of
-from snapwake.layout import Layout
-from snapwake.operators.skew import HotKeys, lookup, pair_join, repeat_rows, with_group_totals
+from snapwake.layout import HashMode, Layout
+from snapwake.operators.skew import (
+    HotKeys,
+    lookup,
+    measured_lookup,
+    pair_join,
+    repeat_rows,
+    with_group_totals,
+)
 
 _KEY = "_key"
 _IS_NEW = "_is_new"
@@ -63,6 +71,36 @@ def change_feed(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def next_snapshot(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
+    """The rows that a run would store: new ones for inserts and updates, old ones if unchanged."""
+    kept = classify(old, new, layout).where(~is_class(DELETE))
+    image = F.when(is_class(UNCHANGED), F.col(OLD)).otherwise(F.col(NEW))
+    return kept.select(unpack(image, layout.columns))
+
+
+def changes_by_hash(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
+    """The inserted, updated and deleted rows of two snapshots with wide rows and unique keys.
+
+    Gives `change_type` and the new values, or the old ones for a delete. Only keys and hashes are
+    shuffled. The changed keys then pick their rows out in a second scan, which pays if they are
+    few enough to broadcast.
+    """
+    before, after = (
+        rows.select(_key_text(rows, layout), hash_of(rows, layout.tracked, layout.hash_mode))
+        for rows in (old, new)
+    )
+    hashes = before.toDF(_KEY, OLD).join(after.toDF(_KEY, NEW), _KEY, "full")
+    change = change_class(F.col(OLD), F.col(NEW), F.col(OLD) != F.col(NEW))
+    wanted = hashes.select(_KEY, F.col(NEW).isNotNull().alias(_IS_NEW), change.alias(CHANGE_TYPE))
+    sides = (
+        rows.select(_key_text(rows, layout), F.lit(is_new), pack(layout.columns))
+        for is_new, rows in ((False, old), (True, new))
+    )
+    rows = DataFrame.union(*sides).toDF(_KEY, _IS_NEW, _ROW)
+    changed = measured_lookup(rows, wanted.where(is_class(*REPORTED)), [_KEY, _IS_NEW], "inner")
+    return changed.select(CHANGE_TYPE, *unpack(_ROW, layout.columns))
+
+
 def inserted_rows(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
     """The new rows whose key no old row has. Of `old`, only the key columns are read."""
     known = old.select(_key_text(old, layout)).distinct()
@@ -143,6 +181,21 @@ def multiset_diff(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Dat
     return counted.where(F.col("old_copies") != F.col("new_copies"))
 
 
+def same_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether `multiset_diff` would find nothing, told without shuffling a row.
+
+    The rows' hashes are added up on one side and subtracted on the other, in two sums of 60 bits
+    each. Tables that differ leave both at zero about as rarely as two hashes collide.
+    """
+    added, subtracted = (
+        rows.select(hash_of(rows, columns, HashMode.FRAMED), F.lit(sign)).toDF("hash", "sign")
+        for rows, sign in ((left, 1), (right, -1))
+    )
+    numbers = (F.conv(F.substring("hash", at, 15), 16, 10).cast("bigint") for at in (1, 16))
+    sums = [F.sum((number * F.col("sign")).cast("decimal(28,0)")) for number in numbers]
+    return not any(added.union(subtracted).agg(*sums).first())
+
+
 def membership_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that only one side has, with their `change_type` and `row_count` there."""
     return (

@@ -6,6 +6,7 @@ Whatever is computed per key reuses the one shuffle that the series makes.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from snapwake.changes import (
     change_class,
     is_class,
 )
-from snapwake.functions.columns import named, pack, unpack
+from snapwake.functions.columns import named, pack, subset, unpack
 from snapwake.functions.hashing import hash_of
 from snapwake.layout import HashMode
 from snapwake.operators.series import RUN, ExtractSeries, in_run_order, in_runs, transitions
@@ -47,6 +48,32 @@ def control_totals(series: ExtractSeries, raw_rows: DataFrame) -> DataFrame:
     return received.join(totals, RUN, "left").fillna(0)
 
 
+def column_activity(series: ExtractSeries) -> DataFrame:
+    """How much hangs on the role of each column that is not part of the key.
+
+    Gives `column_name`, `is_tracked`, the `compared_rows` that two successive runs both had, the
+    `changed_rows` among them in which the column differs, and the `decisive_rows` in which no
+    other tracked column does. Those are the updates that switching its role would save or add.
+    """
+    layout, old, new = series.layout, F.col(OLD), F.col(NEW)
+
+    def figures(name: str) -> Column:
+        changed = ~old[name].eqNullSafe(new[name])
+        others = [other for other in layout.tracked if other != name]
+        decisive = changed & (subset(old, others) == subset(new, others))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(name in layout.tracked).alias("is_tracked"),
+            F.count("*").alias("compared_rows"),
+            F.count_if(changed).alias("changed_rows"),
+            F.count_if(decisive).alias("decisive_rows"),
+        )
+
+    matched = series.classified().where(is_class(UPDATE, UNCHANGED))
+    columns = matched.agg(F.array(*map(figures, layout.values)).alias("columns"))
+    return columns.select(F.inline("columns"))
+
+
 def net_changes(series: ExtractSeries) -> DataFrame:
     """Fold all changes after the first run into one row per key that had any.
 
@@ -194,8 +221,10 @@ def restatements(series: ExtractSeries, is_late: Column) -> DataFrame:
     """
     keys, order = series.layout.keys, F.col(series.order_column)
     values = pack(series.layout.tracked)
-    snapshots = series.rows.groupBy(*named(keys), RUN).agg(
-        F.max_by(values, F.when(~is_late.eqNullSafe(True), order)).alias("reported"),
+    marked = replace(series.tracked_only(), rows=series.rows.withColumn("_late", is_late))
+    by_key = marked.thinned(apart=["_late"]).repartition(*named(keys))
+    snapshots = by_key.groupBy(*named(keys), RUN).agg(
+        F.max_by(values, F.when(~F.col("_late").eqNullSafe(True), order)).alias("reported"),
         F.max_by(values, order).alias("restated"),
     )
 

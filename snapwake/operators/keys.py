@@ -24,7 +24,7 @@ def all_present(names: Sequence[str]) -> Column:
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row that is greatest in `order`. Each task reduces its rows before the shuffle."""
+    """Per key the row that is greatest in `order`. Tasks reduce their rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*named(keys)).agg(F.max_by(pack(others), pack(order)).alias("_latest"))
     return winners.select(*named(keys), *unpack("_latest", others)).select(named(rows.columns))

@@ -15,8 +15,7 @@ from snapwake.errors import StateError
 from snapwake.functions.columns import pack, quoted
 from snapwake.functions.hashing import hash_of
 from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout, fold_case, stored_name
-from snapwake.operators.skew import HotKeys, lookup, pair_join
-from snapwake.sources.scratch import materialize
+from snapwake.operators.skew import HotKeys, measured_lookup, pair_join
 from snapwake.sources.store import State
 from snapwake.sources.stored_format import fitting_hashes
 
@@ -55,7 +54,8 @@ class Baseline:
             values.append(value.alias(field.name))
         rows, layout = state.rows.select(values), feed.layout.without(added)
 
-        same_roles = state.record.layout == feed.layout if state.record else feed.trust_stored_hashes
+        record = state.record
+        same_roles = record.layout == feed.layout if record else feed.trust_stored_hashes
         if not (same_roles and same_columns):
             log.info("%s: the state's columns or roles differ or are unknown; rehashing", feed.name)
             rows = rows.withColumns(fitting_hashes(rows, layout))
@@ -94,10 +94,9 @@ class DeleteScope:
             stored = [stored_name(name) for name in names]
             rows = rows.withColumn(on, hash_of(rows, stored, layout.hash_mode))
         hashes = self.listed.select(hash_of(self.listed, names, layout.hash_mode).alias(on))
-        scope = materialize(hashes.distinct(), "scope").rows.withColumn("_listed", F.lit(True))
-        listed = F.col("_listed").isNotNull()
-        marked = lookup(rows, scope, [on]).withColumn(_PROTECTED, listed != self.deletes_listed)
-        return marked.drop("_listed", "_scope")
+        marked = measured_lookup(rows, hashes.distinct().withColumn("_listed", F.lit(True)), [on])
+        protected = F.col("_listed").isNotNull() != self.deletes_listed
+        return marked.withColumn(_PROTECTED, protected).drop("_listed", "_scope")
 
 
 def compare_with_baseline(

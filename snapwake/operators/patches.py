@@ -13,7 +13,8 @@ from snapwake.functions.columns import named
 from snapwake.functions.hashing import hash_of
 from snapwake.layout import HashMode, Layout
 from snapwake.operators.keys import all_present, latest_rows
-from snapwake.operators.skew import HotKeys, lookup
+from snapwake.operators.skew import HotKeys, lookup, measured_lookup
+from snapwake.sources.scratch import materialize
 
 _VALUES_HASH = "_values_hash"
 
@@ -59,27 +60,29 @@ def apply_changes(
     """
     key = F.struct(*named(keys)).alias("_key")
     touched = changes.select(key).distinct()
-    untouched = lookup(snapshot.select(key, "*"), touched, ["_key"], "left_anti").drop("_key")
+    untouched = measured_lookup(snapshot.select(key, "*"), touched, ["_key"], "left_anti")
     written = changes.where(F.col(code_column) != DELETE).drop(code_column)
-    return untouched.unionByName(written, allowMissingColumns=True)
+    return untouched.drop("_key").unionByName(written, allowMissingColumns=True)
 
 
-def known_values(snapshot: DataFrame, layout: Layout) -> DataFrame:
-    """All that `patch_effects` needs of a snapshot: its keys, with a hash per set of values."""
-    values_hash = hash_of(snapshot, layout.tracked, HashMode.FRAMED).alias(_VALUES_HASH)
-    return snapshot.select(*named(layout.keys), values_hash).distinct()
+def patch_effects(patches: DataFrame, snapshot: DataFrame, form: PatchFormat) -> DataFrame:
+    """The id, key and `effect` of each patch, taken by itself, on a snapshot.
 
-
-def patch_effects(patches: DataFrame, known: DataFrame, form: PatchFormat) -> DataFrame:
-    """The id, key and `effect` of each patch, taken by itself, on the snapshot behind `known`.
-
-    The effect is 'invalid', 'delete', 'unknown_delete', 'insert', 'no_change' or 'update'.
+    The effect is 'invalid', 'delete', 'unknown_delete', 'insert', 'no_change' or 'update'. The
+    snapshot is first cut down to the patched keys, so a small batch costs one scan of it.
     """
     keys = form.layout.keys
+
+    def values_hash(rows: DataFrame) -> Column:
+        return hash_of(rows, form.layout.tracked, HashMode.FRAMED).alias(_VALUES_HASH)
+
+    patched = measured_lookup(snapshot, patches.select(named(keys)).distinct(), keys, "left_semi")
+    variants = patched.select(*named(keys), values_hash(snapshot)).distinct()
+    known = materialize(variants, "known-values").rows
     rows = patches.select(
         form.id_column,
         *named(keys),
-        hash_of(patches, form.layout.tracked, HashMode.FRAMED).alias(_VALUES_HASH),
+        values_hash(patches),
         form.is_valid().alias("_valid"),
         form.is_delete().alias("_deletes"),
     )

@@ -12,8 +12,12 @@ from snapwake.changes import NEW, OLD
 from snapwake.functions.columns import named
 from snapwake.functions.csv_fields import is_blank
 from snapwake.functions.times import utc_date
+from snapwake.operators.series import RUN, run_dates
 from snapwake.sources.scratch import local_table
 
+# How many runs are counted side by side in one row.
+_RUNS_PER_BLOCK = 16
+
 
 def compare_profiles(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with exact figures for both extracts side by side.
@@ -50,33 +54,40 @@ def compare_profiles(old: DataFrame, new: DataFrame, columns: Sequence[str]) ->
     return _with_groups(frequencies, "column_name", columns).groupBy("column_name").agg(*aggregates)
 
 
-def key_candidates(rows: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """How nearly each combination of `columns` identifies a row among those equal in `within`.
+def key_candidates(extracts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How nearly each combination of `columns` identifies a row within its `extract_date`.
 
     Gives `key_columns`, the exact `group_count`, the `repeated_rows` that share their group, the
-    `largest_group`, and the `null_rows` with a null in the combination. The input is read once,
-    but the work doubles with each further column.
+    `largest_group`, and the `null_rows` with a null in the combination.
+
+    The work doubles with each further column. But successive extracts mostly hold the same rows,
+    so these are first folded into one, with a counter per run, and only that is multiplied.
     """
     subsets = [s for size in range(len(columns)) for s in combinations(columns, size + 1)]
     values = named(columns)
+    folded, counters = _count_per_run(extracts, columns)
     in_use = [F.grouping(value) == 0 for value in values]
     label = F.concat_ws(",", *(F.when(used, name) for used, name in zip(in_use, columns)))
     has_null = F.array_max(F.array(*(used & value.isNull() for used, value in zip(in_use, values))))
-    grouped = rows.groupingSets([named([*within, *s]) for s in subsets], *named(within), *values)
+    grouped = folded.groupingSets([named(["_block", *s]) for s in subsets], "_block", *values)
+    sizes = [F.sum(counter) for counter in counters]
     groups = grouped.agg(
-        label.alias("key_columns"), has_null.alias("has_null"), F.count("*").alias("size")
-    ).select("key_columns", "has_null", "size")
-
-    size = F.col("size")
+        label.alias("key_columns"),
+        sum((size > 0).cast("bigint") for size in sizes).alias("group_count"),
+        sum(F.when(size > 1, size).otherwise(0) for size in sizes).alias("repeated_rows"),
+        F.greatest(*sizes, F.lit(0)).alias("largest_group"),
+        F.when(has_null, sum(sizes)).alias("null_rows"),
+    )
     return (
         _with_groups(groups, "key_columns", [",".join(subset) for subset in subsets])
         .groupBy("key_columns")
         .agg(
-            F.count(size).alias("group_count"),
-            _total(F.when(size > 1, size)).alias("repeated_rows"),
-            F.coalesce(F.max(size), F.lit(0)).alias("largest_group"),
-            _total(F.when(F.col("has_null"), size)).alias("null_rows"),
+            F.sum("group_count").alias("group_count"),
+            F.sum("repeated_rows").alias("repeated_rows"),
+            F.max("largest_group").alias("largest_group"),
+            F.sum("null_rows").alias("null_rows"),
         )
+        .fillna(0)
     )
 
 
@@ -104,6 +115,20 @@ def reconcile_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return both.select("delivery_id", loaded, declared, status.alias("status"), "days_late")
 
 
+def _count_per_run(extracts: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The distinct values of `columns` per `_block` of runs, and the names of the counters that
+    tell how often each run of the block has them."""
+    runs = run_dates(extracts)
+    place = F.array_position(F.lit(list(runs)).cast("array<date>"), F.col(RUN)) - 1
+    placed = extracts.withColumns(
+        {"_block": F.floor(place / _RUNS_PER_BLOCK), "_slot": place % _RUNS_PER_BLOCK}
+    )
+    slots = range(max(1, min(len(runs), _RUNS_PER_BLOCK)))
+    counters = {f"_rows_{slot}": F.count_if(F.col("_slot") == slot) for slot in slots}
+    grouped = placed.groupBy("_block", *named(columns))
+    return grouped.agg(*(count.alias(name) for name, count in counters.items())), list(counters)
+
+
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

@@ -123,13 +123,20 @@ class ExtractSeries:
         """The series without its ignored columns."""
         return self.keeping(self.layout.tracked)
 
-    def snapshots(self) -> DataFrame:
-        """The row that counts for each key and run, partitioned by key."""
+    def thinned(self, apart: Sequence[str] = ()) -> DataFrame:
+        """The rows without the superseded ones of hot keys, so that any key fits in one task.
+
+        Rows that differ in the further columns `apart` do not supersede each other.
+        """
         keys, order = self.layout.keys, self.order_column
-        rows = self.rows.select(RUN, order, *named(self.layout.columns))
-        rows = HotKeys.of(rows, keys).condense(
-            rows, lambda repeats: latest_rows(repeats, [*keys, RUN], [order])
+        rows = self.rows.select(RUN, order, *named([*self.layout.columns, *apart]))
+        return HotKeys.of(rows, keys).condense(
+            rows, lambda repeats: latest_rows(repeats, [*keys, RUN, *apart], [order])
         )
+
+    def snapshots(self) -> DataFrame:
+        """The row that counts for each key and run, partitioned by key."""
+        keys, order, rows = self.layout.keys, self.order_column, self.thinned()
         following = F.lead(RUN).over(Window.partitionBy(*named(keys)).orderBy(RUN, order))
         marked = rows.withColumn("_counts", ~following.eqNullSafe(F.col(RUN)))
         return marked.where("_counts").drop("_counts", order)

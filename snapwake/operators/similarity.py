@@ -66,7 +66,9 @@ def _signed(rows: DataFrame, band_count: int, band_width: int) -> DataFrame:
     """Each `row` that has a trigram, with an `id`, its number of trigrams and its band hashes."""
     label = F.col("label")
     split = rows.where(F.length(label) >= 3).select(
-        F.unhex(F.md5(label)).alias("id"), F.struct("*").alias("row"), trigrams(label).alias("grams")
+        F.unhex(F.md5(label)).alias("id"),
+        F.struct("*").alias("row"),
+        trigrams(label).alias("grams"),
     )
     hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
     bands = _band_hashes(hashes, band_count, band_width)

@@ -17,13 +17,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapwake.functions.columns import named
-from snapwake.sources.scratch import local_table
+from snapwake.functions.columns import named, pack
+from snapwake.sources.scratch import local_table, materialize
 
-# Session setting: from how many rows a key is hot.
+# Session setting: from how many rows a key is hot. Unless it is set, a key must also fill half an
+# average shuffle partition, since a smaller one cannot hold up its stage.
 HOT_ROWS_SETTING = "spark.snapwake.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
+# Session setting: up to how many bytes, uncompressed, a measured table is broadcast.
+BROADCAST_BYTES_SETTING = "spark.snapwake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 # Bounds what is collected and broadcast. A key that misses the list holds less than a
 # ten-thousandth of the rows, and goes through the plain operator.
 MAX_HOT_KEYS = 10_000
@@ -31,6 +36,9 @@ MAX_HOT_KEYS = 10_000
 # The sample is sized to hold this many rows of a key that is just hot.
 _SAMPLED_PER_HOT_KEY = 40
 
+# About what a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
+
 _COPIES_PER_BATCH = 10_000
 _HOT_KEY = "_hot_key"
 
@@ -59,14 +67,19 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
         """The hot values of some columns. A known `row_count` can spare the sample."""
-        threshold = hot_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        threshold = hot_rows(spark)
         if row_count is not None and row_count < threshold:
             return cls()
-        return cls.sample([rows], F.xxhash64(*named(keys)), threshold)
+        share = 0.0 if spark.conf.get(HOT_ROWS_SETTING, None) else 0.5 / _shuffle_partitions(spark)
+        return cls.sample([rows], F.xxhash64(*named(keys)), threshold, share)
 
     @classmethod
-    def sample(cls, sides: Sequence[DataFrame], key: Column, threshold: int) -> HotKeys:
-        """The values of a never-null `key` with about `threshold` rows or more on some side."""
+    def sample(
+        cls, sides: Sequence[DataFrame], key: Column, threshold: int, share: float = 0.0
+    ) -> HotKeys:
+        """The values of a never-null `key` with about `threshold` rows or more on some side, and
+        with at least a `share` of the rows of the largest side."""
         spark = sides[0].sparkSession
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
         per_slice = threshold * fraction
@@ -77,12 +90,15 @@ class HotKeys:
         columns = [f"_slices_{number}" for number in range(len(sides))]
         counters = [F.count_if(F.col("side") == n).alias(name) for n, name in enumerate(columns)]
         largest = F.array_max(F.array(*columns))
-        counted = reduce(DataFrame.union, samples).groupBy(_HOT_KEY).agg(*counters)
-        frequent = counted.where(largest >= per_slice).orderBy(largest.desc()).limit(MAX_HOT_KEYS)
+        counted = reduce(DataFrame.union, samples).rollup(_HOT_KEY).agg(*counters)
+        frequent = counted.where(largest >= per_slice).orderBy(largest.desc(), _HOT_KEY)
+        # The rollup's row for all keys together comes first.
+        ranking = frequent.take(1 + MAX_HOT_KEYS)
         most = _shuffle_partitions(spark)
         found = [
             (value, *(max(1, min(most, math.ceil(count / per_slice))) for count in counts))
-            for value, *counts in frequent.collect()
+            for value, *counts in ranking[1:]
+            if max(counts) >= share * max(ranking[0][1:])
         ]
         return cls(key, local_table(spark, found, frequent.schema)) if found else cls()
 
@@ -128,6 +144,22 @@ def lookup(
     return joined.union(hot.inside(rows).join(F.broadcast(hot.inside(table)), list(keys), how))
 
 
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` in a table that is usually small, such as the keys that changed.
+
+    Spark would find that out only after shuffling `rows`. So the table is written down and
+    measured first, and if it is small enough to broadcast, `rows` stay where they are.
+    """
+    row_bytes = F.octet_length(pack(table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    stored = materialize(table, "lookup", size=F.sum(row_bytes))
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    if (stored.measures["size"] or 0) <= int(limit):
+        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    return lookup(rows, stored.rows, keys, how)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

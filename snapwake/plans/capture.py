@@ -14,6 +14,7 @@ from snapwake.operators.keys import repeated_keys
 from snapwake.operators.outcome import Baseline, DeleteScope, compare_with_baseline
 from snapwake.sources.csv_files import select_configured
 from snapwake.sources.file_store import FileStore
+from snapwake.sources.scratch import scratch_scope
 from snapwake.sources.store import Extract, RunRecord, Store
 from snapwake.sources.stored_format import configured_columns, from_outcome, to_stored
 
@@ -47,12 +48,13 @@ class Capture:
         if self.feed.duplicate_keys is DuplicateKeys.REFUSE:
             self._refuse_repeated_keys(extract.rows, baseline)
 
-        if baseline is None:
-            outcome = incoming.withColumn(CHANGE_TYPE, F.lit(INSERT))
-        else:
-            outcome = compare_with_baseline(incoming, baseline, self.feed, delete_scope)
         run = RunRecord(self.feed.layout, initial_load, extract.identity)
-        record = self.store.publish(outcome, run)
+        with scratch_scope():
+            if baseline is None:
+                outcome = incoming.withColumn(CHANGE_TYPE, F.lit(INSERT))
+            else:
+                outcome = compare_with_baseline(incoming, baseline, self.feed, delete_scope)
+            record = self.store.publish(outcome, run)
         log.info("%s: run %d published, %s", self.feed.name, record.run_no, record.counts)
         return record
 

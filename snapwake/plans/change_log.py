@@ -44,7 +44,8 @@ class ChangeLog:
             *unpack(OLD, self._layout.tracked, "previous_"),
         )
         self._table.recover()
-        self._table.replace(entries, clearing=runs)
+        # Otherwise every task would leave a small file in every folder. Large folders are split.
+        self._table.replace(entries.hint("rebalance", RUN, CHANGE_TYPE), clearing=runs)
 
     def state_as_of(self, days: Sequence[date]) -> DataFrame:
         """The state on each of some days, which need not be runs, from the log alone.

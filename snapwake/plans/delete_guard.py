@@ -72,7 +72,8 @@ class GuardedState(SeriesFollower):
     def _baselines_after(self, runs: Sequence[date]) -> DataFrame:
         """The date of each sender's last accepted extract, as of the one run in `runs`."""
         baseline = F.when(F.col("accepted"), F.col(RUN)).otherwise(F.col("baseline_date"))
-        return self.verdicts().where(in_runs(runs)).select(*named(self._sender), baseline.alias(RUN))
+        verdicts = self.verdicts().where(in_runs(runs))
+        return verdicts.select(*named(self._sender), baseline.alias(RUN))
 
     def _count_patterns(self, series: ExtractSeries, last_run: date | None) -> DataFrame:
         """Per sender, how many `keys` have each `pattern`, and the date of its stored extract."""

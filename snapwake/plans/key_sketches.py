@@ -30,7 +30,7 @@ class KeySketches(SeriesFollower):
         self._precision = precision
 
     def turnover(self) -> DataFrame:
-        """Per run `keys_estimate`, `inserted_estimate` and `deleted_estimate`, from sketches alone."""
+        """Per run `keys_estimate`, `inserted_estimate` and `deleted_estimate`; reads no keys."""
         sketches = self._table.read()
         runs = sorted(map(date.fromisoformat, self._table.partitions()))
         earlier = sketches.join(calendar(sketches.sparkSession, runs), RUN).select(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from snapwake.errors import ReplicaMismatchError, StateError
 from snapwake.functions.columns import named
 from snapwake.layout import STORED_KEY_HASH, Layout
-from snapwake.operators.diff import multiset_diff
+from snapwake.operators.diff import multiset_diff, same_rows
 from snapwake.operators.patches import PatchFormat, apply_changes
 from snapwake.operators.skew import HotKeys, with_group_totals
 from snapwake.sources.csv_files import ChangeFiles
-from snapwake.sources.scratch import materialize
+from snapwake.sources.scratch import materialize, scratch_scope
 from snapwake.sources.tables import PublishedTable
 
 
@@ -22,13 +22,15 @@ def sync_replica(replica: PublishedTable, changes: ChangeFiles, layout: Layout)
     rows = replica.read()
     if rows is None:
         raise StateError(f"there is no replica at {replica.path}")
-    replica.publish(apply_changes(rows, changes.read(), layout.keys))
+    with scratch_scope():
+        replica.publish(apply_changes(rows, changes.read(), layout.keys))
 
 
 def verify_replica(replica: DataFrame, extract: DataFrame, layout: Layout) -> None:
     """Fail unless a copy agrees with an extract in all key and tracked columns."""
-    differences = multiset_diff(replica, extract, [*layout.keys, *layout.tracked])
-    if not differences.isEmpty():
+    compared = [*layout.keys, *layout.tracked]
+    if not same_rows(replica, extract, compared):
+        differences = multiset_diff(replica, extract, compared)
         raise ReplicaMismatchError("the replica differs from the extract", differences)
 
 
@@ -47,10 +49,10 @@ def merge_patches(
     quarantine.publish(patches.where(~form.is_valid()).distinct())
 
     kept = [*form.layout.columns, form.id_column, form.code_column]
-    winners = materialize(form.winners(patches).select(named(kept)), "winning-patches")
     target.recover()
-    target.publish(apply_changes(snapshot, winners.rows, form.layout.keys, form.code_column))
-    winners.folder.remove()
+    with scratch_scope():
+        winners = materialize(form.winners(patches).select(named(kept)), "winning-patches").rows
+        target.publish(apply_changes(snapshot, winners, form.layout.keys, form.code_column))
 
 
 def repair_state(state: DataFrame, target: PublishedTable) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import TypeVar
@@ -48,12 +48,12 @@ def side_by_side(
 
 def run_feeds(
     spark: SparkSession,
-    deliveries: Iterable[tuple[Feed, Sequence[Source]]],
+    deliveries: Iterable[tuple[Feed, Iterable[Source]]],
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> list[FeedResult]:
     """Run each feed's extracts in their order. A feed that fails does not disturb the others."""
 
-    def run_feed(delivery: tuple[Feed, Sequence[Source]]) -> FeedResult:
+    def run_feed(delivery: tuple[Feed, Iterable[Source]]) -> FeedResult:
         feed, sources = delivery
         result = FeedResult(feed)
         spark.sparkContext.setJobDescription(feed.name)

@@ -7,8 +7,9 @@ from snapwake.changes import CHANGE_TYPE, DELETE, INSERT, UPDATE, is_class
 from snapwake.config import Feed
 from snapwake.layout import STORED_KEY_HASH
 from snapwake.operators.outcome import Baseline
-from snapwake.operators.skew import lookup
+from snapwake.operators.skew import measured_lookup
 from snapwake.sources.file_store import FileStore
+from snapwake.sources.scratch import scratch_scope
 from snapwake.sources.stored_format import from_outcome
 
 
@@ -20,17 +21,21 @@ def roll_back(feed: Feed, store: FileStore) -> DataFrame:
     undoing changes get change files and a run number of their own, and are returned. Calling this
     again undoes the run before, unless there is a stopped rollback to finish.
     """
-    resumed = store.recover_restore()
-    if resumed is not None:
-        return from_outcome(resumed, feed.layout)
+    undo = store.recover_restore()
+    if undo is None:
+        with scratch_scope():
+            undo = store.restore_previous_state(_undoing_changes(feed, store))
+    return from_outcome(undo, feed.layout)
 
+
+def _undoing_changes(feed: Feed, store: FileStore) -> DataFrame:
     outcome = store.read_outcome()
     opposite = F.when(is_class(INSERT), DELETE).otherwise(INSERT)
     undo = outcome.where(is_class(INSERT, DELETE)).withColumn(CHANGE_TYPE, opposite)
+    if not store.read_state().record.counts.updated:
+        return undo
 
-    if store.read_state().record.counts.updated:
-        archived = Baseline.of(store.read_previous_state(), feed, outcome.drop(CHANGE_TYPE).schema)
-        updated_keys = outcome.where(is_class(UPDATE)).select(STORED_KEY_HASH).distinct()
-        former = lookup(archived.rows, updated_keys, [STORED_KEY_HASH], "left_semi")
-        undo = undo.unionByName(former.withColumn(CHANGE_TYPE, F.lit(UPDATE)))
-    return from_outcome(store.restore_previous_state(undo), feed.layout)
+    archived = Baseline.of(store.read_previous_state(), feed, outcome.drop(CHANGE_TYPE).schema)
+    updated_keys = outcome.where(is_class(UPDATE)).select(STORED_KEY_HASH).distinct()
+    former = measured_lookup(archived.rows, updated_keys, [STORED_KEY_HASH], "left_semi")
+    return undo.unionByName(former.withColumn(CHANGE_TYPE, F.lit(UPDATE)))

@@ -45,7 +45,7 @@ class RunningTotals:
         return self._ledger.read()
 
     def apply(self, changes: DataFrame, runs: Sequence[date]) -> None:
-        """Book the changes of `runs`, with their `old` and `new` images; booked runs are skipped."""
+        """Book the changes, with `old` and `new` images, of those `runs` not yet booked."""
         self._ledger.recover()
         self._summary.recover()
         summary, booked = self.summary(), self._summary.notes().get("last_run", "")

@@ -82,17 +82,17 @@ class FileStore:
 
     def read_previous_state(self) -> State | None:
         """The state that the last run started from."""
-        return self._state_at(f"{self._last_run_folder()}/{REPLACED}")
+        return self._state_at(self._archived_state())
 
     def read_outcome(self) -> DataFrame:
         """The outcome of the run that left the current state, with exact types and values."""
-        deleted = f"{self._last_run_folder()}/{CLASS_NAMES[DELETE]}"
+        deleted = f"{self._last_commit().folder}/{CLASS_NAMES[DELETE]}"
         manifest = self._table.manifest()
         state = read_parquet(self._spark, self._table.path, manifest)
         outcome = state.withColumn(CHANGE_TYPE, F.substring("_metadata.file_name", 1, 1))
-        if not self._files.exists(deleted):
+        if not RunRecord.from_json(manifest["notes"]).counts.deleted:
             return outcome
-        gone = read_parquet(self._spark, deleted, manifest)
+        gone = read_parquet(self._spark, self._still_there(deleted), manifest)
         return outcome.unionByName(gone.withColumn(CHANGE_TYPE, F.lit(DELETE)))
 
     def change_files(self, run_no: int | None = None) -> ChangeFiles:
@@ -120,11 +120,11 @@ class FileStore:
 
         Returns `undo` as it was stored, since the files that it came from have moved.
         """
-        archived = f"{self._last_run_folder()}/{REPLACED}"
+        archived = self._archived_state()
         with self._journal.commit() as commit:
             self._write_classes(commit, undo, f"{commit.folder}/{_UNDO}", initial_load=False)
             write_manifest(self._files, f"{commit.folder}/{_UNDO}", commit, undo.schema, {})
-            self._table.plan_swap(commit, archived if self._files.exists(archived) else None)
+            self._table.plan_swap(commit, archived)
         return self._undo_of(commit)
 
     def recover_restore(self) -> DataFrame | None:
@@ -137,19 +137,33 @@ class FileStore:
         manifest = read_manifest(self._files, folder)
         return read_parquet(self._spark, folder, manifest) if manifest else None
 
-    def _state_at(self, path: str) -> State | None:
-        if not self._files.exists(path):
+    def _state_at(self, path: str | None) -> State | None:
+        files = self._files
+        manifest = read_manifest(files, path) if path else {}
+        if not (manifest or (path and files.exists(path) and files.size(path))):
             return None if self._inherited_state is None else State(self._inherited_state)
-        manifest = read_manifest(self._files, path)
         notes = manifest.get("notes")
         record = RunRecord.from_json(notes) if notes else None
         return State(read_parquet(self._spark, path, manifest), record)
 
-    def _last_run_folder(self) -> str:
-        manifest = self._table.manifest()
-        if not manifest.get("notes"):
+    def _last_commit(self) -> Commit:
+        """The commit of the run that left the current state."""
+        notes = self._table.notes()
+        if not notes:
             raise StateError(f"no run has published a state at {self._table.path}")
-        return f"{self._journal.folder}/{manifest['commit']}"
+        return self._journal.finished(RunRecord.from_json(notes).run_no)
+
+    def _archived_state(self) -> str | None:
+        """Where the state lies that the last run replaced; None if it replaced none."""
+        commit = self._last_commit()
+        if not commit.archives(REPLACED):
+            return None
+        return self._still_there(f"{commit.folder}/{REPLACED}")
+
+    def _still_there(self, archived: str) -> str:
+        if not self._files.exists(archived):
+            raise StateError(f"what the last run archived has been cleared away: {archived}")
+        return archived
 
     def _write_classes(
         self, commit: Commit, outcome: DataFrame, folder: str, initial_load: bool

@@ -11,6 +11,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.errors import UnsupportedOperationException
@@ -20,6 +21,9 @@ from snapwake.errors import OutputExistsError
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+# A rename mostly waits for the file system, and a large table has files by the hundred thousand.
+_RENAMES_AT_ONCE = 16
+
 
 class Files:
     """The Hadoop file systems of a session."""
@@ -87,11 +91,15 @@ class Files:
         system, folder = self.locate(target)
         if names:
             system.mkdirs(folder)
-        for name in names:
+
+        def rename(name: str) -> None:
             old, new = f"{source}/{name}", f"{target}/{prefix}{name}"
             if not system.rename(self._path_class(old), self._path_class(new)):
                 raise OSError(f"cannot move {old} to {new}")
 
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, names))
+
     def read_json(self, path: str) -> dict | None:
         """The content of a small JSON file; None if there is no such file."""
         system, location = self.locate(path)

@@ -9,7 +9,8 @@ replaced moves into the table's history folder and stays there:
     <table>.history/log/000007.json       finished commits
     <table>.history/000007-<id>/replaced  what commit 7 replaced
 
-A table has one writer at a time, and its file system must rename atomically.
+A table has one writer at a time, and its file system must rename atomically. Its owner may clear
+away the numbered folders of finished commits, which can then no longer be rolled back.
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ class Commit:
         """Plan to archive what is now at `path` under `name` in this commit's folder."""
         self.actions.append({"do": "set_aside", "source": path, "target": f"{self.folder}/{name}"})
 
+    def archives(self, name: str) -> bool:
+        """Whether this commit sets something aside under `name`."""
+        return any(action.get("target") == f"{self.folder}/{name}" for action in self.actions)
+
     def mark(self, step: str) -> None:
         """Name the point that is reached once the actions so far are done."""
         self.actions.append({"do": "mark", "step": step})
@@ -63,6 +68,13 @@ class Journal:
         names = self._files.names(f"{self.folder}/log")
         return max((int(name.removesuffix(".json")) for name in names), default=0)
 
+    def finished(self, number: int) -> Commit:
+        """The finished commit with this number."""
+        recorded = self._files.read_json(self._log_entry(number))
+        if recorded is None:
+            raise StateError(f"the record of a commit is missing: {self._log_entry(number)}")
+        return Commit(**recorded)
+
     def require_settled(self) -> None:
         """Fail if a commit is half done, when the table may be missing or incomplete."""
         if self._files.exists(self._pending):
@@ -106,7 +118,10 @@ class Journal:
                     self._on_step(action["step"])
             elif not self._is_done(action):
                 self._files.move(action["source"], action["target"])
-        self._files.move(self._pending, f"{self.folder}/log/{commit.number:06d}.json")
+        self._files.move(self._pending, self._log_entry(commit.number))
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.folder}/log/{number:06d}.json"
 
     def _is_done(self, action: dict) -> bool:
         """A public name is used again by later actions, so only the private end can tell."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwake.functions.csv_fields import field_value, is_blank, raw_fields, strip_byte_order_mark
-from snapwake.operators.skew import lookup
+from snapwake.operators.skew import measured_lookup
 
 _USABLE_HEADERS = ("exact", "remapped")
 
@@ -37,8 +37,9 @@ def read_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("status").isin(*_USABLE_HEADERS))
         .select("file_id", F.array(*places).alias("positions"))
     )
-    body = lookup(lines.where(F.col("has_header") & ~_is_header()), usable, ["file_id"], "inner")
-    return _records(body, columns, [F.col("positions")[index] for index in range(len(columns))])
+    body = lines.where(F.col("has_header") & ~_is_header())
+    positions = [F.col("positions")[index] for index in range(len(columns))]
+    return _records(measured_lookup(body, usable, ["file_id"], "inner"), columns, positions)
 
 
 def check_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,7 +69,7 @@ def bad_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     widths = _headers(lines).select("file_id", F.array_size("names").alias("header_fields"))
     text, found, expected = F.col("line_text"), F.col("field_count"), F.col("expected_fields")
     due = F.when(F.col("has_header"), F.col("header_fields")).otherwise(len(columns))
-    measured = lookup(lines.where(~_is_header()), widths, ["file_id"]).withColumns(
+    measured = measured_lookup(lines.where(~_is_header()), widths, ["file_id"]).withColumns(
         {
             "field_count": F.when(~is_blank(text), F.array_size(raw_fields(text))),
             "expected_fields": due,
@@ -92,7 +93,7 @@ def _is_header() -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     fields = raw_fields(strip_byte_order_mark(F.col("line_text")))
-    names = F.transform(fields, field_value)
+    names = _parsed_once(F.transform(fields, field_value))
     return lines.where(_is_header()).select("file_id", names.alias("names"))
 
 
@@ -119,8 +120,11 @@ def _checked_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _records(lines: DataFrame, columns: Sequence[str], positions: Sequence[Column]) -> DataFrame:
     text = F.col("line_text")
-    # Passing the fields through a generator keeps the optimizer from parsing the line a second
-    # time for the filter.
-    parsed = lines.where(~is_blank(text)).withColumn("fields", F.explode(F.array(raw_fields(text))))
+    parsed = lines.where(~is_blank(text)).withColumn("fields", _parsed_once(raw_fields(text)))
     values = [field_value(F.get("fields", at)).alias(name) for name, at in zip(columns, positions)]
     return parsed.where(F.col("fields").isNotNull()).select("file_id", "line_no", *values)
+
+
+def _parsed_once(fields: Column) -> Column:
+    """`fields` behind a generator, so that the optimizer does not parse again in each filter."""
+    return F.explode(F.array(fields))

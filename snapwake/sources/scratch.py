@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from snapwake.sources.files import Files, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for data that all executors must be able to reach."""
@@ -45,15 +49,30 @@ class ScratchTable:
     folder: WorkFolder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block materializes as soon as it ends.
+
+    For work that stores its result, so that no DataFrame is left that still reads them.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str, **measures: Column) -> ScratchTable:
-    """Compute `rows` once into a table that lasts until the application ends.
+    """Compute `rows` once into a table that lasts as long as its `scratch_scope`, or else as long
+    as the application.
 
     This cuts lineage, and gives the optimizer a measured size to decide broadcasts by.
     `measures` are aggregates over all rows, taken during the write.
     """
     spark = rows.sparkSession
     folder = WorkFolder(Files(spark), shared_folder(spark), label)
-    folder.remove_at_exit()
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     path = f"{folder.path}/rows"

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snapwake.errors import ConfigError
 from snapwake.functions.columns import named
 from snapwake.sources.files import Files
 from snapwake.sources.journal import Commit, Journal, StepListener
@@ -91,6 +93,8 @@ class PublishedTable(_JournaledTable):
     ):
         super().__init__(spark, path, on_step)
         self.staging_path = self.files.qualified(staging_path or f"{self.path}.staging")
+        if urlsplit(self.staging_path)[:2] != urlsplit(self.path)[:2]:
+            raise ConfigError(f"{self.staging_path} is not on the file system of {self.path}")
 
     def publish(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table by `rows`, which may be computed from it."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapwake.layout import Layout
-from snapwake.operators.series import RUN, ExtractSeries
+from snapwake.operators.series import RUN, ExtractSeries, in_runs, run_dates
 from snapwake.plans.change_log import LoggedState
 from snapwake.sources.files import Files
 from snapwake.streaming.job import StreamJob
@@ -34,7 +34,9 @@ class LandingZone:
         files.make_folder(self.seals_path)
 
     def deliver(self, extracts: DataFrame) -> None:
-        """The sender's part: land whole extracts and seal them."""
+        """The sender's part: land and seal the whole extracts that are not sealed yet."""
+        sealed = run_dates(self.spark.read.schema(SEAL_SCHEMA).parquet(self.seals_path))
+        extracts = extracts.where(~in_runs(sealed))
         extracts.write.mode("append").partitionBy(RUN).parquet(self.rows_path)
         seals = extracts.groupBy(RUN).agg(F.count("*").alias("declared_rows"))
         seals.write.mode("append").parquet(self.seals_path)

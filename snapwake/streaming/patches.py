@@ -5,17 +5,14 @@ No record is too late, so none of these jobs sets a watermark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwake.changes import DELETE, INSERT, UPDATE
 from snapwake.functions.columns import named
 from snapwake.functions.times import utc_date, utc_hour
-from snapwake.operators.patches import PatchFormat, known_values, patch_effects
-from snapwake.sources.scratch import materialize
+from snapwake.operators.patches import PatchFormat, patch_effects
+from snapwake.sources.scratch import materialize, scratch_scope
 from snapwake.sources.tables import PartitionedTable
 from snapwake.sources.upsert_table import UpsertTable
 from snapwake.streaming.job import StreamJob
@@ -54,14 +51,14 @@ class PatchUpsert(StreamJob):
 class PatchClassifier(StreamJob):
     """Appends each patch once, with the effect that it would have on a fixed snapshot.
 
-    The ids seen so far are the stream's state. For long streams, keep it off the heap by setting
-    `spark.sql.streaming.stateStore.providerClass` to Spark's RocksDB provider.
+    The output itself tells which ids were seen, so the job holds no state that grows for ever.
+    Unlike Spark's streaming deduplication, it also drops copies before they are shuffled.
     """
 
     def __init__(self, patches: DataFrame, folder: str, form: PatchFormat, snapshot: DataFrame):
-        super().__init__(patches.dropDuplicates([form.id_column]), folder)
+        super().__init__(patches.drop(*form.layout.ignored), folder)
         self._table = PartitionedTable(patches.sparkSession, f"{folder}/effects", [_BATCH])
-        self._known = materialize(known_values(snapshot, form.layout), "known-values").rows
+        self._snapshot = snapshot
         self._form = form
 
     def read(self) -> DataFrame | None:
@@ -70,10 +67,18 @@ class PatchClassifier(StreamJob):
         return None if effects is None else effects.drop(_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's effects as a partition of their own."""
+        """Store the effects of the batch's unseen patches as a partition of their own."""
         self._table.recover()
-        with _computed_once(batch):
-            effects = patch_effects(batch, self._known, self._form)
+        id_column, stored = self._form.id_column, self._table.read()
+        with scratch_scope():
+            id_range = {"lowest": F.min(id_column), "highest": F.max(id_column)}
+            arrived = materialize(batch.distinct(), "patches", **id_range)
+            effects = patch_effects(arrived.rows, self._snapshot, self._form)
+            if stored is not None:
+                # Where ids rise with time, Parquet statistics skip most of the earlier batches.
+                in_range = F.col(id_column).between(*(arrived.measures[end] for end in id_range))
+                seen = stored.where((F.col(_BATCH) < batch_id) & in_range)
+                effects = effects.join(seen, id_column, "left_anti")
             self._table.replace(effects.withColumn(_BATCH, F.lit(batch_id)), clearing=[batch_id])
 
 
@@ -122,13 +127,3 @@ class HourlyPatchCounts(StreamJob):
             .agg(*counters, F.count_distinct("key").alias("keys_touched"))
         )
         self._counts.upsert(counts.withColumn(_BATCH, F.lit(batch_id)))
-
-
-@contextmanager
-def _computed_once(batch: DataFrame) -> Iterator[None]:
-    """Keep a batch while it is read several times, so that its state is updated only once."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()

@@ -20,12 +20,14 @@ from snapwake.booktrade.tables import SCHEMAS, table_path
 from tests.support import md5_of
 
 ODD_ISBNS = [None, "", "null", " ", "-", "12345678x", "012345678X", "0-1234-5678-X", "000000001\n"]
-TITLES = [None, "", "null", "Tide", "tide", " Tide ", 'A "B", C', "x\\", "a\r\nb", "\r", "😀#", "\ufeff!"]
+TITLES = [None, "", "null", "Tide", "tide", " Tide "]
+TITLES += ['A "B", C', "x\\", "a\r\nb", "\r", "😀#", "\ufeff!"]
 AUTHORS = [None, "", "Ann Bell", "Bell, Ann", "Zoë\u2028", "\uffee", "\U0001f600"]
 PUBLISHERS = [None, "", "null", "Café  Press", "cafe\u0301 press ", "CAFÉ PRESS", "Oak", "Oak\t"]
 PRICES = [None, "", "null", "$0.00", "$1.00", "$1.04", "$1.05", "$0.95", "$1.0", "1.00", "$1.00\n"]
 QUANTITIES = [None, "", "null", "0", "00", "7", "07", "007", "999999999", "9999999999", "٧", "7\n"]
-SKUS = [None, "", "null", "3", "23", "a", "A", "\uffee", "\U0001f600", *(f"s{n}" for n in range(14))]
+SKUS = [None, "", "null", "3", "23", "a", "A", "\uffee", "\U0001f600"]
+SKUS += [f"s{n}" for n in range(14)]
 HEADERS = [
     "ISBN-10,Title,Author,Publisher,Price,Qty in Stock",
     '\ufeff"ISBN-10",Title,Author,Publisher,Price,"Qty in Stock"',
@@ -148,7 +150,8 @@ def _offers(draw: random.Random, days: list[date]) -> tuple[list[tuple], list[tu
             received = midnight + timedelta(hours=draw.choice([-30, 1, 23.99, 24, 60]))
             declared = draw.choice([None, 0, 5, len(skus), len(skus), 99])
             logged_as = delivery if draw.random() < 0.9 else -delivery - 1
-            deliveries.append((logged_as, draw.choice([seller, seller, 3]), day, received, declared))
+            sender = draw.choice([seller, seller, 3])
+            deliveries.append((logged_as, sender, day, received, declared))
     draw.shuffle(offers)
     return [(load_seq, *offer) for load_seq, offer in enumerate(offers)], deliveries
 

@@ -15,7 +15,6 @@ from snapwake import (
     DuplicateKeys,
     Feed,
     FeedPaths,
-    FileStore,
     Layout,
     TableStore,
     roll_back,
@@ -189,7 +188,8 @@ def test_rows_outside_the_scope_are_held_until_a_later_run_deletes_them(spark, t
 def test_a_quarantined_key_keeps_its_stored_row(spark, table, feed, tmp_path):
     capture, quarantine = Capture(spark, feed), PublishedTable(spark, f"{tmp_path}/quarantine")
     capture.seed(table(SCHEMA, MONDAY))
-    rows = [("moves", "", "7"), ("moves", "", "8"), ("", "", "1"), ("BAD", "", "1"), *MONDAY[:1] * 2]
+    rows = [("moves", "", "7"), ("moves", "", "8"), ("", "", "1"), ("BAD", "", "1")]
+    rows += MONDAY[:1] * 2
     record = run_with_quarantine(capture, table(SCHEMA, rows), F.col("id") != "BAD", quarantine)
     assert record.counts == Counts(deleted=1, unchanged=1, held=1)
     assert bag(capture.state()) == bag(MONDAY[:2])

@@ -144,7 +144,8 @@ def test_the_module_runs_as_an_application_named_after_the_feed(tmp_path, monkey
     (tmp_path / "events").mkdir()
     options = {"enabled": "true", "dir": f"{tmp_path}/events", "compress": "false"}
     confs = " ".join(f"--conf spark.eventLog.{name}={value}" for name, value in options.items())
-    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"{confs} --conf spark.ui.enabled=false pyspark-shell")
+    confs += " --conf spark.ui.enabled=false"
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"{confs} pyspark-shell")
     monkeypatch.setenv("PYTHONPATH", str(Path(cli.__file__).parents[1]))
     command = [sys.executable, "-m", "snapwake", "feed.yaml", "spring.csv"]
     subprocess.run(command, cwd=tmp_path, check=True, capture_output=True, timeout=300)

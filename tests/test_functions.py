@@ -25,7 +25,8 @@ def apply(table, expression, texts):
 def test_plain_hashes_join_values_without_separator(table):
     rows = [("ab", "c", "x", None), ("a", "bc", "y", "null"), (None, "", "z", "é😀")]
     layout = Layout(["k.1", "k `2`", "note", "v"], keys=["k.1", "k `2`", "note"], ignored=["note"])
-    hashed = with_hashes(table("a string, b string, c string, d string", rows).toDF(*layout.columns), layout)
+    extract = table("a string, b string, c string, d string", rows).toDF(*layout.columns)
+    hashed = with_hashes(extract, layout)
     assert [row[-2:] for row in hashed.collect()] == [(md5_of(*r[:2]), md5_of(r[3])) for r in rows]
 
 

@@ -7,13 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from snapwake import booktrade
-from snapwake.operators.skew import HOT_ROWS_SETTING
+from snapwake.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_matches_sql, settings
 
-# Makes the hot-key paths run, rules out automatic broadcasts, and moves the clock off UTC.
+# Makes the hot-key paths run, rules out broadcasts by size, and moves the clock off UTC.
 ADVERSE_SESSION = {
     HOT_ROWS_SETTING: "4",
+    BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
@@ -47,7 +48,8 @@ def checks(request, spark, data_root, tmp_path_factory):
         job, sql = JOBS[name]
         assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "checks" in item.fixturenames]
     selected = [case["name"] for case in cases if case["checks"] == request.param]
     with settings(spark, ADVERSE_SESSION if request.param == "awkward" else {}):
         pool = ThreadPoolExecutor(6)

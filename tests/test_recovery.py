@@ -72,6 +72,24 @@ def test_a_stopped_rollback_is_finished_and_not_done_twice(spark, table, tmp_pat
     assert bag(undo) == bag([("D", *TUESDAY[2]), ("U", *MONDAY[1]), ("I", *MONDAY[2])])
 
 
+@pytest.mark.parametrize("archived", ["replaced", "deleted"])
+def test_a_run_whose_archive_is_gone_cannot_be_rolled_back(spark, table, tmp_path, archived):
+    capture = Capture(spark, feed_in(tmp_path))
+    for rows in (MONDAY, MONDAY[:2]):
+        capture.run(table(SCHEMA, rows))
+    next(tmp_path.glob(f"current.history/000002-*/{archived}")).rename(tmp_path / "on tape")
+    with pytest.raises(StateError, match="cleared away"):
+        roll_back(capture.feed, capture.store)
+    assert capture.run(table(SCHEMA, MONDAY)).counts == Counts(inserted=1, unchanged=2)
+
+
+def test_an_empty_folder_at_the_current_path_is_no_state(spark, table, tmp_path):
+    feed = feed_in(tmp_path)
+    Path(feed.paths.current).mkdir()
+    assert Capture(spark, feed).run(table(SCHEMA, MONDAY)).initial_load
+    assert bag(Capture(spark, feed).state()) == bag(MONDAY)
+
+
 def test_what_lay_at_the_staging_path_is_archived_not_published(spark, table, tmp_path):
     feed = feed_in(tmp_path)
     Path(feed.paths.staging).mkdir()
@@ -86,7 +104,7 @@ def test_a_failing_job_leaves_no_trace(spark, table, tmp_path):
     capture = Capture(spark, feed_in(tmp_path))
     capture.seed(table(SCHEMA, MONDAY))
     before = sorted(tmp_path.rglob("*"))
-    failing = spark.range(1).selectExpr("'k' AS id", "'' AS note", "string(raise_error('')) AS price")
+    failing = spark.sql("SELECT 'k' id, '' note, string(raise_error('')) price FROM range(1)")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         capture.run(failing)
     assert sorted(tmp_path.rglob("*")) == before
@@ -134,6 +152,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert not Files(spark).exists(written.folder.path)
 
 
+def test_a_scope_removes_only_the_tables_made_in_it_even_if_it_fails(spark):
+    earlier = scratch.materialize(spark.range(1), "earlier")
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        inner = scratch.materialize(spark.range(2), "inner")
+        raise InterruptedError
+    later = scratch.materialize(spark.range(3), "later")
+    kept = [Files(spark).exists(written.folder.path) for written in (earlier, inner, later)]
+    assert kept == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.snapwake.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

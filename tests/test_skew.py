@@ -7,8 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snapwake.booktrade.match_features import describe_pairs
+from snapwake.booktrade.tables import CATALOG
 from snapwake.operators import skew
-from snapwake.operators.skew import HotKeys, lookup, pair_join, repeat_rows, with_group_totals
+from snapwake.operators.skew import (
+    HotKeys,
+    lookup,
+    measured_lookup,
+    pair_join,
+    repeat_rows,
+    with_group_totals,
+)
 from tests.support import bag, plan_of, settings
 
 NO_SHORTCUTS = {
@@ -94,3 +103,29 @@ def test_identical_copies_are_spread_too(spark):
     copies = spark.range(40_000, numPartitions=32).select(key)
     other = spark.range(3).select(key, "id")
     assert largest_partition_share(pair_join(copies, other, "k")) < 0.5
+
+
+def test_large_keys_are_not_hot_while_many_of_them_share_a_partition(spark):
+    even = spark.range(3_000_000).select((F.col("id") % 100).alias("k"))
+    assert not HotKeys.of(even, ["k"])
+    assert HotKeys.of(even.select(F.least("k", F.lit(66)).alias("k")), ["k"]).table.count() == 1
+
+
+@pytest.mark.parametrize("width, is_broadcast", [(10, True), (1000, False)])
+def test_a_table_is_broadcast_by_its_uncompressed_size(spark, width, is_broadcast):
+    known = spark.range(0, 200, 2).withColumn("text", F.lit("x" * width))
+    with settings(spark, NO_SHORTCUTS | {skew.BROADCAST_BYTES_SETTING: "50000"}):
+        joined = measured_lookup(spark.range(1000), known, ["id"])
+        plan = plan_of(joined)
+    assert ("Broadcast" in plan, "hashpartitioning" in plan) == (is_broadcast, not is_broadcast)
+    assert bag(joined) == bag(spark.range(1000).join(known, "id", "left"))
+
+
+def test_an_isbn_on_many_books_and_in_many_pairs_is_not_multiplied(spark):
+    # Setting each pair beside each book of the stand-in ISBN would take ten billion rows.
+    number = F.col("id").cast("string")
+    books = spark.range(100_000).withColumns(dict.fromkeys(CATALOG.columns, number))
+    old = books.where("id % 2 = 0").withColumn("isbn_10", F.lit("stand-in"))
+    pairs = spark.range(200_000).select(F.lit("stand-in"), number).toDF("old_isbn", "new_isbn")
+    described = describe_pairs(pairs, old, books)
+    assert bag(described.groupBy("same_label").count()) == bag([(True, 50_000), (None, 150_000)])
