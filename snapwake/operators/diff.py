@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwake.changes import (
@@ -29,16 +29,10 @@ from snapwake.functions.columns import named, pack, unpack
 from snapwake.functions.equality import Equality
 from snapwake.functions.hashing import hash_of, text_of
 from snapwake.layout import HashMode, Layout
-from snapwake.operators.skew import (
-    HotKeys,
-    lookup,
-    measured_lookup,
-    pair_join,
-    repeat_rows,
-    with_group_totals,
-)
+from snapwake.operators.skew import HotKeys, lookup, measured_lookup, pair_join, repeat_rows
 
 _KEY = "_key"
+_TRACKED = "_tracked"
 _IS_NEW = "_is_new"
 _ROW = "_row"
 _COMPARED = (INSERT, UPDATE, DELETE, UNCHANGED)
@@ -241,7 +235,7 @@ def _weigh(
     def side(rows: DataFrame, is_new: bool, columns: Sequence[str]) -> DataFrame:
         return rows.select(
             _key_text(rows, layout),
-            hash_of(rows, layout.tracked, layout.hash_mode).alias("_tracked"),
+            hash_of(rows, layout.tracked, layout.hash_mode).alias(_TRACKED),
             F.lit(is_new).alias(_IS_NEW),
             *([pack(columns).alias(_ROW)] if columns else []),
         )
@@ -250,19 +244,44 @@ def _weigh(
     rows = side(old, False, old_columns).unionByName(
         side(new, True, new_columns), allowMissingColumns=True
     )
-    variant = [_KEY, "_tracked"]
-    hot_keys = HotKeys.of(rows, [_KEY])
-    hot_variants = HotKeys.of(rows, variant) if hot_keys else HotKeys()
-    per_key = {"olds": F.count_if(~is_new), "news": F.count_if(is_new)}
-    rows = with_group_totals(rows, [_KEY], per_key, hot_keys)
-    rows = with_group_totals(rows, variant, {"equals": F.count_if(~is_new)}, hot_variants)
+    hot = HotKeys.of(rows, [_KEY])
+    counted = _count_partners(hot.outside(rows))
+    if hot:
+        counted = counted.unionByName(_count_partners_of_hot_keys(hot.inside(rows)))
     weights = {
         INSERT: (is_new & (olds == 0)).cast("bigint"),
         UPDATE: F.when(is_new, olds - equals).otherwise(0),
         DELETE: (~is_new & (news == 0)).cast("bigint"),
         UNCHANGED: F.when(is_new, equals).otherwise(0),
     }
-    return rows.withColumns(weights), bool(hot_keys)
+    return counted.withColumns(weights), bool(hot)
+
+
+def _count_partners(rows: DataFrame) -> DataFrame:
+    """Add how many `olds` and `news` a row's key has, and how many of the olds are its `equals`."""
+    is_new, ordered = F.col(_IS_NEW), Window.partitionBy(_KEY).orderBy(_TRACKED)
+    whole_key = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_values = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    return rows.withColumns(
+        {
+            "olds": F.count_if(~is_new).over(whole_key),
+            "news": F.count_if(is_new).over(whole_key),
+            "equals": F.count_if(~is_new).over(same_values),
+        }
+    )
+
+
+def _count_partners_of_hot_keys(rows: DataFrame) -> DataFrame:
+    """The same counts for the few keys that are too large for a window, summed where rows lie."""
+    is_new, variant = F.col(_IS_NEW), [_KEY, _TRACKED]
+    variants = rows.groupBy(variant).agg(
+        F.count_if(~is_new).alias("equals"), F.count_if(is_new).alias("new_equals")
+    )
+    per_key = variants.groupBy(_KEY).agg(
+        F.sum("equals").alias("olds"), F.sum("new_equals").alias("news")
+    )
+    counts = variants.join(F.broadcast(per_key), _KEY)
+    return measured_lookup(rows, counts, variant, "inner").drop("new_equals")
 
 
 def _class_sums() -> list[Column]:

@@ -43,9 +43,12 @@ class ChangeLog:
             *unpack(last_image(), self._layout.values),
             *unpack(OLD, self._layout.tracked, "previous_"),
         )
+        # Gathering each folder's rows keeps every task from leaving a small file in every folder.
+        # The earliest run may be a first load, as large as the whole feed, so it stays spread.
+        spread = F.when(in_runs(runs[:1]), F.xxhash64(*named(self._layout.keys)))
+        sized = entries.withColumn("_spread", spread).hint("rebalance", RUN, CHANGE_TYPE, "_spread")
         self._table.recover()
-        # Otherwise every task would leave a small file in every folder. Large folders are split.
-        self._table.replace(entries.hint("rebalance", RUN, CHANGE_TYPE), clearing=runs)
+        self._table.replace(sized.drop("_spread"), clearing=runs)
 
     def state_as_of(self, days: Sequence[date]) -> DataFrame:
         """The state on each of some days, which need not be runs, from the log alone.

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwake.functions.columns import named
+from snapwake.operators.keys import latest_rows
 from snapwake.operators.series import RUN, ExtractSeries, in_runs
-from snapwake.operators.skew import lookup
+from snapwake.operators.skew import measured_lookup
 from snapwake.plans.following import SeriesFollower
+from snapwake.sources.scratch import scratch_scope
 from snapwake.sources.tables import PartitionedTable, PublishedTable
 
 # In a key's pattern of presence, this bit stands for the stored state and the next ones for runs.
@@ -63,11 +64,14 @@ class GuardedState(SeriesFollower):
 
         in_force = self._baselines_after(series.runs[-1:])
         extract = [*self._sender, RUN]
-        accepted = lookup(series.rows, in_force, extract, "left_semi")
-        state = replace(series, rows=accepted).snapshots()
-        if last_run:
-            state = state.unionByName(lookup(self.read(), in_force, extract, "left_semi"))
-        self._table.publish(state.select(*named(series.layout.columns), RUN), notes)
+        with scratch_scope():
+            accepted = measured_lookup(series.rows, in_force, extract, "left_semi")
+            latest = latest_rows(accepted, series.layout.keys, [series.order_column])
+            state = latest.select(*named(series.layout.columns), RUN)
+            if last_run:
+                kept = measured_lookup(self.read(), in_force, extract, "left_semi")
+                state = state.unionByName(kept)
+            self._table.publish(state, notes)
 
     def _baselines_after(self, runs: Sequence[date]) -> DataFrame:
         """The date of each sender's last accepted extract, as of the one run in `runs`."""

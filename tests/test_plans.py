@@ -48,8 +48,9 @@ def test_the_choice_of_dates_reaches_the_scan(plan):
     assert plan(diffs.typed_nested_diff).count("EqualTo(extract_date") == 2
 
 
-def test_a_small_change_log_has_one_file_per_folder(spark, data_root, tmp_path):
+def test_the_change_log_spreads_a_first_load_and_gathers_small_folders(spark, data_root, tmp_path):
     history.partitioned_change_log(spark, f"{data_root}/sf0.1", str(tmp_path))
-    folders = list(tmp_path.glob("changes/extract_date=*/change_type=*"))
-    assert len(folders) > 20
-    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+    folders = sorted(tmp_path.glob("changes/extract_date=*/change_type=*"))
+    first_load, *later = (len(list(folder.glob("*.parquet"))) for folder in folders)
+    assert first_load > 1
+    assert len(later) > 20 and set(later) == {1}
