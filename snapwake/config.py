@@ -104,8 +104,8 @@ class Feed:
     """Whether extracts may be incomplete, so that a missing row is never a delete."""
 
     trust_stored_hashes: bool = False
-    """Whether to take the hashes of a state that does not record its column roles as they
-    stand, rather than computing them again from its values."""
+    """Whether to compare by a state's hashes as they stand, even if they are stale, rather than
+    by its values. A state that does not record its column roles is taken to have the feed's."""
 
 
 def load_feed(path: str | Path, base_dir: str | None = None) -> Feed:

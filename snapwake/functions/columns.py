@@ -13,12 +13,13 @@ def quoted(name: str) -> str:
 
 def named(names: Iterable[str]) -> list[Column]:
     """The top-level columns with exactly these names."""
-    return [F.col(quoted(name)) for name in names]
+    # The same as `F.col`, which also records its call site at five times the calls to the JVM.
+    return [F.expr(quoted(name)) for name in names]
 
 
 def pack(names: Iterable[str]) -> Column:
     """The named columns as one struct."""
-    return F.struct(*named(names))
+    return F.struct(*map(quoted, names))
 
 
 def unpack(image: Column | str, names: Iterable[str], prefix: str = "") -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapwake.functions.columns import named
+from snapwake.functions.columns import named, unpack
 from snapwake.layout import KEY_HASH, NONKEY_HASH, HashMode, Layout
 
 # What stands for a null value in each hash mode.
@@ -55,7 +55,7 @@ def text_of(
     rows: DataFrame, names: Sequence[str], mode: HashMode, within: str | None = None
 ) -> Column:
     """The joined text of some columns of `rows`, or of fields of its struct column `within`."""
-    values = named(names) if within is None else [F.col(within)[name] for name in names]
+    values = named(names) if within is None else unpack(within, names)
     fields = rows.select(values).schema
     return joined_text([as_text(value, f.dataType) for value, f in zip(values, fields)], mode)
 

@@ -2,7 +2,6 @@
 
 import string
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,13 +27,9 @@ def strip_leading_zeros(text: Column) -> Column:
 
 
 def unicode_nfc(text: Column) -> Column:
-    """The composed Unicode form. Spark has no built-in for it, so values pass through Arrow."""
-
-    @F.pandas_udf("string")
-    def compose(values: pd.Series) -> pd.Series:
-        return values.astype("string").str.normalize("NFC")
-
-    return compose(text)
+    """The composed Unicode form, from the ICU library that Spark ships for its collations."""
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def dollars_as_cents(text: Column) -> Column:

@@ -95,9 +95,9 @@ def screen_keys(rows: DataFrame, keys: Sequence[str], well_formed: Column) -> Da
     'bad_key' (not `well_formed`) and 'duplicate_key' (a different row has the same key).
     """
     filled = reduce(and_, (F.length(key.cast("string")) > 0 for key in named(keys)))
-    counted = with_group_totals(
-        rows.distinct(), keys, {"_variants": F.count("*")}, HotKeys.of(rows, keys)
-    )
+    hot = HotKeys.of(rows, keys)
+    variants = hot.gather(rows, keys).distinct()
+    counted = with_group_totals(variants, keys, {"_variants": F.count("*")}, hot)
     reason = (
         F.when(~filled.eqNullSafe(True), "missing_key")
         .when(~well_formed.eqNullSafe(True), "bad_key")

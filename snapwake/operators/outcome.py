@@ -1,19 +1,25 @@
-"""Comparing an extract with a stored state, by their hashes."""
+"""Comparing an extract with a stored state.
+
+The two hashes of a stored row take 64 bytes that hardly compress, often as much as its values. The
+values have to go through the shuffle anyway. So rows are matched and compared by the texts that
+the hashes stand for, and hashed afterwards. Stored hashes are read only where they are needed.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapwake.changes import CHANGE_TYPE, HELD, INSERT, NEW, OLD, UPDATE, change_class, is_class
 from snapwake.config import DuplicateKeys, Feed
 from snapwake.errors import StateError
-from snapwake.functions.columns import pack, quoted
-from snapwake.functions.hashing import hash_of
+from snapwake.functions.columns import named, pack, quoted
+from snapwake.functions.hashing import text_of
 from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout, fold_case, stored_name
 from snapwake.operators.skew import HotKeys, measured_lookup, pair_join
 from snapwake.sources.store import State
@@ -21,6 +27,7 @@ from snapwake.sources.stored_format import fitting_hashes
 
 log = logging.getLogger(__name__)
 
+_KEY = "_key"
 _PROTECTED = "_protected"
 
 
@@ -29,16 +36,18 @@ class Baseline:
     """A state made comparable with today's extracts.
 
     `rows` has today's stored columns. Those in `added` did not exist when the state was written
-    and are null; the hashes follow `layout`, which is today's layout without them.
+    and are null; `layout` is today's layout without them. `hashes` names the stored hash columns
+    that the comparison goes by in place of values.
     """
 
     rows: DataFrame
     layout: Layout
     added: tuple[str, ...]
+    hashes: tuple[str, ...]
 
     @classmethod
     def of(cls, state: State, feed: Feed, schema: StructType) -> Baseline:
-        """Fit a state to the stored `schema` of today, hashing again if its hashes may not."""
+        """Fit a state to the stored `schema` of today."""
         held = {fold_case(field.name): field for field in state.rows.schema}
         added = tuple(n for n in feed.layout.columns if fold_case(stored_name(n)) not in held)
         lost_keys = [name for name in feed.layout.keys if name in added]
@@ -52,14 +61,35 @@ class Baseline:
             if not found or found.dataType.simpleString() != field.dataType.simpleString():
                 value, same_columns = value.cast(field.dataType), False
             values.append(value.alias(field.name))
-        rows, layout = state.rows.select(values), feed.layout.without(added)
+        hashes = _hashes_to_go_by(state, feed, same_columns)
+        return cls(state.rows.select(values), feed.layout.without(added), added, hashes)
+
+    def key(self, rows: DataFrame) -> Column:
+        """What rows in the stored format match on."""
+        if STORED_KEY_HASH in self.hashes:
+            return F.col(STORED_KEY_HASH)
+        return self.text(rows, self.layout.keys)
+
+    def tracked(self, pairs: DataFrame, image: str) -> Column:
+        """What tells whether two images in the stored format differ."""
+        if STORED_NONKEY_HASH in self.hashes:
+            return F.col(image)[STORED_NONKEY_HASH]
+        return self.text(pairs, self.layout.tracked, image)
 
-        record = state.record
-        same_roles = record.layout == feed.layout if record else feed.trust_stored_hashes
-        if not (same_roles and same_columns):
-            log.info("%s: the state's columns or roles differ or are unknown; rehashing", feed.name)
-            rows = rows.withColumns(fitting_hashes(rows, layout))
-        return cls(rows, layout, added)
+    def text(self, rows: DataFrame, columns: Sequence[str], image: str | None = None) -> Column:
+        """The joined text of some of the feed's columns, in rows or images in the stored format."""
+        return text_of(rows, [stored_name(name) for name in columns], self.layout.hash_mode, image)
+
+
+def _hashes_to_go_by(state: State, feed: Feed, same_columns: bool) -> tuple[str, ...]:
+    record = state.record
+    same_roles = record.layout == feed.layout if record else feed.trust_stored_hashes
+    if not (same_roles and same_columns):
+        log.info("%s: the state's columns or roles differ or are unknown; rehashing", feed.name)
+        return ()
+    if feed.trust_stored_hashes:
+        return STORED_KEY_HASH, STORED_NONKEY_HASH
+    return (STORED_KEY_HASH,) if state.is_bucketed else ()
 
 
 @dataclass(frozen=True)
@@ -84,17 +114,13 @@ class DeleteScope:
 
     def mark(self, baseline: Baseline) -> DataFrame:
         """The rows of a baseline with a flag on those that must not be deleted."""
-        layout, rows = baseline.layout, baseline.rows
-        names = tuple(name for name in layout.columns if name in self.listed.columns)
+        layout = baseline.layout
+        names = [name for name in layout.columns if name in self.listed.columns]
         if len(names) != len(self.listed.columns):
             raise StateError(f"the state lacks some of the scope columns {self.listed.columns}")
-        # A scope of keys joins on the key hash, and so shares the shuffle of the comparison.
-        on = STORED_KEY_HASH if names == layout.keys else "_scope"
-        if on != STORED_KEY_HASH:
-            stored = [stored_name(name) for name in names]
-            rows = rows.withColumn(on, hash_of(rows, stored, layout.hash_mode))
-        hashes = self.listed.select(hash_of(self.listed, names, layout.hash_mode).alias(on))
-        marked = measured_lookup(rows, hashes.distinct().withColumn("_listed", F.lit(True)), [on])
+        rows = baseline.rows.withColumn("_scope", baseline.text(baseline.rows, names))
+        scopes = self.listed.select(text_of(self.listed, names, layout.hash_mode), F.lit(True))
+        marked = measured_lookup(rows, scopes.toDF("_scope", "_listed").distinct(), ["_scope"])
         protected = F.col("_listed").isNotNull() != self.deletes_listed
         return marked.withColumn(_PROTECTED, protected).drop("_listed", "_scope")
 
@@ -108,30 +134,26 @@ def compare_with_baseline(
     ignored columns, so the state shows what consumers were last told. Columns that the state
     does not have yet are not compared, and are filled from the extract.
     """
-    columns = incoming.columns
-    image = [name for name in columns if name != STORED_KEY_HASH]
-    if baseline.added:
-        incoming = incoming.withColumns(fitting_hashes(incoming, baseline.layout))
     if scope and not feed.partial_extracts:
         stored = scope.mark(baseline)
     else:
         stored = baseline.rows.withColumn(_PROTECTED, F.lit(feed.partial_extracts))
 
+    image = [*map(stored_name, feed.layout.columns), *baseline.hashes]
     pairs = pair_join(
-        stored.select(STORED_KEY_HASH, _PROTECTED, pack(image).alias(OLD)),
-        incoming.select(STORED_KEY_HASH, pack(image).alias(NEW)),
-        STORED_KEY_HASH,
+        stored.select(baseline.key(stored).alias(_KEY), _PROTECTED, pack(image).alias(OLD)),
+        incoming.select(baseline.key(incoming).alias(_KEY), pack(image).alias(NEW)),
+        _KEY,
         hot=None if feed.duplicate_keys is DuplicateKeys.PAIR else HotKeys(),
     )
     old, new = F.col(OLD), F.col(NEW)
     change = F.when(new.isNull() & F.col(_PROTECTED), HELD).otherwise(
-        change_class(old, new, old[STORED_NONKEY_HASH] != new[STORED_NONKEY_HASH])
+        change_class(old, new, baseline.tracked(pairs, OLD) != baseline.tracked(pairs, NEW))
     )
     shown = F.when(is_class(INSERT, UPDATE), new).otherwise(old)
     values = {name: shown[name] for name in image}
     values |= {stored_name(name): new[stored_name(name)] for name in baseline.added}
-    values[STORED_KEY_HASH] = F.col(STORED_KEY_HASH)
-    outcome = pairs.withColumn(CHANGE_TYPE, change).select(
-        *(values[name].alias(name) for name in columns), CHANGE_TYPE
-    )
-    return outcome.withColumns(fitting_hashes(outcome, feed.layout)) if baseline.added else outcome
+    outcome = pairs.withColumn(CHANGE_TYPE, change).withColumns(values)
+    fresh = fitting_hashes(outcome, feed.layout)
+    hashed = outcome.withColumns({name: fresh[name] for name in fresh if name not in image})
+    return hashed.select(*named(incoming.columns), CHANGE_TYPE)

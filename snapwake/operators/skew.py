@@ -121,6 +121,10 @@ class HotKeys:
         """`rows`, with those of hot keys reduced by an aggregation that keeps the columns."""
         return self.outside(rows).unionByName(aggregate(self.inside(rows))) if self else rows
 
+    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`rows` partitioned by `keys` unless some are hot, so that later steps share a shuffle."""
+        return rows if self else rows.repartition(*named(keys))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.table), self.key == F.col(_HOT_KEY), how)
 

@@ -61,9 +61,11 @@ def repair_state(state: DataFrame, target: PublishedTable) -> DataFrame:
     Rows that differ are all kept. Returns them with the number of `copies` that each stood for,
     and with `key_variants`, the number of different rows that share its key hash.
     """
-    counted = state.groupBy(*named(state.columns)).agg(F.count("*").alias("copies"))
-    distinct = materialize(counted, "distinct-state")
+    key = [STORED_KEY_HASH]
+    hot, columns = HotKeys.of(state, key), named(state.columns)
+    variants = hot.gather(state, key).groupBy(columns).agg(F.count("*").alias("copies"))
+    counted = with_group_totals(variants, key, {"key_variants": F.count("*")}, hot)
+    repaired = materialize(counted, "repaired-state").rows
     target.recover()
-    target.publish(distinct.rows.drop("copies"))
-    hot = HotKeys.of(distinct.rows, [STORED_KEY_HASH], distinct.row_count)
-    return with_group_totals(distinct.rows, [STORED_KEY_HASH], {"key_variants": F.count("*")}, hot)
+    target.publish(repaired.select(columns))
+    return repaired

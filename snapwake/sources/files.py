@@ -31,8 +31,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
+        self._path_class = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
 
     def locate(self, path: str):
         """The Hadoop `FileSystem` and `Path` for a path."""
@@ -127,7 +126,7 @@ class Files:
         try:
             system.concat(destination, sources)
         except UnsupportedOperationException:
-            copy_bytes = self._hadoop.io.IOUtils.copyBytes
+            copy_bytes = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
             with closing(system.create(destination, True)) as joined:
                 for source in sources:
                     with closing(system.open(source)) as stream:

@@ -49,6 +49,9 @@ class State:
     rows: DataFrame
     record: RunRecord | None = None
 
+    is_bucketed: bool = False
+    """Whether the rows lie in buckets by key hash, so that a join on it need not shuffle them."""
+
     def is_empty(self) -> bool:
         """Whether there is nothing to compare with."""
         return self.record.counts.state_rows == 0 if self.record else self.rows.isEmpty()

@@ -68,8 +68,8 @@ class TableStore:
         run_no = self._last_run_no()
         if not run_no:
             return None
-        outcome = self._spark.table(self._run_table(run_no))
-        return State(outcome.where(~is_class(DELETE)).drop(CHANGE_TYPE), self._record(run_no))
+        rows = self._spark.table(self._run_table(run_no)).where(~is_class(DELETE))
+        return State(rows.drop(CHANGE_TYPE), self._record(run_no), is_bucketed=True)
 
     def read_outcome(self) -> DataFrame:
         """The outcome of the last run."""
@@ -81,7 +81,7 @@ class TableStore:
     def publish(self, outcome: DataFrame, run: RunRecord) -> RunRecord:
         """Write the outcome under a private name, then give it the next run's name."""
         last_run_no = self._last_run_no()
-        if not self._is_in_buckets(run, last_run_no):
+        if not self._is_in_buckets(outcome, run, last_run_no):
             outcome = outcome.hint("rebalance", self._buckets, STORED_KEY_HASH)
         unique = uuid.uuid4().hex
         staged = self._full_name(f"staged_{unique}")
@@ -100,11 +100,13 @@ class TableStore:
         self._show(record.run_no)
         return record
 
-    def _is_in_buckets(self, run: RunRecord, last_run_no: int) -> bool:
+    def _is_in_buckets(self, outcome: DataFrame, run: RunRecord, last_run_no: int) -> bool:
         """Whether the outcome comes from a join that ran bucket by bucket."""
         if not last_run_no or run.initial_load or self._record(last_run_no).layout != run.layout:
             return False
-        return int(self._properties(self._run_table(last_run_no))[_BUCKETS]) == self._buckets
+        previous = self._run_table(last_run_no)
+        same_types = self._spark.table(previous).dtypes == outcome.dtypes
+        return same_types and int(self._properties(previous)[_BUCKETS]) == self._buckets
 
     def _show(self, run_no: int) -> None:
         conditions = {
