@@ -19,7 +19,7 @@ from snapwake.plans.change_log import ChangeLog, LoggedState
 from snapwake.plans.running_totals import RunningTotals
 from snapwake.plans.tombstones import TombstoneState
 from snapwake.plans.versions import VersionHistory
-from snapwake.sources.scratch import materialize
+from snapwake.sources.scratch import materialize, scratch_scope
 
 AS_OF_DAYS_AFTER_FIRST_RUN = (2, 6, 9)
 SIGNIFICANT_PERCENT = 5
@@ -82,10 +82,10 @@ def stock_value_maintenance(
     day's on top of the stored summary. Returns the figures after each day that changed them."""
     offers = offer_series(spark, data_dir).tracked_only()
     totals = RunningTotals(spark, job_folder(spark, work_dir), SELLER, _stock_value)
-    changes = materialize(offers.changes(), "offer-changes")
-    with changes.folder:
-        totals.apply(changes.rows, offers.runs[:-1])
-        totals.apply(changes.rows, offers.runs)
+    with scratch_scope():
+        changes = materialize(offers.changes(), "offer-changes").rows
+        totals.apply(changes, offers.runs[:-1])
+        totals.apply(changes, offers.runs)
     names = {"row_count": "offer_count", "delta": "value_delta", "total": "stock_value"}
     return totals.ledger().withColumnsRenamed(names)
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwake.changes import CLASS_NAMES, DELETE, INSERT, UNCHANGED, UPDATE, is_class
+from snapwake.changes import CLASS_NAMES, DELETE, INSERT, NEW, OLD, UNCHANGED, UPDATE, is_class
 from snapwake.functions.columns import named
 from snapwake.functions.times import hours_after
-from snapwake.operators.series import RUN, ExtractSeries
+from snapwake.operators.series import RUN, ExtractSeries, in_run_order
 from snapwake.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 4.0
@@ -42,15 +42,16 @@ def score_deliveries(
     'repeats', or 'late_arrival'. `is_abnormal` is whether the score reaches `threshold`.
 
     What is usual is learnt by medians, which the broken exports themselves barely move. A sender
-    with few keys is mostly measured against all senders.
+    with few keys is mostly measured against all senders. Keys that `returned` and updates that
+    `reverted` the one before do not count against an extract: they put a broken one right.
     """
     extracts = materialize(_describe(series, deliveries, sender), "delivery-mix").rows
     inserted, updated, deleted, unchanged = (F.col(CLASS_NAMES[kind]) for kind in _CLASSES)
     present, repeated = inserted + updated + unchanged, F.col("repeated_rows")
     shares = {
         "deletes": (deleted, deleted + updated + unchanged),
-        "inserts": (inserted, present),
-        "updates": (updated, updated + unchanged),
+        "inserts": (inserted - F.col("returned"), present),
+        "updates": (updated - F.col("reverted"), updated + unchanged),
         "repeats": (repeated, present + repeated),
     }
     overall = extracts.agg(
@@ -90,7 +91,13 @@ def _describe(series: ExtractSeries, deliveries: DataFrame, sender: Sequence[str
     """The figures of each sender and run, without its first, in which everything is new."""
     extract = [*sender, RUN]
     counters = [F.count_if(is_class(kind)).alias(CLASS_NAMES[kind]) for kind in _CLASSES]
-    mix = series.tracked_only().classified().groupBy(*named(extract)).agg(*counters)
+    earlier = F.lag(OLD).over(in_run_order(series.layout.keys))
+    repairs = {
+        "returned": is_class(INSERT) & earlier.isNotNull(),
+        "reverted": is_class(UPDATE) & (earlier == F.col(NEW)),
+    }
+    steps = series.tracked_only().classified().withColumns(repairs)
+    mix = steps.groupBy(*named(extract)).agg(*counters, *(F.count_if(n).alias(n) for n in repairs))
     loaded = series.rows.groupBy(*named(extract)).agg(F.count("*").alias("loaded"))
     hour = hours_after(F.col("received_at"), F.col(RUN))
     arrived = deliveries.groupBy(*named(extract)).agg(F.max(hour).alias("arrival_hour"))
@@ -104,6 +111,7 @@ def _describe(series: ExtractSeries, deliveries: DataFrame, sender: Sequence[str
         .select(
             *named(extract),
             *(CLASS_NAMES[kind] for kind in _CLASSES),
+            *repairs,
             F.coalesce(surplus, F.lit(0)).alias("repeated_rows"),
             "arrival_hour",
         )

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapwake.sources.scratch import materialize
+from snapwake.sources.scratch import materialize, scratch_scope
 
 # Coefficients are cut to this many decimals, so that the order in which tasks finish, which
 # shifts the last bits of a sum, does not show in the scores.
@@ -51,14 +51,20 @@ def fit_logistic(
     grouped = examples.groupBy(vector.alias("features"), offset.alias("offset")).agg(
         F.count("*").alias("weight"), F.count_if(label).alias("positives")
     )
-    cells = materialize(grouped, "examples", total=F.sum("weight"), positives=F.sum("positives"))
-    with cells.folder:
+    values = {name: F.col("features")[place] for place, name in enumerate(features)}
+    varies = {f"{name}_varies": F.min(value) < F.max(value) for name, value in values.items()}
+    with scratch_scope():
+        cells = materialize(
+            grouped, "examples", total=F.sum("weight"), positives=F.sum("positives"), **varies
+        )
         total, positives = cells.measures["total"] or 0, cells.measures["positives"] or 0
-        if positives in (0, total):
-            return LogisticModel(math.log((positives + 1) / (total - positives + 1)), {})
+        # A feature that is the same everywhere says nothing, and would make the fit singular.
+        telling = [name for name in features if cells.measures[f"{name}_varies"]]
+        if positives in (0, total) or not telling:
+            return _base_rate(cells.rows, positives, total)
         shares = cells.rows.withColumns(
             {
-                "features": array_to_vector(F.col("features")),
+                "features": array_to_vector(F.array(*(values[name] for name in telling))),
                 "label": F.col("positives") / F.col("weight"),
             }
         )
@@ -66,7 +72,14 @@ def fit_logistic(
             family="binomial", weightCol="weight", offsetCol="offset", regParam=penalty / total
         ).fit(shares)
     weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
-    return LogisticModel(round(fitted.intercept, _DECIMALS), dict(zip(features, weights)))
+    return LogisticModel(round(fitted.intercept, _DECIMALS), dict(zip(telling, weights)))
+
+
+def _base_rate(cells: DataFrame, positives: int, total: int) -> LogisticModel:
+    """The model without features, which gives an average example the smoothed overall rate."""
+    prior = cells.agg(F.sum(F.col("offset") * F.col("weight")) / F.sum("weight")).first()[0]
+    log_odds = math.log((positives + 1) / (total - positives + 1))
+    return LogisticModel(round(log_odds - (prior or 0.0), _DECIMALS), {})
 
 
 def _number(feature: Column) -> Column:

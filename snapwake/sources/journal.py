@@ -16,6 +16,7 @@ away the numbered folders of finished commits, which can then no longer be rolle
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -64,9 +65,18 @@ class Journal:
         self._on_step = on_step
 
     def last_number(self) -> int:
-        """The number of the last finished commit; 0 if there is none."""
-        names = self._files.names(f"{self.folder}/log")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        """The number of the last finished commit; 0 if there is none.
+
+        The numbers have no gaps, so this takes a few probes however long a stream has run.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._log_entry(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def finished(self, number: int) -> Commit:
         """The finished commit with this number."""

@@ -5,19 +5,22 @@ No record is too late, so none of these jobs sets a watermark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwake.changes import DELETE, INSERT, UPDATE
 from snapwake.functions.columns import named
-from snapwake.functions.times import utc_date, utc_hour
+from snapwake.functions.times import utc_hour
 from snapwake.operators.patches import PatchFormat, patch_effects
-from snapwake.sources.scratch import materialize, scratch_scope
-from snapwake.sources.tables import PartitionedTable
-from snapwake.sources.upsert_table import UpsertTable
+from snapwake.operators.skew import measured_lookup
+from snapwake.sources.batch_tables import AppendTable, UpsertTable
+from snapwake.sources.scratch import ScratchTable, materialize, scratch_scope
+from snapwake.sources.tables import PublishedTable
 from snapwake.streaming.job import StreamJob
 
-_BATCH = "batch_id"
+_COUNTED_CODES = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
 
 
 class PatchUpsert(StreamJob):
@@ -45,7 +48,7 @@ class PatchUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the batch."""
-        self._table.upsert(batch)
+        self._table.add(batch)
 
 
 class PatchClassifier(StreamJob):
@@ -57,73 +60,88 @@ class PatchClassifier(StreamJob):
 
     def __init__(self, patches: DataFrame, folder: str, form: PatchFormat, snapshot: DataFrame):
         super().__init__(patches.drop(*form.layout.ignored), folder)
-        self._table = PartitionedTable(patches.sparkSession, f"{folder}/effects", [_BATCH])
+        self._table = AppendTable(patches.sparkSession, f"{folder}/effects")
         self._snapshot = snapshot
         self._form = form
 
     def read(self) -> DataFrame | None:
         """The id, key and `effect` of every patch so far."""
-        effects = self._table.read()
-        return None if effects is None else effects.drop(_BATCH)
+        return self._table.read()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the effects of the batch's unseen patches as a partition of their own."""
+        """Append the effects of the patches that the output does not have yet."""
         self._table.recover()
-        id_column, stored = self._form.id_column, self._table.read()
+        ids, stored = [self._form.id_column], self._table.read()
         with scratch_scope():
-            id_range = {"lowest": F.min(id_column), "highest": F.max(id_column)}
-            arrived = materialize(batch.distinct(), "patches", **id_range)
+            arrived = _distinct_rows(batch, ranged_by=ids[0])
             effects = patch_effects(arrived.rows, self._snapshot, self._form)
             if stored is not None:
-                # Where ids rise with time, Parquet statistics skip most of the earlier batches.
-                in_range = F.col(id_column).between(*(arrived.measures[end] for end in id_range))
-                seen = stored.where((F.col(_BATCH) < batch_id) & in_range)
-                effects = effects.join(seen, id_column, "left_anti")
-            self._table.replace(effects.withColumn(_BATCH, F.lit(batch_id)), clearing=[batch_id])
+                effects = effects.join(_related_rows(stored, arrived, ids), ids, "left_anti")
+            self._table.add(effects)
 
 
 class HourlyPatchCounts(StreamJob):
     """Counts the valid patches of each UTC hour of edit time, and the keys that they touch.
 
-    Counts of distinct things cannot be added up. So the patches' ids, keys and codes are kept,
-    and each batch has the days that it touches counted afresh.
+    Counts of distinct things cannot simply be added up. So the patches' ids and keys are kept,
+    and a batch adds only those that its hours have not seen.
     """
 
     def __init__(self, patches: DataFrame, folder: str, form: PatchFormat):
-        edited = F.col(form.time_column)
         rows = patches.where(form.is_valid()).select(
-            utc_date(edited).alias("day"),
-            utc_hour(edited).alias("hour_start"),
+            F.unix_seconds(utc_hour(F.col(form.time_column))).alias("hour"),
             F.struct(*named(form.layout.keys)).alias("key"),
             F.col(form.id_column).alias("id"),
             F.col(form.code_column).alias("code"),
         )
         super().__init__(rows, folder)
-        spark = patches.sparkSession
-        self._seen = PartitionedTable(spark, f"{folder}/seen", [_BATCH])
-        self._counts = UpsertTable(spark, f"{folder}/counts", ["hour_start"], [_BATCH])
+        self._seen = AppendTable(patches.sparkSession, f"{folder}/seen")
+        self._counts = PublishedTable(patches.sparkSession, f"{folder}/counts")
 
     def read(self) -> DataFrame | None:
         """Per `hour_start`: `inserts`, `updates`, `deletes` and `keys_touched`."""
-        counts = self._counts.read()
-        return None if counts is None else counts.drop(_BATCH)
+        return self._counts.read()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch, and replace the counts of its days."""
+        """Add the batch to the counts, unless they have it, and only then note it as seen."""
         self._seen.recover()
-        # Sorted, so that Parquet statistics let the recount skip the other days.
-        kept = batch.withColumn(_BATCH, F.lit(batch_id)).sortWithinPartitions(_BATCH, "day")
-        self._seen.replace(kept, clearing=[batch_id])
-
-        seen = self._seen.read()
-        days = seen.where(F.col(_BATCH) == batch_id).select("day").distinct().collect()
-        codes = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
-        counters = [F.count_if(F.col("code") == code).alias(name) for name, code in codes.items()]
-        counts = (
-            seen.where(F.col("day").isin([row.day for row in days]))
-            .drop(_BATCH)
-            .distinct()
-            .groupBy("hour_start")
-            .agg(*counters, F.count_distinct("key").alias("keys_touched"))
+        self._counts.recover()
+        with scratch_scope():
+            arrived = _distinct_rows(batch, ranged_by="hour")
+            if self._counts.notes().get("batch_id") != batch_id:
+                self._counts.publish(self._counts_with(arrived), {"batch_id": batch_id})
+            self._seen.add(arrived.rows)
+
+    def _counts_with(self, arrived: ScratchTable) -> DataFrame:
+        seen, counts, is_new = self._seen.read(), self._counts.read(), F.col("is_new")
+        patches = arrived.rows.withColumn("is_new", F.lit(True))
+        if seen is not None:
+            earlier = _related_rows(seen, arrived, ["hour", "key"])
+            patches = (
+                patches.unionByName(earlier.withColumn("is_new", F.lit(False)))
+                .groupBy(arrived.rows.columns)
+                .agg(F.every(is_new).alias("is_new"))
+            )
+        new_code = F.when(is_new, F.col("code"))
+        gains = patches.groupBy(F.timestamp_seconds("hour").alias("hour_start"), "key").agg(
+            *(F.count_if(new_code == code).alias(name) for name, code in _COUNTED_CODES.items()),
+            F.every(is_new).cast("bigint").alias("keys_touched"),
         )
-        self._counts.upsert(counts.withColumn(_BATCH, F.lit(batch_id)))
+        entries = gains if counts is None else counts.unionByName(gains.drop("key"))
+        sums = [F.sum(name).alias(name) for name in (*_COUNTED_CODES, "keys_touched")]
+        return entries.groupBy("hour_start").agg(*sums)
+
+
+def _distinct_rows(batch: DataFrame, ranged_by: str) -> ScratchTable:
+    """A batch without its copies, measured for the `lowest` and `highest` value of a column."""
+    return materialize(batch.distinct(), "batch", lowest=F.min(ranged_by), highest=F.max(ranged_by))
+
+
+def _related_rows(stored: DataFrame, arrived: ScratchTable, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that agree with an arrived one in `columns`, which start with the ranged one.
+
+    The range lets Parquet statistics skip older files, and a small batch shuffles nothing stored.
+    """
+    in_range = F.col(columns[0]).between(arrived.measures["lowest"], arrived.measures["highest"])
+    wanted = arrived.rows.select(named(columns)).distinct()
+    return measured_lookup(stored.where(in_range), wanted, columns, "left_semi")

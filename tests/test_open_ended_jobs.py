@@ -176,7 +176,7 @@ def test_planted_faults_and_only_these_are_called_abnormal(spark, tmp_path):
     for seller in range(30):
         # Seller 0 reprices most offers every day, and seller 1 always delivers a day later.
         prices, volatility = [0] * 60, 0.8 if seller == 0 else 0.1
-        for run in range(1, 10):
+        for run in range(1, 11):
             prices = [price + (draw.random() < volatility) for price in prices]
             listed = [(f"s{n}", f"${price}.00") for n, price in enumerate(prices)]
             hours = draw.uniform(1, 5) + 24 * (seller == 1)

@@ -110,6 +110,15 @@ def test_a_failing_job_leaves_no_trace(spark, table, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_commits_are_numbered_without_gaps(spark, tmp_path):
+    journal = PublishedTable(spark, f"{tmp_path}/t").journal
+    for number in range(20):
+        assert journal.last_number() == number
+        with journal.commit() as commit:
+            commit.mark("nothing to place")
+        assert journal.finished(number + 1) == commit
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     slow, fast = (PublishedTable(spark, f"{tmp_path}/t") for _ in range(2))
     with pytest.raises(StateError, match="another writer"), slow.journal.commit():

@@ -8,7 +8,7 @@ from snapwake.booktrade import streams, streams_sql
 from snapwake.booktrade.tables import OFFERS, SCHEMAS, load, offer_series, table_path
 from snapwake.operators.series import RUN, in_runs
 from snapwake.plans.change_log import LoggedState
-from snapwake.sources.upsert_table import UpsertTable
+from snapwake.sources.batch_tables import AppendTable, UpsertTable
 from snapwake.streaming import patches
 from snapwake.streaming.extracts import SEAL_SCHEMA, ExtractStream, LandingZone
 from tests.awkward_tables import awkward_rows, write_tables
@@ -99,13 +99,32 @@ def test_a_running_stream_notices_extracts_in_a_zone_that_began_empty(spark, tmp
     assert job.state.last_run() == offers.agg(F.max(RUN)).first()[0]
 
 
-def test_small_upserts_leave_the_bulk_alone_until_they_are_merged(spark, table, tmp_path):
-    stored = UpsertTable(spark, f"{tmp_path}/t", ["id"], ["version"], max_segments=3)
-    stored.upsert(spark.range(50_000).withColumn("version", F.lit(1)))
-    segments = []
-    for batch in ([(0, 3)], [(0, 2), (1, 0)], [(2, 2)]):
-        stored.upsert(table("id bigint, version int", batch))
-        segments.append(sorted(path.name[-1] for path in tmp_path.glob("t/segment=*")))
-    assert segments == [["1", "2"], ["1", "2", "3"], ["4"]]
+def test_hourly_counts_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
+    def stop(table, rows):
+        raise InterruptedError
+
+    data_dir, work_dir = write_tables(tmp_path, awkward_rows(seed=3, runs=2)), f"{tmp_path}/work"
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "add", stop)
+        streams.stream_hourly_change_counts(spark, data_dir, work_dir)
+    counts = streams.stream_hourly_change_counts(spark, data_dir, work_dir)
+    assert_matches_sql(counts, streams_sql.STREAM_HOURLY_CHANGE_COUNTS, data_dir)
+
+
+def test_small_upserts_leave_the_bulk_alone_until_it_is_outgrown(spark, table, tmp_path):
+    def segments():
+        return {path.name for path in tmp_path.glob("t/segment=*")}
+
+    stored = UpsertTable(spark, f"{tmp_path}/t", ["id"], ["version"])
+    stored.add(spark.range(50_000).withColumn("version", F.lit(1)))
+    for batch in ([(0, 3)], [(0, 2), (1, 0)], [(2, 2)]) * 3:
+        stored.add(table("id bigint, version int", batch))
+    assert "segment=1" in segments() and len(segments()) <= 5
     assert bag(stored.read().where("version != 1")) == bag([(0, 3), (2, 2)])
     assert stored.read().count() == 50_000
+
+    for _ in range(2):
+        stored.add(spark.range(100_000).withColumn("version", F.lit(1)))
+    assert len(segments()) == 1
+    assert bag(stored.read().where("version != 1")) == bag([(0, 3), (2, 2)])
+    assert stored.read().count() == 100_000
