@@ -31,7 +31,9 @@ from snapwake.operators.series import RUN, ExtractSeries, in_run_order, in_runs,
 # The class of a key that is in neither of two snapshots, or that ends as it began.
 NO_CHANGE = "none"
 
-_QUANTILE_ACCURACY = 10_000
+# A percentile's rank is off by at most a thousandth of the rows. All tasks' summaries of a run are
+# merged in one, so they should be no finer than is useful.
+_QUANTILE_ACCURACY = 1_000
 
 
 def control_totals(series: ExtractSeries, raw_rows: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 
 def as_csv_values(rows: DataFrame) -> DataFrame:
     """`rows` as they would come out of a CSV file: all text, with null for empty text."""
-    texts = [empty_to_null(value.cast("string")) for value in named(rows.columns)]
+    texts = [
+        empty_to_null(value) if isinstance(field.dataType, T.StringType) else value.cast("string")
+        for field, value in zip(rows.schema, named(rows.columns))
+    ]
     return rows.select(texts).toDF(*rows.columns)
 
 

@@ -1,11 +1,13 @@
 """Between a feed's own columns and the format of a state: prefixed names and two hashes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from snapwake.changes import CHANGE_TYPE
 from snapwake.functions.columns import named
 from snapwake.functions.hashing import hash_of
-from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout, stored_name
+from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout, fold_case, stored_name
 
 
 def to_stored(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -31,8 +33,11 @@ def from_outcome(outcome: DataFrame, layout: Layout) -> DataFrame:
 
 def fitting_hashes(stored: DataFrame, layout: Layout) -> dict[str, Column]:
     """The two hashes that the values of stored rows have under `layout`, by column name."""
-    roles = {STORED_KEY_HASH: layout.keys, STORED_NONKEY_HASH: layout.tracked}
-    return {
-        column: hash_of(stored, [stored_name(name) for name in names], layout.hash_mode)
-        for column, names in roles.items()
-    }
+    # A state that has been through a catalog may have its names in lower case.
+    spelling = {fold_case(name): name for name in stored.columns}
+
+    def fitting(names: Sequence[str]) -> Column:
+        found = [spelling.get(fold_case(name), name) for name in map(stored_name, names)]
+        return hash_of(stored, found, layout.hash_mode)
+
+    return {STORED_KEY_HASH: fitting(layout.keys), STORED_NONKEY_HASH: fitting(layout.tracked)}

@@ -235,6 +235,16 @@ def test_tables_are_read_by_name_and_shown_by_views(spark, table, feed, tmp_path
     assert bag(spark.table(store.changes_view).select("change_type")) == bag(list("IUD"))
 
 
+@pytest.mark.parametrize("trust", [False, True])
+def test_stored_hashes_are_read_only_if_they_are_trusted(spark, table, feed, trust):
+    capture = Capture(spark, replace(feed, trust_stored_hashes=trust))
+    capture.seed(table(SCHEMA, MONDAY))
+    incoming = to_stored(table(SCHEMA, TUESDAY), LAYOUT)
+    baseline = Baseline.of(capture.store.read_state(), capture.feed, incoming.schema)
+    plan = plan_of(compare_with_baseline(incoming, baseline, capture.feed))
+    assert ("currentkeyhash" in plan.partition("ReadSchema")[2].splitlines()[0]) == trust
+
+
 def test_a_bucketed_state_is_not_shuffled_and_stays_in_few_files(spark, feed, tmp_path):
     rows = spark.range(5000).selectExpr("string(id) AS id", "'' AS note", "'1' AS price")
     store = TableStore(spark, f"t{uuid.uuid4().hex}", str(tmp_path), buckets=4)

@@ -11,11 +11,12 @@ from snapwake.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_matches_sql, settings
 
-# Makes the hot-key paths run, rules out broadcasts by size, and moves the clock off UTC.
+# Makes the hot-key paths run, rules out broadcasts by size, tells case apart, and leaves UTC.
 ADVERSE_SESSION = {
     HOT_ROWS_SETTING: "4",
     BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.caseSensitive": "true",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
