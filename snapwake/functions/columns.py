@@ -32,3 +32,8 @@ def subset(image: Column | str, names: Iterable[str]) -> Column:
     """A struct of only the named fields. Two of them are equal if all their fields are, with
     null equal to null."""
     return F.struct(*unpack(image, names))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly `value` behind a generator, so that the optimizer cannot repeat it in filters."""
+    return F.explode(F.array(value))

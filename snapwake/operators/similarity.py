@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwake.functions.columns import computed_once
 from snapwake.functions.text import jaccard, trigrams
-from snapwake.operators.skew import HotKeys, hot_pairing_rows, pair_join, with_group_totals
+from snapwake.operators.skew import HotKeys, hot_pairing_rows, measured_lookup, pair_join
 from snapwake.sources.scratch import materialize
 
 # Wider bands admit fewer chance candidates but take more of them to keep the recall.
@@ -18,6 +19,15 @@ DEFAULT_BAND_WIDTH = 6
 # How often a pair that is exactly at the threshold may be missed; likelier pairs are missed less.
 DEFAULT_MISS_RATE = 0.002
 
+# Every trigram flips one bit in each of a label's two bitmaps, which have this many 64-bit words.
+# The coarse one goes into all of the label's buckets, the fine one only to its candidates.
+_BITMAP_WORDS = {"coarse": 4, "fine": 16}
+
+# Keeps floating point from demanding one common trigram too many.
+_ROUNDING = 1e-9
+
+_SIDES = ("left", "right")
+
 
 def similar_labels(
     left: DataFrame,
@@ -31,39 +41,28 @@ def similar_labels(
     Each table has one row per label. Gives both rows as the structs `left` and `right`, and their
     exact `similarity`. Whole labels are compared, however long.
 
-    Candidates are the labels that share a band of min-hashes, which equal labels always do. Where
-    common wording crowds many labels into one band, they must also share one of their rarest
-    trigrams. Every qualifying pair does, so that filter loses nothing.
+    Candidates are the labels that share a band of min-hashes, which equal labels always do. Their
+    sizes and bitmaps must be close enough. Where common wording crowds many labels into one band,
+    they must also share one of their rarest trigrams. Only the bands can lose a qualifying pair.
     """
     collision = threshold**band_width
     band_count = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
     sides = [_signed(rows, band_count, band_width) for rows in (left, right)]
-    buckets = [side.select("id", "size", F.explode("bands").alias("bucket")) for side in sides]
 
-    crowd_size = max(2, hot_pairing_rows(left.sparkSession) // 10)
-    crowded = HotKeys.sample(buckets, F.col("bucket"), crowd_size)
-    if crowded:
-        buckets = _split_by_rare_trigrams(sides, buckets, crowded, threshold)
-    met = pair_join(
-        buckets[0].toDF("left_id", "left_size", "bucket"),
-        buckets[1].toDF("right_id", "right_size", "bucket"),
-        "bucket",
-        "inner",
-        hot=None if crowded else HotKeys(),
-    )
-    sizes = ("left_size", "right_size")
-    comparable = met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    pairs = comparable.select("left_id", "right_id").distinct()
-
-    for name, side in zip(("left", "right"), sides):
-        pairs = pairs.join(side.select("id", "row").toDF(f"{name}_id", name), f"{name}_id")
-    similarity = jaccard(trigrams(F.col("left.label")), trigrams(F.col("right.label")))
-    scored = pairs.select("left", "right", similarity.alias("similarity"))
+    pairs = _candidates(sides, threshold)
+    for name, side in zip(_SIDES, sides):
+        pairs = pairs.join(_as_side(name, side), f"{name}_id")
+    pairs = pairs.where(_suffices(_most_shared("fine"), threshold))
+    pairs = pairs.select("left_row", "right_row").toDF(*_SIDES)
+
+    grams = {f"{name}_grams": trigrams(F.col(name)["label"]) for name in _SIDES}
+    similarity = computed_once(jaccard(*map(F.col, grams))).alias("similarity")
+    scored = pairs.withColumns(grams).select(*_SIDES, similarity)
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _signed(rows: DataFrame, band_count: int, band_width: int) -> DataFrame:
-    """Each `row` that has a trigram, with an `id`, its number of trigrams and its band hashes."""
+    """Each `row` that has a trigram, with an `id`, its `size` in trigrams, `bands` and bitmaps."""
     label = F.col("label")
     split = rows.where(F.length(label) >= 3).select(
         F.unhex(F.md5(label)).alias("id"),
@@ -71,57 +70,117 @@ def _signed(rows: DataFrame, band_count: int, band_width: int) -> DataFrame:
         trigrams(label).alias("grams"),
     )
     hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
-    bands = _band_hashes(hashes, band_count, band_width)
-    signed = split.select("id", "row", F.array_size("grams").alias("size"), bands.alias("bands"))
+    signed = split.withColumn("signature", _signature(hashes, band_count, band_width)).select(
+        "id", "row", F.array_size("grams").alias("size"), "signature.*"
+    )
     return materialize(signed, "signatures").rows
 
 
-def _band_hashes(element_hashes: Column, band_count: int, band_width: int) -> Column:
-    """For a non-empty set, one hash per band of `band_width` min-hashes."""
+def _signature(element_hashes: Column, band_count: int, band_width: int) -> Column:
+    """For a non-empty set, one hash per band of `band_width` min-hashes, and its bitmaps."""
     draws = np.random.default_rng(0).integers(2**64, size=(band_count, band_width), dtype=np.uint64)
     # Multiplying by an odd number permutes the 64-bit integers.
     permutations = draws | np.uint64(1)
+    fields = ["bands", *_BITMAP_WORDS]
 
-    @F.arrow_udf("array<bigint>")
-    def bands(sets: pa.Array) -> pa.Array:
+    @F.arrow_udf(", ".join(f"{name} array<bigint>" for name in fields))
+    def signature(sets: pa.Array) -> pa.Array:
         elements = sets.flatten().to_numpy().view(np.uint64)
         sizes = sets.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
+
         hashes = np.zeros((len(sets), band_count), np.uint64)
         for band, multipliers in enumerate(permutations):
             for multiplier in multipliers:
                 hashes[:, band] += np.minimum.reduceat(elements * multiplier, starts) * multiplier
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * band_count
-        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64).ravel())
 
-    return bands(element_hashes)
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        bitmaps = [np.zeros((len(sets), words), np.uint64) for words in _BITMAP_WORDS.values()]
+        for bitmap in bitmaps:
+            word, bit = np.divmod(elements % np.uint64(64 * bitmap.shape[1]), np.uint64(64))
+            np.bitwise_xor.at(bitmap, (owners, word), np.uint64(1) << bit)
+
+        lists = [
+            pa.FixedSizeListArray.from_arrays(matrix.view(np.int64).ravel(), matrix.shape[1])
+            for matrix in (hashes, *bitmaps)
+        ]
+        return pa.StructArray.from_arrays([a.cast(pa.list_(pa.int64())) for a in lists], fields)
+
+    return signature(element_hashes)
+
+
+def _candidates(sides: Sequence[DataFrame], threshold: float) -> DataFrame:
+    """The distinct pairs of `left_id` and `right_id` that are worth comparing."""
+    size = F.col("size")
+    buckets = [
+        side.select("id", size, size.alias("usable"), "coarse", F.explode("bands").alias("bucket"))
+        for side in sides
+    ]
+    crowd_size = max(2, hot_pairing_rows(sides[0].sparkSession) // 10)
+    crowded = HotKeys.sample(buckets, F.col("bucket"), crowd_size)
+    if crowded:
+        buckets = _split_by_rare_trigrams(sides, buckets, crowded, threshold)
+
+    hot = None if crowded else HotKeys()
+    met = pair_join(*map(_as_side, _SIDES, buckets), "bucket", "inner", hot)
+    most_shared = F.least("left_usable", "right_usable", _most_shared("coarse"))
+    return met.where(_suffices(most_shared, threshold)).select("left_id", "right_id").distinct()
+
+
+def _as_side(side: str, rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name == "bucket" else f"{side}_{name}" for name in rows.columns))
+
+
+def _most_shared(bitmap: str) -> Column:
+    """Each bit in which two bitmaps differ stands for a trigram that only one label has."""
+    words = range(_BITMAP_WORDS[bitmap])
+    unshared = sum(F.expr(f"bit_count(left_{bitmap}[{n}] ^ right_{bitmap}[{n}])") for n in words)
+    return (F.col("left_size") + F.col("right_size") - unshared) / 2
+
+
+def _suffices(shared: Column, threshold: float) -> Column:
+    """Whether a pair that shared this many trigrams would qualify."""
+    both_sizes = F.col("left_size") + F.col("right_size")
+    return shared >= both_sizes * (threshold / (1 + threshold)) - _ROUNDING
 
 
 def _split_by_rare_trigrams(
     sides: Sequence[DataFrame], buckets: Sequence[DataFrame], crowded: HotKeys, threshold: float
 ) -> list[DataFrame]:
-    """Replace each crowded bucket by one per rare trigram of its labels.
+    """Replace each crowded bucket by smaller ones for the rarest trigrams of its labels.
 
-    Two sets with similarity t share at least t times the size of either. So if both are sorted
-    the same way, they share an element before the last ceil(t * size) - 1 of each. Sorting by
-    frequency leaves out the common wording that made the crowd.
+    Sort the trigrams of two labels in the same way. Only those from the first shared one onwards
+    are `usable`, and for a similarity of t they must be t of the larger label and 2t / (1 + t) of
+    the smaller. So that first one comes early, and sorting by frequency puts common wording last.
     """
     in_crowds = [
         side.join(crowded.inside(members).select("id"), "id", "left_semi").select("id", "row.label")
         for side, members in zip(sides, buckets)
     ]
-    labels = in_crowds[0].union(in_crowds[1]).distinct()
+    rare = _rarest_trigrams(in_crowds[0].union(in_crowds[1]).distinct(), threshold)
+    suits_smaller = F.col("usable") >= F.col("size") * (2 * threshold / (1 + threshold)) - _ROUNDING
+
+    def split(side: str, members: DataFrame) -> DataFrame:
+        parts = (
+            crowded.inside(members)
+            .join(rare, "id")
+            .select("*", F.posexplode("rare").alias("place", "gram"))
+            .withColumn("usable", F.col("size") - F.col("place"))
+            .withColumn("smaller_side", F.explode(F.lit(list(_SIDES))))
+            .where(suits_smaller | (F.col("smaller_side") != side))
+            .withColumn("bucket", F.xxhash64("bucket", "gram", "smaller_side"))
+        )
+        return crowded.outside(members).union(parts.select(members.columns))
+
+    return [split(side, members) for side, members in zip(_SIDES, buckets)]
+
+
+def _rarest_trigrams(labels: DataFrame, threshold: float) -> DataFrame:
+    """Per `id`, its `rare` trigrams: the rarest first, for as long as `threshold` of all remain."""
     grams = labels.select("id", F.explode(trigrams(F.col("label"))).alias("gram"))
-    counted = with_group_totals(grams, ["gram"], {"frequency": F.count("*")})
+    frequencies = grams.groupBy("gram").agg(F.count("*").alias("frequency"))
+    counted = measured_lookup(grams, frequencies, ["gram"], "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"]
-    # The small allowance keeps floating point from demanding one common trigram too many.
-    least_overlap = F.ceil(F.count("*") * threshold - 1e-9)
-    rarest = F.slice(by_rarity, 1, (F.count("*") - least_overlap + 1).cast("int"))
-    rare = materialize(counted.groupBy("id").agg(rarest.alias("rare")), "rare-trigrams").rows
-
-    def split(members: DataFrame) -> DataFrame:
-        crowd = crowded.inside(members).join(rare, "id").withColumn("gram", F.explode("rare"))
-        parts = crowd.select("id", "size", F.xxhash64("bucket", "gram").alias("bucket"))
-        return crowded.outside(members).union(parts)
-
-    return [split(members) for members in buckets]
+    kept = F.count("*") - F.ceil(F.count("*") * threshold - _ROUNDING) + 1
+    rarest = F.slice(by_rarity, 1, kept.cast("int")).alias("rare")
+    return materialize(counted.groupBy("id").agg(rarest), "rare-trigrams").rows

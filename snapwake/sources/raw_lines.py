@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwake.functions.columns import computed_once
 from snapwake.functions.csv_fields import field_value, is_blank, raw_fields, strip_byte_order_mark
 from snapwake.operators.skew import measured_lookup
 
@@ -93,7 +94,7 @@ def _is_header() -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     fields = raw_fields(strip_byte_order_mark(F.col("line_text")))
-    names = _parsed_once(F.transform(fields, field_value))
+    names = computed_once(F.transform(fields, field_value))
     return lines.where(_is_header()).select("file_id", names.alias("names"))
 
 
@@ -120,11 +121,6 @@ def _checked_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _records(lines: DataFrame, columns: Sequence[str], positions: Sequence[Column]) -> DataFrame:
     text = F.col("line_text")
-    parsed = lines.where(~is_blank(text)).withColumn("fields", _parsed_once(raw_fields(text)))
+    parsed = lines.where(~is_blank(text)).withColumn("fields", computed_once(raw_fields(text)))
     values = [field_value(F.get("fields", at)).alias(name) for name, at in zip(columns, positions)]
     return parsed.where(F.col("fields").isNotNull()).select("file_id", "line_no", *values)
-
-
-def _parsed_once(fields: Column) -> Column:
-    """`fields` behind a generator, so that the optimizer does not parse again in each filter."""
-    return F.explode(F.array(fields))

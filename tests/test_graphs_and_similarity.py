@@ -8,7 +8,8 @@ import pytest
 
 from snapwake.operators.graphs import connected_components, follow_chains
 from snapwake.operators.similarity import similar_labels
-from tests.support import bag, similar_by_brute_force
+from snapwake.operators.skew import HOT_ROWS_SETTING
+from tests.support import bag, settings, similar_by_brute_force
 
 
 def test_chains_of_any_length_with_merges_and_cycles(table):
@@ -69,3 +70,35 @@ def test_similar_labels_with_common_wording_and_long_texts(table, either_path):
     assert len(expected) > 150 and not found - expected
     assert all(a != b for a, b, _ in expected - found)
     assert len(expected - found) <= math.ceil(0.01 * len(expected))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_the_filters_for_crowded_bands_lose_no_pair(spark, table, threshold):
+    draw = random.Random(1)
+    text = "".join(draw.sample(string.ascii_letters, 40))
+    pieces = [text[draw.randrange(15) : -draw.randrange(1, 20)] for _ in range(180)]
+    left, right = set(pieces[::2]), set(pieces[1::2])
+    expected = similar_by_brute_force(left, right, threshold)
+    assert any(likeness == threshold for _, _, likeness in expected)
+
+    # Narrow bands that miss next to nothing, and each is a crowd once it has two labels.
+    sides = (table("label string", [(label,) for label in side]) for side in (left, right))
+    with settings(spark, {HOT_ROWS_SETTING: "200"}):
+        pairs = similar_labels(*sides, threshold, band_width=1, miss_rate=1e-9)
+        assert bag(pairs.select("left.label", "right.label", "similarity")) == bag(expected)
+
+
+def test_thousands_of_labels_with_the_same_opening_are_not_all_compared(table):
+    draw = random.Random(2)
+
+    def word(length):
+        return "".join(draw.choices(string.ascii_lowercase, k=length))
+
+    # Any two have a similarity of about 0.6, so nearly all 25 million pairs share a band.
+    opening = word(80)
+    left, right = ([opening + word(25) for _ in range(5000)] for _ in range(2))
+    planted = [(label, label[:-2] + "##") for label in left[:50]]
+    right += [mistyped for _, mistyped in planted]
+    sides = (table("label string", [(label,) for label in side]) for side in (left, right))
+    pairs = similar_labels(*sides, threshold=0.7)
+    assert bag(pairs.select("left.label", "right.label")) == bag(planted)
