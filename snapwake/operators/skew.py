@@ -9,6 +9,7 @@ Which keys are called hot changes how the work is spread, never the result.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from snapwake.functions.columns import named, pack
 from snapwake.sources.scratch import local_table, materialize
 
+log = logging.getLogger(__name__)
+
 # Session setting: from how many rows a key is hot. Unless it is set, a key must also fill half an
 # average shuffle partition, since a smaller one cannot hold up its stage.
 HOT_ROWS_SETTING = "spark.snapwake.hotKeyRows"
@@ -100,7 +103,11 @@ class HotKeys:
             for value, *counts in ranking[1:]
             if max(counts) >= share * max(ranking[0][1:])
         ]
-        return cls(key, local_table(spark, found, frequent.schema)) if found else cls()
+        if not found:
+            return cls()
+        sizes = [int(count / fraction) for count in ranking[1][1:]]
+        log.info("spreading %d hot keys; the largest has about %s rows", len(found), sizes)
+        return cls(key, local_table(spark, found, frequent.schema))
 
     def __bool__(self) -> bool:
         return self.table is not None

@@ -138,10 +138,9 @@ class FileStore:
         return read_parquet(self._spark, folder, manifest) if manifest else None
 
     def _state_at(self, path: str | None) -> State | None:
-        files = self._files
-        manifest = read_manifest(files, path) if path else {}
-        if not (manifest or (path and files.exists(path) and files.size(path))):
+        if path is None or not self._files.exists(path) or not self._files.size(path):
             return None if self._inherited_state is None else State(self._inherited_state)
+        manifest = read_manifest(self._files, path)
         notes = manifest.get("notes")
         record = RunRecord.from_json(notes) if notes else None
         return State(read_parquet(self._spark, path, manifest), record)

@@ -48,7 +48,8 @@ class Commit:
 
     def archives(self, name: str) -> bool:
         """Whether this commit sets something aside under `name`."""
-        return any(action.get("target") == f"{self.folder}/{name}" for action in self.actions)
+        targets = (action["target"] for action in self.actions if action["do"] == "set_aside")
+        return any(target.endswith(f"/{self.name}/{name}") for target in targets)
 
     def mark(self, step: str) -> None:
         """Name the point that is reached once the actions so far are done."""
@@ -79,11 +80,11 @@ class Journal:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def finished(self, number: int) -> Commit:
-        """The finished commit with this number."""
+        """The finished commit with this number, in this history even if that is a copy."""
         recorded = self._files.read_json(self._log_entry(number))
         if recorded is None:
             raise StateError(f"the record of a commit is missing: {self._log_entry(number)}")
-        return Commit(**recorded)
+        return Commit(**(recorded | {"folder": f"{self.folder}/{recorded['name']}"}))
 
     def require_settled(self) -> None:
         """Fail if a commit is half done, when the table may be missing or incomplete."""

@@ -1,5 +1,6 @@
 """A writer may stop at any rename; nothing is lost, doubled or deleted."""
 
+import shutil
 import uuid
 from dataclasses import replace
 from itertools import count
@@ -83,6 +84,16 @@ def test_a_run_whose_archive_is_gone_cannot_be_rolled_back(spark, table, tmp_pat
     assert capture.run(table(SCHEMA, MONDAY)).counts == Counts(inserted=1, unchanged=2)
 
 
+def test_rolling_back_a_copy_leaves_the_original_alone(spark, table, tmp_path):
+    for rows in (MONDAY, TUESDAY):
+        Capture(spark, feed_in(tmp_path / "original")).run(table(SCHEMA, rows))
+    before = sorted(tmp_path.glob("original/**/*"))
+    copy = Capture(spark, feed_in(shutil.copytree(tmp_path / "original", tmp_path / "copy")))
+    roll_back(copy.feed, copy.store)
+    assert bag(copy.state()) == bag(MONDAY)
+    assert sorted(tmp_path.glob("original/**/*")) == before
+
+
 def test_an_empty_folder_at_the_current_path_is_no_state(spark, table, tmp_path):
     feed = feed_in(tmp_path)
     Path(feed.paths.current).mkdir()
