@@ -22,8 +22,10 @@ def sync_replica(replica: PublishedTable, changes: ChangeFiles, layout: Layout)
     rows = replica.read()
     if rows is None:
         raise StateError(f"there is no replica at {replica.path}")
+    texts = zip(layout.columns, named(layout.columns))
+    typed = {name: text.cast(rows.schema[name].dataType) for name, text in texts}
     with scratch_scope():
-        replica.publish(apply_changes(rows, changes.read(), layout.keys))
+        replica.publish(apply_changes(rows, changes.read().withColumns(typed), layout.keys))
 
 
 def verify_replica(replica: DataFrame, extract: DataFrame, layout: Layout) -> None:

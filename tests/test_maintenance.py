@@ -1,5 +1,8 @@
 """Replicas, patched snapshots and repaired states."""
 
+from datetime import UTC, datetime
+from decimal import Decimal
+
 import pytest
 
 from snapwake import Capture, Counts, Feed, FeedPaths
@@ -27,6 +30,19 @@ def test_change_files_may_be_applied_twice(spark, table, capture, tmp_path):
     verify_replica(replica.read(), table(SCHEMA, TUESDAY), LAYOUT)
 
 
+def test_a_typed_replica_keeps_its_types(spark, table, capture, tmp_path):
+    schema = "id int, note timestamp, price decimal(5,2)"
+    noon = datetime(2024, 1, 1, 12, tzinfo=UTC)
+    old = table(schema, [(1, noon, Decimal("1.10")), (2, noon, Decimal("2.00"))])
+    new = table(schema, [(1, noon.replace(microsecond=7), Decimal("1.15")), (3, None, None)])
+    replica = PublishedTable(spark, f"{tmp_path}/replica")
+    replica.publish(old)
+    capture.seed(old)
+    capture.run(new)
+    sync_replica(replica, capture.store.change_files(), LAYOUT)
+    assert replica.read().dtypes == new.dtypes and bag(replica.read()) == bag(new)
+
+
 @pytest.mark.parametrize(
     "copy, differences",
     [

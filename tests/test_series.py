@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapwake import Capture, Feed, FeedPaths
+from snapwake.booktrade import intake, intake_sql
 from snapwake.booktrade.tables import OFFERS, SELLER, offer_series
 from snapwake.functions.text import dollars_as_cents
 from snapwake.operators.series import RUN, ExtractSeries
@@ -17,7 +18,7 @@ from snapwake.plans.running_totals import RunningTotals
 from snapwake.plans.tombstones import TombstoneState
 from snapwake.plans.versions import VersionHistory
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import bag, day, stopping_at_move
+from tests.support import assert_matches_sql, bag, day, stopping_at_move
 
 FOLLOWERS = {
     "log": (lambda s, path: LoggedState(s, path, OFFERS), lambda t: [t.read(), t.log.read()]),
@@ -108,3 +109,9 @@ def test_a_declared_run_without_rows_deletes_everything(table):
     changes = ExtractSeries.of(rows, layout, "seq", map(day, (1, 2, 3))).changes()
     expected = [(day(1), "I"), (day(2), "D"), (day(3), "I")]
     assert bag(changes.select(RUN, "change_type")) == bag(expected)
+
+
+def test_key_candidates_are_counted_per_run_however_many_runs_there_are(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_rows(seed=10, runs=35))
+    found = intake.key_candidate_search(spark, data_dir)
+    assert_matches_sql(found, intake_sql.KEY_CANDIDATE_SEARCH, data_dir)
