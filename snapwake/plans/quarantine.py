@@ -7,7 +7,7 @@ from snapwake.functions.columns import named
 from snapwake.operators.keys import REASON, screen_keys
 from snapwake.operators.outcome import DeleteScope
 from snapwake.plans.capture import Capture, Source
-from snapwake.sources.scratch import materialize, scratch_scope
+from snapwake.sources.scratch import materialize
 from snapwake.sources.store import Extract, RunRecord
 from snapwake.sources.tables import PublishedTable
 
@@ -22,9 +22,12 @@ def run_with_quarantine(
     keys = capture.feed.layout.keys
     extract = capture.open(source)
     quarantine.recover()
-    with scratch_scope():
-        screened = materialize(screen_keys(extract.rows, keys, well_formed), "screened").rows
-        quarantine.publish(screened.where(F.col(REASON).isNotNull()))
-        good = screened.where(F.col(REASON).isNull()).drop(REASON)
-        in_doubt = DeleteScope.excluding(quarantine.read().select(named(keys)))
-        return capture.run(Extract(good, extract.identity), in_doubt)
+    screened = materialize(screen_keys(extract.rows, keys, well_formed), "screened")
+    quarantine.publish(screened.rows.where(F.col(REASON).isNotNull()))
+
+    good = screened.rows.where(F.col(REASON).isNull()).drop(REASON)
+    in_doubt = DeleteScope.excluding(quarantine.read().select(named(keys)))
+    record = capture.run(Extract(good, extract.identity), in_doubt)
+    # Only after a success: the report of a refused run still reads these rows.
+    screened.folder.remove()
+    return record

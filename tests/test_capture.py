@@ -197,6 +197,15 @@ def test_a_quarantined_key_keeps_its_stored_row(spark, table, feed, tmp_path):
     assert reasons == ["bad_key", "duplicate_key", "duplicate_key", "missing_key"]
 
 
+def test_a_refused_quarantine_run_can_still_show_its_report(spark, table, feed, tmp_path):
+    capture = Capture(spark, replace(feed, duplicate_keys=DuplicateKeys.REFUSE))
+    capture.seed(table(SCHEMA, MONDAY * 2))
+    quarantine = PublishedTable(spark, f"{tmp_path}/quarantine")
+    with pytest.raises(DuplicateKeyError) as refusal:
+        run_with_quarantine(capture, table(SCHEMA, TUESDAY), F.lit(True), quarantine)
+    assert sorted(row.new_rows for row in refusal.value.report.collect()) == [0, 1, 1]
+
+
 def test_rolling_back_walks_through_the_earlier_states(spark, table, feed):
     capture = Capture(spark, feed)
     capture.run(table(SCHEMA, MONDAY))
