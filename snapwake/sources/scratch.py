@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -67,18 +67,34 @@ def materialize(rows: DataFrame, label: str, **measures: Column) -> ScratchTable
     This cuts lineage, and gives the optimizer a measured size to decide broadcasts by.
     `measures` are aggregates over all rows, taken during the write.
     """
-    spark = rows.sparkSession
+    return _write(rows, _new_folder(rows.sparkSession, label), measures)
+
+
+def materialize_result(
+    label: str, work: Callable[..., DataFrame], spark: SparkSession, *arguments
+) -> ScratchTable:
+    """`materialize` the result of `work(spark, *arguments)`, and remove its intermediate tables."""
+    folder = _new_folder(spark, label)
+    with scratch_scope():
+        return _write(work(spark, *arguments), folder, {})
+
+
+def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
     folder = WorkFolder(Files(spark), shared_folder(spark), label)
     if scope := _open_scope.get():
         scope.callback(folder.remove)
     else:
         folder.remove_at_exit()
+    return folder
+
+
+def _write(rows: DataFrame, folder: WorkFolder, measures: dict[str, Column]) -> ScratchTable:
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     path = f"{folder.path}/rows"
     rows.observe(observation, F.count("*").alias("row_count"), *aggregates).write.parquet(path)
     measured = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return ScratchTable(written, measured.pop("row_count"), measured, folder)
 
 
