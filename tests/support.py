@@ -15,7 +15,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwake.booktrade.tables import SCHEMAS, table_path
 from snapwake.sources.files import Files
 
 
@@ -84,13 +83,12 @@ def stopping_at_move(number: int) -> Iterator[SimpleNamespace]:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the book trade's tables as views."""
+    """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
