@@ -139,7 +139,8 @@ class JaccardJoin:
         if not crowded.row_count:
             return groups
         crowds = _with_group(self._places.join(crowded.rows, "area", "left_semi"), groups)
-        second = tiles.complete_tiles(tiles.unsettled_places(stored(crowds, "places")), settings.room)
+        unsettled = tiles.unsettled_places(stored(crowds, "places"))
+        second = tiles.complete_tiles(unsettled, settings.room)
         late = materialize(self._compare(second, Tile.merges, schema), "edges")
         return smallest_reachable(late.rows.union(groups)) if late.row_count else groups
 

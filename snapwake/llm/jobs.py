@@ -73,7 +73,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "page_id", "language", "confidence", "kept")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     pieces = decompose(read_table(spark, data_dir, "documents"), word_vocabulary(tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")

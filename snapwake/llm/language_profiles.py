@@ -75,8 +75,8 @@ class LanguageProfiles:
     def _weigh(self, texts: pa.Array) -> pa.Array:
         cells, bounds = _trigram_cells(texts)
         letters = run_sums(cells > 0, bounds, np.int64)
-        sums = np.column_stack([run_sums(row.take(cells), bounds) for row in self.log_probabilities])
-        tempered = sums / np.maximum(3, letters / _MOST_OBSERVATIONS)[:, None]
+        sums = [run_sums(row.take(cells), bounds) for row in self.log_probabilities]
+        tempered = np.column_stack(sums) / np.maximum(3, letters / _MOST_OBSERVATIONS)[:, None]
         likelihoods = np.exp(tempered - tempered.max(axis=1, keepdims=True))
         likelihoods /= likelihoods.sum(axis=1, keepdims=True)
         fields = {"n_letters": letters, "likelihoods": rows_as_lists(likelihoods)}

@@ -105,8 +105,8 @@ def _fit(features: np.ndarray, better: np.ndarray, worse: np.ndarray) -> Quality
         centre = features.mean(axis=0, dtype=float)
         spread[:SUMMARY_COUNT] = features[:, :SUMMARY_COUNT].std(axis=0).clip(_LEAST_SPREAD)
     scaled = _scaled(features, centre, spread)
-    differences = scaled[better] - scaled[worse]
-    return QualityRanker(centre, spread, fit_weights(differences, np.ones(len(better)), penalty=1.0))
+    weights = fit_weights(scaled[better] - scaled[worse], np.ones(len(better)), penalty=1.0)
+    return QualityRanker(centre, spread, weights)
 
 
 def _scaled(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:

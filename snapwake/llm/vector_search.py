@@ -72,7 +72,8 @@ class VectorIndex:
         blocks = max(cores, _blocks_needed(usable, block_values))
         schema = "block int, ids binary, cells binary, lows binary, highs binary, exact binary"
         dealt = usable.rows.withColumn("block", _block_of("vec_id", blocks))
-        return cls(stored(dealt.groupBy("block").applyInArrow(approximate, schema), "cells"), blocks)
+        files = dealt.groupBy("block").applyInArrow(approximate, schema)
+        return cls(stored(files, "approximations"), blocks)
 
     def search(self, queries: DataFrame, k: int, block_values: int = 2**20) -> DataFrame:
         """The `k` highest inner products of each query, or all if there are fewer.
@@ -101,7 +102,8 @@ class VectorIndex:
         sides = [side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, files)]
         schema = "query_id long, vec_id long, score long"
         best = sides[0].cogroup(sides[1]).applyInArrow(search_block, schema)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_score)
         ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 

@@ -14,6 +14,9 @@ import numpy as np
 
 Parameters = dict[str, np.ndarray]
 
+# An output layer: the names of its weights and its bias, and which of their rows it has.
+Layer = tuple[str, str, slice]
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -95,8 +98,10 @@ class WindowNetwork:
     def _inputs(self, context: np.ndarray) -> np.ndarray:
         return self.parameters["embeddings"].take(context, axis=0).reshape(len(context), -1)
 
-    def _choices(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray | slice, tuple, np.ndarray]]:
-        """Each softmax that is needed: for which windows, with which layer, and the right outputs."""
+    def _choices(
+        self, windows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray | slice, Layer, np.ndarray]]:
+        """Each softmax that is needed: its windows, its layer, and the right outputs."""
         masked = windows[:, windows.shape[1] // 2].astype(np.intp)
         sizes = np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[masked]
@@ -108,7 +113,7 @@ class WindowNetwork:
                 layer = "tokens", "token_bias", slice(first, first + size)
                 yield rows, layer, masked[rows] - first
 
-    def _logits(self, layer: tuple[str, str, slice], hidden: np.ndarray) -> np.ndarray:
+    def _logits(self, layer: Layer, hidden: np.ndarray) -> np.ndarray:
         """One column per window, shifted so that its greatest entry is 0."""
         weights, bias, span = layer
         logits = self.parameters[weights][span] @ hidden.T
