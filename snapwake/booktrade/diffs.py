@@ -88,7 +88,7 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changed editions with their whole blurbs, found without shuffling any blurb."""
+    """The changed editions with their whole blurbs, found without shuffling the unchanged ones."""
     dumps = first_and_last(load(spark, data_dir, "edition_extracts"))
     return diff.changes_by_hash(*dumps, EDITION_CONTENT)
 

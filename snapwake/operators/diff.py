@@ -29,7 +29,9 @@ from snapwake.functions.columns import named, pack, unpack
 from snapwake.functions.equality import Equality
 from snapwake.functions.hashing import hash_of, text_of
 from snapwake.layout import HashMode, Layout
+from snapwake.operators.sieve import sieve
 from snapwake.operators.skew import HotKeys, lookup, measured_lookup, pair_join, repeat_rows
+from snapwake.sources.scratch import materialize
 
 _KEY = "_key"
 _TRACKED = "_tracked"
@@ -75,9 +77,9 @@ def next_snapshot(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
 def changes_by_hash(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
     """The inserted, updated and deleted rows of two snapshots with wide rows and unique keys.
 
-    Gives `change_type` and the new values, or the old ones for a delete. Only keys and hashes are
-    shuffled. The changed keys then pick their rows out in a second scan, which pays if they are
-    few enough to broadcast.
+    Gives `change_type` and the new values, or the old ones for a delete. The comparison shuffles
+    only keys and hashes. A second scan then sieves out the rows of the changed keys, however many
+    these are, so that hardly any unchanged row is ever shuffled.
     """
     before, after = (
         rows.select(_key_text(rows, layout), hash_of(rows, layout.tracked, layout.hash_mode))
@@ -85,13 +87,17 @@ def changes_by_hash(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame
     )
     hashes = before.toDF(_KEY, OLD).join(after.toDF(_KEY, NEW), _KEY, "full")
     change = change_class(F.col(OLD), F.col(NEW), F.col(OLD) != F.col(NEW))
-    wanted = hashes.select(_KEY, F.col(NEW).isNotNull().alias(_IS_NEW), change.alias(CHANGE_TYPE))
+    side_and_key = F.struct(F.col(NEW).isNotNull().alias(_IS_NEW), _KEY).alias("_image")
+    classified = hashes.select(side_and_key, change.alias(CHANGE_TYPE))
+    wanted = materialize(classified.where(is_class(*REPORTED)), "changed-keys")
     sides = (
-        rows.select(_key_text(rows, layout), F.lit(is_new), pack(layout.columns))
+        rows.select(
+            F.struct(F.lit(is_new).alias(_IS_NEW), _key_text(rows, layout)).alias("_image"),
+            pack(layout.columns).alias(_ROW),
+        )
         for is_new, rows in ((False, old), (True, new))
     )
-    rows = DataFrame.union(*sides).toDF(_KEY, _IS_NEW, _ROW)
-    changed = measured_lookup(rows, wanted.where(is_class(*REPORTED)), [_KEY, _IS_NEW], "inner")
+    changed = sieve(DataFrame.union(*sides), wanted, "_image").join(wanted.rows, "_image")
     return changed.select(CHANGE_TYPE, *unpack(_ROW, layout.columns))
 
 
@@ -247,7 +253,7 @@ def _weigh(
     hot = HotKeys.of(rows, [_KEY])
     counted = _count_partners(hot.outside(rows))
     if hot:
-        counted = counted.unionByName(_count_partners_of_hot_keys(hot.inside(rows)))
+        counted = counted.unionByName(_count_partners_of_hot_keys(hot.inside(rows), hot))
     weights = {
         INSERT: (is_new & (olds == 0)).cast("bigint"),
         UPDATE: F.when(is_new, olds - equals).otherwise(0),
@@ -271,7 +277,7 @@ def _count_partners(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_partners_of_hot_keys(rows: DataFrame) -> DataFrame:
+def _count_partners_of_hot_keys(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """The same counts for the few keys that are too large for a window, summed where rows lie."""
     is_new, variant = F.col(_IS_NEW), [_KEY, _TRACKED]
     variants = rows.groupBy(variant).agg(
@@ -280,7 +286,7 @@ def _count_partners_of_hot_keys(rows: DataFrame) -> DataFrame:
     per_key = variants.groupBy(_KEY).agg(
         F.sum("equals").alias("olds"), F.sum("new_equals").alias("news")
     )
-    counts = variants.join(F.broadcast(per_key), _KEY)
+    counts = variants.join(hot.for_joining(per_key), _KEY)
     return measured_lookup(rows, counts, variant, "inner").drop("new_equals")
 
 

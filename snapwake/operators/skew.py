@@ -32,9 +32,9 @@ DEFAULT_HOT_ROWS = 20_000
 BROADCAST_BYTES_SETTING = "spark.snapwake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# Bounds what is collected and broadcast. A key that misses the list holds less than a
-# ten-thousandth of the rows, and goes through the plain operator.
-MAX_HOT_KEYS = 10_000
+# So many of the largest hot keys are broadcast. Any further ones stay in a stored table: each has
+# less than a ten-thousandth of the rows, so a plain join with that table is not skewed.
+BROADCAST_HOT_KEYS = 10_000
 
 # The sample is sized to hold this many rows of a key that is just hot.
 _SAMPLED_PER_HOT_KEY = 40
@@ -60,12 +60,14 @@ def hot_pairing_rows(spark: SparkSession) -> int:
 class HotKeys:
     """The most frequent values of the expression `key`; false if there are none.
 
-    `table` has at most `MAX_HOT_KEYS` rows: the value and, for each side that was sampled, into
-    how many slices its rows should be cut (`_slices_0`, `_slices_1`, ...).
+    `table` has a row for each of the largest: the value and, for each side that was sampled, into
+    how many slices its rows should be cut (`_slices_0`, `_slices_1`, ...). If there are more than
+    `BROADCAST_HOT_KEYS`, `further` has the same for all the others.
     """
 
     key: Column | None = None
     table: DataFrame | None = None
+    further: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -94,20 +96,26 @@ class HotKeys:
         counters = [F.count_if(F.col("side") == n).alias(name) for n, name in enumerate(columns)]
         largest = F.array_max(F.array(*columns))
         counted = reduce(DataFrame.union, samples).rollup(_HOT_KEY).agg(*counters)
-        frequent = counted.where(largest >= per_slice).orderBy(largest.desc(), _HOT_KEY)
+        frequent = counted.where(largest >= per_slice)
         # The rollup's row for all keys together comes first.
-        ranking = frequent.take(1 + MAX_HOT_KEYS)
-        most = _shuffle_partitions(spark)
-        found = [
-            (value, *(max(1, min(most, math.ceil(count / per_slice))) for count in counts))
-            for value, *counts in ranking[1:]
-            if max(counts) >= share * max(ranking[0][1:])
-        ]
+        ranking = frequent.orderBy(largest.desc(), _HOT_KEY).take(1 + BROADCAST_HOT_KEYS)
+        least = share * max(ranking[0][1:]) if ranking else 0
+        found = [row for row in ranking[1:] if max(row[1:]) >= least]
         if not found:
             return cls()
-        sizes = [int(count / fraction) for count in ranking[1][1:]]
-        log.info("spreading %d hot keys; the largest has about %s rows", len(found), sizes)
-        return cls(key, local_table(spark, found, frequent.schema))
+        sizes = [int(count / fraction) for count in found[0][1:]]
+        log.info("spreading hot keys; the largest has about %s rows", sizes)
+        most = F.lit(_shuffle_partitions(spark))
+        slices = {
+            name: F.greatest(F.lit(1), F.least(most, F.ceil(F.col(name) / per_slice)))
+            for name in columns
+        }
+        table = local_table(spark, found, frequent.schema).withColumns(slices)
+        if len(found) < BROADCAST_HOT_KEYS:
+            return cls(key, table)
+        hot = frequent.where(F.col(_HOT_KEY).isNotNull() & (largest >= least))
+        further = hot.join(F.broadcast(table), _HOT_KEY, "left_anti").withColumns(slices)
+        return cls(key, table, materialize(further, "hot-keys").rows)
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -132,8 +140,16 @@ class HotKeys:
         """`rows` partitioned by `keys` unless some are hot, so that later steps share a shuffle."""
         return rows if self else rows.repartition(*named(keys))
 
+    def for_joining(self, per_key: DataFrame) -> DataFrame:
+        """A table with a row per hot key, marked for broadcast if these are known to be few."""
+        return F.broadcast(per_key) if self.further is None else materialize(per_key, "hot").rows
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table), self.key == F.col(_HOT_KEY), how)
+        matches, largest = self.key == F.col(_HOT_KEY), F.broadcast(self.table)
+        if self.further is None:
+            return rows.join(largest, matches, how)
+        rest = rows.join(largest, matches, "left_anti").join(self.further, matches, how)
+        return rest if how == "left_anti" else rows.join(largest, matches, how).union(rest)
 
 
 def lookup(
@@ -152,7 +168,7 @@ def lookup(
     joined = hot.outside(rows).join(table, list(keys), how)
     if not hot:
         return joined
-    return joined.union(hot.inside(rows).join(F.broadcast(hot.inside(table)), list(keys), how))
+    return joined.union(hot.inside(rows).join(hot.for_joining(hot.inside(table)), list(keys), how))
 
 
 def measured_lookup(
@@ -186,7 +202,7 @@ def with_group_totals(
         return windowed
     crowd = hot.inside(rows).withColumn("_group", F.struct(*named(keys)))
     sums = crowd.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
-    return windowed.unionByName(crowd.join(F.broadcast(sums), "_group").drop("_group"))
+    return windowed.unionByName(crowd.join(hot.for_joining(sums), "_group").drop("_group"))
 
 
 def pair_join(

@@ -6,6 +6,7 @@ import string
 
 import pytest
 
+from snapwake.operators import similarity, skew
 from snapwake.operators.graphs import connected_components, follow_chains
 from snapwake.operators.similarity import similar_labels
 from snapwake.operators.skew import HOT_ROWS_SETTING
@@ -102,3 +103,27 @@ def test_thousands_of_labels_with_the_same_opening_are_not_all_compared(table):
     sides = (table("label string", [(label,) for label in side]) for side in (left, right))
     pairs = similar_labels(*sides, threshold=0.7)
     assert bag(pairs.select("left.label", "right.label")) == bag(planted)
+
+
+def test_every_crowded_bucket_is_split_however_many_there_are(spark, table, monkeypatch):
+    def counting(*arguments):
+        met = skew.pair_join(*arguments)
+        meetings.append(met.count())
+        return met
+
+    meetings, draw = [], random.Random(3)
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", 2)
+    monkeypatch.setattr(similarity, "pair_join", counting)
+
+    def word(length):
+        return "".join(draw.choices(string.ascii_letters, k=length))
+
+    # Unsplit, each of the 30 crowds would make some 40,000 meetings.
+    openings = [word(80) for _ in range(30)]
+    left, right = ([start + word(25) for start in openings for _ in range(100)] for _ in range(2))
+    right += left[:5]
+    sides = (table("label string", [(label,) for label in side]) for side in (left, right))
+    with settings(spark, {HOT_ROWS_SETTING: "1000"}):
+        pairs = similar_labels(*sides, threshold=0.7, band_width=1)
+        assert bag(pairs.select("left.label")) == bag([(label,) for label in left[:5]])
+    assert meetings[0] < 100_000

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from snapwake.booktrade import audits, diffs, history, intake
-from tests.support import plan_of, settings
+from snapwake.layout import Layout
+from snapwake.operators import diff, sieve
+from snapwake.operators.skew import BROADCAST_BYTES_SETTING
+from tests.support import bag, plan_of, settings
 
 
 @pytest.fixture
@@ -21,7 +24,6 @@ def plan(spark, data_root):
         (diffs.row_hashes, 0),
         (intake.csv_positional_scan, 0),
         (intake.csv_header_scan, 0),
-        (diffs.wide_row_changes, 0),
         (diffs.updated_rows, 1),
         (diffs.cell_changes, 1),
         (history.net_changes, 1),
@@ -40,6 +42,32 @@ def test_the_result_takes_few_shuffles_and_no_python(plan, job, shuffles):
     assert not re.search("Python|ExistingRDD|Cartesian|NestedLoop", text)
 
 
+def test_wide_rows_are_sieved_before_their_only_shuffle(plan):
+    steps = re.findall(r"\b(Exchange|LeftSemi|FileScan(?=.*blurb))", plan(diffs.wide_row_changes))
+    assert steps[:3] == ["Exchange", "LeftSemi", "FileScan"]
+
+
+@pytest.mark.parametrize("pages_per_scan", [2, 32_768])
+def test_about_as_many_wide_rows_are_shuffled_as_changed(spark, monkeypatch, pages_per_scan):
+    def counting(*arguments):
+        passed = sieve.sieve(*arguments)
+        shuffled.append(passed.count())
+        return passed
+
+    shuffled = []
+    monkeypatch.setattr(sieve, "_PAGES_PER_SCAN", pages_per_scan)
+    monkeypatch.setattr(diff, "sieve", counting)
+    old = spark.range(100_000).selectExpr("id", "'old' AS blurb")
+    new = spark.range(500, 100_500).selectExpr("id", "if(id % 20 = 0, 'new', 'old') AS blurb")
+    never = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, never):
+        changes = bag(diff.changes_by_hash(old, new, Layout(["id", "blurb"], ["id"])))
+    expected = [("D", n, "old") for n in range(500)]
+    expected += [("U", n, "new") for n in range(500, 100_000, 20)]
+    expected += [("I", n, "old" if n % 20 else "new") for n in range(100_000, 100_500)]
+    assert changes == bag(expected) and shuffled[0] < 1.15 * len(expected)
+
+
 def test_finding_inserts_reads_only_the_key_of_the_old_rows(plan):
     assert "ReadSchema: struct<isbn_10:string>" in plan(diffs.inserted_rows)
 

@@ -63,12 +63,16 @@ def test_group_totals_equal_the_plain_window(table, either_path):
     assert bag(with_group_totals(rows, ["a", "b"], {"total": F.sum("v")})) == bag(expected)
 
 
-def test_keys_beyond_the_list_of_hot_ones_are_still_joined(spark, table, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = table("k int", [(k,) for k in range(6) for _ in range(5)])
+def test_hot_keys_beyond_those_that_are_broadcast_are_spread_too(spark, table, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", 2)
+    rows = table("k int, v int", [(k, v) for k in range(6) for v in range(30)] + [(6, 0)])
     with settings(spark, {skew.HOT_ROWS_SETTING: "3"}):
-        assert HotKeys.of(rows, ["k"]).table.count() == 2
-        assert pair_join(rows, rows, "k").count() == 6 * 25
+        hot = HotKeys.of(rows, ["k"])
+        assert (hot.table.count(), hot.further.count(), hot.outside(rows).count()) == (2, 4, 1)
+        sizes = with_group_totals(rows, ["k"], {"count": F.count("*")}, hot)
+        assert bag(sizes) == bag(lookup(rows, rows.groupBy("k").count(), ["k"], hot=hot))
+        pairs = bag(pair_join(rows, rows.toDF("k", "w"), "k").select("k", F.spark_partition_id()))
+    assert pairs.total() == 6 * 900 + 1 and max(pairs.values()) < 450
 
 
 @pytest.mark.parametrize("spread", [False, True])
