@@ -47,5 +47,6 @@ def offer_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unlike its usual ones each seller's daily delivery is, and say why."""
-    deliveries = load(spark, data_dir, "offer_deliveries")
-    return score_deliveries(offer_series(spark, data_dir), deliveries, SELLER)
+    loaded = load(spark, data_dir, "offer_extracts")
+    logged = load(spark, data_dir, "offer_deliveries")
+    return score_deliveries(offer_series(spark, data_dir), loaded, logged, SELLER)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapwake.changes import CLASS_NAMES, DELETE, INSERT, NEW, OLD, UNCHANGED, UPDATE, is_class
 from snapwake.functions.columns import named
 from snapwake.functions.times import hours_after
-from snapwake.operators.series import RUN, ExtractSeries, in_run_order
+from snapwake.operators.series import RUN, ExtractSeries, in_run_order, run_dates
 from snapwake.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 4.0
@@ -22,74 +22,117 @@ _PRIOR_KEYS = 50
 # No share is taken to be surer than this, nor any sender more punctual than this many hours.
 _LEAST_SHARE = 0.01
 _LEAST_SPREAD_HOURS = 3.0
-# The most evidence that one extract counts for: large senders vary by more than chance alone.
-_MOST_KEYS = 1_000
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
 def score_deliveries(
     series: ExtractSeries,
+    raw_rows: DataFrame,
     deliveries: DataFrame,
     sender: Sequence[str],
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Score each sender's extract in each run after its first, including ones that never came.
-
-    `deliveries` logs the files, with the sender, `extract_date` and `received_at`. Gives the class
-    counts, the `repeated_rows`, the `arrival_hour` of the last file, and a `score` in standard
-    deviations. `reason` names the most unusual sign: too many 'deletes', 'inserts', 'updates' or
-    'repeats', or 'late_arrival'. `is_abnormal` is whether the score reaches `threshold`.
-
-    What is usual is learnt by medians, which the broken exports themselves barely move. A sender
-    with few keys is mostly measured against all senders. Keys that `returned` and updates that
-    `reverted` the one before do not count against an extract: they put a broken one right.
+    """Score each sender's extract of each day after its first, including ones that never came.
+
+    `raw_rows` is all that was loaded, also without a key. `deliveries` logs the files, with the
+    sender, `extract_date`, `received_at` and `declared_rows`; a day counts if either table has it.
+    Gives the class counts, the `repeated_rows`, the `missing_rows`, the `arrival_hour` of the last
+    file, and a `score` in standard deviations. `reason` names the most unusual sign: too many
+    'deletes', 'inserts', 'updates' or 'repeats', 'missing_rows', or 'late_arrival'. `is_abnormal`
+    is whether the score reaches `threshold`.
+
+    Rows are missing if they were declared, or on a day without rows or declaration were usual, but
+    neither loaded nor counted as deletes. So the second of two lost days stands out like the first.
+
+    What is usual, and how much it varies, is learnt by medians, which the broken exports themselves
+    barely move. A sender with few keys is mostly measured against all senders. Keys that `returned`
+    and updates that `reverted` the one before do not count against an extract: they put a broken
+    one right.
     """
-    extracts = materialize(_describe(series, deliveries, sender), "delivery-mix").rows
+    described = _describe(series, raw_rows, deliveries, sender)
+    extracts = materialize(described, "delivery-mix").rows
     inserted, updated, deleted, unchanged = (F.col(CLASS_NAMES[kind]) for kind in _CLASSES)
-    present, repeated = inserted + updated + unchanged, F.col("repeated_rows")
+    present = inserted + updated + unchanged
+    repeated, missing = F.col("repeated_rows"), F.col("missing_rows")
     shares = {
         "deletes": (deleted, deleted + updated + unchanged),
         "inserts": (inserted - F.col("returned"), present),
         "updates": (updated - F.col("reverted"), updated + unchanged),
         "repeats": (repeated, present + repeated),
+        "missing_rows": (missing, present + missing),
     }
-    overall = extracts.agg(
-        *(F.avg(F.try_divide(part, whole)).alias(name) for name, (part, whole) in shares.items())
-    ).first()
+    # Days without rows teach nothing about what is usual, however many of them there are.
+    taught = {name: F.when(present > 0, F.try_divide(*pair)) for name, pair in shares.items()}
+    overall = extracts.agg(*(F.avg(share).alias(name) for name, share in taught.items())).first()
 
     # A sender has one row per run, so its window is small however many keys it has.
     own = Window.partitionBy(*named(sender))
+    taught["late_arrival"] = F.col("arrival_hour")
+    medians = {f"_typical_{name}": F.median(value).over(own) for name, value in taught.items()}
+    typical = dict(zip(taught, map(F.col, medians)))
+
+    def spread(name: str) -> Column:
+        return F.median(F.abs(taught[name] - typical[name])).over(own) * _MAD_TO_SIGMA
+
     scores = {}
     for name, (part, whole) in shares.items():
-        evidence = F.sum(whole).over(own)
-        typical = F.percentile(F.try_divide(part, whole), 0.5).over(own)
-        prior = overall[name] or 0.0
-        usual = (typical * evidence + prior * _PRIOR_KEYS) / (evidence + _PRIOR_KEYS)
-        extracts = extracts.withColumn(f"_usual_{name}", usual)
-        scores[name] = _excess(part, whole, F.col(f"_usual_{name}"))
-
-    delay = F.col("arrival_hour") - F.percentile("arrival_hour", 0.5).over(own)
-    extracts = extracts.withColumn("_delay", delay)
-    spread = F.percentile(F.abs("_delay"), 0.5).over(own) * _MAD_TO_SIGMA
-    scores["late_arrival"] = F.col("_delay") / F.greatest(spread, F.lit(_LEAST_SPREAD_HOURS))
+        evidence, prior = F.sum(whole).over(own), overall[name] or 0.0
+        leaning = F.coalesce(typical[name], F.lit(prior)) * evidence + prior * _PRIOR_KEYS
+        scores[name] = _excess(part, whole, leaning / (evidence + _PRIOR_KEYS), spread(name))
+    delay = F.col("arrival_hour") - typical["late_arrival"]
+    scores["late_arrival"] = delay / F.greatest(spread("late_arrival"), F.lit(_LEAST_SPREAD_HOURS))
 
     signs = [
         F.struct(F.greatest(score, F.lit(0.0)).alias("score"), F.lit(name).alias("reason"))
         for name, score in scores.items()
     ]
     score = F.bround("_worst.score", 3)
-    return extracts.withColumn("_worst", F.greatest(*signs)).select(
-        *named(name for name in extracts.columns if name in sender or not name.startswith("_")),
+    judged = extracts.withColumns(medians).withColumn("_worst", F.greatest(*signs))
+    return judged.select(
+        *named(extracts.columns),
         score.alias("score"),
         F.when(score > 0, F.col("_worst.reason")).alias("reason"),
         (score >= threshold).alias("is_abnormal"),
     )
 
 
-def _describe(series: ExtractSeries, deliveries: DataFrame, sender: Sequence[str]) -> DataFrame:
-    """The figures of each sender and run, without its first, in which everything is new."""
-    extract = [*sender, RUN]
+def _describe(
+    series: ExtractSeries, raw_rows: DataFrame, deliveries: DataFrame, sender: Sequence[str]
+) -> DataFrame:
+    """The figures of each sender and day, without its first, in which everything is new."""
+    extract, own = [*sender, RUN], Window.partitionBy(*named(sender))
+    declared, loaded = F.col("declared_rows"), F.col("loaded")
+    logged = deliveries.groupBy(*named(extract)).agg(
+        F.max(hours_after(F.col("received_at"), F.col(RUN))).alias("arrival_hour"),
+        F.when(F.every(declared.isNotNull()), F.try_sum(declared)).alias("declared_rows"),
+    )
+    counted = raw_rows.groupBy(*named(extract)).agg(F.count("*").alias("loaded"))
+    received = materialize(counted.join(logged, extract, "full"), "deliveries").rows
+
+    days = F.lit(list(run_dates(received))).cast("array<date>")
+    firsts = received.groupBy(*named(sender)).agg(F.min(RUN).alias("_first_day"))
+    due = firsts.withColumn(RUN, F.explode(days)).where(F.col(RUN) >= F.col("_first_day"))
+    mix = _class_mix(series, extract)
+    counters = mix.drop(*extract, "keyed_rows").columns
+    joined = due.join(received, extract, "left").join(mix, extract, "left")
+    joined = joined.fillna(0, [*counters, "keyed_rows", "loaded"])
+
+    usual_size = F.median(F.when(loaded > 0, loaded)).over(own).cast("bigint")
+    expected = F.coalesce(declared, F.when(loaded == 0, usual_size), loaded)
+    keys = F.col("inserted") + F.col("updated") + F.col("unchanged")
+    is_first_load = F.col(RUN) == F.min(F.when(keys > 0, F.col(RUN))).over(own)
+    figures = {
+        "returned": F.when(is_first_load, F.col("inserted")).otherwise(F.col("returned")),
+        "repeated_rows": F.col("keyed_rows") - keys,
+        "missing_rows": F.greatest(F.try_subtract(expected, loaded + F.col("deleted")), F.lit(0)),
+    }
+    later = joined.withColumns(figures).where(F.col(RUN) > F.col("_first_day"))
+    return later.select(*named(extract), *counters, "repeated_rows", "missing_rows", "arrival_hour")
+
+
+def _class_mix(series: ExtractSeries, extract: Sequence[str]) -> DataFrame:
+    """The size of each class, the repairs, and the `keyed_rows` including repeated ones."""
     counters = [F.count_if(is_class(kind)).alias(CLASS_NAMES[kind]) for kind in _CLASSES]
     earlier = F.lag(OLD).over(in_run_order(series.layout.keys))
     repairs = {
@@ -98,33 +141,19 @@ def _describe(series: ExtractSeries, deliveries: DataFrame, sender: Sequence[str
     }
     steps = series.tracked_only().classified().withColumns(repairs)
     mix = steps.groupBy(*named(extract)).agg(*counters, *(F.count_if(n).alias(n) for n in repairs))
-    loaded = series.rows.groupBy(*named(extract)).agg(F.count("*").alias("loaded"))
-    hour = hours_after(F.col("received_at"), F.col(RUN))
-    arrived = deliveries.groupBy(*named(extract)).agg(F.max(hour).alias("arrival_hour"))
-
-    joined = mix.join(loaded, extract, "left").join(arrived, extract, "left")
-    first_run = F.min(RUN).over(Window.partitionBy(*named(sender)))
-    surplus = F.col("loaded") - F.col("inserted") - F.col("updated") - F.col("unchanged")
-    return (
-        joined.withColumn("_first_run", first_run)
-        .where(F.col(RUN) > F.col("_first_run"))
-        .select(
-            *named(extract),
-            *(CLASS_NAMES[kind] for kind in _CLASSES),
-            *repairs,
-            F.coalesce(surplus, F.lit(0)).alias("repeated_rows"),
-            "arrival_hour",
-        )
-    )
+    keyed = series.rows.groupBy(*named(extract)).agg(F.count("*").alias("keyed_rows"))
+    return mix.join(keyed, list(extract), "left")
 
 
-def _excess(part: Column, whole: Column, usual: Column) -> Column:
+def _excess(part: Column, whole: Column, usual: Column, spread: Column) -> Column:
     """By how many standard deviations `part` of `whole` exceeds the `usual` share; else null.
 
-    This is the root of the binomial deviance, which stays sound for a handful of keys.
+    This is the root of the binomial deviance, which stays sound for a handful of keys. If the
+    sender's own `spread` is wider than chance explains, the deviance is scaled down to match.
     """
     share = F.try_divide(part, whole)
     usual = F.least(F.greatest(usual, F.lit(_LEAST_SHARE)), F.lit(1 - _LEAST_SHARE))
     others = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
     divergence = F.greatest(share * F.log(share / usual) + others, F.lit(0.0))
-    return F.when(share > usual, F.sqrt(2 * F.least(whole, F.lit(_MOST_KEYS)) * divergence))
+    dispersion = F.greatest(whole * spread * spread / (usual * (1 - usual)), F.lit(1.0))
+    return F.when(share > usual, F.sqrt(2.0 * whole * divergence / dispersion))

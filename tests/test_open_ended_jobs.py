@@ -6,6 +6,7 @@ import random
 import string
 from bisect import bisect_left, bisect_right
 from datetime import UTC, datetime, time, timedelta
+from itertools import accumulate
 
 import pandas as pd
 import pytest
@@ -164,8 +165,12 @@ def test_held_out_verdicts_do_not_affect_the_scores(spark, tmp_path_factory):
 
 
 def test_every_delivery_after_a_sellers_first_gets_a_score(spark, data_dir):
-    sql = f"""WITH {OFFER_STEPS} SELECT DISTINCT seller_id, extract_date FROM steps
-        QUALIFY extract_date > min(extract_date) OVER (PARTITION BY seller_id)"""
+    sql = """WITH sent AS (
+            SELECT seller_id, extract_date FROM offer_deliveries
+            UNION SELECT seller_id, extract_date FROM offer_extracts)
+        SELECT seller_id, extract_date
+        FROM (SELECT seller_id, min(extract_date) AS first_day FROM sent GROUP BY ALL)
+        JOIN (SELECT DISTINCT extract_date FROM sent) ON extract_date > first_day"""
     found = estimates.abnormal_delivery_scores(spark, data_dir).collect()
     assert bag([row[:2] for row in found]) == bag(query(data_dir, sql))
     assert all(0 <= row.score < math.inf for row in found)
@@ -194,3 +199,39 @@ def test_planted_faults_and_only_these_are_called_abnormal(spark, tmp_path):
     reasons = {2: "deletes", 3: "deletes", 4: "repeats", 5: "updates", 6: "late_arrival"}
     expected = [(seller, day(9), reason) for seller, reason in reasons.items()]
     assert bag(abnormal.select("seller_id", RUN, "reason")) == bag(expected)
+
+
+def abnormal_days(spark, tmp_path, skus_by_day, declared):
+    """The days and reasons for which one seller with these offers is called abnormal."""
+    listed = [(number, str(sku)) for number, skus in enumerate(skus_by_day, 1) for sku in skus]
+    offers = [(n, 0, day(d), 1, sku, None, "$1", "1", None) for n, (d, sku) in enumerate(listed)]
+    days = map(day, range(1, len(skus_by_day) + 1))
+    log = [(n, 1, d, datetime.combine(d, time(), UTC), declared) for n, d in enumerate(days)]
+    data_dir = write_tables(tmp_path, {"offer_extracts": offers, "offer_deliveries": log})
+    abnormal = estimates.abnormal_delivery_scores(spark, data_dir).where("is_abnormal")
+    return dict(abnormal.select(RUN, "reason").collect())
+
+
+@pytest.mark.parametrize("declared", [40, None])
+def test_four_lost_days_in_a_row_are_all_abnormal(spark, tmp_path, declared):
+    found = abnormal_days(spark, tmp_path, [range(40)] * 6 + [[]] * 4, declared)
+    assert sorted(found) == [day(7), day(8), day(9), day(10)]
+
+
+@pytest.mark.parametrize(
+    "daily_losses, abnormal",
+    [([0] * 7, {day(9): "deletes"}), ([0, 150, 300, 50, 350, 100, 200], {})],
+    ids=["steady", "volatile"],
+)
+def test_a_large_seller_is_measured_by_its_own_spread(spark, tmp_path, daily_losses, abnormal):
+    sizes = [20_000 - lost for lost in accumulate([0, *daily_losses, 400])]
+    assert abnormal_days(spark, tmp_path, list(map(range, sizes)), None) == abnormal
+
+
+def test_scores_agree_with_the_inspections_that_they_never_saw(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    inspections = spark.read.parquet(f"{data_dir}/delivery_inspections.parquet")
+    findings = inspections.dropna(subset="finding")
+    scored = estimates.abnormal_delivery_scores(spark, data_dir).join(findings, ["seller_id", RUN])
+    scores, faulty = zip(*scored.select("score", F.col("finding") != "sound").collect())
+    assert area_under_curve(scores, faulty) > 0.9
