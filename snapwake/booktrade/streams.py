@@ -25,9 +25,9 @@ def stream_extract_runs(
 ) -> DataFrame:
     """Land the daily offers, run each day once it is complete, and return all logged changes."""
     folder = job_folder(spark, work_dir)
-    zone = LandingZone(spark, f"{folder}/landing", SCHEMAS["offer_extracts"])
+    zone = LandingZone(spark, f"{folder}/landing", SCHEMAS["offer_extracts"], "load_seq")
     zone.deliver(load(spark, data_dir, "offer_extracts"))
-    job = ExtractStream(zone, folder, OFFERS, "load_seq")
+    job = ExtractStream(zone, folder, OFFERS)
     job.drain()
     return job.state.log.read().select(
         RUN,

@@ -13,10 +13,10 @@ from snapwake.functions.columns import named
 from snapwake.functions.hashing import hash_of
 from snapwake.layout import HashMode, Layout
 from snapwake.operators.keys import all_present, latest_rows
-from snapwake.operators.skew import HotKeys, lookup, measured_lookup
-from snapwake.sources.scratch import materialize
+from snapwake.operators.skew import measured_lookup
 
-_VALUES_HASH = "_values_hash"
+# A hash that stands for something true of a snapshot: it has a key, or has it with these values.
+FACT = "fact"
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,15 @@ class PatchFormat:
         """Whether a valid patch removes its key."""
         return F.col(self.code_column) == DELETE
 
+    def facts(self, rows: DataFrame) -> list[Column]:
+        """The two facts that a row stands for: its key, and its key with its tracked values."""
+        keys, tracked = self.layout.keys, self.layout.tracked
+        return [F.unhex(hash_of(rows, names, HashMode.FRAMED)) for names in (keys, keys + tracked)]
+
+    def distinct_facts(self, rows: DataFrame) -> DataFrame:
+        """All that a snapshot can answer, or all that some patches ask."""
+        return rows.select(F.explode(F.array(*self.facts(rows))).alias(FACT)).distinct()
+
     def winners(self, patches: DataFrame) -> DataFrame:
         """The latest valid patch of every key."""
         return latest_rows(patches.where(self.is_valid()), self.layout.keys, self.order)
@@ -65,31 +74,23 @@ def apply_changes(
     return untouched.drop("_key").unionByName(written, allowMissingColumns=True)
 
 
-def patch_effects(patches: DataFrame, snapshot: DataFrame, form: PatchFormat) -> DataFrame:
+def patch_effects(patches: DataFrame, facts: DataFrame, form: PatchFormat) -> DataFrame:
     """The id, key and `effect` of each patch, taken by itself, on a snapshot.
 
-    The effect is 'invalid', 'delete', 'unknown_delete', 'insert', 'no_change' or 'update'. The
-    snapshot is first cut down to the patched keys, so a small batch costs one scan of it.
+    `facts` has the snapshot's `distinct_facts`, or at least those that the patches ask about. The
+    effect is 'invalid', 'delete', 'unknown_delete', 'insert', 'no_change' or 'update'.
     """
-    keys = form.layout.keys
-
-    def values_hash(rows: DataFrame) -> Column:
-        return hash_of(rows, form.layout.tracked, HashMode.FRAMED).alias(_VALUES_HASH)
-
-    patched = measured_lookup(snapshot, patches.select(named(keys)).distinct(), keys, "left_semi")
-    variants = patched.select(*named(keys), values_hash(snapshot)).distinct()
-    known = materialize(variants, "known-values").rows
-    rows = patches.select(
+    keys, flags = form.layout.keys, ("_has_key", "_has_values")
+    checked = patches.select(
         form.id_column,
         *named(keys),
-        values_hash(patches),
+        *(fact.alias(f"{flag}_fact") for flag, fact in zip(flags, form.facts(patches))),
         form.is_valid().alias("_valid"),
         form.is_delete().alias("_deletes"),
     )
-    checked = rows
-    for flag, on in (("_has_key", keys), ("_has_values", (*keys, _VALUES_HASH))):
-        found = known.select(named(on)).distinct().withColumn(flag, F.lit(True))
-        checked = lookup(checked, found, on, hot=HotKeys.of(rows, on))
+    for flag in flags:
+        found = facts.select(F.col(FACT).alias(f"{flag}_fact"), F.lit(True).alias(flag))
+        checked = checked.join(found, f"{flag}_fact", "left")
     has_key = F.col("_has_key").isNotNull()
     effect = (
         F.when(~F.col("_valid"), "invalid")

@@ -22,6 +22,10 @@ class SeriesFollower(ABC):
     def __init__(self, table: PublishedTable | PartitionedTable):
         self._table = table
 
+    def recover(self) -> None:
+        """Finish a step that was stopped while publishing."""
+        self._table.recover()
+
     def last_run(self) -> date | None:
         """The latest run that the table reflects."""
         noted = self._table.notes().get("last_run")
@@ -29,7 +33,7 @@ class SeriesFollower(ABC):
 
     def catch_up(self, series: ExtractSeries) -> None:
         """Take in the runs of `series` that are later than `last_run`."""
-        self._table.recover()
+        self.recover()
         last_run, size = self.last_run(), self.runs_per_step
         pending = [run for run in series.runs if last_run is None or run > last_run]
         for start in range(0, len(pending), size):

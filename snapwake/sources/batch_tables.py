@@ -18,10 +18,12 @@ class AppendTable:
 
     So that small files do not pile up, a partition is merged with all later ones once these have
     outgrown it. That leaves a few dozen at most, and the bulk of the table is rarely touched.
+    Within each, rows lie in a folder per value of `split_by`, which a filter on it can skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, [_SEGMENT])
+    def __init__(self, spark: SparkSession, path: str, split_by: Sequence[str] = ()):
+        self._table = PartitionedTable(spark, path, [_SEGMENT, *split_by])
+        self._split_by = split_by
 
     def recover(self) -> None:
         """Finish an interrupted write. A writer calls this before it reads the table."""
@@ -40,6 +42,8 @@ class AppendTable:
         if merged:
             stored = self._table.read().where(F.col(_SEGMENT).isin(merged))
             rows = rows.unionByName(stored.drop(_SEGMENT))
+        if self._split_by:
+            rows = rows.hint("rebalance", *self._split_by)
         segment = F.lit(max(segments, default=0) + 1)
         self._table.replace(self._reduced(rows).withColumn(_SEGMENT, segment), clearing=merged)
 

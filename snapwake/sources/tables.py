@@ -136,6 +136,13 @@ class PartitionedTable(_JournaledTable):
         """The stored values of the first partition column, as text."""
         return [name.partition("=")[2] for name in self.files.names(self.path)]
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions of a published table; the others are not even listed."""
+        schema = StructType.fromJson(self.manifest()["schema"])
+        folders = (f"{self.path}/{self._folder_name(value)}" for value in values)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*filter(self.files.exists, folders))
+
     def partition_bytes(self, value: object) -> int:
         """The stored size of one partition."""
         return self.files.size(f"{self.path}/{self._folder_name(value)}")

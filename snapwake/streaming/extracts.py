@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from snapwake.plans.change_log import LoggedState
 from snapwake.sources.files import Files
 from snapwake.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 SEAL_SCHEMA = f"{RUN} date, declared_rows bigint"
 
 
@@ -21,23 +24,33 @@ class LandingZone:
     """Where extracts arrive, in date order and in any number of files each.
 
     Rows land as Parquet under `rows/extract_date=<date>/`. For each extract the sender also puts
-    a seal under `seals/`, before or after the rows, that says how many there are.
+    a seal under `seals/`, before or after the rows, that says how many there are. Each row has its
+    own number in `order_column`, so a part that a sender lands twice counts once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, order_column: str
+    ):
         self.spark = spark
         self.rows_path = f"{folder}/rows"
         self.seals_path = f"{folder}/seals"
+        self.order_column = order_column
         self._schema = schema
         files = Files(spark)
         files.make_folder(self.rows_path)
         files.make_folder(self.seals_path)
 
     def deliver(self, extracts: DataFrame) -> None:
-        """The sender's part: land and seal the whole extracts that are not sealed yet."""
+        """The sender's part: land and seal the whole extracts that are not sealed yet.
+
+        After a stop, only the rows that have not landed are sent again.
+        """
         sealed = run_dates(self.spark.read.schema(SEAL_SCHEMA).parquet(self.seals_path))
-        extracts = extracts.where(~in_runs(sealed))
-        extracts.write.mode("append").partitionBy(RUN).parquet(self.rows_path)
+        extracts, landed = (rows.where(~in_runs(sealed)) for rows in (extracts, self.read()))
+        unsent = extracts
+        if not landed.isEmpty():
+            unsent = extracts.join(landed, [RUN, self.order_column], "left_anti")
+        unsent.write.mode("append").partitionBy(RUN).parquet(self.rows_path)
         seals = extracts.groupBy(RUN).agg(F.count("*").alias("declared_rows"))
         seals.write.mode("append").parquet(self.seals_path)
 
@@ -46,7 +59,7 @@ class LandingZone:
         return self.spark.read.schema(self._schema).parquet(self.rows_path)
 
     def arrivals(self) -> DataFrame:
-        """A stream with, per date, the `arrived_rows` so far and the `declared_rows` if sealed."""
+        """A stream with, per date, the `arrived_rows` with repeats and any `declared_rows`."""
         files = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         # The date is taken from the path, since a stream that starts on an empty folder never
         # learns that it is partitioned.
@@ -69,25 +82,33 @@ class ExtractStream(StreamJob):
 
     An extract may be spread over many batches, and what is missing from it only shows once it is
     whole. So the stream's state is just a count of arrived rows per date. When that reaches the
-    seal, the landed files are compared with the stored state, several dates in one pass.
+    seal, the date's distinct rows are counted. Only if they are exactly as many as declared are the
+    landed files compared with the stored state, several dates in one pass.
     """
 
     output_mode = "complete"
 
-    def __init__(self, zone: LandingZone, folder: str, layout: Layout, order_column: str):
+    def __init__(self, zone: LandingZone, folder: str, layout: Layout):
         super().__init__(zone.arrivals(), folder)
         self.state = LoggedState(zone.spark, folder, layout)
         self._zone = zone
-        self._order_column = order_column
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Catch up on the complete dates in `batch`, which has one row per date."""
-        dates = sorted(batch.collect(), key=lambda day: day[RUN])
-        complete = takewhile(
+        self.state.recover()
+        last_run = self.state.last_run()
+        waiting = sorted(day for day in batch.collect() if last_run is None or day[RUN] > last_run)
+        sealed = takewhile(
             lambda day: day.declared_rows is not None and day.arrived_rows >= day.declared_rows,
-            dates,
-        )
-        runs = [day[RUN] for day in complete]
-        self.state.catch_up(
-            ExtractSeries.of(self._zone.read(), self.state.layout, self._order_column, runs)
+            waiting,
         )
+        declared = {day[RUN]: day.declared_rows for day in sealed}
+        landed, order = self._zone.read().where(in_runs(declared)), self._zone.order_column
+        distinct = dict(landed.groupBy(RUN).agg(F.count_distinct(order)).collect())
+        runs = []
+        for day, rows in declared.items():
+            if distinct.get(day, 0) != rows:
+                log.warning("%s waits: %s distinct rows, %d declared", day, distinct.get(day), rows)
+                break
+            runs.append(day)
+        self.state.catch_up(ExtractSeries.of(landed, self.state.layout, order, runs))

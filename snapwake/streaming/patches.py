@@ -5,22 +5,24 @@ No record is too late, so none of these jobs sets a watermark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwake.changes import DELETE, INSERT, UPDATE
 from snapwake.functions.columns import named
 from snapwake.functions.times import utc_hour
-from snapwake.operators.patches import PatchFormat, patch_effects
+from snapwake.operators.patches import FACT, PatchFormat, patch_effects
 from snapwake.operators.skew import measured_lookup
 from snapwake.sources.batch_tables import AppendTable, UpsertTable
 from snapwake.sources.scratch import ScratchTable, materialize, scratch_scope
-from snapwake.sources.tables import PublishedTable
+from snapwake.sources.tables import PartitionedTable, PublishedTable
 from snapwake.streaming.job import StreamJob
 
 _COUNTED_CODES = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
+_SECONDS_PER_DAY = 86_400
 
 
 class PatchUpsert(StreamJob):
@@ -51,6 +53,28 @@ class PatchUpsert(StreamJob):
         self._table.add(batch)
 
 
+class SnapshotFacts:
+    """What patches can ask of a fixed snapshot, stored once in partitions by hash."""
+
+    facts_per_partition = 1_000_000
+
+    def __init__(self, snapshot: DataFrame, path: str, form: PatchFormat):
+        self._table = PartitionedTable(snapshot.sparkSession, path, ["part"])
+        self._table.recover()
+        if not self._table.manifest():
+            parts = max(1, math.ceil(2 * snapshot.count() / self.facts_per_partition))
+            facts = form.distinct_facts(snapshot).withColumn("part", _part_of_fact(parts))
+            self._table.replace(facts.hint("rebalance", "part"), notes={"parts": parts})
+        self._form = form
+
+    def asked_by(self, patches: DataFrame) -> DataFrame:
+        """The facts that these patches ask about, read from just the partitions they lie in."""
+        part = _part_of_fact(self._table.notes()["parts"])
+        asked = materialize(self._form.distinct_facts(patches), "facts", parts=F.collect_set(part))
+        stored = self._table.read_partitions(asked.measures["parts"])
+        return stored.join(asked.rows, FACT, "left_semi")
+
+
 class PatchClassifier(StreamJob):
     """Appends each patch once, with the effect that it would have on a fixed snapshot.
 
@@ -61,7 +85,7 @@ class PatchClassifier(StreamJob):
     def __init__(self, patches: DataFrame, folder: str, form: PatchFormat, snapshot: DataFrame):
         super().__init__(patches.drop(*form.layout.ignored), folder)
         self._table = AppendTable(patches.sparkSession, f"{folder}/effects")
-        self._snapshot = snapshot
+        self._facts = SnapshotFacts(snapshot, f"{folder}/facts", form)
         self._form = form
 
     def read(self) -> DataFrame | None:
@@ -73,18 +97,21 @@ class PatchClassifier(StreamJob):
         self._table.recover()
         ids, stored = [self._form.id_column], self._table.read()
         with scratch_scope():
-            arrived = _distinct_rows(batch, ranged_by=ids[0])
-            effects = patch_effects(arrived.rows, self._snapshot, self._form)
+            arrived = materialize(batch.distinct(), "batch", low=F.min(*ids), high=F.max(*ids))
+            effects = patch_effects(arrived.rows, self._facts.asked_by(arrived.rows), self._form)
             if stored is not None:
-                effects = effects.join(_related_rows(stored, arrived, ids), ids, "left_anti")
+                # Ids mostly rise, so Parquet statistics let this range skip the older files.
+                near = F.col(*ids).between(arrived.measures["low"], arrived.measures["high"])
+                seen = _related_rows(stored.where(near), arrived, ids)
+                effects = effects.join(seen, ids, "left_anti")
             self._table.add(effects)
 
 
 class HourlyPatchCounts(StreamJob):
     """Counts the valid patches of each UTC hour of edit time, and the keys that they touch.
 
-    Counts of distinct things cannot simply be added up. So the patches' ids and keys are kept,
-    and a batch adds only those that its hours have not seen.
+    Counts of distinct things cannot simply be added up. So the patches' ids and keys are kept in
+    a folder per day, and a batch reads just its own hours to add what they have not seen.
     """
 
     def __init__(self, patches: DataFrame, folder: str, form: PatchFormat):
@@ -95,7 +122,7 @@ class HourlyPatchCounts(StreamJob):
             F.col(form.code_column).alias("code"),
         )
         super().__init__(rows, folder)
-        self._seen = AppendTable(patches.sparkSession, f"{folder}/seen")
+        self._seen = AppendTable(patches.sparkSession, f"{folder}/seen", split_by=["day"])
         self._counts = PublishedTable(patches.sparkSession, f"{folder}/counts")
 
     def read(self) -> DataFrame | None:
@@ -107,13 +134,22 @@ class HourlyPatchCounts(StreamJob):
         self._seen.recover()
         self._counts.recover()
         with scratch_scope():
-            arrived = _distinct_rows(batch, ranged_by="hour")
+            arrived = materialize(batch.distinct(), "batch", hours=F.collect_set("hour"))
             if self._counts.notes().get("batch_id") != batch_id:
                 self._counts.publish(self._counts_with(arrived), {"batch_id": batch_id})
-            self._seen.add(arrived.rows)
+            day = F.floor(F.col("hour") / _SECONDS_PER_DAY)
+            self._seen.add(arrived.rows.withColumn("day", day))
+
+    def seen_in(self, hours: Sequence[int]) -> DataFrame | None:
+        """The patches so far of the hours that start at these seconds; None before any batch."""
+        seen, days = self._seen.read(), {hour // _SECONDS_PER_DAY for hour in hours}
+        if seen is None:
+            return None
+        return seen.where(F.col("day").isin(days) & F.col("hour").isin(list(hours))).drop("day")
 
     def _counts_with(self, arrived: ScratchTable) -> DataFrame:
-        seen, counts, is_new = self._seen.read(), self._counts.read(), F.col("is_new")
+        seen = self.seen_in(arrived.measures["hours"])
+        counts, is_new = self._counts.read(), F.col("is_new")
         patches = arrived.rows.withColumn("is_new", F.lit(True))
         if seen is not None:
             earlier = _related_rows(seen, arrived, ["hour", "key"])
@@ -132,16 +168,11 @@ class HourlyPatchCounts(StreamJob):
         return entries.groupBy("hour_start").agg(*sums)
 
 
-def _distinct_rows(batch: DataFrame, ranged_by: str) -> ScratchTable:
-    """A batch without its copies, measured for the `lowest` and `highest` value of a column."""
-    return materialize(batch.distinct(), "batch", lowest=F.min(ranged_by), highest=F.max(ranged_by))
+def _part_of_fact(parts: int) -> Column:
+    return F.pmod(F.xxhash64(FACT), F.lit(parts))
 
 
 def _related_rows(stored: DataFrame, arrived: ScratchTable, columns: Sequence[str]) -> DataFrame:
-    """The stored rows that agree with an arrived one in `columns`, which start with the ranged one.
-
-    The range lets Parquet statistics skip older files, and a small batch shuffles nothing stored.
-    """
-    in_range = F.col(columns[0]).between(arrived.measures["lowest"], arrived.measures["highest"])
+    """The stored rows that agree with an arrived one in `columns`; a small batch shuffles none."""
     wanted = arrived.rows.select(named(columns)).distinct()
-    return measured_lookup(stored.where(in_range), wanted, columns, "left_semi")
+    return measured_lookup(stored, wanted, columns, "left_semi")

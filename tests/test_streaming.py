@@ -5,14 +5,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from snapwake.booktrade import streams, streams_sql
-from snapwake.booktrade.tables import OFFERS, SCHEMAS, load, offer_series, table_path
+from snapwake.booktrade.tables import (
+    CATALOG,
+    CATALOG_PATCHES,
+    OFFERS,
+    SCHEMAS,
+    load,
+    offer_series,
+    table_path,
+)
 from snapwake.operators.series import RUN, in_runs
 from snapwake.plans.change_log import LoggedState
 from snapwake.sources.batch_tables import AppendTable, UpsertTable
 from snapwake.streaming import patches
 from snapwake.streaming.extracts import SEAL_SCHEMA, ExtractStream, LandingZone
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, day
 
 PATCH_JOBS = {
     "stream_patch_upsert": patches.PatchUpsert,
@@ -54,10 +62,10 @@ def test_an_extract_is_run_only_when_it_and_all_before_are_whole(
     data_dir = write_tables(tmp_path, awkward_rows(seed=4, runs=5))
     offers, series = load(spark, data_dir, "offer_extracts"), offer_series(spark, data_dir)
     first, second, *later = series.runs
-    zone = LandingZone(spark, f"{tmp_path}/landing", SCHEMAS["offer_extracts"])
+    zone = LandingZone(spark, f"{tmp_path}/landing", SCHEMAS["offer_extracts"], "load_seq")
 
     def drain():
-        job = ExtractStream(zone, f"{tmp_path}/work", OFFERS, "load_seq")
+        job = ExtractStream(zone, f"{tmp_path}/work", OFFERS)
         job.drain()
         return job.state
 
@@ -85,10 +93,77 @@ def test_an_extract_is_run_only_when_it_and_all_before_are_whole(
     assert bag(streamed.read()) == bag(batch.read())
 
 
+def offers_of(table, number):
+    rows = [(10 * number + n, 0, day(number), 1, f"s{n}", None, "$1", "1", None) for n in range(10)]
+    return table(SCHEMAS["offer_extracts"], rows)
+
+
+def test_a_part_that_lands_twice_does_not_stand_in_for_a_missing_one(spark, table, tmp_path):
+    zone = LandingZone(spark, f"{tmp_path}/landing", SCHEMAS["offer_extracts"], "load_seq")
+    job = ExtractStream(zone, f"{tmp_path}/work", OFFERS)
+    zone.deliver(offers_of(table, 1))
+    second = offers_of(table, 2).withColumn("price", F.expr("if(sku = 's9', '$2', price)"))
+    table(SEAL_SCHEMA, [(day(2), 10)]).write.mode("append").parquet(zone.seals_path)
+
+    def land(condition):
+        second.where(condition).write.mode("append").partitionBy(RUN).parquet(zone.rows_path)
+
+    for _ in range(2):
+        land("sku < 's5'")
+    job.drain()
+    assert job.state.last_run() == day(1)
+
+    land("sku >= 's5'")
+    job.drain()
+    changes = job.state.log.read().where(in_runs([day(2)])).select("sku", "change_type")
+    assert bag(changes) == bag([("s9", "U")]) and job.state.read().count() == 10
+
+
+def test_a_delivery_that_stopped_before_its_seal_lands_nothing_twice(spark, table, tmp_path):
+    zone = LandingZone(spark, str(tmp_path), SCHEMAS["offer_extracts"], "load_seq")
+    offers = offers_of(table, 1)
+    offers.where("sku < 's5'").write.mode("append").partitionBy(RUN).parquet(zone.rows_path)
+    zone.deliver(offers)
+    assert bag(zone.read().select(offers.columns)) == bag(offers)
+    assert bag(spark.read.parquet(zone.seals_path)) == bag([(day(1), 10)])
+
+
+def spoil(files):
+    """Overwrite files, so that a job which reads one of them fails."""
+    assert files
+    for path in files:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
+def test_one_patch_reads_only_its_own_partitions_of_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patches.SnapshotFacts, "facts_per_partition", 100)
+    books = spark.range(1000).withColumns(dict.fromkeys(CATALOG.columns, F.expr("string(id)")))
+    books.write.parquet(f"{tmp_path}/snapshot")
+    snapshot = spark.read.parquet(f"{tmp_path}/snapshot")
+    facts = patches.SnapshotFacts(snapshot, f"{tmp_path}/facts", CATALOG_PATCHES)
+    spoil(list(tmp_path.glob("snapshot/*.parquet")))
+    found = facts.asked_by(books.where("id = 7"))
+    assert found.count() == 2 and len(list(tmp_path.glob("facts/part=*"))) == 20
+    assert 1 <= sum("/part=" in path for path in found.inputFiles()) <= 2
+
+
+def test_a_very_late_patch_does_not_read_the_days_in_between(spark, tmp_path):
+    def counts_after(days, first_id):
+        rows = days.selectExpr(f"id + {first_id}", "timestamp_seconds(id * 86400)", "'U'", "'book'")
+        arriving = rows.toDF("patch_id", "changed_at", "op_code", "isbn_10")
+        arriving.write.mode("append").parquet(table_path(str(tmp_path), "catalog_patches"))
+        return streams.stream_hourly_change_counts(spark, str(tmp_path), f"{tmp_path}/work")
+
+    counts_after(spark.range(10), 0)
+    spoil(list(tmp_path.glob("work/seen/*/day=[1-8]/*.parquet")))
+    counts = counts_after(spark.range(0, 10, 9), 100)
+    assert bag(counts.select("updates", "keys_touched")) == bag([(2, 1)] * 2 + [(1, 1)] * 8)
+
+
 def test_a_running_stream_notices_extracts_in_a_zone_that_began_empty(spark, tmp_path):
     offers = load(spark, write_tables(tmp_path, awkward_rows(seed=5, runs=2)), "offer_extracts")
-    zone = LandingZone(spark, f"{tmp_path}/landing", SCHEMAS["offer_extracts"])
-    job = ExtractStream(zone, f"{tmp_path}/work", OFFERS, "load_seq")
+    zone = LandingZone(spark, f"{tmp_path}/landing", SCHEMAS["offer_extracts"], "load_seq")
+    job = ExtractStream(zone, f"{tmp_path}/work", OFFERS)
     query = job.start()
     try:
         query.processAllAvailable()
