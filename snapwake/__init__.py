@@ -1,7 +1,15 @@
 """Change data capture from full extracts, on Apache Spark."""
 
 from snapwake.changes import Counts
-from snapwake.config import CsvFormat, DuplicateKeys, Feed, FeedPaths, load_feed, parse_feed
+from snapwake.config import (
+    CsvFormat,
+    DuplicateKeys,
+    Feed,
+    FeedPaths,
+    MalformedRecords,
+    load_feed,
+    parse_feed,
+)
 from snapwake.errors import SnapwakeError
 from snapwake.layout import HashMode, Layout
 from snapwake.operators.outcome import DeleteScope
@@ -23,6 +31,7 @@ __all__ = [
     "FileStore",
     "HashMode",
     "Layout",
+    "MalformedRecords",
     "RunRecord",
     "SnapwakeError",
     "State",

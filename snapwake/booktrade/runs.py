@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from snapwake.booktrade.tables import (
     feed_in,
     job_folder,
     load,
+    offer_series,
 )
 from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, REPORTED, is_class
 from snapwake.config import CsvFormat, DuplicateKeys, Feed, load_feed
@@ -29,11 +31,14 @@ from snapwake.operators.series import first_and_last, in_runs, run_dates
 from snapwake.plans.capture import Capture
 from snapwake.plans.nightly import run_feeds, side_by_side, summarize
 from snapwake.sources.csv_files import as_csv_values, write_csv
-from snapwake.sources.file_store import PUBLICATION_STEPS, FileStore
+from snapwake.sources.file_store import FileStore
+from snapwake.sources.journal import stopping_at
 from snapwake.sources.raw_lines import read_by_position
 from snapwake.sources.scratch import local_table
-from snapwake.sources.store import Extract
-from snapwake.sources.table_store import TableStore
+from snapwake.sources.store import PUBLICATION_STEPS, Extract
+from snapwake.sources.stored_format import configured_columns
+from snapwake.sources.table_store import CsvTableStore, TableStore
+from snapwake.sources.tables import AFTER_STAGING
 
 EDITION_FACTS = Layout(
     columns=["edition_id", "isbn_10", "list_price", "page_count", "in_print", "modified_at"],
@@ -112,20 +117,67 @@ def command_line_run(spark: SparkSession, data_dir: str, work_dir: str | None =
     store = FileStore(spark, feed)
     listing = []
     for run_no, catalog in enumerate(catalogs(spark, data_dir), start=1):
-        extract = export_csv(catalog.toDF(*feed.layout.columns), folder)
-        if cli.main([str(config), extract, "--base-dir", folder, "--quiet"], spark):
-            raise SnapwakeError(f"the run of {extract} was refused")
+        _call_command_line(spark, config, catalog.toDF(*feed.layout.columns), folder)
         files, state = store.change_files(), store.read_state()
         listing.append((run_no, "state", state.rows.count(), ",".join(state.rows.columns)))
         for kind in files.present():
-            # One task would have to read all of such a file, so it was counted as it was written.
-            row_count, header = state.record.counts.of(kind), files.read_class(kind).columns
+            records = files.read_class(kind)
+            row_count, header = records.count(), records.columns
             if row_count or run_no == 1:
                 listing.append((run_no, files.file_name(kind), row_count, ",".join(header)))
     schema = "run_no int, output_name string, row_count bigint, column_names string"
     return local_table(spark, listing, schema)
 
 
+def object_storage_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run both catalogs through the command line into a state table, stopping the second run just
+    before it publishes and starting it again. Returns, by `output_name`, the state that readers saw
+    during the stop, and afterwards the change files and the state."""
+    folder = job_folder(spark, work_dir)
+    config = FEEDS_FOLDER / "catalog_table.yaml"
+    store = CsvTableStore(spark, load_feed(config, folder))
+    old, new = catalogs(spark, data_dir)
+
+    def current_state() -> DataFrame:
+        return spark.table(store.state_view).select(configured_columns(CATALOG))
+
+    _call_command_line(spark, config, old, folder)
+    extract = export_csv(new, folder)
+    _call_command_line(spark, config, extract, folder, "--stop-at", AFTER_STAGING)
+    outputs = {"state_at_stop": current_state()}
+    _call_command_line(spark, config, extract, folder)
+    files = store.change_files()
+    outputs |= {CLASS_NAMES[kind]: files.read_class(kind) for kind in files.present()}
+    outputs["state"] = current_state()
+    named = (rows.select(F.lit(name).alias("output_name"), "*") for name, rows in outputs.items())
+    return reduce(DataFrame.union, named)
+
+
+def state_retention_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run each day's offers in turn in a feed that keeps two replaced states, and return all states
+    that are still stored in the end, each with its `state_date` and whether it `is_current`."""
+    feed = load_feed(FEEDS_FOLDER / "daily_offers.yaml", job_folder(spark, work_dir))
+    capture, offers = Capture(spark, feed), offer_series(spark, data_dir)
+    for day in offers.runs:
+        capture.run(Extract(offers.only([day]).snapshots(), identity=day.isoformat()))
+    if not offers.runs:
+        capture.run(offers.snapshots())
+    states = capture.store.stored_states()
+    dated = (
+        state.rows.select(
+            F.lit(state.record.extract_identity).cast("date").alias("state_date"),
+            *configured_columns(feed.layout),
+            F.lit(state is states[-1]).alias("is_current"),
+        )
+        for state in states
+    )
+    return reduce(DataFrame.union, dated)
+
+
 def embedded_library_run(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -168,14 +220,11 @@ def restart_after_stop(
     extract = Extract(new, identity="catalog_new")
 
     def drill(stop_point: str) -> DataFrame:
-        def stop(step: str) -> None:
-            if step == stop_point:
-                raise InterruptedError(step)
-
         feed = feed_in(f"{folder}/{stop_point}", "catalog", CATALOG)
         Capture(spark, feed).seed(old)
+        stopping = FileStore(spark, feed, on_step=stopping_at(stop_point))
         with suppress(InterruptedError):
-            Capture(spark, feed, FileStore(spark, feed, on_step=stop)).run(extract)
+            Capture(spark, feed, stopping).run(extract)
         restarted = Capture(spark, feed)
         restarted.run(extract)
         changes = restarted.store.change_files().read()
@@ -212,6 +261,15 @@ def multi_feed_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return summarize(spark, run_feeds(spark, feeds)).drop("held", "error")
 
 
+def _call_command_line(
+    spark: SparkSession, config: Path, extract: DataFrame | str, folder: str, *options: str
+) -> None:
+    path = extract if isinstance(extract, str) else export_csv(extract, folder)
+    status = cli.main([str(config), path, "--base-dir", folder, "--quiet", *options], spark)
+    if status not in (0, cli.EXIT_STOPPED):
+        raise SnapwakeError(f"the run of {path} was refused")
+
+
 def _run_both_catalogs(spark: SparkSession, data_dir: str, work_dir: str | None) -> Capture:
     folder = job_folder(spark, work_dir)
     capture = Capture(spark, feed_in(folder, "catalog", CATALOG))

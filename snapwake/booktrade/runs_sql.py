@@ -6,7 +6,9 @@ from snapwake.booktrade.shared_sql import (
     CSV_PAIRS,
     EDITION_PAIRS,
     FIELDS_BY_POSITION,
+    LAST_RUN,
     LINES,
+    OFFER_STEPS,
     book_pairs,
     dump,
     each,
@@ -82,6 +84,26 @@ SELECT *, if(output_name = 'state',
 FROM outputs
 """
 
+OBJECT_STORAGE_RUN = f"""
+WITH {CSV_PAIRS}
+SELECT 'state_at_stop' AS output_name, * FROM {through_csv("catalog_old")}
+UNION ALL
+SELECT unnest(CASE change_type WHEN 'I' THEN ['inserted', 'state'] WHEN 'D' THEN ['deleted']
+                               WHEN 'U' THEN ['updated', 'state'] ELSE ['state'] END),
+       {each("if(change_type IN ('I', 'U'), new_#, old_#)")}
+FROM pairs
+"""
+
+STATE_RETENTION_RUN = f"""
+WITH {OFFER_STEPS}
+SELECT o.extract_date AS state_date, o.seller_id, o.sku, s.isbn_10, o.price, o.qty_in_stock,
+       s.seller_note, o.extract_date = {LAST_RUN} AS is_current
+FROM offers o
+JOIN steps s ON s.seller_id = o.seller_id AND s.sku = o.sku AND s.extract_date <= o.extract_date
+WHERE o.run_no > (SELECT max(run_no) - 3 FROM runs) AND change_type IN ('I', 'U')
+QUALIFY s.extract_date = max(s.extract_date) OVER (PARTITION BY o.extract_date, o.seller_id, o.sku)
+"""
+
 _EDITION_FACTS = ("isbn_10", "list_price", "page_count", "in_print")
 
 EMBEDDED_LIBRARY_RUN = f"""

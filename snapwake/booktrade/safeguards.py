@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwake.booktrade.intake import HEADER_NAMES
 from snapwake.booktrade.tables import (
     CATALOG,
     FORMER_CATALOG,
@@ -18,20 +21,22 @@ from snapwake.booktrade.tables import (
     offer_series,
 )
 from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, HELD, NEW, OLD, REPORTED, UNCHANGED, is_class
-from snapwake.config import DuplicateKeys, Feed
+from snapwake.config import CsvFormat, DuplicateKeys, Feed, MalformedRecords
 from snapwake.errors import DuplicateKeyError
-from snapwake.layout import Layout
+from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout
 from snapwake.operators.keys import REASON, repeated_keys, screen_keys, side_of, unambiguous_pairs
 from snapwake.operators.outcome import DeleteScope
-from snapwake.operators.series import in_runs
+from snapwake.operators.series import first_and_last, in_runs
 from snapwake.plans.capture import Capture
 from snapwake.plans.delete_guard import GuardedState
 from snapwake.plans.maintenance import repair_state
 from snapwake.plans.quarantine import run_with_quarantine
 from snapwake.plans.rollback import roll_back
-from snapwake.sources.csv_files import as_csv_values
+from snapwake.sources.csv_files import as_csv_values, text_schema
 from snapwake.sources.file_store import FileStore
-from snapwake.sources.scratch import materialize
+from snapwake.sources.raw_lines import write_files
+from snapwake.sources.scratch import local_table, materialize
+from snapwake.sources.stored_format import configured_columns
 from snapwake.sources.tables import PublishedTable
 
 _WELL_FORMED_ISBN = r"\A[0-9]{9}[0-9X]\z"
@@ -65,6 +70,24 @@ def role_change_run(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return store.change_files().read()
 
 
+def hash_mode_migration_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run both catalogs with hashes that have no separators, then the new one again with framed
+    hashes. Returns the state after that, in which the updates are those that had been hidden."""
+    folder = job_folder(spark, work_dir)
+    single = unambiguous_pairs(*map(as_csv_values, catalogs(spark, data_dir)), CATALOG)
+    books = materialize(single, "books").rows
+    unframed = feed_in(folder, "catalog", CATALOG, duplicate_keys=DuplicateKeys.TRUST_UNIQUE)
+    for side in (OLD, NEW):
+        Capture(spark, unframed).run(side_of(books, side))
+    migrating = Capture(spark, exact_feed(folder, "catalog", CATALOG))
+    migrating.run(side_of(books, NEW))
+    return migrating.store.read_outcome().select(
+        *configured_columns(CATALOG), CHANGE_TYPE, STORED_KEY_HASH, STORED_NONKEY_HASH
+    )
+
+
 def added_column_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the old catalog without quantities, then run the new one with them but without
     authors. Returns every book whose ISBN never repeats; the new column alone updates none."""
@@ -109,6 +132,21 @@ def quarantine_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return set_aside.union(capture.outcome().where(is_class(*REPORTED)))
 
 
+def damaged_files_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the first and last day of the raw files with header just as they were sent, with what is
+    unreadable in quarantine. Returns the second day's changes and, as H, the missing books that are
+    held because a bad line names them."""
+    folder = job_folder(spark, work_dir)
+    layout = Layout(HEADER_NAMES, keys=["ISBN-10"], ignored=["Title", "Author"])
+    csv = CsvFormat(line_separator="\n", malformed=MalformedRecords.QUARANTINE)
+    capture = Capture(spark, feed_in(folder, "raw catalog", layout, csv=csv))
+    nothing = local_table(spark, [], text_schema(HEADER_NAMES))
+    for lines in first_and_last(load(spark, data_dir, "catalog_lines").where("has_header")):
+        inbox = f"{folder}/inbox/{uuid.uuid4().hex}"
+        capture.run(nothing if lines.isEmpty() else write_files(lines, inbox))
+    return capture.outcome().where(~is_class(UNCHANGED)).toDF(CHANGE_TYPE, *CATALOG.columns)
+
+
 def partial_extract_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs in `safeguards` return, in DuckDB SQL."""
 
+from snapwake.booktrade.intake_sql import CSV_BAD_LINES, CSV_HEADER_SCAN
 from snapwake.booktrade.shared_sql import (
     BOOK,
     BOOK_COLUMNS,
@@ -9,6 +10,7 @@ from snapwake.booktrade.shared_sql import (
     OFFER_STEPS,
     book_pairs,
     each,
+    frame,
     joined,
     single_books,
     through_csv,
@@ -129,3 +131,33 @@ STATE_REPAIR = """
 SELECT *, count(*) OVER (PARTITION BY currentkeyhash) AS key_variants
 FROM (SELECT *, count(*) AS copies FROM legacy_state GROUP BY ALL)
 """
+
+_TRACKED = BOOK_COLUMNS[3:]
+
+HASH_MODE_MIGRATION_RUN = f"""
+WITH {single_books(through_csv("catalog_old"), through_csv("catalog_new"))},
+runs AS (
+    SELECT change_type = 'U' AND {joined(*(f"old_{name}" for name in _TRACKED))}
+               = {joined(*(f"new_{name}" for name in _TRACKED))} AS was_hidden,
+           {each("if(change_type = 'N', old_#, new_#) AS #")}
+    FROM books WHERE change_type <> 'D')
+SELECT {BOOK}, if(was_hidden, 'U', 'N') AS change_type, md5({frame("isbn_10")}) AS currentkeyhash,
+       md5({" || ".join(map(frame, _TRACKED))}) AS currentnonkeyhash
+FROM runs
+"""
+
+DAMAGED_FILES_RUN = f"""
+WITH good AS (FROM ({CSV_HEADER_SCAN}) ANTI JOIN ({CSV_BAD_LINES}) USING (file_id, line_no)),
+headed AS (FROM catalog_lines WHERE has_header),
+old_lines AS (FROM headed WHERE extract_date = (SELECT min(extract_date) FROM headed)),
+new_lines AS (FROM headed WHERE extract_date = (SELECT max(extract_date) FROM headed)),
+first_day AS (FROM good SEMI JOIN old_lines USING (file_id, line_no)),
+last_day AS (FROM good SEMI JOIN new_lines USING (file_id, line_no)),
+pieces AS (
+    SELECT unnest(string_split(replace(line_text, '"', ''), ',')) AS piece
+    FROM new_lines ANTI JOIN good USING (file_id, line_no)
+    WHERE line_no > 1 AND NOT regexp_full_match(line_text, ' *')),
+{book_pairs("first_day", "last_day")}
+SELECT if(change_type = 'D' AND isbn_10 IN (FROM pieces), 'H', change_type) AS change_type, {BOOK}
+FROM ({CHANGE_RECORDS})
+"""

@@ -50,6 +50,10 @@ class Counts:
         """The count of the class with this letter."""
         return getattr(self, CLASS_NAMES[change_type])
 
+    def reported(self, initial_load: bool) -> list[str]:
+        """The classes that get a change file: those with rows, or the inserts of a first load."""
+        return [INSERT] if initial_load else [kind for kind in REPORTED if self.of(kind)]
+
 
 def change_class(old: Column, new: Column, differs: Column) -> Column:
     """The letter for two images, of which at most one is null."""

@@ -35,6 +35,19 @@ class DuplicateKeys(StrEnum):
     """The source guarantees unique keys: spend no pass on looking for repeats."""
 
 
+class MalformedRecords(StrEnum):
+    """What a run does about bad quotes, wrong numbers of fields and unusable headers."""
+
+    TOLERATE = "tolerate"
+    """Guess at quotes, pad short records and cut long ones. An unusable header fails the run."""
+
+    REFUSE = "refuse"
+    """Fail with a report, and leave the state as it is."""
+
+    QUARANTINE = "quarantine"
+    """Run the sound records, report the others, and hold the stored rows they may stand for."""
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """The CSV dialect of a feed's extracts and change files."""
@@ -49,11 +62,14 @@ class CsvFormat:
     """What precedes a quote inside a quoted value: a backslash, or a second quote."""
 
     line_separator: str | None = None
-    """The line end of extracts; detected if not given."""
+    """The line end of extracts; by default, that of each file's first record."""
 
     single_file: bool = False
     """Whether each change class is one file rather than a folder of parts."""
 
+    malformed: MalformedRecords = MalformedRecords.TOLERATE
+    """To check a `multi_line` file, a task has to hold all of it in memory."""
+
     def __post_init__(self) -> None:
         if len(self.escape) != 1:
             raise ConfigError(f"the quote escape must be one character, not {self.escape!r}")
@@ -76,6 +92,11 @@ class FeedPaths:
         if posixpath.normpath(self.output_prefix + "_").startswith((current, staging)):
             raise ConfigError("change files cannot lie inside the current or the new table")
 
+    @property
+    def reports(self) -> str:
+        """The folder, beside the state, for what a run refuses or sets aside."""
+        return self.current.rstrip("/") + ".reports"
+
     @classmethod
     def under(cls, folder: str) -> FeedPaths:
         """The usual arrangement within one folder, with separate outputs for each run."""
@@ -107,6 +128,15 @@ class Feed:
     """Whether to compare by a state's hashes as they stand, even if they are stale, rather than
     by its values. A state that does not record its column roles is taken to have the feed's."""
 
+    state_table: str | None = None
+    """Keep the state as a bucketed table of this name, with its files under the current path."""
+
+    state_buckets: int | None = None
+    """The buckets of that table; by default as many as the session has shuffle partitions."""
+
+    keep_runs: int | None = None
+    """How many replaced states are kept for rolling back before they expire; by default all."""
+
 
 def load_feed(path: str | Path, base_dir: str | None = None) -> Feed:
     """Read a feed from a local YAML file, placing its relative paths in `base_dir`."""
@@ -124,12 +154,15 @@ def load_feed(path: str | Path, base_dir: str | None = None) -> Feed:
 def parse_feed(document: Mapping) -> Feed:
     """Build a feed from the mapping that a YAML or JSON configuration holds."""
     settings = _Settings(document, "the configuration")
+    current, table = settings.text("currentTablePath"), settings.text("stateTable", "") or None
+    # A state table is never staged, so it needs no path for that.
+    unused_staging = current.rstrip("/") + ".staging" if table else None
     feed = Feed(
         name=settings.text("name"),
         layout=_parse_layout(settings),
         paths=FeedPaths(
-            current=settings.text("currentTablePath"),
-            staging=settings.text("newTablePath"),
+            current=current,
+            staging=settings.text("newTablePath", default=unused_staging),
             output_prefix=settings.text("outputCSVPathPrefix"),
         ),
         csv=CsvFormat(
@@ -138,10 +171,14 @@ def parse_feed(document: Mapping) -> Feed:
             escape=settings.text("quoteEscape", default="\\"),
             line_separator=settings.text("lineSeparator", default="") or None,
             single_file=settings.flag("singleFile", default=True),
+            malformed=settings.choice("malformedRecords", default=MalformedRecords.TOLERATE),
         ),
         duplicate_keys=settings.choice("duplicateKeys", default=DuplicateKeys.PAIR),
         partial_extracts=settings.flag("partialExtracts"),
         trust_stored_hashes=settings.flag("trustStoredHashes"),
+        state_table=table,
+        state_buckets=settings.number("stateBuckets", least=1),
+        keep_runs=settings.number("keepRuns", least=0),
     )
     settings.reject_unread()
     return feed
@@ -182,6 +219,14 @@ class _Settings:
             raise ConfigError(f"{key} of {self._where} must be true or false")
         return word in _TRUE_WORDS
 
+    def number(self, key: str, least: int) -> int | None:
+        value = self._unread.pop(key, None)
+        if value is None:
+            return None
+        if not str(value).isdecimal() or int(value) < least:
+            raise ConfigError(f"{key} must be a whole number from {least}")
+        return int(value)
+
     def choice(self, key: str, default: _Choice) -> _Choice:
         options = type(default)
         try:

@@ -1,15 +1,20 @@
-"""Strict splitting of one CSV line.
+"""Strict splitting of CSV text.
 
 Spark's CSV reader makes a guess at every line. These expressions do not: a field is either free
-of double quotes or wholly quoted, with a backslash before each inner quote or backslash.
+of double quotes or wholly quoted, with the `escape` character before each inner quote or escape.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?>"(?:[^"\\]++|\\["\\])*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+def field_pattern(escape: str = "\\") -> str:
+    """A regular expression for one field, which means the same in Java and in Python."""
+    mark = re.escape(escape)
+    # Possessive quantifiers keep matching linear and off the stack, however long a field is.
+    return rf'(?>"(?:[^"{mark}]++|{mark}["{mark}])*+"|[^",]*+)'
 
 
 def is_blank(text: Column) -> Column:
@@ -22,17 +27,29 @@ def strip_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, r"\A\x{FEFF}", "")
 
 
-def raw_fields(line: Column) -> Column:
+def split_records(text: Column, line_end: str, escape: str = "\\") -> Column:
+    """The records of a text whose quoted values may hold line breaks.
+
+    Where no well-formed record starts, just one line is taken, so that it swallows no others.
+    """
+    end = re.escape(line_end)
+    field = rf'(?>(?="){field_pattern(escape)}|(?:(?!{end})[^",])*+)'
+    record = rf"(?s)\G({field}(?:,{field})*+|.*?)(?:{end}|\z)"
+    return F.regexp_extract_all(text, F.lit(record), 1)
+
+
+def raw_fields(line: Column, escape: str = "\\") -> Column:
     """The fields of a line, still with their quotes; null if the line is malformed."""
-    terminated = F.concat(line, F.lit(","))
+    field, terminated = field_pattern(escape), F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_LINE), F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
+        line.rlike(rf"\A{field}(?:,{field})*+\z"),
+        F.regexp_extract_all(terminated, F.lit(rf"\G({field}),"), 1),
     )
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: Column, escape: str = "\\") -> Column:
     """The text that a raw field stands for; null if it is empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
+    inner, mark = F.substr(field, F.lit(2), F.length(field) - 2), re.escape(escape)
+    unescaped = F.regexp_replace(inner, rf'{mark}(["{mark}])', "$1")
     is_empty = field.isin("", '""')
     return F.when(is_empty, None).when(field.startswith('"'), unescaped).otherwise(field)

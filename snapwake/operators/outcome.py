@@ -20,7 +20,14 @@ from snapwake.config import DuplicateKeys, Feed
 from snapwake.errors import StateError
 from snapwake.functions.columns import named, pack, quoted
 from snapwake.functions.hashing import text_of
-from snapwake.layout import STORED_KEY_HASH, STORED_NONKEY_HASH, Layout, fold_case, stored_name
+from snapwake.layout import (
+    STORED_KEY_HASH,
+    STORED_NONKEY_HASH,
+    HashMode,
+    Layout,
+    fold_case,
+    stored_name,
+)
 from snapwake.operators.skew import HotKeys, measured_lookup, pair_join
 from snapwake.sources.store import State
 from snapwake.sources.stored_format import fitting_hashes
@@ -96,11 +103,13 @@ def _hashes_to_go_by(state: State, feed: Feed, same_columns: bool) -> tuple[str,
 class DeleteScope:
     """Limits which of the rows missing from an extract are deleted; the others are held.
 
-    `listed` has some of the feed's columns, and names stored rows by their values in these.
+    `listed` has some of the feed's columns, and names stored rows by their values in these. They
+    match as the feed's keys do or, if `exact`, column by column.
     """
 
     listed: DataFrame
     deletes_listed: bool
+    exact: bool = False
 
     @classmethod
     def only(cls, listed: DataFrame) -> DeleteScope:
@@ -112,21 +121,21 @@ class DeleteScope:
         """Delete all but the listed rows, such as those whose keys are in quarantine."""
         return cls(listed, deletes_listed=False)
 
-    def mark(self, baseline: Baseline) -> DataFrame:
-        """The rows of a baseline with a flag on those that must not be deleted."""
-        layout = baseline.layout
+    def protect(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Stored rows with their flag also set on those that this scope keeps from deletion."""
+        mode = HashMode.FRAMED if self.exact else layout.hash_mode
         names = [name for name in layout.columns if name in self.listed.columns]
         if len(names) != len(self.listed.columns):
             raise StateError(f"the state lacks some of the scope columns {self.listed.columns}")
-        rows = baseline.rows.withColumn("_scope", baseline.text(baseline.rows, names))
-        scopes = self.listed.select(text_of(self.listed, names, layout.hash_mode), F.lit(True))
+        rows = rows.withColumn("_scope", text_of(rows, list(map(stored_name, names)), mode))
+        scopes = self.listed.select(text_of(self.listed, names, mode), F.lit(True))
         marked = measured_lookup(rows, scopes.toDF("_scope", "_listed").distinct(), ["_scope"])
-        protected = F.col("_listed").isNotNull() != self.deletes_listed
+        protected = F.col(_PROTECTED) | (F.col("_listed").isNotNull() != self.deletes_listed)
         return marked.withColumn(_PROTECTED, protected).drop("_listed", "_scope")
 
 
 def compare_with_baseline(
-    incoming: DataFrame, baseline: Baseline, feed: Feed, scope: DeleteScope | None = None
+    incoming: DataFrame, baseline: Baseline, feed: Feed, scopes: Sequence[DeleteScope] = ()
 ) -> DataFrame:
     """The outcome of a run: every pair and unmatched row in the stored format, with its class.
 
@@ -134,10 +143,9 @@ def compare_with_baseline(
     ignored columns, so the state shows what consumers were last told. Columns that the state
     does not have yet are not compared, and are filled from the extract.
     """
-    if scope and not feed.partial_extracts:
-        stored = scope.mark(baseline)
-    else:
-        stored = baseline.rows.withColumn(_PROTECTED, F.lit(feed.partial_extracts))
+    stored = baseline.rows.withColumn(_PROTECTED, F.lit(feed.partial_extracts))
+    for scope in () if feed.partial_extracts else scopes:
+        stored = scope.protect(stored, baseline.layout)
 
     image = [*map(stored_name, feed.layout.columns), *baseline.hashes]
     pairs = pair_join(

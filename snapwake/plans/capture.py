@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,49 +13,50 @@ from snapwake.config import DuplicateKeys, Feed
 from snapwake.errors import DuplicateKeyError, StateError
 from snapwake.operators.keys import repeated_keys
 from snapwake.operators.outcome import Baseline, DeleteScope, compare_with_baseline
+from snapwake.plans.damage import keys_in_doubt, quarantine_damage
 from snapwake.sources.csv_files import select_configured
 from snapwake.sources.file_store import FileStore
-from snapwake.sources.scratch import scratch_scope
-from snapwake.sources.store import Extract, RunRecord, Store
+from snapwake.sources.journal import StepListener
+from snapwake.sources.scratch import materialize, scratch_scope
+from snapwake.sources.store import Extract, RunRecord, State, Store
 from snapwake.sources.stored_format import configured_columns, from_outcome, to_stored
+from snapwake.sources.table_store import CsvTableStore
 
 log = logging.getLogger(__name__)
 
 Source = str | DataFrame | Extract
 
 
+def open_store(
+    spark: SparkSession, feed: Feed, on_step: StepListener | None = None
+) -> FileStore | CsvTableStore:
+    """The storage that a feed's configuration asks for."""
+    return (CsvTableStore if feed.state_table else FileStore)(spark, feed, on_step=on_step)
+
+
 class Capture:
-    """Runs one feed in the caller's session, by default on the files that the feed names."""
+    """Runs one feed in the caller's session, by default on the storage that the feed names."""
 
     def __init__(self, spark: SparkSession, feed: Feed, store: Store | None = None):
         self.feed = feed
-        self.store = store or FileStore(spark, feed)
+        self.store = store or open_store(spark, feed)
 
-    def run(self, source: Source, delete_scope: DeleteScope | None = None) -> RunRecord:
+    def run(
+        self, source: Source, delete_scope: DeleteScope | None = None, force: bool = False
+    ) -> RunRecord:
         """Capture the changes in one extract: a name that the store can read, or the rows.
 
-        If an earlier run was stopped while publishing, it is finished first. If it was a run of
-        this very extract, nothing else is left to do.
+        If an earlier run was stopped while publishing, it is finished first. If the state comes
+        from this very extract, nothing is left to do, unless `force` asks for another run.
         """
-        resumed = self.store.recover()
-        extract = self.open(source)
-        if resumed and extract.identity and resumed.extract_identity == extract.identity:
-            return resumed
-
-        incoming = to_stored(extract.rows, self.feed.layout)
-        state = self.store.read_state()
-        initial_load = state is None or state.is_empty()
-        baseline = None if initial_load else Baseline.of(state, self.feed, incoming.schema)
-        if self.feed.duplicate_keys is DuplicateKeys.REFUSE:
-            self._refuse_repeated_keys(extract.rows, baseline)
-
-        run = RunRecord(self.feed.layout, initial_load, extract.identity)
-        with scratch_scope():
-            if baseline is None:
-                outcome = incoming.withColumn(CHANGE_TYPE, F.lit(INSERT))
-            else:
-                outcome = compare_with_baseline(incoming, baseline, self.feed, delete_scope)
-            record = self.store.publish(outcome, run)
+        self.store.recover()
+        with scratch_scope(keep_after=DuplicateKeyError):
+            extract, state = self.open(source), self.store.read_state()
+            last = state.record if state and extract.identity and not force else None
+            this_run = extract.identity, self.feed.layout
+            if last and (last.extract_identity, last.layout) == this_run:
+                return last
+            record = self._compare_and_publish(extract, state, delete_scope)
         log.info("%s: run %d published, %s", self.feed.name, record.run_no, record.counts)
         return record
 
@@ -63,9 +65,10 @@ class Capture:
         self.store.recover()
         if self.store.read_state() is not None:
             raise StateError(f"the feed {self.feed.name!r} already has a state")
-        stored = to_stored(self.open(source).rows, self.feed.layout)
-        outcome = stored.withColumn(CHANGE_TYPE, F.lit(UNCHANGED))
-        return self.store.publish(outcome, RunRecord(self.feed.layout, initial_load=False))
+        extract, layout = self.open(source), self.feed.layout
+        quarantine = extract.damage and quarantine_damage(extract.damage, self.feed)
+        outcome = to_stored(extract.rows, layout).withColumn(CHANGE_TYPE, F.lit(UNCHANGED))
+        return self.store.publish(outcome, RunRecord(layout, False, quarantine=quarantine))
 
     def open(self, source: Source) -> Extract:
         """An extract with exactly the configured columns; fails if it lacks one."""
@@ -73,7 +76,7 @@ class Capture:
             source = self.store.read_extract(source)
         elif isinstance(source, DataFrame):
             source = Extract(source)
-        return Extract(select_configured(source.rows, self.feed.layout.columns), source.identity)
+        return replace(source, rows=select_configured(source.rows, self.feed.layout.columns))
 
     def state(self) -> DataFrame | None:
         """The current state under the configured column names; None before the first run."""
@@ -84,6 +87,29 @@ class Capture:
         """Every row of the last run with its `change_type`, under the configured names."""
         return from_outcome(self.store.read_outcome(), self.feed.layout)
 
+    def _compare_and_publish(
+        self, extract: Extract, state: State | None, delete_scope: DeleteScope | None
+    ) -> RunRecord:
+        feed, rows = self.feed, extract.rows
+        run = RunRecord(feed.layout, state is None or state.is_empty(), extract.identity)
+        scopes = [delete_scope] if delete_scope else []
+        if extract.damage:
+            run = replace(run, quarantine=quarantine_damage(extract.damage, feed))
+            scopes.append(keys_in_doubt(extract.damage, feed))
+
+        refusing = feed.duplicate_keys is DuplicateKeys.REFUSE
+        pairing = feed.duplicate_keys is DuplicateKeys.PAIR and not run.initial_load
+        # Both of these look at the keys in a pass of their own.
+        if extract.needs_parsing and (refusing or pairing):
+            rows = materialize(rows, "extract").rows
+        incoming = to_stored(rows, feed.layout)
+        baseline = None if run.initial_load else Baseline.of(state, feed, incoming.schema)
+        if refusing:
+            self._refuse_repeated_keys(rows, baseline)
+        if baseline is None:
+            return self.store.publish(incoming.withColumn(CHANGE_TYPE, F.lit(INSERT)), run)
+        return self.store.publish(compare_with_baseline(incoming, baseline, feed, scopes), run)
+
     def _refuse_repeated_keys(self, rows: DataFrame, baseline: Baseline | None) -> None:
         layout = self.feed.layout
         if baseline is None:

@@ -27,7 +27,7 @@ def run_with_quarantine(
 
     good = screened.rows.where(F.col(REASON).isNull()).drop(REASON)
     in_doubt = DeleteScope.excluding(quarantine.read().select(named(keys)))
-    record = capture.run(Extract(good, extract.identity), in_doubt)
+    record = capture.run(Extract(good, extract.identity, extract.damage), in_doubt)
     # Only after a success: the report of a refused run still reads these rows.
     screened.folder.remove()
     return record

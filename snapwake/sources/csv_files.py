@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, REPORTED
-from snapwake.config import CsvFormat
+from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, REPORTED, is_class
+from snapwake.config import CsvFormat, Feed
 from snapwake.errors import ExtractError, OutputExistsError
 from snapwake.functions.columns import named
 from snapwake.functions.hashing import as_text
 from snapwake.functions.text import empty_to_null
+from snapwake.layout import Layout
+from snapwake.sources.csv_openings import FileGroup, group_files
 from snapwake.sources.files import Files, WorkFolder
-from snapwake.sources.journal import Commit
 from snapwake.sources.scratch import local_table
+from snapwake.sources.stored_format import configured_columns
 
 _LINE_END = "\n"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -46,11 +48,13 @@ def as_csv_values(rows: DataFrame) -> DataFrame:
     return rows.select(texts).toDF(*rows.columns)
 
 
-def select_configured(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def select_configured(
+    rows: DataFrame, columns: Sequence[str], origin: str = "the extract"
+) -> DataFrame:
     """The configured columns of an extract, found by exact name; any others are dropped."""
     missing = [name for name in columns if name not in rows.columns]
     if missing:
-        raise ExtractError(f"the extract lacks the columns {missing}; it has {rows.columns}")
+        raise ExtractError(f"{origin} lacks the columns {missing}; it has {rows.columns}")
     return rows.select(named(columns))
 
 
@@ -59,18 +63,23 @@ def read_csv(
 ) -> DataFrame:
     """Read the CSV files at a path or pattern.
 
-    With a header, `columns` are found by name, and a file that orders them differently from the
-    first one fails the read instead of being mislabelled. Without, they are named by position.
+    With a header, `columns` are found by name in each file; by default all are read. Without, they
+    are named by position. Line breaks within values stay as they are, whatever ends the records.
     """
-    reader = spark.read.options(**_dialect(csv), multiLine=csv.multi_line)
-    if csv.line_separator:
-        reader = reader.option("lineSep", csv.line_separator)
-    if not csv.header:
-        return reader.schema(text_schema(columns)).csv(path)
-    rows = reader.csv(path)
-    if len(rows.inputFiles()) > 1:
-        rows = reader.schema(rows.schema).option("enforceSchema", False).csv(path)
-    return rows if columns is None else select_configured(rows, columns)
+
+    def read(group: FileGroup, paths: str | list[str]) -> DataFrame:
+        reader = spark.read.options(**_dialect(csv), multiLine=csv.multi_line)
+        if csv.multi_line or csv.line_separator:
+            reader = reader.option("lineSep", group.line_end)
+        if not csv.header:
+            return reader.schema(text_schema(columns)).csv(paths)
+        rows = reader.csv(paths)
+        return rows if columns is None else select_configured(rows, columns, group.files[0])
+
+    groups = group_files(spark, path, csv) or [FileGroup(None, _LINE_END, [path])]
+    if len(groups) == 1:
+        return read(groups[0], path)
+    return reduce(DataFrame.unionByName, (read(group, group.patterns) for group in groups))
 
 
 def write_csv(rows: DataFrame, path: str, csv: CsvFormat) -> None:
@@ -115,17 +124,24 @@ class ChangeFiles:
     Each is a folder of parts or, if the format asks for it, one file that ends in `.csv`.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str, csv: CsvFormat, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, prefix: str, csv: CsvFormat, layout: Layout):
         self._spark = spark
         self._files = Files(spark)
         self._csv = replace(csv, multi_line=True, line_separator=_LINE_END)
-        self._columns = columns
+        self._layout = layout
+        self._columns = layout.columns
         ending = ".csv" if csv.single_file else ""
         self.paths = {
             change_type: self._files.qualified(f"{prefix}_{CLASS_NAMES[change_type]}{ending}")
             for change_type in REPORTED
         }
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, feed: Feed, run_no: int) -> ChangeFiles:
+        """The outputs that a feed's run with this number has, or will have."""
+        prefix = feed.paths.output_prefix.replace("{run}", f"{run_no:06d}")
+        return cls(spark, prefix, feed.csv, feed.layout)
+
     def present(self) -> list[str]:
         """The letters of the classes that have an output."""
         return [letter for letter, path in self.paths.items() if self._files.exists(path)]
@@ -158,29 +174,37 @@ class ChangeFiles:
             return local_table(self._spark, [], text_schema([CHANGE_TYPE, *self._columns]))
         return reduce(DataFrame.union, outputs)
 
-    def prepare(self, commit: Commit, changes: DataFrame, change_types: Sequence[str]) -> None:
-        """Write outputs under hidden names, in one pass, and add their release to a commit.
+    def prepare(
+        self, label: str, outcome: DataFrame, change_types: Sequence[str]
+    ) -> dict[str, str]:
+        """Write outputs under hidden names, in one pass, and tell which path each is meant for.
 
-        `changes` has the data columns and each row's letter in `CLASS_FOLDER`. Exactly the
-        classes in `change_types` get an output, with or without rows.
+        Exactly the classes in `change_types` get an output, with or without rows. Single files
+        are joined from parts by the file system if it can, and else written by a task each.
         """
         if not change_types:
-            return
+            return {}
         outbox = posixpath.dirname(self.paths[change_types[0]])
+        changes = outcome.where(is_class(*change_types)).select(
+            *configured_columns(self._layout), F.col(CHANGE_TYPE).alias(CLASS_FOLDER)
+        )
+        joining = self._csv.single_file and self._files.can_concatenate(outbox)
+        if self._csv.single_file and not joining:
+            task = F.array_position(F.lit(list(change_types)), F.col(CLASS_FOLDER)).cast("int") - 1
+            changes = changes.repartitionById(len(change_types), task)
         writer = _writer(changes, self._csv).partitionBy(CLASS_FOLDER)
+        hidden = {kind: f"{outbox}/_{CLASS_NAMES[kind]}-{label}" for kind in change_types}
         with WorkFolder(self._files, outbox, "_writing") as work:
-            writer.csv(f"{work}/parts", header=self._csv.header and not self._csv.single_file)
-            for change_type in change_types:
-                output = self._assemble(work, change_type)
-                hidden = f"{outbox}/_{CLASS_NAMES[change_type]}-{commit.name}"
-                self._files.move(output, hidden)
-                commit.place(hidden, self.paths[change_type])
-
-    def _assemble(self, work: str, change_type: str) -> str:
+            writer.csv(f"{work}/parts", header=self._csv.header and not joining)
+            for change_type, path in hidden.items():
+                self._files.move(self._assemble(work, change_type, joining), path)
+        return {path: self.paths[change_type] for change_type, path in hidden.items()}
+
+    def _assemble(self, work: str, change_type: str, joining: bool) -> str:
         """Bring the written parts of a class into their final form and return its path."""
         folder = f"{work}/parts/{CLASS_FOLDER}={change_type}"
         parts = [f"{folder}/{name}" for name in self._files.names(folder)]
-        if not parts or (self._csv.single_file and self._csv.header):
+        if not parts or (joining and self._csv.header):
             parts.insert(0, self._write_opening(f"{work}/opening-{change_type}", folder))
         if not self._csv.single_file:
             return folder

@@ -7,17 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, DELETE, INSERT, REPORTED, Counts, is_class
+from snapwake.changes import CHANGE_TYPE, CLASS_NAMES, DELETE, Counts
 from snapwake.config import Feed
-from snapwake.errors import ConfigError, ExtractError, StateError
-from snapwake.sources.csv_files import CLASS_FOLDER, ChangeFiles, read_csv
+from snapwake.errors import ConfigError, StateError
+from snapwake.sources import csv_extracts
+from snapwake.sources.csv_files import ChangeFiles
 from snapwake.sources.files import WorkFolder
 from snapwake.sources.journal import Commit, StepListener
-from snapwake.sources.store import Extract, RunRecord, State, write_counting
-from snapwake.sources.stored_format import configured_columns
+from snapwake.sources.store import AFTER_CHANGES, Extract, RunRecord, State, write_counting
 from snapwake.sources.tables import (
-    AFTER_STAGING,
-    DURING_PUBLISH,
     REPLACED,
     PublishedTable,
     read_manifest,
@@ -25,11 +23,6 @@ from snapwake.sources.tables import (
     write_manifest,
 )
 
-AFTER_CHANGES = "after_changes"
-
-# The points that a publication passes, in order.
-PUBLICATION_STEPS = (AFTER_CHANGES, AFTER_STAGING, DURING_PUBLISH)
-
 _UNDO = "undo"
 
 
@@ -42,6 +35,9 @@ class FileStore:
 
     `inherited_state` is a state kept elsewhere, to start from while the feed has none of its
     own; it is only ever read. `on_step` is called at each of `PUBLICATION_STEPS`.
+
+    If the feed sets `keep_runs`, older states expire. The store releases those that it has written
+    itself. Those of earlier applications are only listed by `expired`, for their owner to clear.
     """
 
     def __init__(
@@ -62,18 +58,11 @@ class FileStore:
 
     def read_extract(self, source: str) -> Extract:
         """The CSV extract at a path or pattern."""
-        identity = self._files.fingerprint(source)
-        if identity is None:
-            raise ExtractError(f"there is no extract at {source}")
-        rows = read_csv(self._spark, source, self._feed.csv, self._feed.layout.columns)
-        return Extract(rows, identity)
-
-    def recover(self) -> RunRecord | None:
-        """Finish whatever was stopped while publishing; if it was a run, return its record."""
-        commit = self._table.recover()
-        if commit is None or commit.name != self._table.manifest().get("commit"):
-            return None
-        return RunRecord.from_json(self._table.notes())
+        return csv_extracts.read_extract(self._spark, source, self._feed)
+
+    def recover(self) -> None:
+        """Finish whatever was stopped while publishing."""
+        self._table.recover()
 
     def read_state(self) -> State | None:
         """The current state, or else the inherited one; None before the first run."""
@@ -84,6 +73,16 @@ class FileStore:
         """The state that the last run started from."""
         return self._state_at(self._archived_state())
 
+    def stored_states(self) -> list[State]:
+        """The replaced states that are still stored, oldest first, and then the current one."""
+        archives = (f"{commit.folder}/{REPLACED}" for commit in self._journal.remaining())
+        paths = filter(self._files.exists, (*archives, self._table.path))
+        return [state for state in map(self._state_at, paths) if state]
+
+    def expired(self, keep: int) -> list[str]:
+        """The archived folders that are not needed to roll back `keep` runs."""
+        return [f"{commit.folder}/{part}" for commit, part in self._expired_parts(keep)]
+
     def read_outcome(self) -> DataFrame:
         """The outcome of the run that left the current state, with exact types and values."""
         deleted = f"{self._last_commit().folder}/{CLASS_NAMES[DELETE]}"
@@ -97,9 +96,7 @@ class FileStore:
 
     def change_files(self, run_no: int | None = None) -> ChangeFiles:
         """The CSV outputs of a run, by default of the last one."""
-        run_no = run_no or self._journal.last_number()
-        prefix = self._feed.paths.output_prefix.replace("{run}", f"{run_no:06d}")
-        return ChangeFiles(self._spark, prefix, self._feed.csv, self._feed.layout.columns)
+        return ChangeFiles.of_run(self._spark, self._feed, run_no or self._journal.last_number())
 
     def publish(self, outcome: DataFrame, run: RunRecord) -> RunRecord:
         """Release the change files, stage the next state and make it current, in this order."""
@@ -113,6 +110,8 @@ class FileStore:
             if not counts.state_rows:
                 outcome.drop(CHANGE_TYPE).where(F.lit(False)).write.parquet(state)
             self._table.plan_publication(commit, state, schema, record.to_json())
+        if self._feed.keep_runs is not None:
+            self._release_own_archives(self._feed.keep_runs)
         return record
 
     def restore_previous_state(self, undo: DataFrame) -> DataFrame:
@@ -132,6 +131,29 @@ class FileStore:
         commit = self._table.recover()
         return self._undo_of(commit) if commit else None
 
+    def _expired_parts(self, keep: int) -> list[tuple[Commit, str]]:
+        # The runs that left the current state and those that rollbacks would lead back to.
+        lineage, notes = [], self._table.notes()
+        while notes and len(lineage) <= keep:
+            lineage.append(self._journal.finished(notes["run_no"]))
+            notes = read_manifest(self._files, f"{lineage[-1].folder}/{REPLACED}").get("notes")
+        needed = {REPLACED: lineage[:keep], CLASS_NAMES[DELETE]: lineage}
+        return [
+            (commit, part)
+            for commit in self._journal.remaining()
+            for part, needing in needed.items()
+            if commit not in needing and self._files.exists(f"{commit.folder}/{part}")
+        ]
+
+    def _release_own_archives(self, keep: int) -> None:
+        """Remove the expired archives that this very store has both written and archived."""
+        for commit, part in self._expired_parts(keep):
+            folder, writer = self._journal.own_folder(commit.name), commit.name
+            if part == REPLACED:
+                writer = read_manifest(self._files, f"{commit.folder}/{part}").get("commit")
+            if folder and self._journal.own_folder(writer):
+                folder.remove_part(part)
+
     def _undo_of(self, commit: Commit) -> DataFrame | None:
         folder = f"{commit.folder}/{_UNDO}"
         manifest = read_manifest(self._files, folder)
@@ -173,12 +195,10 @@ class FileStore:
         counts = write_counting(
             outcome, lambda rows: rows.write.partitionBy(CHANGE_TYPE).parquet(folder)
         )
-        reported = [INSERT] if initial_load else [kind for kind in REPORTED if counts.of(kind)]
         written = self._spark.read.schema(outcome.schema).parquet(folder)
-        changes = written.where(is_class(*REPORTED)).select(
-            *configured_columns(self._feed.layout), F.col(CHANGE_TYPE).alias(CLASS_FOLDER)
-        )
-        outputs.prepare(commit, changes, reported)
+        prepared = outputs.prepare(commit.name, written, counts.reported(initial_load))
+        for hidden, public in prepared.items():
+            commit.place(hidden, public)
         commit.mark(AFTER_CHANGES)
         return counts
 

@@ -13,14 +13,12 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cached_property
 
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 from snapwake.errors import OutputExistsError
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 # A rename mostly waits for the file system, and a large table has files by the hundred thousand.
 _RENAMES_AT_ONCE = 16
 
@@ -99,6 +97,18 @@ class Files:
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
             list(pool.map(rename, names))
 
+    def head(self, path: str, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says that it is compressed."""
+        system, location = self.locate(path)
+        codec = self._codecs.getCodec(location)
+        with closing(system.open(location)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+    @cached_property
+    def _codecs(self):
+        factory = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+        return getattr(self._gateway.jvm, factory)(self._conf)
+
     def read_json(self, path: str) -> dict | None:
         """The content of a small JSON file; None if there is no such file."""
         system, location = self.locate(path)
@@ -113,24 +123,19 @@ class Files:
         with closing(system.create(location, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join files into a new one in the same folder, possibly using them up.
+    def can_concatenate(self, path: str) -> bool:
+        """Whether the file system joins files by itself, as HDFS does by relinking blocks."""
+        system, location = self.locate(path)
+        return system.hasPathCapability(location, "fs.capability.paths.concat")
 
-        HDFS does this by relinking blocks. Elsewhere the bytes have to be copied in sequence.
-        """
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Have the file system join files into a new one in the same folder, using them up."""
         system, destination = self.locate(target)
         sources = self._gateway.new_array(self._path_class, len(parts))
         for index, part in enumerate(parts):
             sources[index] = self._path_class(part)
         system.create(destination, False).close()
-        try:
-            system.concat(destination, sources)
-        except UnsupportedOperationException:
-            copy_bytes = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
-            with closing(system.create(destination, True)) as joined:
-                for source in sources:
-                    with closing(system.open(source)) as stream:
-                        copy_bytes(stream, joined, _COPY_BUFFER_BYTES)
+        system.concat(destination, sources)
 
 
 class WorkFolder:
@@ -149,6 +154,10 @@ class WorkFolder:
         """Remove the folder now."""
         self._system.delete(self._location, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove something that this process has written and put into the folder."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends, for data that is still read lazily."""
         self._system.deleteOnExit(self._location)

@@ -5,12 +5,13 @@ that make the result visible, and carries them out. If it stops before the recor
 nothing has happened; if it stops later, the next writer finishes the renames. Whatever is
 replaced moves into the table's history folder and stays there:
 
-    <table>.history/pending.json          the commit that is being carried out
+    <table>.history/pending-000008.json   the commit that is being carried out
     <table>.history/log/000007.json       finished commits
     <table>.history/000007-<id>/replaced  what commit 7 replaced
 
-A table has one writer at a time, and its file system must rename atomically. Its owner may clear
-away the numbered folders of finished commits, which can then no longer be rolled back.
+A table has one writer at a time, and its file system must rename atomically, unless commits only
+`release` files. Its owner may clear away what finished commits have archived, which can then no
+longer be rolled back.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ log = logging.getLogger(__name__)
 StepListener = Callable[[str], None]
 
 
+def stopping_at(stop_point: str | None) -> StepListener:
+    """A listener for drills, which interrupts a publication at this point."""
+
+    def listen(step: str) -> None:
+        if step == stop_point:
+            raise InterruptedError(step)
+
+    return listen
+
+
 @dataclass
 class Commit:
     """The renames of one publication, and a folder to prepare and to archive things in."""
@@ -42,6 +53,10 @@ class Commit:
         """Plan to give something prepared its public name."""
         self.actions.append({"do": "place", "source": source, "target": target})
 
+    def release(self, source: str, target: str) -> None:
+        """`place` for one file and a free name, safe even where a rename copies and deletes."""
+        self.actions.append({"do": "release", "source": source, "target": target})
+
     def set_aside(self, path: str, name: str) -> None:
         """Plan to archive what is now at `path` under `name` in this commit's folder."""
         self.actions.append({"do": "set_aside", "source": path, "target": f"{self.folder}/{name}"})
@@ -62,8 +77,8 @@ class Journal:
     def __init__(self, files: Files, table_path: str, on_step: StepListener | None = None):
         self.folder = f"{table_path}.history"
         self._files = files
-        self._pending = f"{self.folder}/pending.json"
         self._on_step = on_step
+        self._own_folders: dict[str, WorkFolder] = {}
 
     def last_number(self) -> int:
         """The number of the last finished commit; 0 if there is none.
@@ -86,14 +101,27 @@ class Journal:
             raise StateError(f"the record of a commit is missing: {self._log_entry(number)}")
         return Commit(**(recorded | {"folder": f"{self.folder}/{recorded['name']}"}))
 
+    def remaining(self) -> list[Commit]:
+        """The finished commits whose folders are still there, oldest first."""
+        names, last = set(self._files.names(self.folder)), self.last_number()
+        starts = {name.partition("-")[0] for name in names}
+        numbers = sorted(int(start) for start in starts if start.isdecimal())
+        commits = (self.finished(number) for number in numbers if 0 < number <= last)
+        return [commit for commit in commits if commit.name in names]
+
+    def own_folder(self, commit_name: str | None) -> WorkFolder | None:
+        """The folder of a commit, if it was this very object that made the commit."""
+        return self._own_folders.get(commit_name)
+
     def require_settled(self) -> None:
         """Fail if a commit is half done, when the table may be missing or incomplete."""
-        if self._files.exists(self._pending):
-            raise StateError(f"a publication is under way or was interrupted: {self._pending}")
+        pending = self._pending(self.last_number() + 1)
+        if self._files.exists(pending):
+            raise StateError(f"a publication is under way or was interrupted: {pending}")
 
     def recover(self) -> Commit | None:
         """Finish the commit that an earlier writer left half done, if any, and return it."""
-        recorded = self._files.read_json(self._pending)
+        recorded = self._files.read_json(self._pending(self.last_number() + 1))
         if recorded is None:
             return None
         commit = Commit(**recorded)
@@ -116,9 +144,10 @@ class Journal:
         except BaseException:
             work.remove()
             raise
+        self._own_folders[commit.name] = work
         draft = f"{commit.folder}/commit.json"
         self._files.write_json(draft, asdict(commit))
-        self._files.move(draft, self._pending)
+        self._files.move(draft, self._pending(number))
         self._carry_out(commit)
 
     def _carry_out(self, commit: Commit) -> None:
@@ -129,7 +158,11 @@ class Journal:
                     self._on_step(action["step"])
             elif not self._is_done(action):
                 self._files.move(action["source"], action["target"])
-        self._files.move(self._pending, self._log_entry(commit.number))
+        self._files.move(self._pending(commit.number), self._log_entry(commit.number))
+
+    def _pending(self, number: int) -> str:
+        """Numbered, so that one that was copied to the log but not deleted means nothing."""
+        return f"{self.folder}/pending-{number:06d}.json"
 
     def _log_entry(self, number: int) -> str:
         return f"{self.folder}/log/{number:06d}.json"
@@ -138,4 +171,6 @@ class Journal:
         """A public name is used again by later actions, so only the private end can tell."""
         if action["do"] == "set_aside":
             return self._files.exists(action["target"])
+        if action["do"] == "release" and self._files.exists(action["target"]):
+            return True
         return not self._files.exists(action["source"])

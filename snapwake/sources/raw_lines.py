@@ -88,13 +88,26 @@ def bad_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def write_files(lines: DataFrame, folder: str) -> str:
+    """Turn lines back into one file per `file_id`, and return a pattern that matches the files.
+
+    A first line that is absent is left empty, so that the second cannot pass for a header.
+    """
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("first"))
+    absent = firsts.where(F.col("first") > 1).select("file_id", F.lit(1), F.lit(""))
+    whole = lines.select("file_id", "line_no", "line_text").union(absent)
+    ordered = whole.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    ordered.drop("line_no").write.partitionBy("file_id").text(folder)
+    return f"{folder}/file_id=*/part-*"
+
+
 def _is_header() -> Column:
     return F.col("has_header") & (F.col("line_no") == 1)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     fields = raw_fields(strip_byte_order_mark(F.col("line_text")))
-    names = computed_once(F.transform(fields, field_value))
+    names = computed_once(F.transform(fields, lambda field: field_value(field)))
     return lines.where(_is_header()).select("file_id", names.alias("names"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from snapwake.sources.files import Files, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[list[WorkFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,14 +50,23 @@ class ScratchTable:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(keep_after: type[Exception] | tuple = ()) -> Iterator[None]:
     """Remove the tables that a block materializes as soon as it ends.
 
-    For work that stores its result, so that no DataFrame is left that still reads them.
+    For work that stores its result, so that no DataFrame is left that still reads them. After an
+    error of the kind `keep_after`, whose report may read them, they stay until the end.
     """
-    with ExitStack() as scope:
-        scope.callback(_open_scope.reset, _open_scope.set(scope))
+    folders: list[WorkFolder] = []
+    outer, dispose = _open_scope.set(folders), WorkFolder.remove
+    try:
         yield
+    except keep_after:
+        dispose = WorkFolder.remove_at_exit
+        raise
+    finally:
+        _open_scope.reset(outer)
+        for folder in folders:
+            dispose(folder)
 
 
 def materialize(rows: DataFrame, label: str, **measures: Column) -> ScratchTable:
@@ -81,10 +90,11 @@ def materialize_result(
 
 def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
     folder = WorkFolder(Files(spark), shared_folder(spark), label)
-    if scope := _open_scope.get():
-        scope.callback(folder.remove)
-    else:
+    scope = _open_scope.get()
+    if scope is None:
         folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder
 
 

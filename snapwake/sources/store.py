@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 
 from snapwake.changes import CLASS_NAMES, Counts, is_class
 from snapwake.layout import Layout
+from snapwake.sources.tables import AFTER_STAGING, DURING_PUBLISH
+
+AFTER_CHANGES = "after_changes"
+
+# The points that a publication passes, in order.
+PUBLICATION_STEPS = (AFTER_CHANGES, AFTER_STAGING, DURING_PUBLISH)
+
+
+@dataclass(frozen=True)
+class Damage:
+    """What could not be read: `bad_lines` with their `file`, `reason` and `line_text`, and
+    `rejected_files` with each `file` and the `fault` of its header."""
+
+    bad_lines: DataFrame
+    rejected_files: DataFrame
 
 
 @dataclass(frozen=True)
@@ -19,6 +34,10 @@ class Extract:
 
     rows: DataFrame
     identity: str | None = None
+    damage: Damage | None = None
+
+    needs_parsing: bool = False
+    """Whether each pass over the rows parses text, so that they are better stored than reread."""
 
 
 @dataclass(frozen=True)
@@ -31,6 +50,9 @@ class RunRecord:
     run_no: int = 0
     counts: Counts = Counts()
 
+    quarantine: str | None = None
+    """The folder with the extract's unreadable lines, if it had any."""
+
     def to_json(self) -> dict:
         """The record as plain values."""
         return asdict(self)
@@ -67,8 +89,8 @@ class Store(Protocol):
     def read_extract(self, source: str) -> Extract:
         """The extract that this storage knows by the name `source`."""
 
-    def recover(self) -> RunRecord | None:
-        """Finish a run that was stopped while publishing, if any, and return its record."""
+    def recover(self) -> None:
+        """Finish a run that was stopped while publishing, if any."""
 
     def read_state(self) -> State | None:
         """The current state; None before the first run."""

@@ -1,36 +1,39 @@
-"""A feed's storage in catalog tables."""
+"""A feed's storage in bucketed catalog tables, which needs no atomic renames."""
 
 from __future__ import annotations
 
-import json
 import re
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapwake.changes import CHANGE_TYPE, DELETE, REPORTED, is_class
+from snapwake.config import Feed
 from snapwake.errors import ConfigError, StateError
 from snapwake.functions.columns import quoted
 from snapwake.layout import STORED_KEY_HASH
+from snapwake.sources import csv_extracts
+from snapwake.sources.csv_files import ChangeFiles
 from snapwake.sources.files import Files
-from snapwake.sources.store import Extract, RunRecord, State, write_counting
+from snapwake.sources.journal import Commit, Journal, StepListener
+from snapwake.sources.store import PUBLICATION_STEPS, Extract, RunRecord, State, write_counting
+from snapwake.sources.tables import read_manifest, write_manifest
 
-# Table properties: the record and bucket count of a run's table, and the run that a view shows.
-_RECORD = "snapwake.record"
-_BUCKETS = "snapwake.buckets"
-_SHOWN_RUN = "snapwake.run"
+# The property by which the state view tells which commit it shows.
+_SHOWN_COMMIT = "snapwake.commit"
 
 
 class TableStore:
-    """Keeps each run's outcome as the table `<name>_run_<number>` in the session's catalog.
+    """Keeps each run's outcome as a table whose files stay where they were written.
 
-    The views `<name>_state` and `<name>_changes` show the latest run. A run becomes current by
-    renaming its table in the catalog while its files stay under `location`, so this store is
-    also safe on object storage. Tables are bucketed by key hash: the next run shuffles only the
-    incoming extract, and writes its outcome in the same buckets without another shuffle. Choose
-    `buckets` so that one holds a few hundred megabytes.
+    A run becomes current when one small file, its entry in the log under `location`, appears. The
+    views `<name>_state` and `<name>_changes` show the latest run. Tables and views are entered
+    again in any catalog that lacks them, so the state outlasts a session without a metastore.
+
+    Tables are bucketed by key hash: the next run shuffles only the incoming extract, and writes
+    its outcome in the same buckets without another shuffle. Choose `buckets` so that one holds a
+    few hundred megabytes. `on_step` is called at each of `PUBLICATION_STEPS`.
     """
 
     def __init__(
@@ -40,12 +43,14 @@ class TableStore:
         location: str,
         database: str | None = None,
         buckets: int | None = None,
+        on_step: StepListener | None = None,
     ):
         if not re.fullmatch("[a-z0-9_]+", name):
             raise ConfigError(f"a table name holds only a-z, 0-9 and _, unlike {name!r}")
         self._spark = spark
         self._name = name
-        self._location = Files(spark).qualified(location)
+        self._files = Files(spark)
+        self._journal = Journal(self._files, self._files.qualified(f"{location}/{name}"), on_step)
         self._database = quoted(database or spark.catalog.currentDatabase())
         self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.state_view = self._full_name("state")
@@ -55,88 +60,137 @@ class TableStore:
         """The table or view called `source`."""
         return Extract(self._spark.table(source))
 
-    def recover(self) -> RunRecord | None:
-        """Point the views at a run that was stopped before it could, and return its record."""
-        run_no = self._last_run_no()
-        if not run_no or self._shown_run_no() == run_no:
-            return None
-        self._show(run_no)
-        return self._record(run_no)
+    def recover(self) -> None:
+        """Finish a run that was stopped while publishing, and bring the views up to date."""
+        self._journal.recover()
+        if commit := self._last_commit():
+            self._show(commit)
 
     def read_state(self) -> State | None:
-        """The current state; None before the first run."""
-        run_no = self._last_run_no()
-        if not run_no:
+        """The current state, also while another is being published; None before the first run."""
+        commit = self._last_commit()
+        if commit is None:
             return None
-        rows = self._spark.table(self._run_table(run_no)).where(~is_class(DELETE))
-        return State(rows.drop(CHANGE_TYPE), self._record(run_no), is_bucketed=True)
+        rows = self._spark.table(self._registered(commit)).where(~is_class(DELETE))
+        record = RunRecord.from_json(self._notes(commit)["record"])
+        return State(rows.drop(CHANGE_TYPE), record, is_bucketed=True)
 
     def read_outcome(self) -> DataFrame:
         """The outcome of the last run."""
-        run_no = self._last_run_no()
-        if not run_no:
+        commit = self._last_commit()
+        if commit is None:
             raise StateError(f"no run has published {self.state_view}")
-        return self._spark.table(self._run_table(run_no))
+        return self._spark.table(self._registered(commit))
 
     def publish(self, outcome: DataFrame, run: RunRecord) -> RunRecord:
-        """Write the outcome under a private name, then give it the next run's name."""
-        last_run_no = self._last_run_no()
-        if not self._is_in_buckets(outcome, run, last_run_no):
+        """Write the outcome as a table of its own, then enter it in the log."""
+        if not self._is_in_buckets(outcome, run):
             outcome = outcome.hint("rebalance", self._buckets, STORED_KEY_HASH)
-        unique = uuid.uuid4().hex
-        staged = self._full_name(f"staged_{unique}")
-
-        def write(rows: DataFrame) -> None:
-            writer = rows.write.bucketBy(self._buckets, STORED_KEY_HASH).sortBy(STORED_KEY_HASH)
-            writer.saveAsTable(staged, format="parquet", path=f"{self._location}/{unique}")
-
-        record = replace(run, run_no=last_run_no + 1, counts=write_counting(outcome, write))
-        self._spark.sql(
-            f"ALTER TABLE {staged} SET TBLPROPERTIES "
-            f"('{_RECORD}' = :record, '{_BUCKETS}' = '{self._buckets}')",
-            args={"record": json.dumps(record.to_json())},
-        )
-        self._spark.sql(f"ALTER TABLE {staged} RENAME TO {self._run_table(record.run_no)}")
-        self._show(record.run_no)
+        with self._journal.commit() as commit:
+
+            def write(rows: DataFrame) -> None:
+                writer = rows.write.bucketBy(self._buckets, STORED_KEY_HASH).sortBy(STORED_KEY_HASH)
+                writer.saveAsTable(self._table(commit), format="parquet", path=_rows_folder(commit))
+
+            record = replace(run, run_no=commit.number, counts=write_counting(outcome, write))
+            notes = {"record": record.to_json(), "buckets": self._buckets}
+            written = self._spark.table(self._table(commit))
+            write_manifest(self._files, commit.folder, commit, written.schema, notes)
+            self._prepare_outputs(commit, written, record)
+            for step in PUBLICATION_STEPS:
+                commit.mark(step)
+        self._show(commit)
         return record
 
-    def _is_in_buckets(self, outcome: DataFrame, run: RunRecord, last_run_no: int) -> bool:
+    def expired(self, keep: int) -> list[str]:
+        """The folders of all states but the current one and the `keep` before it."""
+        last_expired = self._journal.last_number() - keep - 1
+        old = (commit for commit in self._journal.remaining() if commit.number <= last_expired)
+        return [folder for folder in map(_rows_folder, old) if self._files.exists(folder)]
+
+    def _prepare_outputs(self, commit: Commit, outcome: DataFrame, record: RunRecord) -> None:
+        """Add to a commit what consumers get besides the views; here, nothing."""
+
+    def _is_in_buckets(self, outcome: DataFrame, run: RunRecord) -> bool:
         """Whether the outcome comes from a join that ran bucket by bucket."""
-        if not last_run_no or run.initial_load or self._record(last_run_no).layout != run.layout:
+        previous = self._last_commit()
+        if previous is None or run.initial_load or self.read_state().record.layout != run.layout:
             return False
-        previous = self._run_table(last_run_no)
-        same_types = self._spark.table(previous).dtypes == outcome.dtypes
-        return same_types and int(self._properties(previous)[_BUCKETS]) == self._buckets
-
-    def _show(self, run_no: int) -> None:
+        same_types = self.read_outcome().dtypes == outcome.dtypes
+        return same_types and self._notes(previous)["buckets"] == self._buckets
+
+    def _show(self, commit: Commit) -> None:
+        sql, exists = self._spark.sql, self._spark.catalog.tableExists
+        if exists(self.state_view):
+            properties = dict(sql(f"SHOW TBLPROPERTIES {self.state_view}").collect())
+            if properties.get(_SHOWN_COMMIT) == commit.name:
+                return
         conditions = {
             self.changes_view: f"{CHANGE_TYPE} IN {REPORTED}",
             self.state_view: f"{CHANGE_TYPE} <> '{DELETE}'",
         }
         for view, condition in conditions.items():
+            # Replacing a view would drop it first, and a reader could find it missing.
+            verb = "ALTER" if exists(view) else "CREATE"
+            sql(f"{verb} VIEW {view} AS SELECT * FROM {self._registered(commit)} WHERE {condition}")
+        sql(f"ALTER VIEW {self.state_view} SET TBLPROPERTIES ('{_SHOWN_COMMIT}' = '{commit.name}')")
+
+    def _registered(self, commit: Commit) -> str:
+        """The name of a commit's table, which is entered in the catalog if it is not there."""
+        table = self._table(commit)
+        if not self._spark.catalog.tableExists(table):
+            manifest = read_manifest(self._files, commit.folder)
+            folder = re.sub(r"['\\]", r"\\\g<0>", _rows_folder(commit))
             self._spark.sql(
-                f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_SHOWN_RUN}' = '{run_no}') "
-                f"AS SELECT * FROM {self._run_table(run_no)} WHERE {condition}"
+                f"CREATE TABLE {table} ({StructType.fromJson(manifest['schema']).toDDL()}) "
+                f"USING parquet CLUSTERED BY ({STORED_KEY_HASH}) SORTED BY ({STORED_KEY_HASH}) "
+                f"INTO {manifest['notes']['buckets']} BUCKETS LOCATION '{folder}'"
             )
+        return table
 
-    def _shown_run_no(self) -> int:
-        if not self._spark.catalog.tableExists(self.state_view):
-            return 0
-        return int(self._properties(self.state_view)[_SHOWN_RUN])
-
-    def _last_run_no(self) -> int:
-        tables = self._spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._name}_run_*'")
-        number = F.regexp_extract("tableName", rf"^{self._name}_run_(\d+)$", 1).try_cast("int")
-        return max((row[0] or 0 for row in tables.select(number).collect()), default=0)
+    def _last_commit(self) -> Commit | None:
+        number = self._journal.last_number()
+        return self._journal.finished(number) if number else None
 
-    def _record(self, run_no: int) -> RunRecord:
-        return RunRecord.from_json(json.loads(self._properties(self._run_table(run_no))[_RECORD]))
+    def _notes(self, commit: Commit) -> dict:
+        return read_manifest(self._files, commit.folder)["notes"]
 
-    def _properties(self, table: str) -> dict[str, str]:
-        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-
-    def _run_table(self, run_no: int) -> str:
-        return self._full_name(f"run_{run_no:06d}")
+    def _table(self, commit: Commit) -> str:
+        return self._full_name(f"run_{commit.name.replace('-', '_')}")
 
     def _full_name(self, suffix: str) -> str:
         return f"{self._database}.{self._name}_{suffix}"
+
+
+class CsvTableStore(TableStore):
+    """The `TableStore` of a feed with a `state_table`: CSV extracts in, change files out."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, on_step: StepListener | None = None):
+        if feed.paths is None or feed.state_table is None:
+            raise ConfigError(f"the feed {feed.name!r} needs paths and a state table")
+        name, location = feed.state_table, feed.paths.current
+        super().__init__(spark, name, location, buckets=feed.state_buckets, on_step=on_step)
+        self._feed = feed
+
+    def read_extract(self, source: str) -> Extract:
+        """The CSV extract at a path or pattern."""
+        return csv_extracts.read_extract(self._spark, source, self._feed)
+
+    def change_files(self, run_no: int | None = None) -> ChangeFiles:
+        """The CSV outputs of a run, by default of the last one."""
+        return ChangeFiles.of_run(self._spark, self._feed, run_no or self._journal.last_number())
+
+    def _prepare_outputs(self, commit: Commit, outcome: DataFrame, record: RunRecord) -> None:
+        outputs = self.change_files(commit.number)
+        outputs.require_absent()
+        reported = record.counts.reported(record.initial_load)
+        for hidden, public in outputs.prepare(commit.name, outcome, reported).items():
+            if self._feed.csv.single_file:
+                commit.release(hidden, public)
+            else:
+                for name in self._files.names(hidden):
+                    commit.release(f"{hidden}/{name}", f"{public}/{name}")
+
+
+def _rows_folder(commit: Commit) -> str:
+    return f"{commit.folder}/outcome"

@@ -1,5 +1,6 @@
 """CSV extracts and change files, also through the command line."""
 
+import gzip
 import json
 import random
 import subprocess
@@ -51,6 +52,14 @@ def test_any_text_survives_the_change_files(spark, table, tmp_path, escape, head
     assert bag(capture.store.change_files().read()) == bag(expected)
 
 
+def test_a_single_file_has_the_records_of_all_partitions_and_one_header(spark, tmp_path):
+    csv = CsvFormat(single_file=True)
+    feed = Feed("keys", Layout(["id", "v"], ["id"]), FeedPaths.under(str(tmp_path)), csv)
+    Capture(spark, feed).run(spark.range(9_000, numPartitions=40).selectExpr("id", "'x' AS v"))
+    header, *records = (tmp_path / "outbox/000001/changes_inserted.csv").read_text().splitlines()
+    assert header == "id,v" and sorted(records) == sorted(f"{n},x" for n in range(9_000))
+
+
 def test_a_lone_null_is_still_a_record(spark, table, tmp_path):
     capture = Capture(spark, Feed("keys", Layout(["k"], ["k"]), FeedPaths.under(str(tmp_path))))
     capture.run(table("k string", [("a",), (None,), (" ",)]))
@@ -84,9 +93,11 @@ def test_a_header_without_exactly_one_of_each_name_is_refused(spark, tmp_path, t
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_files_that_disagree_on_column_order_are_not_mislabelled(spark, tmp_path, multi_line):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), CsvFormat(multi_line=multi_line), ["a", "b"]).collect()
+    (tmp_path / "2 [x] 5%.csv").write_text("b,a\r\n2,1\r\n")
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"x,b,a\n9,2,1\n"))
+    (tmp_path / "4.csv").touch()
+    rows = read_csv(spark, str(tmp_path), CsvFormat(multi_line=multi_line), ["a", "b"])
+    assert bag(rows) == bag([("1", "2")] * 3)
 
 
 def test_without_header_short_lines_are_padded_and_long_ones_cut(spark, tmp_path):

@@ -46,6 +46,17 @@ def test_a_run_survives_a_stop_at_every_rename(spark, table, tmp_path):
     assert move > 8
 
 
+def test_a_restart_after_the_last_rename_reports_nothing_twice(spark, table, tmp_path):
+    feed, repeated = feed_in(tmp_path), [("moves", "", "5"), ("moves", "", "6")]
+    Capture(spark, feed).seed(table(SCHEMA, MONDAY[1:2]))
+    extract = Extract(table(SCHEMA, repeated), identity="tuesday")
+    first, again = (Capture(spark, feed).run(extract) for _ in range(2))
+    assert first == again and first.counts == Counts(updated=2)
+    assert bag(Capture(spark, feed).state()) == bag(repeated)
+    assert [path.name for path in tmp_path.glob("outbox/*")] == ["000002"]
+    assert Capture(spark, feed).run(extract, force=True).run_no == 3
+
+
 def test_another_extract_after_a_stop_follows_the_finished_run(spark, table, tmp_path):
     feed = feed_in(tmp_path)
     Capture(spark, feed).seed(table(SCHEMA, MONDAY))
