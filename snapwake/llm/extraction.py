@@ -34,6 +34,8 @@ _PRIOR_WEIGHTS = {
     "heading": 0.5,
     "headline": 8.0,
     "in_main_container": 5.0,
+    "foreign_box": -4.0,
+    "foreign_named_box": -7.0,
 }
 
 # Log-odds that explicit markup adds: for marked boilerplate, and for lying within or outside a
@@ -108,7 +110,7 @@ class Extractor:
             yield number, number + 1, round(_CAPACITY_PER_NAT * self.adjacency * nearness)
         latest = {}
         for number, box in enumerate(boxes):
-            kin = elements[box].parent, elements[box].tag, elements[box].labels
+            kin = elements[box].parent, elements[box].kind
             if kin in latest:
                 yield latest[kin], number, round(_CAPACITY_PER_NAT * self.kinship)
             latest[kin] = number
@@ -132,15 +134,18 @@ def _decoded(pages: pa.Array) -> Iterator[str]:
 
 def _features(block: Block, page: Page, layout: PageLayout) -> tuple[float, ...]:
     """In the order of `_PRIOR_WEIGHTS`."""
-    tag = page.elements[page.elements[block.element].box].tag
+    box = page.box(block)
+    foreign = box.tag == "div" and box.kind not in layout.native and box.box != layout.main.start
     return (
         1.0,
         min(2.0, math.log(len(block.text) / 80)),
         block.link_share,
         float(block.text.endswith(_SENTENCE_ENDS)),
-        float(tag in HEADINGS),
-        float(tag == "h1" and page.title.startswith(block.text)),
+        float(box.tag in HEADINGS),
+        float(block.element in layout.headline),
         float(block.element in layout.main),
+        float(foreign),
+        float(foreign and bool(box.labels)),
     )
 
 

@@ -44,17 +44,24 @@ _LABELS = ("class", "id", "role", "itemprop")
 
 @dataclass
 class Element:
-    """An element; `labels` joins its class, id and role. Its descendants lie before index `end`."""
+    """An element; `labels` joins its class, id and role. Its descendants lie before index `end`,
+    and `box` is the index of the nearest block-level element, which may be itself."""
 
     tag: str
-    labels: str
     parent: int
     depth: int
     box: int
+    classes: str = ""
+    labels: str = ""
     hidden: bool = False
     in_link: bool = False
     end: int = 0
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What elements that play the same part in a page have in common."""
+        return self.tag, self.classes
+
 
 @dataclass
 class Block:
@@ -71,7 +78,10 @@ class Page:
 
     elements: list[Element]
     blocks: list[Block] = field(default_factory=list)
-    title: str = ""
+
+    def box(self, block: Block) -> Element:
+        """The block-level element that a block lies in."""
+        return self.elements[self.elements[block.element].box]
 
 
 def parse_page(html: str) -> Page:
@@ -89,7 +99,7 @@ def parse_page(html: str) -> Page:
 class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.page = Page([Element("", "", parent=0, depth=0, box=0)])
+        self.page = Page([Element("", parent=0, depth=0, box=0)])
         self._open = [0]
         self._open_tags = Counter()
         self._start_block()
@@ -112,8 +122,6 @@ class _PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._current
         if element.hidden:
-            if element.tag == "title" and not self.page.title:
-                self.page.title = " ".join(data.split())
             return
         self._pieces.append(data)
         if size := len(data.strip()):
@@ -139,10 +147,11 @@ class _PageParser(HTMLParser):
     def _begin(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, index = self._current, len(self.page.elements)
         box = index if tag in _BLOCK else parent.box
-        element = Element(tag, "", self._open[-1], len(self._open), box)
+        element = Element(tag, self._open[-1], len(self._open), box)
         element.hidden = parent.hidden or tag in _UNSHOWN
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         if attrs:
+            element.classes = attrs.get("class") or ""
             element.labels = " ".join(filter(None, map(attrs.get, _LABELS)))
             if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
                 element.hidden = element.hidden or tag not in ("html", "body")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 
-from snapwake.llm.html_blocks import HEADINGS, Element, Page
+from snapwake.llm.html_blocks import HEADINGS, Block, Element, Page
 
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
@@ -20,6 +21,9 @@ _BOILERPLATE_WORDS = frozenset(
     " topbar widget".split()
 )
 
+# Words that they use for the article and its containers.
+_STORY_WORDS = frozenset("article content entry main post story".split())
+
 # Words that mark a class name as a page's state or topic, as in `has-sidebar` or `tag-social`.
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
@@ -28,36 +32,67 @@ _NEVER_BOILERPLATE = frozenset("html body main".split())
 
 # A paragraph counts for the element that holds it, and less for the next ones outwards.
 _CREDIT_BY_DISTANCE = (1.0, 0.6, 0.35)
-_PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
-_HEADLINE_FACTOR = 3.0
+
+# Elements that group paragraphs within a text, and are never its container.
+_GROUPING_TAGS = frozenset("blockquote dd dl figure li ol p ul".split())
+
+# A container's prose counts so many times if its name says story, and if it holds the first, the
+# second or the third paragraph after the headline.
+_NAME_FACTOR = 1.5
+_LEAD_FACTORS = (8.0, 4.0, 2.0)
+
+# A kind of box is foreign to the main container if it has less prose there than this share of what
+# the commonest kind has.
+_NATIVE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class PageLayout:
-    """Which elements lie in marked `boilerplate`, and the range of those in the `main` container.
+    """Which elements lie in marked `boilerplate`, and the ranges of those that lie in the `main`
+    container and in the `headline`.
 
-    `declared` tells whether the markup itself calls that container an article.
+    `declared` tells whether the markup itself calls that container an article. `native` has the
+    kinds of box that its prose mostly lies in.
     """
 
     boilerplate: list[bool]
     main: range
+    headline: range
     declared: bool
+    native: frozenset[tuple[str, str]]
 
     @classmethod
     def of(cls, page: Page) -> PageLayout:
-        """Take the article element with the headline, or the only one. Failing that, take the
-        container that holds the most prose most closely."""
+        """Take the article element with the headline, which is the longest `h1`, or the only
+        article. Failing that, take the container that holds the most prose most closely."""
         elements = page.elements
-        boilerplate = _marked_boilerplate(elements)
-        usable = [index for index, marked in enumerate(boilerplate) if not marked]
-        headline = next((index for index in usable if elements[index].tag == "h1"), 0)
+        boilerplate = _marked_boilerplate(page)
+        blocks = [block for block in page.blocks if not boilerplate[block.element]]
+        titles = [block for block in blocks if page.box(block).tag == "h1"]
+        headline = elements[max(titles, key=_prose).element].box if titles else 0
+        usable = (index for index, marked in enumerate(boilerplate) if not marked)
         articles = [index for index in usable if _is_article(elements[index])]
-        main = _innermost(articles, headline, elements)
-        if main is None:
-            densest = _densest_container(page, boilerplate, headline)
+        container = _innermost(articles, headline, elements)
+        if container is None:
+            densest = _densest_container(page, blocks, headline)
             only = articles[0] if len(articles) == 1 else densest
-            main = _innermost(articles, densest, elements) or only
-        return cls(boilerplate, range(main, elements[main].end), _is_article(elements[main]))
+            container = _innermost(articles, densest, elements) or only
+
+        main, prose = _with_continuations(container, headline, elements), Counter()
+        for block in blocks:
+            prose[page.box(block).kind] += _prose(block) * (block.element in main)
+        least = _NATIVE_SHARE * max(prose.values(), default=0)
+        return cls(
+            boilerplate,
+            main,
+            range(headline, elements[headline].end if headline else 0),
+            _is_article(elements[container]),
+            frozenset(kind for kind, size in prose.items() if size >= least),
+        )
+
+
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
 def _is_article(element: Element) -> bool:
@@ -68,47 +103,74 @@ def _innermost(candidates: list[int], held: int, elements: list[Element]) -> int
     return max((each for each in candidates if each <= held < elements[each].end), default=None)
 
 
-def _marked_boilerplate(elements: list[Element]) -> list[bool]:
-    # Some sites put the whole page into a form, or leave a menu unclosed before the main part.
-    holds_main, holds_story = [False] * len(elements), [False] * len(elements)
+def _with_continuations(container: int, headline: int, elements: list[Element]) -> range:
+    """The container, widened to a headline beside it and to siblings that are its like."""
+    own = elements[container]
+    if _is_article(own):
+        return range(container, own.end)
+    titled = 0 < headline < container and elements[headline].parent == own.parent
+    titled = titled and elements[own.parent].tag not in ("", "html", "body")
+    parts = [container]
+    if titled or own.classes or own.tag == "section":
+        siblings = (index for index, each in enumerate(elements) if each.parent == own.parent)
+        parts = [index for index in siblings if elements[index].kind == own.kind]
+    return range(min(parts[0], headline) if titled else parts[0], elements[parts[-1]].end)
+
+
+def _marked_boilerplate(page: Page) -> list[bool]:
+    """Marks on what wraps the whole story are ignored: some sites put the page into a form, name a
+    wrapper after its sidebar, or leave a menu unclosed."""
+    elements = page.elements
+    holds_main, holds_title, prose = ([0] * len(elements) for _ in range(3))
+    for block in page.blocks:
+        prose[block.element] += _prose(block)
     for index in reversed(range(1, len(elements))):
         tag, parent = elements[index].tag, elements[index].parent
         holds_main[parent] |= holds_main[index] or tag == "main"
-        holds_story[parent] |= holds_story[index] or tag in ("h1", "article")
+        holds_title[parent] |= holds_title[index] or tag == "h1"
+        prose[parent] += prose[index]
 
     marked, in_story = [False], [False]
     for index, element in enumerate(elements[1:], 1):
-        marks = _marks(element)
-        wraps = holds_main[index] or (holds_story[index] and marks == {"form"})
-        heads_story = in_story[element.parent] and holds_story[index] and marks == {"header"}
-        marked.append(marked[element.parent] or bool(marks and not wraps and not heads_story))
-        in_story.append(in_story[element.parent] or element.tag in ("article", "main"))
+        words = _words(element)
+        marks = words & _BOILERPLATE_WORDS | {element.tag} & _BOILERPLATE_TAGS
+        in_story.append(in_story[element.parent] or bool({element.tag, *words} & _STORY_WORDS))
+        is_story = in_story[-1] if "header" in marks else 2 * prose[index] > prose[0]
+        wraps = holds_main[index] or (holds_title[index] and is_story)
+        exempt = wraps or element.tag in _NEVER_BOILERPLATE
+        marked.append(marked[element.parent] or bool(marks and not exempt))
     return marked
 
 
-def _marks(element: Element) -> set[str]:
-    """The tag and the words by which an element calls itself boilerplate."""
-    marks = {element.tag} & _BOILERPLATE_TAGS
-    # The id of a heading is usually made from its words.
-    if element.labels and element.tag not in _NEVER_BOILERPLATE and element.tag not in HEADINGS:
-        for label in element.labels.split():
-            words = {word.lower() for word in _LABEL_WORD.findall(label)}
-            if not words & _STATE_WORDS:
-                marks |= words & _BOILERPLATE_WORDS
-    return marks
-
-
-def _densest_container(page: Page, boilerplate: list[bool], headline: int) -> int:
-    elements, credit = page.elements, defaultdict(float)
-    for block in page.blocks:
-        if not boilerplate[block.element]:
-            holder = elements[block.element].box
-            if elements[holder].tag in _PARAGRAPH_TAGS:
-                holder = elements[holder].parent
-            for share in _CREDIT_BY_DISTANCE[: elements[holder].depth + 1]:
-                credit[holder] += share * len(block.text) * (1 - block.link_share)
-                holder = elements[holder].parent
-    beside_headline = elements[headline].parent
-    if headline and elements[beside_headline].tag not in ("", "html", "body"):
-        credit[beside_headline] *= _HEADLINE_FACTOR
-    return max(credit, key=credit.get, default=0)
+def _words(element: Element) -> set[str]:
+    """The words by which an element's labels say what it is."""
+    found = set()
+    # The id of a heading is usually made from its text.
+    for label in element.labels.split() if element.tag not in HEADINGS else ():
+        words = {word.lower() for word in _LABEL_WORD.findall(label)}
+        if not words & _STATE_WORDS:
+            found |= words
+    return found
+
+
+def _densest_container(page: Page, blocks: list[Block], headline: int) -> int:
+    elements, credit, factors = page.elements, Counter(), {}
+    leads = iter(_LEAD_FACTORS if headline else ())
+    starts = sorted(block.element for block in page.blocks)
+    for block in filter(_prose, blocks):
+        box = page.box(block)
+        is_alone = bisect_left(starts, box.end) - bisect_left(starts, box.box) == 1
+        holder = box.parent if is_alone and box.tag != "td" else box.box
+        while elements[holder].tag in _GROUPING_TAGS:
+            holder = elements[holder].parent
+        if block.element > headline and box.tag not in HEADINGS:
+            factors.setdefault(holder, next(leads, 1.0))
+        for share in _CREDIT_BY_DISTANCE[: elements[holder].depth + 1]:
+            credit[holder] += share * _prose(block)
+            holder = elements[holder].parent
+
+    def merit(holder: int) -> float:
+        named = {elements[holder].tag, *_words(elements[holder])} & _STORY_WORDS
+        return credit[holder] * factors.get(holder, 1.0) * (_NAME_FACTOR if named else 1.0)
+
+    return max(credit, key=merit, default=0)

@@ -29,6 +29,17 @@ LAYOUTS = {
     f"<div class='cookie-notice'><p>{NOISE}</p></div></div>",
     "no hints": f"<div class=a>{LINKS}</div><div class=b><p>We use cookies.</p></div>"
     f"<div class=c>{STORY}</div><div class=d><div><p>{NOISE}</p></div></div><div>© Us</div>",
+    "flat": f"<div>Welcome to our site</div>{LINKS}{STORY}<div>All rights reserved</div>",
+    "in two parts": f"<div><div class=k>{STORY.replace('<h2>', '</div><div class=k><h2>')}</div>"
+    f"<div class=z><p>{NOISE}</p></div></div>",
+    "title apart": f"<div class=post-header>{STORY.replace('</h1>', '</h1></div><div>')}</div>"
+    f"<div><p>{NOISE}</p></div>",
+    "misnamed wrapper": f"<div class=sidebar-left><div>{LINKS}</div><div>{STORY}</div></div>",
+    "unnamed advert": f"<article>{STORY.replace('<h2>', '<div class=x7>Buy one now!</div><h2>')}",
+    "long unnamed comments": f"<div>{STORY}</div><div>" + f"<div><b>Al</b><p>{NOISE}</div>" * 12,
+    "wrapped paragraphs": "<div>"
+    + STORY.replace("<p>", "<div><p>").replace("</p>", "</p></div>")
+    + f"</div><div><p>{NOISE}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now<tr><td>All rights reserved.</table>",
     "longer comments": f"<div>{STORY}</div><section id=comments>"
     + f"<article><p>{NOISE}</p></article>" * 9,
