@@ -73,10 +73,22 @@ def read_csv(
             reader = reader.option("lineSep", group.line_end)
         if not csv.header:
             return reader.schema(text_schema(columns)).csv(paths)
-        rows = reader.csv(paths)
-        return rows if columns is None else select_configured(rows, columns, group.files[0])
+        names = group.names(csv.escape) or []
+        if names and all(names.count(name) == 1 for name in columns or names):
+            rows = reader.schema(text_schema([f"_{at}" for at in range(len(names))])).csv(paths)
+            return rows.select(*(rows[names.index(name)].alias(name) for name in columns or names))
+        # Spark's own reading of a header also passes over blank lines and stray quotes.
+        each = (
+            select_configured(rows := reader.csv(pattern), columns or rows.columns, file)
+            for pattern, file in zip(group.patterns, group.files)
+        )
+        return reduce(DataFrame.unionByName, each)
 
-    groups = group_files(spark, path, csv) or [FileGroup(None, _LINE_END, [path])]
+    groups = group_files(spark, path, csv)
+    if not groups:
+        if csv.header:
+            raise ExtractError(f"{path} is empty and lacks even a header")
+        return local_table(spark, [], text_schema(columns))
     if len(groups) == 1:
         return read(groups[0], path)
     return reduce(DataFrame.unionByName, (read(group, group.patterns) for group in groups))
