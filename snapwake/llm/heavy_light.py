@@ -54,11 +54,11 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
 
 def with_keys(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Add `index_keys` and `probe_keys`, taking sets of up to `boundary` shingles as light."""
-    light = _is_light(percent, boundary)
-    near_heavy = 100 * F.col("n_shingles") >= percent * (boundary + 1)
+    light, size = _is_light(percent, boundary), F.col("n_shingles")
+    near_heavy = 100 * size >= percent * (boundary + 1)
     indexed, probed = _index_length(percent), _probe_length(percent)
     index_keys = F.concat(
-        _subsets(F.when(light, indexed + 1).otherwise(0)),
+        _subsets(F.when(size <= boundary, indexed + 1).otherwise(0)),
         _prefix(F.when(~light | near_heavy, indexed).otherwise(0)),
     )
     probe_keys = F.when(light, _subsets(probed + 1)).otherwise(_prefix(probed))
