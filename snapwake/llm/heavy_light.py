@@ -23,6 +23,11 @@ from snapwake.llm.shingles import SET_KEY
 # No larger set counts as light, since all of its subsets must fit into one row.
 _LARGEST_LIGHT_SET = 1024
 
+# Costs are in shuffled keys. So many list entries are scanned for the price of one key, and since
+# lists are scanned within tiles, a set seldom sees more than so many entries of one.
+_ENTRIES_PER_KEY = 8
+_LONGEST_SCAN = 64
+
 
 def linkable_sets(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough shingles to have a partner at all.
@@ -30,17 +35,21 @@ def linkable_sets(sets: DataFrame, percent: int) -> DataFrame:
     Takes the result of `shared_shingles`. Gives the set's name, `n_shared`, the shared `shingles`,
     which are all that an intersection can consist of, and the `scan_cost` of being heavy.
     """
+
+    def with_list(cost: Column, length: Column) -> Column:
+        return cost + 1 + F.least(length, F.lit(_LONGEST_SCAN)) / _ENTRIES_PER_KEY
+
     lists = F.slice("shared.holders", 1, _probe_length(percent))
     return sets.where(F.col("n_shared") >= _least_overlap(percent)).select(
         *SET_KEY,
         "n_shared",
         F.col("shared.shingle").alias("shingles"),
-        F.aggregate(lists, F.lit(0.0), lambda cost, length: cost + length).alias("scan_cost"),
+        F.aggregate(lists, F.lit(0.0), with_list).alias("scan_cost"),
     )
 
 
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
-    """The size up to which sets should be light, for the fewest subsets and list entries in all."""
+    """The size up to which sets should be light, for the least cost of subsets and scans."""
     prefix = _probe_length(percent).cast("double")
     saving = F.col("scan_cost") - prefix * (prefix + 1) / 2
     eligible = sets.where(_is_light(percent, _LARGEST_LIGHT_SET))
