@@ -7,7 +7,7 @@ text, however many, are one set from the start.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +24,7 @@ from snapwake.llm.texts import (
     as_binaries,
     as_lists,
     bounds_of,
+    owners_of,
     run_sums,
     text_bytes,
     text_function,
@@ -35,7 +36,7 @@ from snapwake.llm.texts import (
 SET_KEY = ["digest", "n_shingles"]
 
 _SLICE_BYTES = 6 * 2**20
-_SHINGLES_PER_BUCKET = 1_500_000
+_SHINGLES_PER_BUCKET = 2_500_000
 _REMEMBERED_SETS = 500_000
 
 # A shingle is noted as possibly common where this many sets of one slice hold it.
@@ -44,8 +45,11 @@ _FREQUENT_IN_SLICE = 8
 # A common shingle makes up at least one in this many of all, so there are no more than this many.
 _COMMON_ONE_IN = 2**20
 
-# In a shuffled parcel, each set's shingles are described by one such header.
+# A parcel has a header per set, and `count` entries for each: shingles, or counted shingles.
 _HEADER = np.dtype([("digest", "<i8"), ("n_shingles", "<i4"), ("count", "<i4")])
+_SHINGLE = np.dtype("<i8")
+_COUNTED = np.dtype([("holders", "<u4"), ("shingle", "<i8")])
+_PARCELS = "bucket int, headers binary, entries binary"
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,11 @@ class _Counts:
         places = pc.index_in(pa.array(shingles), pa.array(self.shingles)).fill_null(-1)
         return np.append(self.holders, 0)[places.to_numpy()]
 
+    def before(self, other: _Counts) -> _Counts:
+        """Both lists, of which this one prevails."""
+        shingles = np.append(self.shingles, other.shingles)
+        return _Counts(shingles, np.append(self.holders, other.holders))
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, ignoring the case of A to Z, as sorted hashes.
@@ -109,13 +118,13 @@ def describe_set(text: Column | str, width: int) -> Column:
 
 
 def shared_shingles(docs: DataFrame, described: DataFrame, width: int, total: int) -> DataFrame:
-    """The distinct sets of `docs` that share a shingle, with `n_shared` and `shared`: a list of
-    these shingles as `holders` (how many sets have it) and `shingle`, the rarest first.
+    """The distinct sets of `docs` that share a shingle, with `n_shared` and `shared`: a struct of
+    two lists with each such `shingle` and its number of `holders`, the rarest first.
 
     `described` has the fields of `describe_set` for every text, and `total` is the sum of their
-    sizes. Shingles meet their equals in buckets of bounded size, packed into parcels of about nine
-    bytes apiece. Those that are common enough to crowd a bucket are counted beforehand, with
-    partial aggregation, and are then spread over all buckets.
+    sizes. Shingles travel in packed parcels, first to meet their equals in buckets of bounded size
+    and then, if they are shared, back to their sets. Those that are common enough to crowd a bucket
+    are counted beforehand, with partial aggregation, and are then spread over all buckets.
     """
     common = _common_shingles(described, total)
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / _SHINGLES_PER_BUCKET))
@@ -131,30 +140,16 @@ def shared_shingles(docs: DataFrame, described: DataFrame, width: int, total: in
                     sent.clear()
                 sent.update(new)
                 if new:
-                    yield _parcels(list(new.values()), common, buckets)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parcels := list(batches):
-            headers, shingles = (
-                np.concatenate([text_bytes(batch[name])[0] for batch in parcels])
-                for name in ("headers", "shingles")
-            )
-            parcels.clear()
-            yield _shared_in_bucket(headers.view(_HEADER), shingles.view(np.int64), common)
-
-    parts = (
-        docs.select("text")
-        .mapInArrow(send, "bucket int, headers binary, shingles binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(meet, "digest long, n_shingles long, holders array<long>, shingles array<long>")
-    )
-    gathered = parts.groupBy(*SET_KEY).agg(
-        F.sum(F.size("shingles")).alias("n_shared"),
-        F.collect_list(F.struct("holders", "shingles")).alias("parts"),
-    )
-    pairs = F.arrays_zip(F.flatten("parts.holders"), F.flatten("parts.shingles"))
-    shared = F.sort_array(pairs).cast("array<struct<holders: long, shingle: long>>")
-    return gathered.select(*SET_KEY, "n_shared", shared.alias("shared"))
+                    yield _to_equals(list(new.values()), common, buckets)
+
+    def meet(headers: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+        return _back_to_sets(headers, shingles, common, buckets)
+
+    shingles = docs.select("text").mapInArrow(send, _PARCELS)
+    counted = _per_bucket(shingles, buckets, _SHINGLE, meet, _PARCELS)
+    lists = "struct<holders: array<long>, shingle: array<long>>"
+    schema = f"digest long, n_shingles long, n_shared long, shared {lists}"
+    return _per_bucket(counted, buckets, _COUNTED, _whole_sets, schema)
 
 
 def _common_shingles(described: DataFrame, total: int) -> _Counts:
@@ -163,14 +158,33 @@ def _common_shingles(described: DataFrame, total: int) -> _Counts:
     return _Counts(common["shingle"].to_numpy(), common["count"].to_numpy())
 
 
-def _parcels(sets: list[np.ndarray], common: _Counts, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that gets any shingles of these sets."""
-    digests, sizes = _digests(sets), _sizes(sets)
-    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    bucket = np.where(common.of(shingles) > 0, digests[owners], shingles) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    runs, counts = np.unique(bucket * len(sets) + owners, return_counts=True)
-    run_buckets, run_owners = np.divmod(runs, len(sets))
+def _per_bucket(
+    parcels: DataFrame,
+    buckets: int,
+    entry_type: np.dtype,
+    work: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Deliver parcels, and apply `work` to the headers and entries of each bucket."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        headers, entries = bytearray(), bytearray()
+        for batch in batches:
+            headers.extend(text_bytes(batch["headers"])[0])
+            entries.extend(text_bytes(batch["entries"])[0])
+        if headers:
+            yield work(np.frombuffer(headers, _HEADER), np.frombuffer(entries, entry_type))
+
+    return parcels.repartitionById(buckets, "bucket").mapInArrow(unpack, schema)
+
+
+def _parcels(
+    digests: np.ndarray, sizes: np.ndarray, owners: np.ndarray, entries: np.ndarray, to: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each bucket that some entry goes `to`. Entries are in order of their `owners`."""
+    order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
+    runs, counts = np.unique(to * len(digests) + owners, return_counts=True)
+    run_buckets, run_owners = np.divmod(runs, len(digests))
     headers = np.rec.fromarrays([digests[run_owners], sizes[run_owners], counts], dtype=_HEADER)
     filled, runs_per_bucket = np.unique(run_buckets, return_counts=True)
     bounds = bounds_of(runs_per_bucket)
@@ -178,29 +192,58 @@ def _parcels(sets: list[np.ndarray], common: _Counts, buckets: int) -> pa.Record
         {
             "bucket": filled.astype(np.int32),
             "headers": as_binaries(headers, bounds),
-            "shingles": as_binaries(shingles[order], bounds_of(counts)[bounds]),
+            "entries": as_binaries(entries[order], bounds_of(counts)[bounds]),
         }
     )
 
 
-def _shared_in_bucket(headers: np.ndarray, shingles: np.ndarray, common: _Counts) -> pa.RecordBatch:
-    """For each set, those of its shingles in this bucket that another set holds too."""
+def _to_equals(sets: list[np.ndarray], common: _Counts, buckets: int) -> pa.RecordBatch:
+    digests, sizes = _digests(sets), _sizes(sets)
+    shingles, owners = np.concatenate(sets), owners_of(bounds_of(sizes))
+    to = np.where(common.of(shingles) > 0, digests[owners], shingles) % buckets
+    return _parcels(digests, sizes, owners, shingles, to)
+
+
+def _distinct_sets(headers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first header of each set, and the number of each header's set."""
+    order = np.lexsort([headers[name] for name in SET_KEY])
+    names = headers[SET_KEY][order]
+    is_first = np.append(True, names[1:] != names[:-1])
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_first) - 1
+    return order[is_first], numbers
+
+
+def _back_to_sets(
+    headers: np.ndarray, shingles: np.ndarray, common: _Counts, buckets: int
+) -> pa.RecordBatch:
+    """Count a bucket's shingles, and address those that several sets hold to these sets."""
     # Several tasks may have sent the same set.
-    order = np.lexsort((headers["n_shingles"], headers["digest"]))
-    first = np.ones(len(headers), bool)
-    first[order[1:]] = headers[order[1:]] != headers[order[:-1]]
+    first = np.zeros(len(headers), bool)
+    first[_distinct_sets(headers)[0]] = True
     headers, shingles = headers[first], shingles[np.repeat(first, headers["count"])]
 
-    codes = pc.dictionary_encode(pa.array(shingles)).indices.to_numpy()
-    known = common.of(shingles)
-    holders = np.where(known > 0, known, np.bincount(codes)[codes])
-    shared = holders > 1
-    per_set = run_sums(shared, bounds_of(headers["count"]), np.int64)
-    headers, bounds = headers[per_set > 0], bounds_of(per_set[per_set > 0])
+    values, counts = np.unique(shingles, return_counts=True)
+    local = _Counts(values[counts > 1], counts[counts > 1])
+    holders = common.before(local).of(shingles)
+    shared = np.flatnonzero(holders)
+    capped = np.minimum(holders[shared], np.iinfo(_COUNTED["holders"]).max)
+    entries = np.rec.fromarrays([capped, shingles[shared]], dtype=_COUNTED)
+    owners = bounds_of(headers["count"]).searchsorted(shared, "right") - 1
+    digests = headers["digest"]
+    return _parcels(digests, headers["n_shingles"], owners, entries, digests[owners] % buckets)
+
+
+def _whole_sets(headers: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    firsts, numbers = _distinct_sets(headers)
+    owners = np.repeat(numbers, headers["count"])
+    entries = entries[np.lexsort((entries["shingle"], entries["holders"], owners))]
+    sizes = np.bincount(owners)
+    lists = [as_lists(entries[name].astype(np.int64), bounds_of(sizes)) for name in _COUNTED.names]
     return pa.record_batch(
         {
-            **{name: headers[name].astype(np.int64) for name in SET_KEY},
-            "holders": as_lists(holders[shared], bounds),
-            "shingles": as_lists(shingles[shared], bounds),
+            **{name: headers[name][firsts].astype(np.int64) for name in SET_KEY},
+            "n_shared": sizes,
+            "shared": pa.StructArray.from_arrays(lists, _COUNTED.names),
         }
     )
