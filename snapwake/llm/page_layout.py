@@ -17,8 +17,8 @@ _BOILERPLATE_WORDS = frozenset(
     " breadcrumbs byline comment comments complementary consent contentinfo cookie cookies"
     " copyright dialog disclaimer disqus foot footer gdpr header login masthead menu menubar modal"
     " nav navbar navigation newsletter notice pager pagination popup promo recommended related"
-    " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+    " replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe"
+    " teaser toolbar topbar widget".split()
 )
 
 # Words that they use for the article and its containers.
@@ -133,7 +133,7 @@ def _marked_boilerplate(page: Page) -> list[bool]:
     marked, in_story = [False], [False]
     for index, element in enumerate(elements[1:], 1):
         words = _words(element)
-        marks = words & _BOILERPLATE_WORDS | {element.tag} & _BOILERPLATE_TAGS
+        marks = (words & _BOILERPLATE_WORDS) | ({element.tag} & _BOILERPLATE_TAGS)
         in_story.append(in_story[element.parent] or bool({element.tag, *words} & _STORY_WORDS))
         is_story = in_story[-1] if "header" in marks else 2 * prose[index] > prose[0]
         wraps = holds_main[index] or (holds_title[index] and is_story)
