@@ -13,7 +13,7 @@ from snapwake.changes import CHANGE_TYPE
 from snapwake.functions.text import dollars_as_cents, whole_number
 from snapwake.functions.times import utc_date
 from snapwake.operators import history
-from snapwake.operators.series import RUN
+from snapwake.operators.series import RUN, run_sizes
 from snapwake.operators.skew import measured_lookup
 from snapwake.plans.change_log import ChangeLog, LoggedState
 from snapwake.plans.running_totals import RunningTotals
@@ -28,8 +28,8 @@ TOP_PLACES = 3
 
 def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per day: rows received, offers per class, and what caused the updates."""
-    raw_rows = load(spark, data_dir, "offer_extracts")
-    totals = history.control_totals(offer_series(spark, data_dir), raw_rows)
+    sizes = run_sizes(load(spark, data_dir, "offer_extracts"))
+    totals = history.control_totals(offer_series(spark, data_dir, runs=sizes), sizes)
     return totals.withColumnRenamed("qty_in_stock_updates", "qty_updates")
 
 

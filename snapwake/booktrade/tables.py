@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,9 +100,11 @@ def book_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return unambiguous_pairs(*catalogs(spark, data_dir), CATALOG)
 
 
-def offer_series(spark: SparkSession, data_dir: str) -> ExtractSeries:
+def offer_series(
+    spark: SparkSession, data_dir: str, runs: Iterable[date] | None = None
+) -> ExtractSeries:
     """The daily offers. Of several rows of an offer on one day, the last one loaded counts."""
-    return ExtractSeries.of(load(spark, data_dir, "offer_extracts"), OFFERS, "load_seq")
+    return ExtractSeries.of(load(spark, data_dir, "offer_extracts"), OFFERS, "load_seq", runs)
 
 
 def normal_isbn(isbn: Column) -> Column:

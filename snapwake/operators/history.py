@@ -5,8 +5,9 @@ Whatever is computed per key reuses the one shuffle that the series makes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from snapwake.functions.columns import named, pack, subset, unpack
 from snapwake.functions.hashing import hash_of
 from snapwake.layout import HashMode
 from snapwake.operators.series import RUN, ExtractSeries, in_run_order, in_runs, transitions
+from snapwake.sources.scratch import local_table
 
 # The class of a key that is in neither of two snapshots, or that ends as it began.
 NO_CHANGE = "none"
@@ -36,9 +38,9 @@ NO_CHANGE = "none"
 _QUANTILE_ACCURACY = 1_000
 
 
-def control_totals(series: ExtractSeries, raw_rows: DataFrame) -> DataFrame:
-    """One row per run: its `input_rows` in `raw_rows`, the size of each class, how many updates
-    each tracked column had a part in (`<column>_updates`), and the `state_rows` that it leaves."""
+def control_totals(series: ExtractSeries, input_rows: Mapping[date, int]) -> DataFrame:
+    """One row per run: its `input_rows` as they were received, the size of each class, how many
+    updates each tracked column had a part in (`<column>_updates`), and the `state_rows` left."""
     old, new = F.col(OLD), F.col(NEW)
     counted = {CLASS_NAMES[kind]: is_class(kind) for kind in (INSERT, UPDATE, DELETE, UNCHANGED)}
     for name in series.layout.tracked:
@@ -46,7 +48,8 @@ def control_totals(series: ExtractSeries, raw_rows: DataFrame) -> DataFrame:
     counted["state_rows"] = new.isNotNull()
     counters = [F.count_if(condition).alias(name) for name, condition in counted.items()]
     totals = series.tracked_only().classified().groupBy(RUN).agg(*counters)
-    received = raw_rows.groupBy(RUN).agg(F.count("*").alias("input_rows"))
+    schema = f"{RUN} date, input_rows bigint"
+    received = local_table(totals.sparkSession, list(input_rows.items()), schema)
     return received.join(totals, RUN, "left").fillna(0)
 
 

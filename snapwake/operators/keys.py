@@ -59,7 +59,7 @@ def unambiguous_pairs(
     A key that is null, or ambiguous on either side, is left out of both, so that it cannot pass
     for an insert or a delete. Gives the key columns, the images `old` and `new`, and
     `change_type`. This is one aggregation, in which a key takes the same room however often it
-    repeats.
+    repeats. Rows are reduced before the shuffle, which costs a second sort, only if a key is hot.
     """
     keys = named(layout.keys)
     rows = old.select(*keys, pack(layout.columns).alias(OLD)).unionByName(
@@ -69,8 +69,10 @@ def unambiguous_pairs(
     def is_single(side: str) -> Column:
         return F.min(side).eqNullSafe(F.max(side)) if copies_count_once else F.count(side) <= 1
 
+    keyed = rows.where(all_present(layout.keys))
     grouped = (
-        rows.where(all_present(layout.keys))
+        HotKeys.of(keyed, layout.keys)
+        .gather(keyed, layout.keys)
         .groupBy(*keys)
         .agg(
             F.max(OLD).alias(OLD),

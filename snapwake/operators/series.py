@@ -28,12 +28,17 @@ RUN = "extract_date"
 NEXT_RUN = "next_run"
 
 
-def run_dates(rows: DataFrame) -> tuple[date, ...]:
-    """The distinct dates in ascending order. There are few: at most one per calendar day."""
-    dates = [row[RUN] for row in rows.select(RUN).distinct().collect()]
-    if None in dates:
+def run_sizes(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each date. There are few dates: at most one per calendar day."""
+    sizes = dict(rows.groupBy(RUN).count().collect())
+    if None in sizes:
         raise ExtractError(f"some rows have no {RUN}")
-    return tuple(sorted(dates))
+    return sizes
+
+
+def run_dates(rows: DataFrame) -> tuple[date, ...]:
+    """The distinct dates in ascending order."""
+    return tuple(sorted(run_sizes(rows)))
 
 
 def in_runs(runs: Iterable[date]) -> Column:

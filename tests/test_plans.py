@@ -68,6 +68,10 @@ def test_about_as_many_wide_rows_are_shuffled_as_changed(spark, monkeypatch, pag
     assert changes == bag(expected) and shuffled[0] < 1.15 * len(expected)
 
 
+def test_rows_without_hot_keys_are_sorted_once(plan):
+    assert len(re.findall(r"\bSort ", plan(diffs.cell_changes))) == 1
+
+
 def test_finding_inserts_reads_only_the_key_of_the_old_rows(plan):
     assert "ReadSchema: struct<isbn_10:string>" in plan(diffs.inserted_rows)
 
