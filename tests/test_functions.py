@@ -72,7 +72,11 @@ def test_quoted_fields_come_back_as_they_were(table, records):
         return '"' + field.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
     lines = [",".join(map(quote, record)) for record in records]
-    parsed = apply(table, lambda line: F.transform(raw_fields(line), field_value), lines)
+
+    def values(line):
+        return F.transform(raw_fields(line), lambda field: field_value(field))
+
+    parsed = apply(table, values, lines)
     assert parsed == [[field or None for field in record] for record in records]
 
 
