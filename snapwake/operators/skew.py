@@ -10,7 +10,6 @@ Which keys are called hot changes how the work is spread, never the result.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
