@@ -75,7 +75,10 @@ def read_csv(
             return reader.schema(text_schema(columns)).csv(paths)
         names = group.names(csv.escape) or []
         if names and all(names.count(name) == 1 for name in columns or names):
-            rows = reader.schema(text_schema([f"_{at}" for at in range(len(names))])).csv(paths)
+            places = [f"_{at}" for at in range(len(names))]
+            # Spark warns of a schema that is unlike the header, but refuses names that repeat.
+            usable = all(names) and len(set(map(str.lower, names))) == len(names)
+            rows = reader.schema(text_schema(names if usable else places)).csv(paths).toDF(*places)
             return rows.select(*(rows[names.index(name)].alias(name) for name in columns or names))
         # Spark's own reading of a header also passes over blank lines and stray quotes.
         each = (

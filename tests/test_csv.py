@@ -73,6 +73,9 @@ def test_a_lone_null_is_still_a_record(spark, table, tmp_path):
         "b,x,a\n2,9,1\n",
         "\ufeffa,b\r\n1,2\r\n",
         "a,b\n\n1,2",
+        "\na,b\n1,2",
+        "a,x.y `z`,b\n1,9,2",
+        "a,B,b\n1,9,2",
         "a,x,b,x,\n1,8,2,9,\n",
     ],
 )
