@@ -15,7 +15,7 @@ from snapwake.llm.texts import Words, bounds_of, ranges, run_sums
 ID_TYPE = np.dtype("<u4")
 
 # A task forgets the words that it has encoded once it knows this many.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 2_000
 
 
@@ -45,7 +45,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -61,21 +61,35 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words.distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        spellings = [self._known[word] for word in words.distinct]
-        table = np.frombuffer(b"".join(spellings), ID_TYPE)
-        sizes = np.fromiter(map(len, spellings), np.int64) // ID_TYPE.itemsize
-        starts, lengths = bounds_of(sizes)[words.codes], sizes[words.codes]
-        return table[ranges(starts, lengths)], run_sums(lengths, words.bounds, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        cuts = (starts * ID_TYPE.itemsize).tolist()
-        self._known.update((word, ids[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+        if len(self._hashes) > _REMEMBERED_WORDS:
+            self._forget()
+        hashes = words.distinct_hashes()
+        order = np.argsort(hashes)
+        before, after = (self._hashes.searchsorted(hashes[order], s) for s in ("left", "right"))
+        new = order[before == after]
+        self._learn([words.distinct[number] for number in new.tolist()], hashes[new])
+        spans = np.empty((len(hashes), 2), np.int64)
+        spans[order] = self._spans[self._hashes.searchsorted(hashes[order])]
+        starts, lengths = spans.take(words.codes, axis=0).T
+        return self._ids[ranges(starts, lengths)], run_sums(lengths, words.bounds, np.int64)
+
+    def _forget(self) -> None:
+        """Known words are kept by their sorted hashes, with the start and length of their ids."""
+        self._hashes = np.empty(0, np.uint64)
+        self._spans = np.empty((0, 2), np.int64)
+        self._ids = np.empty(0, ID_TYPE)
+
+    def _learn(self, words: list[bytes], sorted_hashes: np.ndarray) -> None:
+        spelt = b" ".join(words).decode(errors="replace").split(" ")
+        ids, lengths = [self._ids], np.empty(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = spelt[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            owners = np.array(encoding.word_ids, np.intp)
+            lengths[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+        spans = np.column_stack([len(self._ids) + bounds_of(lengths)[:-1], lengths])
+        places = self._hashes.searchsorted(sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._spans = np.insert(self._spans, places, spans, axis=0)
+        self._ids = np.concatenate(ids)
