@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwake.functions.columns import computed_once
 from snapwake.llm.frames import attach, let, spare_name, stored, with_fields
 from snapwake.llm.language_profiles import UNDETERMINED, LanguageProfiles, primary_language
 
@@ -93,14 +94,13 @@ def identify_language(
     Repeated rows each count for their host.
     """
     languages, host = profiles.languages, host_of(address)
-    observed = docs.select(host.alias("host"), profiles.evidence("text").alias("evidence"))
+    evidence = profiles.evidence("text")
+    observed = docs.select(host.alias("host"), computed_once(evidence).alias("evidence"))
     hosts, overall = _host_priors(observed, languages, settings.smoothing)
 
-    name = spare_name(docs, "_host")
-    text = F.col(spare_name(docs, "_evidence"))
-    rows = attach(docs, host, hosts, name)
-    rows = rows.withColumn(spare_name(docs, "_evidence"), profiles.evidence("text"))
-    likelihoods, letters = text["likelihoods"], text["n_letters"]
+    name, text = spare_name(docs, "_host"), spare_name(docs, "_evidence")
+    rows = attach(docs, host, hosts, name).withColumn(text, evidence)
+    likelihoods, letters = F.col(text)["likelihoods"], F.col(text)["n_letters"]
     own_host = _shrunk(F.col(name)["sums"], likelihoods, F.col(name)["prior"], settings.smoothing)
     prior = F.transform(F.coalesce(own_host, F.lit(overall)), lambda p: p + _LEAST_PRIOR)
     says = _declaration_likelihoods(primary_language(declared), languages, settings)
