@@ -25,7 +25,6 @@ from snapwake.llm.texts import (
     as_lists,
     bounds_of,
     owners_of,
-    run_sums,
     text_bytes,
     text_function,
     text_slices,
@@ -97,23 +96,24 @@ def _sizes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def describe_set(text: Column | str, width: int) -> Column:
-    """A struct of the `digest` and `n_shingles` of a text's set, and its `frequent` shingles:
-    those that several different texts near it hold as well."""
+    """A struct of the `digest` and `n_shingles` of a text's set, and of `frequent`.
+
+    For the first text of each slice, that lists the shingles which several sets of the slice hold,
+    with their number of `holders` there. For the other texts it is empty.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
-        digests, sizes = _digests(sets), _sizes(sets)
-        first = np.zeros(len(sets), bool)
-        first[np.unique(digests, return_index=True)[1]] = True
-        shingles = np.concatenate(sets)[np.repeat(first, sizes)]
-        values, counts = np.unique(shingles, return_counts=True)
-        often = counts >= _FREQUENT_IN_SLICE
-        frequent = _Counts(values[often], counts[often]).of(shingles) > 0
-        per_text = run_sums(frequent, bounds_of(sizes * first), np.int64)
-        lists = as_lists(shingles[frequent], bounds_of(per_text))
-        return pa.StructArray.from_arrays([digests, sizes, lists], [*SET_KEY, "frequent"])
-
-    returns = "struct<digest: long, n_shingles: long, frequent: array<long>>"
+        digests = _digests(sets)
+        distinct = dict(zip(digests.tolist(), sets))
+        shingles, holders = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
+        often = holders >= _FREQUENT_IN_SLICE
+        frequent = pa.StructArray.from_arrays([holders[often], shingles[often]], _COUNTED.names)
+        lists = as_lists(frequent, np.append(0, np.full(len(sets), len(frequent))))
+        return pa.StructArray.from_arrays([digests, _sizes(sets), lists], [*SET_KEY, "frequent"])
+
+    entry = "struct<holders: long, shingle: long>"
+    returns = f"struct<digest: long, n_shingles: long, frequent: array<{entry}>>"
     return text_function(describe, returns, _SLICE_BYTES)(text)
 
 
@@ -153,9 +153,10 @@ def shared_shingles(docs: DataFrame, described: DataFrame, width: int, total: in
 
 
 def _common_shingles(described: DataFrame, total: int) -> _Counts:
-    counted = described.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
-    common = counted.where(F.col("count") >= total / _COMMON_ONE_IN).toArrow()
-    return _Counts(common["shingle"].to_numpy(), common["count"].to_numpy())
+    frequent = described.select(F.inline("frequent"))
+    counted = frequent.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    common = counted.where(F.col("holders") >= total / _COMMON_ONE_IN).toArrow()
+    return _Counts(common["shingle"].to_numpy(), common["holders"].to_numpy())
 
 
 def _per_bucket(
