@@ -1,8 +1,9 @@
 """An exact Jaccard join on word shingles, by the size-aware heavy-light method.
 
 1. Texts become sets of shingles, and equal sets become one class (`shingles`).
-2. Sets get keys: subsets if they are small, single shingles if they are large (`heavy_light`).
-3. Sets that share a key are compared exactly, in tiles of bounded size (`tiles`).
+2. Sets that provably have no partner, usually most, are set aside on a part of their shingles.
+3. The others get keys: subsets if they are small, single shingles if large (`heavy_light`).
+4. Sets that share a key are compared exactly, in tiles of bounded size (`tiles`).
 
 Two documents link if their intersection is at least `percent` of their union. Null, empty and
 blank texts link with nothing, not even with each other. Each row is a document, even if its
@@ -22,12 +23,17 @@ from pyspark.sql import functions as F
 from snapwake.llm import heavy_light, tiles
 from snapwake.llm.components import smallest_reachable
 from snapwake.llm.frames import attach, shuffle_partitions, spare_name, stored
-from snapwake.llm.shingles import SET_KEY, describe_set, shared_shingles
+from snapwake.llm.shingles import SET_KEY, ShingleExchange, describe_set
 from snapwake.llm.tiles import Tile
+from snapwake.operators.sieve import sieve
+from snapwake.operators.skew import lookup
 from snapwake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# So many texts are picked by a Bloom filter, in at most three scans. For more, a join is cheaper.
+MOST_SIEVED = 200_000_000
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -58,8 +64,9 @@ class JaccardJoin:
         described = docs.select(_identity().alias("doc"), describe_set("text", width).alias("set"))
         members = materialize(described.select("doc", "set.*"), "sets", total=F.sum("n_shingles"))
         self._members = members.rows.drop("frequent")
-        shared = shared_shingles(docs, members.rows, width, members.measures["total"] or 0)
-        linkable = heavy_light.linkable_sets(shared, percent)
+        total = members.measures["total"] or 0
+        exchange = ShingleExchange(members.rows, width, members.row_count, total)
+        linkable = heavy_light.linkable_sets(self._shared_shingles(docs, exchange), percent)
         self._sets = stored(linkable.withColumn("node", F.monotonically_increasing_id()), "sets")
         self.boundary = settings.boundary
         if self.boundary is None:
@@ -112,6 +119,18 @@ class JaccardJoin:
         )
         return rows.count().where(~F.col("value") | (F.col("count") > 1)).drop("count")
 
+    def _shared_shingles(self, docs: DataFrame, exchange: ShingleExchange) -> DataFrame:
+        """What the promising sets share with each other, from one text of each."""
+        promising = exchange.promising_sets(docs, self._settings.percent)
+        firsts = self._classes().join(promising, SET_KEY).withColumnRenamed("first_of_class", "doc")
+        wanted = materialize(firsts.drop("digest"), "promising", total=F.sum("n_shingles"))
+        texts = docs.select(_identity().alias("doc"), "text")
+        if wanted.row_count <= MOST_SIEVED:
+            texts = sieve(texts, wanted, "doc")
+        else:
+            texts = lookup(texts, wanted.rows, ["doc"], "left_semi")
+        return exchange.shared_shingles(texts, wanted.measures["total"] or 0)
+
     def _with_keys(self, sets: DataFrame) -> DataFrame:
         return heavy_light.with_keys(sets, self._settings.percent, self.boundary)
 

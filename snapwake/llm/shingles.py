@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +45,9 @@ _FREQUENT_IN_SLICE = 8
 # A common shingle makes up at least one in this many of all, so there are no more than this many.
 _COMMON_ONE_IN = 2**20
 
+# A set is looked at closely only if this share of the overlap that it needs is seen to exist.
+_WITNESS_SHARE = Fraction(1, 8)
+
 # A parcel has a header per set, and `count` entries for each: shingles, or counted shingles.
 _HEADER = np.dtype([("digest", "<i8"), ("n_shingles", "<i4"), ("count", "<i4")])
 _SHINGLE = np.dtype("<i8")
@@ -117,39 +121,81 @@ def describe_set(text: Column | str, width: int) -> Column:
     return text_function(describe, returns, _SLICE_BYTES)(text)
 
 
-def shared_shingles(docs: DataFrame, described: DataFrame, width: int, total: int) -> DataFrame:
-    """The distinct sets of `docs` that share a shingle, with `n_shared` and `shared`: a struct of
-    two lists with each such `shingle` and its number of `holders`, the rarest first.
+class ShingleExchange:
+    """Finds out which shingles of a corpus are held by more than one of its distinct sets.
 
-    `described` has the fields of `describe_set` for every text, and `total` is the sum of their
-    sizes. Shingles travel in packed parcels, first to meet their equals in buckets of bounded size
-    and then, if they are shared, back to their sets. Those that are common enough to crowd a bucket
-    are counted beforehand, with partial aggregation, and are then spread over all buckets.
+    Shingles travel in packed parcels to meet their equals in buckets of bounded size. Those that
+    are common enough to crowd a bucket are counted beforehand, with partial aggregation, and are
+    then spread over all buckets.
     """
-    common = _common_shingles(described, total)
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / _SHINGLES_PER_BUCKET))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = set()
-        for batch in batches:
-            for _, texts in text_slices(batch["text"], _SLICE_BYTES):
-                sets = shingle_sets(texts, width)
-                names = zip(_digests(sets).tolist(), map(len, sets))
-                new = {name: each for name, each in zip(names, sets) if name not in sent}
-                if len(sent) > _REMEMBERED_SETS:
-                    sent.clear()
-                sent.update(new)
-                if new:
-                    yield _to_equals(list(new.values()), common, buckets)
-
-    def meet(headers: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-        return _back_to_sets(headers, shingles, common, buckets)
-
-    shingles = docs.select("text").mapInArrow(send, _PARCELS)
-    counted = _per_bucket(shingles, buckets, _SHINGLE, meet, _PARCELS)
-    lists = "struct<holders: array<long>, shingle: array<long>>"
-    schema = f"digest long, n_shingles long, n_shared long, shared {lists}"
-    return _per_bucket(counted, buckets, _COUNTED, _whole_sets, schema)
+    def __init__(self, described: DataFrame, width: int, texts: int, total: int):
+        """`described` has the fields of `describe_set` for so many `texts`, and `total` is the sum
+        of their sizes."""
+        self._width, self._texts, self._total = width, texts, total
+        self._common = _common_shingles(described, total)
+
+    def promising_sets(self, docs: DataFrame, percent: int) -> DataFrame:
+        """The names of all sets that have a partner at this similarity, and of few others.
+
+        Partners have `percent` of their shingles in common. So the first eighth of these, in the
+        order of the hashes, lies early in both sets: at 80 percent, in their first three tenths.
+        Only those are sent, and a set is ruled out if too few of them meet an equal.
+        """
+        common, witnesses = self._common, Fraction(percent, 100) * _WITNESS_SHARE
+        share = 1 - Fraction(percent, 100) + witnesses
+        buckets = _bucket_count(docs, share * self._total + self._texts)
+        matches = _per_bucket(
+            self._send(docs, share, buckets),
+            buckets,
+            _SHINGLE,
+            lambda headers, shingles: _count_matches(headers, shingles, common),
+            "digest long, n_shingles long, matches long",
+        )
+        per_set = matches.groupBy(*SET_KEY).agg(F.sum("matches").alias("matches"))
+        needed = F.col("n_shingles") * witnesses.numerator
+        return per_set.where(F.col("matches") * witnesses.denominator >= needed).select(*SET_KEY)
+
+    def shared_shingles(self, docs: DataFrame, total: int) -> DataFrame:
+        """The distinct sets of `docs` that share a shingle, with `n_shared` and `shared`: a struct
+        of two lists with each such `shingle` and its number of `holders`, the rarest first.
+
+        `docs` is any part of the corpus, with about `total` shingles.
+        """
+        common, buckets = self._common, _bucket_count(docs, total)
+        counted = _per_bucket(
+            self._send(docs, Fraction(1), buckets),
+            buckets,
+            _SHINGLE,
+            lambda headers, shingles: _back_to_sets(headers, shingles, common, buckets),
+            _PARCELS,
+        )
+        lists = "struct<holders: array<long>, shingle: array<long>>"
+        schema = f"digest long, n_shingles long, n_shared long, shared {lists}"
+        return _per_bucket(counted, buckets, _COUNTED, _whole_sets, schema)
+
+    def _send(self, docs: DataFrame, share: Fraction, buckets: int) -> DataFrame:
+        """Parcels with the first `share` of each set. A task skips sets that it has just sent."""
+        width, common = self._width, self._common
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = set()
+            for batch in batches:
+                for _, texts in text_slices(batch["text"], _SLICE_BYTES):
+                    sets = shingle_sets(texts, width)
+                    names = zip(_digests(sets).tolist(), map(len, sets))
+                    new = {name: each for name, each in zip(names, sets) if name not in sent}
+                    if len(sent) > _REMEMBERED_SETS:
+                        sent.clear()
+                    sent.update(new)
+                    if new:
+                        yield _to_equals(list(new.values()), share, common, buckets)
+
+        return docs.select("text").mapInArrow(send, _PARCELS)
+
+
+def _bucket_count(docs: DataFrame, shingles: Fraction | int) -> int:
+    return max(shuffle_partitions(docs.sparkSession), math.ceil(shingles / _SHINGLES_PER_BUCKET))
 
 
 def _common_shingles(described: DataFrame, total: int) -> _Counts:
@@ -198,9 +244,13 @@ def _parcels(
     )
 
 
-def _to_equals(sets: list[np.ndarray], common: _Counts, buckets: int) -> pa.RecordBatch:
+def _to_equals(
+    sets: list[np.ndarray], share: Fraction, common: _Counts, buckets: int
+) -> pa.RecordBatch:
     digests, sizes = _digests(sets), _sizes(sets)
-    shingles, owners = np.concatenate(sets), owners_of(bounds_of(sizes))
+    lengths = -(-sizes * share.numerator // share.denominator)
+    shingles = np.concatenate([each[:length] for each, length in zip(sets, lengths.tolist())])
+    owners = owners_of(bounds_of(lengths))
     to = np.where(common.of(shingles) > 0, digests[owners], shingles) % buckets
     return _parcels(digests, sizes, owners, shingles, to)
 
@@ -215,10 +265,11 @@ def _distinct_sets(headers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_first], numbers
 
 
-def _back_to_sets(
-    headers: np.ndarray, shingles: np.ndarray, common: _Counts, buckets: int
-) -> pa.RecordBatch:
-    """Count a bucket's shingles, and address those that several sets hold to these sets."""
+def _shared_in_bucket(
+    headers: np.ndarray, shingles: np.ndarray, common: _Counts
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The headers of a bucket's distinct sets, and for each shingle that is not one set's alone,
+    the number of its header and a counted entry."""
     # Several tasks may have sent the same set.
     first = np.zeros(len(headers), bool)
     first[_distinct_sets(headers)[0]] = True
@@ -230,7 +281,22 @@ def _back_to_sets(
     shared = np.flatnonzero(holders)
     capped = np.minimum(holders[shared], np.iinfo(_COUNTED["holders"]).max)
     entries = np.rec.fromarrays([capped, shingles[shared]], dtype=_COUNTED)
-    owners = bounds_of(headers["count"]).searchsorted(shared, "right") - 1
+    return headers, bounds_of(headers["count"]).searchsorted(shared, "right") - 1, entries
+
+
+def _count_matches(headers: np.ndarray, shingles: np.ndarray, common: _Counts) -> pa.RecordBatch:
+    """For each set that shares shingles of a bucket, how many."""
+    headers, owners, _ = _shared_in_bucket(headers, shingles, common)
+    matched, matches = np.unique(owners, return_counts=True)
+    names = {name: headers[name][matched].astype(np.int64) for name in SET_KEY}
+    return pa.record_batch({**names, "matches": matches})
+
+
+def _back_to_sets(
+    headers: np.ndarray, shingles: np.ndarray, common: _Counts, buckets: int
+) -> pa.RecordBatch:
+    """Count a bucket's shingles, and address those that several sets hold to these sets."""
+    headers, owners, entries = _shared_in_bucket(headers, shingles, common)
     digests = headers["digest"]
     return _parcels(digests, headers["n_shingles"], owners, entries, digests[owners] % buckets)
 

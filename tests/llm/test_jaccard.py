@@ -3,12 +3,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from snapwake.llm import jobs, jobs_sql, tiles
+from snapwake.llm import jaccard, jobs, jobs_sql, tiles
 from snapwake.llm.components import smallest_reachable
 from snapwake.llm.jaccard import JaccardJoin, JoinSettings, drop_near_duplicates
+from snapwake.llm.shingles import ShingleExchange, describe_set, shingle_sets
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, prose, words_of
 from tests.support import assert_matches_sql, bag
 
@@ -101,7 +104,36 @@ def test_huge_groups_of_copies_and_near_copies_take_linear_work(table, monkeypat
     assert exhaustive == [0]
 
 
-def test_odd_rows(table, with_clashes):
+def promising_sizes(table, texts, width, percent):
+    docs = documents(table, texts)
+    described = docs.select(describe_set("text", width).alias("set")).select("set.*")
+    total = sum(len(shingles_of(text, width)) for text in texts)
+    exchange = ShingleExchange(described, width, len(texts), total)
+    return sorted(row.n_shingles for row in exchange.promising_sets(docs, percent).collect())
+
+
+@pytest.mark.parametrize("percent", [1, 50, 80, 95])
+def test_partners_are_promising_even_if_all_they_share_hashes_last(table, percent):
+    texts = set()
+    for size in range(2, 130):
+        words = [f"{size}-{number}" for number in range(size)]
+        by_hash = [words[n] for n in np.argsort(np.concatenate(shingle_sets(pa.array(words), 1)))]
+        overlap = -(-size * percent // 100)
+        if overlap < size:
+            texts |= {" ".join(by_hash), " ".join(by_hash[-overlap:])}
+    sizes = sorted(len(text.split()) for text in texts)
+    assert promising_sizes(table, sorted(texts), 1, percent) == sizes
+
+
+def test_copies_and_a_shared_passage_do_not_make_a_set_promising(table):
+    texts = [f"{prose(n // 2, 400)} {prose('footer', 40)}" for n in range(200)]
+    near = [prose("near", 100), prose("near", 101)]
+    assert promising_sizes(table, texts + near, 5, 80) == [96, 97]
+
+
+@pytest.mark.parametrize("most_sieved", [jaccard.MOST_SIEVED, 0], ids=["sieved", "joined"])
+def test_odd_rows(table, with_clashes, monkeypatch, most_sieved):
+    monkeypatch.setattr(jaccard, "MOST_SIEVED", most_sieved)
     extra = [(0, LONG_TEXT + " end"), (None, "ONE"), (11, "É"), (12, "é"), (13, "")]
     extra += [(14, LONG_TEXT[: len(LONG_TEXT) // 2]), (2, "")]
     rows = ODD_DOCUMENTS + [(*row, None, None) for row in extra]
