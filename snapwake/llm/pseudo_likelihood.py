@@ -4,6 +4,10 @@ Every word is masked in turn and predicted from both sides, and the log-probabil
 The model comes from the corpus itself: all words are counted exactly, and masked words of every
 distinct text are trained on. Tasks train side by side on their share, and their networks are
 averaged after each of a few passes.
+
+The network predicts a frequent word itself, and a rare one by its length. Among the rare words of
+that length, each has the share of its own count. These counts grow with the corpus, so they stay in
+a table that is joined.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -18,13 +23,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwake.llm.frames import stored, with_fields
+from snapwake.llm.frames import attach, spare_name, stored, with_fields
 from snapwake.llm.texts import (
     Words,
     as_binaries,
+    as_lists,
     bounds_of,
     owners_of,
     run_sums,
@@ -34,13 +40,17 @@ from snapwake.llm.texts import (
     text_slices,
 )
 from snapwake.llm.window_network import Trainer, WindowNetwork
-from snapwake.sources.scratch import materialize, scratch_scope
+from snapwake.sources.scratch import materialize, materialize_result, scratch_scope
 
 _TOKEN_TYPE = np.dtype("<u2")
 
-# Words outside the vocabulary are told apart only by their length in bytes, up to this one.
+# Words outside the vocabulary are rare. They are classed by their length in bytes, up to this one.
 _RARE_LENGTHS = 24
 
+# As a neighbour, a rare word is known by its length and by the cell that its last bytes hash into.
+_ENDING_BYTES = 3
+_ENDING_CELLS = 512
+
 _SLICE_BYTES = 4 * 2**20
 _SCORED_AT_ONCE = 16_384
 _TEXTS_SHUFFLED_TOGETHER = 2_048
@@ -49,7 +59,7 @@ _AVERAGED_AT_ONCE = 2**15
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The model sees `reach` words on each side and knows the `vocabulary` most frequent words.
+    """The model sees `reach` words on each side and predicts `vocabulary` words directly.
 
     It trains on `mask_rate` of the words of each distinct text, in `passes` that each take other
     texts. A pass uses one task per `windows_per_task`, but at most `max_tasks`, which then take
@@ -77,71 +87,86 @@ class ModelSettings:
 class Lexicon:
     """The entries of a model: one per frequent word, by its hash, then one per length of the rest.
 
-    An entry was seen `counts` times, and stands for so many distinct `spellings`.
+    An entry was seen `counts` times.
     """
 
     frequent: np.ndarray
     counts: np.ndarray
-    spellings: np.ndarray
+
+    @property
+    def tokens(self) -> np.ndarray:
+        """The token of each entry, which is its rank by count."""
+        return np.argsort(np.argsort(-self.counts, kind="stable"))
+
+    @property
+    def variants(self) -> np.ndarray:
+        """The token of each length, once per cell of endings that the token type has room for."""
+        room = (np.iinfo(_TOKEN_TYPE).max - len(self.counts)) // _RARE_LENGTHS
+        return np.repeat(self.tokens[len(self.frequent) :], min(room, _ENDING_CELLS))
 
     def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The window around each word, and the log-probability of its spelling given its token."""
+        """The window around each word, and the word's entry."""
         known = pc.index_in(words.distinct_hashes().view(np.int64), pa.array(self.frequent))
-        known = known.fill_null(-1).to_numpy()
-        entries = np.where(known >= 0, known, len(self.frequent) + _length_classes(words))
-        token_of_entry = np.argsort(np.argsort(-self.counts, kind="stable")).astype(_TOKEN_TYPE)
+        known, lengths = known.fill_null(-1).to_numpy(), _length_classes(words)
+        entries = np.where(known >= 0, known, len(self.frequent) + lengths)
+        inputs = self.tokens[entries]
+        if cells := len(self.variants) // _RARE_LENGTHS:
+            variants = len(self.counts) + 1 + lengths * cells + _ending_hashes(words) % cells
+            inputs = np.where(known >= 0, inputs, variants)
 
         # The texts are laid out with a gap around each, so that no window sees another text.
         firsts = np.arange(len(words.codes)) + owners_of(words.bounds) * reach
         size = len(words.codes) + (len(words.bounds) + 1) * reach + 1
         tokens = np.full(size, len(self.counts), _TOKEN_TYPE)
-        tokens[firsts + reach] = token_of_entry[entries][words.codes]
+        tokens[firsts + reach] = inputs[words.codes]
         windows = sliding_window_view(tokens, 2 * reach + 1)[firsts]
-        return windows, -np.log(self.spellings)[entries][words.codes]
+        return windows, entries[words.codes]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its lexicon."""
+    """A trained network with its lexicon, and the `count` of every `word` of the corpus."""
 
     lexicon: Lexicon
     network: WindowNetwork
     reach: int
+    words: DataFrame
 
     def measure(self, text: Column | str) -> Column:
-        """A struct of a whole text's `n_tokens` and their summed `log_likelihood`."""
-        returns = "struct<n_tokens: long, log_likelihood: double>"
-        return text_function(self._measure, returns, _SLICE_BYTES)(text)
-
-    def _measure(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, lower=True)
-        windows, scores = self.lexicon.windows(words, self.reach)
-        for first in range(0, len(windows), _SCORED_AT_ONCE):
-            some = slice(first, first + _SCORED_AT_ONCE)
-            scores[some] += self.network.log_probabilities(windows[some])
-        columns = [np.diff(words.bounds), run_sums(scores, words.bounds)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood"])
+        """A struct of a whole text's `n_tokens`, the hashes of its `rare` words, and the `floor`:
+        the log-likelihood that it would have if each of these had been seen just once."""
+        returns = "struct<n_tokens: long, floor: double, rare: array<long>>"
+        measure = partial(_measure, self.lexicon, self.network, self.reach)
+        return text_function(measure, returns, _SLICE_BYTES)(text)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Every row of `docs` with `n_tokens`, `log_likelihood` and `perplexity` of its `text`.
 
     Tokens are words, without the case of A to Z. A text without any, such as a null one, has a
-    log-likelihood of 0 and a null perplexity. Each row is scored by itself.
+    log-likelihood of 0 and a null perplexity. Each text is scored by itself, and a word that the
+    model never saw counts as seen once.
     """
+    name = spare_name(docs, "_score")
+    scores = materialize_result("scores", _score_texts, docs.sparkSession, docs, model).rows
+    scored = with_fields(attach(docs, F.xxhash64("text"), scores, name), F.col(name)).drop(name)
     mean = F.try_divide("log_likelihood", "n_tokens")
-    return with_fields(docs, model.measure("text")).withColumn("perplexity", F.exp(-mean))
+    return scored.withColumn("perplexity", F.exp(-mean))
 
 
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """Learn from the `text` of all rows. Copies add to the word counts but are trained on once.
 
-    Without any word, the model finds all lengths of words equally likely.
+    Without any word, the model finds all lengths of words equally likely. Its table of words lasts
+    as long as the caller's `scratch_scope`, or else as long as the application.
     """
+    counted = docs.select("text").mapInArrow(_count_words, "word long, length int, count long")
+    words = stored(counted.groupBy("word", "length").agg(F.sum("count").alias("count")), "words")
     with scratch_scope():
-        lexicon = _build_lexicon(docs, settings.vocabulary)
+        lexicon = _build_lexicon(words, settings.vocabulary)
+        counts = np.sort(lexicon.counts)[::-1]
         shape = settings.reach, settings.embedding, settings.hidden
-        network = WindowNetwork.untrained(np.sort(lexicon.counts)[::-1], *shape, settings.seed)
+        network = WindowNetwork.untrained(counts, *shape, settings.seed, lexicon.variants)
         mask = text_function(lambda texts: _mask(texts, lexicon, settings), "binary", _SLICE_BYTES)
         masked = docs.select(F.xxhash64("text").alias("draw"), mask("text").alias("windows"))
         examples = materialize(masked.distinct(), "windows", size=F.sum(F.length("windows")))
@@ -152,7 +177,43 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
             share = examples.rows.where(F.pmod("draw", F.lit(settings.passes)) == number)
             slower = replace(settings, learning_rate=settings.learning_rate / (1 + number))
             network = _train_pass(share, min(tasks, settings.max_tasks), network, slower)
-    return MaskedModel(lexicon, network, settings.reach)
+    return MaskedModel(lexicon, network, settings.reach, words.drop("length"))
+
+
+def _measure(lexicon: Lexicon, network: WindowNetwork, reach: int, texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, lower=True)
+    windows, entries = lexicon.windows(words, reach)
+    is_rare = entries >= len(lexicon.frequent)
+    scores = np.where(is_rare, -np.log(lexicon.counts)[entries], 0.0)
+    for first in range(0, len(windows), _SCORED_AT_ONCE):
+        some = slice(first, first + _SCORED_AT_ONCE)
+        scores[some] += network.log_probabilities(windows[some])
+    hashes = words.distinct_hashes().view(np.int64)[words.codes[is_rare]]
+    rare = as_lists(hashes, bounds_of(run_sums(is_rare, words.bounds, np.int64)))
+    columns = [np.diff(words.bounds), run_sums(scores, words.bounds), rare]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "floor", "rare"])
+
+
+def _score_texts(spark: SparkSession, docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each text's hash as `key`, its `n_tokens` and `log_likelihood` as `value`."""
+    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
+    measured = stored(with_fields(keyed, model.measure("text")).drop("text"), "measures")
+    texts = measured.groupBy("key", "n_tokens").agg(
+        F.min("floor").alias("floor"), F.count("*").alias("copies")
+    )
+
+    # A count of one has a logarithm of 0, so such words are already right in the floor.
+    rare = measured.select("key", F.explode("rare").alias("word"))
+    repeated = rare.join(model.words.where(F.col("count") > 1), "word")
+    gains = repeated.groupBy("key").agg(F.sum(F.log("count")).alias("gain"))
+    total = F.col("floor") + F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0))
+    value = F.struct("n_tokens", total.alias("log_likelihood"))
+    return texts.join(gains, "key", "left").select("key", value.alias("value"))
+
+
+def _ending_hashes(words: Words) -> np.ndarray:
+    endings = (word[-_ENDING_BYTES:] for word in words.distinct)
+    return np.fromiter(map(xxhash.xxh32_intdigest, endings), np.int64)
 
 
 def _length_classes(words: Words) -> np.ndarray:
@@ -168,19 +229,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", "length", "count"]).filter(counts > 0)
 
 
-def _build_lexicon(docs: DataFrame, size: int) -> Lexicon:
-    partial = docs.select("text").mapInArrow(_count_words, "word long, length int, count long")
-    words = stored(partial.groupBy("word", "length").agg(F.sum("count").alias("count")), "words")
+def _build_lexicon(words: DataFrame, size: int) -> Lexicon:
     top = words.orderBy(F.desc("count"), "word").take(size)
     frequent, lengths, counts = np.array(top, np.int64).reshape(-1, 3).T
 
     # Each length starts from one spelling seen once, which stands for those never seen.
-    rare = np.ones((2, _RARE_LENGTHS), np.int64)
-    for length, *totals in words.groupBy("length").agg(F.sum("count"), F.count("*")).collect():
-        rare[:, length] += totals
-    np.subtract.at(rare[0], lengths, counts)
-    np.subtract.at(rare[1], lengths, 1)
-    return Lexicon(frequent, np.append(counts, rare[0]), np.append(np.ones_like(counts), rare[1]))
+    rare = np.ones(_RARE_LENGTHS, np.int64)
+    for length, total in words.groupBy("length").agg(F.sum("count")).collect():
+        rare[length] += total
+    np.subtract.at(rare, lengths, counts)
+    return Lexicon(frequent, np.append(counts, rare))
 
 
 def _mask(texts: pa.Array, lexicon: Lexicon, settings: ModelSettings) -> pa.Array:

@@ -7,7 +7,7 @@ of the cost of one softmax (Goodman, "Classes for Fast Maximum Entropy Training"
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,33 +23,44 @@ class WindowNetwork:
     """Class `c` has the tokens from `class_bounds[c]` up to `class_bounds[c + 1]`.
 
     A window is a row of token numbers whose middle one is masked. The number after the last token
-    stands for what lies beyond either end of a text.
+    stands for what lies beyond either end of a text. Later numbers are variants of tokens, with
+    embeddings of their own; `outputs` tells for each number as which token it is predicted.
     """
 
     class_bounds: np.ndarray
+    outputs: np.ndarray
     parameters: Parameters
 
     @classmethod
     def untrained(
-        cls, counts: np.ndarray, reach: int, embedding: int, hidden: int, seed: int
+        cls,
+        counts: np.ndarray,
+        reach: int,
+        embedding: int,
+        hidden: int,
+        seed: int,
+        variants: Sequence[int] = (),
     ) -> WindowNetwork:
         """A network that predicts tokens by their `counts`, which must be positive and falling.
 
         Classes have equal sums of root counts, which keeps those of frequent tokens small.
+        `variants` has the token of each variant.
         """
         roots = np.cumsum(np.sqrt(counts))
         marks = np.linspace(0, roots[-1], int(np.sqrt(len(counts) / 2)) + 2)
         bounds = np.unique(roots.searchsorted(marks, "right"))
         random, inputs = np.random.default_rng(seed), 2 * reach * embedding
+        outputs = np.append(np.arange(len(counts) + 1), variants).astype(np.intp)
         parameters = {
-            "embeddings": random.normal(0, 0.1, (len(counts) + 1, embedding)),
+            "embeddings": random.normal(0, 0.1, (len(outputs), embedding)),
             "hidden": random.normal(0, inputs**-0.5, (inputs, hidden)),
             "classes": np.zeros((len(bounds) - 1, hidden)),
             "class_bias": np.log(np.add.reduceat(counts, bounds[:-1]))[:, None],
             "tokens": np.zeros((len(counts), hidden)),
             "token_bias": np.log(counts)[:, None],
         }
-        return cls(bounds, {name: each.astype(np.float32) for name, each in parameters.items()})
+        parameters = {name: each.astype(np.float32) for name, each in parameters.items()}
+        return cls(bounds, outputs, parameters)
 
     def flat(self) -> np.ndarray:
         """All parameters in one vector."""
@@ -60,7 +71,7 @@ class WindowNetwork:
         shapes = {name: each.shape for name, each in self.parameters.items()}
         parts = np.split(vector, np.cumsum([each.size for each in self.parameters.values()])[:-1])
         views = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
-        return WindowNetwork(self.class_bounds, views)
+        return WindowNetwork(self.class_bounds, self.outputs, views)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log-probability of each window's middle token, given the others."""
@@ -102,7 +113,7 @@ class WindowNetwork:
         self, windows: np.ndarray
     ) -> Iterator[tuple[np.ndarray | slice, Layer, np.ndarray]]:
         """Each softmax that is needed: its windows, its layer, and the right outputs."""
-        masked = windows[:, windows.shape[1] // 2].astype(np.intp)
+        masked = self.outputs[windows[:, windows.shape[1] // 2]]
         sizes = np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[masked]
         yield slice(None), ("classes", "class_bias", slice(None)), classes

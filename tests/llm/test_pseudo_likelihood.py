@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,25 @@ def test_a_word_is_predicted_from_both_sides(model):
     assert fitting > max(wrong_left, wrong_right)
 
 
+def test_words_outside_the_vocabulary_are_scored_by_their_own_count(table):
+    seen = texts_table(table, [["the"] * 50 + ["kale"] * 20 + ["leek"] * 4])
+    model = train_masked_model(seen, ModelSettings(vocabulary=1))
+    # The last word is gibberish, made up for this test.
+    texts = texts_table(table, [["kale"], ["kale"], ["leek"], ["xqzj"]])
+    rows = score_documents(texts, model).orderBy("doc_id").collect()
+    odds = [math.exp(row.log_likelihood - rows[-1].log_likelihood) for row in rows]
+    assert odds == pytest.approx([20, 20, 4, 1], rel=1e-4)
+
+
+def test_neighbours_outside_the_vocabulary_are_told_apart(table):
+    pairs = [("kale", "a"), ("leek", "b")]
+    texts = [[*pair, pair[1], pair[1], str(n)] for n in range(1500) for pair in pairs]
+    model = train_masked_model(texts_table(table, texts), replace(SMALL, vocabulary=2))
+    windows, _ = model.lexicon.windows(Words.of(pa.array(["kale a", "leek a"])), model.reach)
+    fitting, wrong = model.network.log_probabilities(windows[1::2])
+    assert fitting > wrong
+
+
 def test_scores_do_not_depend_on_neighbours_or_partitioning(corpus, model):
     again = train_masked_model(corpus.repartition(3), SMALL)
     together = score_documents(corpus, model).where("doc_id < 3").orderBy("doc_id").collect()
