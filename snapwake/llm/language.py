@@ -54,7 +54,7 @@ class LanguageSettings:
 
     `declared_accuracy` is how often a declared language is right. A host, domain or suffix needs
     `smoothing` texts to count as much as the level above it. A text is kept if it has `min_letters`
-    and is in one of the `accepted` languages (None: any known one) with `min_confidence`.
+    and is in one of the `accepted` languages (None: all but `und`) with `min_confidence`.
     """
 
     declared_accuracy: float = 0.9
@@ -88,10 +88,11 @@ def identify_language(
 ) -> DataFrame:
     """Every row of `docs` with its `language`, the `confidence` in it and whether it is `kept`.
 
-    `address` is a URL or the name of a source. A null or unknown declaration says nothing, and a
-    null address gets the prior of the corpus. A text that fits no profile is `und`, and so is one
-    without letters, such as a null or empty one, with confidence 0. Ties go to the earlier code.
-    Repeated rows each count for their host.
+    `address` is a URL or the name of a source. A null or unreadable declaration says nothing, and a
+    null address gets the prior of the corpus. A declared language without a profile competes with
+    the others, and its prior is the host's for texts that fit no profile. Any other text that fits
+    no profile is `und`, and so is one without letters, such as a null or empty one, with confidence
+    0. Ties go to the earlier code. Repeated rows each count for their host.
     """
     languages, host = profiles.languages, host_of(address)
     evidence = profiles.evidence("text")
@@ -103,17 +104,25 @@ def identify_language(
     likelihoods, letters = F.col(text)["likelihoods"], F.col(text)["n_letters"]
     own_host = _shrunk(F.col(name)["sums"], likelihoods, F.col(name)["prior"], settings.smoothing)
     prior = F.transform(F.coalesce(own_host, F.lit(overall)), lambda p: p + _LEAST_PRIOR)
-    says = _declaration_likelihoods(primary_language(declared), languages, settings)
-    posterior = _normalized(_product(_product(likelihoods, says), prior))
+    code = primary_language(declared)
+    says = _declaration_likelihoods(code, languages, settings)
+    has_no_profile = ~F.array_contains(F.lit(list(languages)), code)
+    claim = F.when(has_no_profile, F.col(text)["unprofiled"] * settings.declared_accuracy)
+    weights = F.array_append(_product(likelihoods, says), claim.otherwise(0.0))
+    priors = let(prior, lambda shares: F.array_append(shares, shares[0]))
+    posterior = _normalized(_product(weights, priors))
+    candidates = F.array(*map(F.lit, languages), code)
 
     def decide(chances: Column) -> Column:
         best = F.array_position(chances, F.array_max(chances)).cast("int")
-        language = F.when(letters > 0, F.element_at(F.lit(list(languages)), best))
+        language = F.when(letters > 0, F.element_at(candidates, best))
         confidence = F.when(letters > 0, F.round(F.array_max(chances), 6)).otherwise(0.0)
-        accepted = languages[1:] if settings.accepted is None else settings.accepted
         language = F.coalesce(language, F.lit(UNDETERMINED))
         sure = (confidence >= settings.min_confidence) & (letters >= settings.min_letters)
-        kept = sure & language.isin(list(accepted))
+        if settings.accepted is None:
+            kept = sure & (language != UNDETERMINED)
+        else:
+            kept = sure & language.isin(list(settings.accepted))
         return F.struct(
             language.alias("language"), confidence.alias("confidence"), kept.alias("kept")
         )

@@ -6,6 +6,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,21 +38,25 @@ def primary_language(tag: Column | str) -> Column:
 @dataclass(frozen=True)
 class LanguageProfiles:
     """For each of the `languages`, the undetermined one first, the log-probability of each cell
-    that trigrams are hashed into. Cell 0 takes what is not centred on a letter, and counts 0."""
+    that trigrams are hashed into. Cell 0 takes what is not centred on a letter, and counts 0.
+
+    `usual_fits` has the mean log-probability of each language's own trigrams.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    usual_fits: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, min_share: float = 0.002) -> LanguageProfiles:
+    def train(cls, docs: DataFrame, min_letters: int = 1_000) -> LanguageProfiles:
         """Count the trigrams of all rows of `text` and `lang` that declare a language.
 
-        A language needs `min_share` of these rows, which keeps out stray tags and bounds the size
-        of the profiles. Without any language, every text is undetermined.
+        Every language with `min_letters` in these rows, in bytes, gets a profile, however large
+        the others are. Without any profile, every text is undetermined.
         """
         tagged = docs.select(primary_language("lang").alias("lang"), "text").dropna(subset="lang")
-        sizes = dict(tagged.groupBy("lang").count().collect())
-        known = sorted(code for code, n in sizes.items() if n >= min_share * sum(sizes.values()))
+        sizes = tagged.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()
+        known = sorted(code for code, size in sizes if (size or 0) >= min_letters)
         partial = tagged.where(F.col("lang").isin(known)).mapInArrow(
             _count_trigrams, "lang string, cell long, count long"
         )
@@ -61,25 +66,38 @@ class LanguageProfiles:
 
         counts = np.zeros((1 + len(known), _CELLS))
         counts[rows, cells] = seen
+        enough = counts[1:].sum(axis=1) >= min_letters
+        known, counts = list(compress(known, enough)), counts[np.append(True, enough)]
         shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
         log_probabilities = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / _CELLS)
         log_probabilities[0] = -np.log(_CELLS)
         log_probabilities[:, 0] = 0
-        return cls((UNDETERMINED, *known), log_probabilities.astype(np.float32))
+        usual_fits = (shares * log_probabilities).sum(axis=1)
+        return cls((UNDETERMINED, *known), log_probabilities.astype(np.float32), usual_fits)
 
     def evidence(self, text: Column | str) -> Column:
-        """A struct of a text's `n_letters`, in bytes, and its `likelihoods`, which sum to 1."""
-        returns = "struct<n_letters: long, likelihoods: array<double>>"
+        """A struct of a text's `n_letters`, in bytes, and its `likelihoods`, which sum to 1.
+
+        On the same scale, `unprofiled` is its likelihood in a language without a profile. Such a
+        language is taken to fit halfway between chance and what is usual for the nearest profile,
+        so it beats a profile that merely resembles the text, but not the text's own.
+        """
+        returns = "struct<n_letters: long, likelihoods: array<double>, unprofiled: double>"
         return text_function(self._weigh, returns)(text)
 
     def _weigh(self, texts: pa.Array) -> pa.Array:
         cells, bounds = _trigram_cells(texts)
         letters = run_sums(cells > 0, bounds, np.int64)
         sums = [run_sums(row.take(cells), bounds) for row in self.log_probabilities]
-        tempered = np.column_stack(sums) / np.maximum(3, letters / _MOST_OBSERVATIONS)[:, None]
-        likelihoods = np.exp(tempered - tempered.max(axis=1, keepdims=True))
-        likelihoods /= likelihoods.sum(axis=1, keepdims=True)
-        fields = {"n_letters": letters, "likelihoods": rows_as_lists(likelihoods)}
+        temperatures = np.maximum(3, letters / _MOST_OBSERVATIONS)
+        tempered = np.column_stack(sums) / temperatures[:, None]
+        totals = np.logaddexp.reduce(tempered, axis=1)
+        likelihoods = rows_as_lists(np.exp(tempered - totals[:, None]))
+        unprofiled = np.zeros(len(texts))
+        if len(self.languages) > 1:
+            fits = (self.usual_fits[1:][tempered[:, 1:].argmax(axis=1)] - np.log(_CELLS)) / 2
+            unprofiled = np.exp(fits * letters / temperatures - totals)
+        fields = {"n_letters": letters, "likelihoods": likelihoods, "unprofiled": unprofiled}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 

@@ -65,6 +65,33 @@ def test_a_text_that_nothing_settles_is_not_kept(table, profiles):
     assert (row.language, row.confidence, row.kept) == ("de", pytest.approx(0.5), False)
 
 
+def test_a_language_of_one_row_in_a_thousand_is_learnt_and_kept(table):
+    rows = [(n, prose(n, 20, "abc"), "de", "a") for n in range(4995)]
+    rows += [(-1, prose(n, 60, "rst"), "es", "a") for n in range(5)]
+    profiles = LanguageProfiles.train(table(DOCUMENTS, rows))
+    docs = table(DOCUMENTS, [*rows, (-1, prose("untagged", 60, "rst"), None, "a")])
+    found = identify_language(docs, profiles).select(F.col("doc_id") < 0, "language", "kept")
+    assert bag(found) == {(False, "de", True): 4995, (True, "es", True): 6}
+
+
+def test_a_language_without_a_profile_stands_on_its_declaration_and_host(table, profiles):
+    foreign, akin = prose(1, 60, "rst"), f"{prose(2, 30, 'abc')} {prose(3, 30, 'rst')}"
+    context = [(foreign, None, "abroad")] * 60 + [(GERMAN, None, "home")] * 60
+    cases = {
+        (foreign, "fi", None): "fi",
+        (foreign, None, None): "und",
+        (akin, "nl", None): "nl",
+        (akin, None, None): "de",
+        (GERMAN, "xx", None): "de",
+        ("abc", "fi", "abroad"): "fi",
+        ("abc", "fi", "home"): "de",
+    }
+    docs = table(DOCUMENTS, [(0, *row) for row in context] + [(1, *row) for row in cases])
+    rows = identify_language(docs, profiles).where("doc_id = 1").collect()
+    assert {row[1:4]: row.language for row in rows} == cases
+    assert all(row.kept == (row.language != "und" and row.text != "abc") for row in rows)
+
+
 def test_declarations_and_hosts_are_read_leniently(table):
     cases = [
         ("<HTML class=a LANG='pt-BR'>", "HTTP://me@Example.org.:80/a@b", "pt", "example.org"),
