@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring").
 
 Every word is masked in turn and predicted from both sides, and the log-probabilities are summed.
-The model comes from the corpus itself: all words are counted exactly, and masked words of every
-distinct text are trained on. Tasks train side by side on their share, and their networks are
+The model comes from the corpus itself: all words are counted exactly, and every word of every
+distinct text is trained on. Tasks train side by side on their share, and their networks are
 averaged after each of a few passes.
 
 The network predicts a frequent word itself, and a rare one by its length. Among the rare words of
@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,6 @@ from snapwake.llm.texts import (
     bounds_of,
     owners_of,
     run_sums,
-    scramble,
     text_bytes,
     text_function,
     text_slices,
@@ -61,7 +60,7 @@ _AVERAGED_AT_ONCE = 2**15
 class ModelSettings:
     """The model sees `reach` words on each side and predicts `vocabulary` words directly.
 
-    It trains on `mask_rate` of the words of each distinct text, in `passes` that each take other
+    It trains once on every word of each distinct text, in `passes` that each take other
     texts. A pass uses one task per `windows_per_task`, but at most `max_tasks`, which then take
     more each.
     """
@@ -70,7 +69,6 @@ class ModelSettings:
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
-    mask_rate: float = 0.15
     passes: int = 3
     batch_size: int = 2_048
     learning_rate: float = 0.01
@@ -104,8 +102,8 @@ class Lexicon:
         room = (np.iinfo(_TOKEN_TYPE).max - len(self.counts)) // _RARE_LENGTHS
         return np.repeat(self.tokens[len(self.frequent) :], min(room, _ENDING_CELLS))
 
-    def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The window around each word, and the word's entry."""
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number in the network, and its entry."""
         known = pc.index_in(words.distinct_hashes().view(np.int64), pa.array(self.frequent))
         known, lengths = known.fill_null(-1).to_numpy(), _length_classes(words)
         entries = np.where(known >= 0, known, len(self.frequent) + lengths)
@@ -113,14 +111,12 @@ class Lexicon:
         if cells := len(self.variants) // _RARE_LENGTHS:
             variants = len(self.counts) + 1 + lengths * cells + _ending_hashes(words) % cells
             inputs = np.where(known >= 0, inputs, variants)
+        return inputs.astype(_TOKEN_TYPE)[words.codes], entries[words.codes]
 
-        # The texts are laid out with a gap around each, so that no window sees another text.
-        firsts = np.arange(len(words.codes)) + owners_of(words.bounds) * reach
-        size = len(words.codes) + (len(words.bounds) + 1) * reach + 1
-        tokens = np.full(size, len(self.counts), _TOKEN_TYPE)
-        tokens[firsts + reach] = inputs[words.codes]
-        windows = sliding_window_view(tokens, 2 * reach + 1)[firsts]
-        return windows, entries[words.codes]
+    def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The window around each word, and the word's entry."""
+        tokens, entries = self.encode(words)
+        return _windows(tokens, words.bounds, reach, len(self.counts)), entries
 
 
 @dataclass(frozen=True)
@@ -167,11 +163,11 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         counts = np.sort(lexicon.counts)[::-1]
         shape = settings.reach, settings.embedding, settings.hidden
         network = WindowNetwork.untrained(counts, *shape, settings.seed, lexicon.variants)
-        mask = text_function(lambda texts: _mask(texts, lexicon, settings), "binary", _SLICE_BYTES)
-        masked = docs.select(F.xxhash64("text").alias("draw"), mask("text").alias("windows"))
-        examples = materialize(masked.distinct(), "windows", size=F.sum(F.length("windows")))
+        encode = text_function(partial(_encode, lexicon), "binary", _SLICE_BYTES)
+        encoded = docs.select(F.xxhash64("text").alias("draw"), encode("text").alias("tokens"))
+        examples = materialize(encoded.distinct(), "tokens", size=F.sum(F.length("tokens")))
 
-        windows = (examples.measures["size"] or 0) / _TOKEN_TYPE.itemsize / (2 * settings.reach + 1)
+        windows = (examples.measures["size"] or 0) / _TOKEN_TYPE.itemsize
         tasks = math.ceil(windows / settings.passes / settings.windows_per_task)
         for number in range(settings.passes if windows else 0):
             share = examples.rows.where(F.pmod("draw", F.lit(settings.passes)) == number)
@@ -241,19 +237,17 @@ def _build_lexicon(words: DataFrame, size: int) -> Lexicon:
     return Lexicon(frequent, np.append(counts, rare))
 
 
-def _mask(texts: pa.Array, lexicon: Lexicon, settings: ModelSettings) -> pa.Array:
-    """Each text's training windows, drawn by a hash of its words and their places."""
+def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     words = Words.of(texts, lower=True)
-    windows, _ = lexicon.windows(words, settings.reach)
-    digests = [
-        xxhash.xxh3_64_intdigest(windows[first:end].tobytes(), settings.seed)
-        for first, end in pairwise(words.bounds.tolist())
-    ]
-    owners = owners_of(words.bounds)
-    places = (np.arange(len(owners)) - words.bounds[owners]).astype(np.uint64)
-    drawn = scramble(np.array(digests, np.uint64)[owners] + places) <= settings.mask_rate * 2.0**64
-    sizes = run_sums(drawn, words.bounds, np.int64) * windows.shape[1]
-    return as_binaries(windows[drawn].ravel(), bounds_of(sizes))
+    return as_binaries(lexicon.encode(words)[0], words.bounds)
+
+
+def _windows(tokens: np.ndarray, bounds: np.ndarray, reach: int, beyond: int) -> np.ndarray:
+    # The texts are laid out with a gap around each, so that no window sees another text.
+    firsts = np.arange(len(tokens)) + owners_of(bounds) * reach
+    spaced = np.full(len(tokens) + (len(bounds) + 1) * reach + 1, beyond, _TOKEN_TYPE)
+    spaced[firsts + reach] = tokens
+    return sliding_window_view(spaced, 2 * reach + 1)[firsts]
 
 
 def _train_pass(
@@ -263,7 +257,7 @@ def _train_pass(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = Trainer(network, settings.learning_rate), 0
-        for windows in _training_batches(batches, settings):
+        for windows in _training_batches(batches, settings, network.class_bounds[-1]):
             trainer.step(windows)
             seen += len(windows)
         if seen:
@@ -283,13 +277,14 @@ def _train_pass(
 
 
 def _training_batches(
-    batches: Iterator[pa.RecordBatch], settings: ModelSettings
+    batches: Iterator[pa.RecordBatch], settings: ModelSettings, beyond: int
 ) -> Iterator[np.ndarray]:
     random = np.random.default_rng(settings.seed)
     for batch in batches:
         for first in range(0, len(batch), _TEXTS_SHUFFLED_TOGETHER):
-            data, _ = text_bytes(batch["windows"].slice(first, _TEXTS_SHUFFLED_TOGETHER))
-            windows = data.view(_TOKEN_TYPE).reshape(-1, 2 * settings.reach + 1)
+            data, bounds = text_bytes(batch["tokens"].slice(first, _TEXTS_SHUFFLED_TOGETHER))
+            tokens = data.view(_TOKEN_TYPE)
+            windows = _windows(tokens, bounds // tokens.itemsize, settings.reach, beyond)
             if len(windows):
                 shuffled = windows[random.permutation(len(windows))]
                 yield from np.array_split(shuffled, math.ceil(len(windows) / settings.batch_size))

@@ -85,7 +85,8 @@ class WindowNetwork:
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, in the order of `flat`."""
-        vector = np.zeros_like(self.flat())
+        size = sum(each.size for each in self.parameters.values())
+        vector = np.zeros(size, self.parameters["hidden"].dtype)
         slopes, context = self.with_flat(vector).parameters, _context(windows)
         inputs = self._inputs(context)
         hidden = np.tanh(inputs @ self.parameters["hidden"])
@@ -104,7 +105,8 @@ class WindowNetwork:
         cells = context.astype(np.intp).reshape(-1, 1) * width + np.arange(width)
         to_inputs = to_hidden @ self.parameters["hidden"].T
         np.add.at(slopes["embeddings"].ravel(), cells.ravel(), to_inputs.ravel())
-        return vector / len(windows)
+        vector /= len(windows)
+        return vector
 
     def _inputs(self, context: np.ndarray) -> np.ndarray:
         return self.parameters["embeddings"].take(context, axis=0).reshape(len(context), -1)
@@ -148,6 +150,7 @@ class Trainer:
         self._network = network.with_flat(self.vector)
         self._learning_rate = learning_rate
         self._squares = np.zeros_like(self.vector)
+        self._work = np.empty_like(self.vector)
         self._steps = 0
 
     def step(self, windows: np.ndarray) -> None:
@@ -155,5 +158,14 @@ class Trainer:
         gradient = self._network.gradient(windows)
         self._steps += 1
         share = (1 - self._DECAY) / (1 - self._DECAY**self._steps)
-        self._squares += share * (gradient * gradient - self._squares)
-        self.vector -= self._learning_rate * gradient / (np.sqrt(self._squares) + self._LEAST_SCALE)
+
+        # In place, since making arrays of this size anew costs more than the arithmetic.
+        change = np.square(gradient, out=self._work)
+        change -= self._squares
+        change *= share
+        self._squares += change
+        scale = np.sqrt(self._squares, out=self._work)
+        scale += self._LEAST_SCALE
+        gradient *= self._learning_rate
+        gradient /= scale
+        self.vector -= gradient

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from snapwake.llm import jobs
+from snapwake.llm import jobs, pseudo_likelihood
 from snapwake.llm.pseudo_likelihood import ModelSettings, score_documents, train_masked_model
 from snapwake.llm.texts import Words
-from snapwake.llm.window_network import WindowNetwork
+from snapwake.llm.window_network import Trainer, WindowNetwork
 from tests.llm.corpus import ODD_DOCUMENTS, words_of
 from tests.support import bag
 
@@ -92,6 +92,20 @@ def test_neighbours_outside_the_vocabulary_are_told_apart(table):
     assert fitting > wrong
 
 
+def test_every_word_of_each_distinct_text_is_trained_on(spark, table, monkeypatch):
+    targets = spark.sparkContext.accumulator(0)
+
+    class CountingTrainer(Trainer):
+        def step(self, windows):
+            targets.add(len(windows))
+            super().step(windows)
+
+    monkeypatch.setattr(pseudo_likelihood, "Trainer", CountingTrainer)
+    texts = [counting(n, length=n) for n in range(50)]
+    train_masked_model(texts_table(table, texts * 2), SMALL)
+    assert targets.value == sum(map(len, texts))
+
+
 def test_scores_do_not_depend_on_neighbours_or_partitioning(corpus, model):
     again = train_masked_model(corpus.repartition(3), SMALL)
     together = score_documents(corpus, model).where("doc_id < 3").orderBy("doc_id").collect()
