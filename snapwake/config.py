@@ -68,7 +68,7 @@ class CsvFormat:
     """Whether each change class is one file rather than a folder of parts."""
 
     malformed: MalformedRecords = MalformedRecords.TOLERATE
-    """To check a `multi_line` file, a task has to hold all of it in memory."""
+    """Where records are checked, even a `multi_line` file is read by many tasks."""
 
     def __post_init__(self) -> None:
         if len(self.escape) != 1:

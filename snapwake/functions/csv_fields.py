@@ -10,11 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def field_pattern(escape: str = "\\") -> str:
-    """A regular expression for one field, which means the same in Java and in Python."""
+def quoted_text_pattern(escape: str = "\\") -> str:
+    """A regular expression for what stands between the quotes of a field."""
     mark = re.escape(escape)
     # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-    return rf'(?>"(?:[^"{mark}]++|{mark}["{mark}])*+"|[^",]*+)'
+    return rf'(?:[^"{mark}]++|{mark}["{mark}])*+'
+
+
+def field_pattern(escape: str = "\\") -> str:
+    """A regular expression for one field, which means the same in Java and in Python."""
+    return rf'(?>"{quoted_text_pattern(escape)}"|[^",]*+)'
 
 
 def is_blank(text: Column) -> Column:
@@ -27,17 +32,6 @@ def strip_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, r"\A\x{FEFF}", "")
 
 
-def split_records(text: Column, line_end: str, escape: str = "\\") -> Column:
-    """The records of a text whose quoted values may hold line breaks.
-
-    Where no well-formed record starts, just one line is taken, so that it swallows no others.
-    """
-    end = re.escape(line_end)
-    field = rf'(?>(?="){field_pattern(escape)}|(?:(?!{end})[^",])*+)'
-    record = rf"(?s)\G({field}(?:,{field})*+|.*?)(?:{end}|\z)"
-    return F.regexp_extract_all(text, F.lit(record), 1)
-
-
 def raw_fields(line: Column, escape: str = "\\") -> Column:
     """The fields of a line, still with their quotes; null if the line is malformed."""
     field, terminated = field_pattern(escape), F.concat(line, F.lit(","))

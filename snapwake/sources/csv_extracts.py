@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from snapwake.config import CsvFormat, Feed, MalformedRecords
 from snapwake.errors import ExtractError
 from snapwake.functions.columns import computed_once
-from snapwake.functions.csv_fields import (
-    field_value,
-    is_blank,
-    raw_fields,
-    split_records,
-    strip_byte_order_mark,
-)
+from snapwake.functions.csv_fields import field_value, is_blank, raw_fields
 from snapwake.sources.csv_files import read_csv
 from snapwake.sources.csv_openings import FileGroup, group_files
+from snapwake.sources.csv_records import read_records
 from snapwake.sources.files import Files
 from snapwake.sources.scratch import local_table, materialize
 from snapwake.sources.store import Damage, Extract
@@ -94,12 +89,9 @@ def _header_fault(names: Sequence[str] | None, columns: Sequence[str]) -> str |
 
 def _records(spark: SparkSession, group: FileGroup, csv: CsvFormat) -> DataFrame:
     """The `file` and `line_text` of each record after the header."""
-    file = F.col("_metadata.file_path").alias("file")
     if csv.multi_line:
-        records = split_records(strip_byte_order_mark(F.col("value")), group.line_end, csv.escape)
-        texts = spark.read.text(group.patterns, wholetext=True)
-        numbered = texts.select(file, F.posexplode(records).alias("number", "line_text"))
-        return numbered.where(F.col("number") >= int(csv.header)).drop("number")
+        return read_records(spark, group.patterns, group.line_end, csv.escape, csv.header)
+    file = F.col("_metadata.file_path").alias("file")
     # The reader passes over blank lines, so it must not be told to drop a blank header.
     has_header = bool(group.header and group.header.strip())
     reader = spark.read.schema("line_text string").options(
