@@ -121,8 +121,7 @@ def command_line_run(spark: SparkSession, data_dir: str, work_dir: str | None =
         files, state = store.change_files(), store.read_state()
         listing.append((run_no, "state", state.rows.count(), ",".join(state.rows.columns)))
         for kind in files.present():
-            records = files.read_class(kind)
-            row_count, header = records.count(), records.columns
+            row_count, header = files.count_class(kind), files.read_class(kind).columns
             if row_count or run_no == 1:
                 listing.append((run_no, files.file_name(kind), row_count, ",".join(header)))
     schema = "run_no int, output_name string, row_count bigint, column_names string"

@@ -7,11 +7,11 @@ text, with its quotes, line breaks and outer spaces, comes back as it was writte
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,9 @@ from snapwake.functions.hashing import as_text
 from snapwake.functions.text import empty_to_null
 from snapwake.layout import Layout
 from snapwake.sources.csv_openings import FileGroup, group_files
+from snapwake.sources.csv_records import read_records
 from snapwake.sources.files import Files, WorkFolder
-from snapwake.sources.scratch import local_table
+from snapwake.sources.scratch import local_table, scratch_scope
 from snapwake.sources.stored_format import configured_columns
 
 _LINE_END = "\n"
@@ -107,13 +108,42 @@ def _dialect(csv: CsvFormat) -> dict:
 
 
 def _writer(rows: DataFrame, csv: CsvFormat) -> DataFrameWriter:
+    flat = _flattened(rows)
+    return flat.write.options(**_write_options(flat, csv))
+
+
+def _single_file_lines(rows: DataFrame, classes: Sequence[str], csv: CsvFormat) -> DataFrame:
+    """The finished lines of each class in a partition of its own, led by the header if any.
+
+    They are rendered before the shuffle, so that the one task of a file only appends them.
+    """
+    flat = _flattened(rows)
+    names, options = flat.drop(CLASS_FOLDER).columns, _write_options(flat, csv)
+
+    def render(source: DataFrame, values: Iterable[Column], rank: int) -> DataFrame:
+        line = F.to_csv(F.struct(*values), options)
+        return source.select(line.alias("line"), CLASS_FOLDER, F.lit(rank).alias("rank"))
+
+    lines = render(flat, named(names), 1)
+    if csv.header:
+        each = local_table(rows.sparkSession, list(zip(classes)), text_schema([CLASS_FOLDER]))
+        lines = lines.union(render(each, map(F.lit, names), 0))
+    task = F.array_position(F.lit(list(classes)), F.col(CLASS_FOLDER)).cast("int") - 1
+    dealt = lines.repartitionById(len(classes), task)
+    return dealt.sortWithinPartitions(CLASS_FOLDER, "rank").drop("rank")
+
+
+def _flattened(rows: DataFrame) -> DataFrame:
     not_flat = (T.ArrayType, T.MapType, T.StructType, T.BinaryType)
     values = [
         as_text(value, field.dataType) if isinstance(field.dataType, not_flat) else value
         for field, value in zip(rows.schema, named(rows.columns))
     ]
-    flat = rows.select(values).toDF(*rows.columns)
-    return flat.write.options(
+    return rows.select(values).toDF(*rows.columns)
+
+
+def _write_options(flat: DataFrame, csv: CsvFormat) -> dict:
+    return dict(
         **_dialect(csv),
         lineSep=_LINE_END,
         ignoreLeadingWhiteSpace=False,
@@ -176,6 +206,12 @@ class ChangeFiles:
         columns = None if self._csv.header else self._columns
         return read_csv(self._spark, self.paths[change_type], self._csv, columns)
 
+    def count_class(self, change_type: str) -> int:
+        """How many records one output holds. Even a single file is counted by many tasks."""
+        paths, csv = [self.paths[change_type]], self._csv
+        with scratch_scope():
+            return read_records(self._spark, paths, _LINE_END, csv.escape, csv.header).count()
+
     def read(self) -> DataFrame:
         """The records of all outputs, led by their class. An absent output counts as empty."""
         reader = self._spark.read.schema(text_schema(self._columns)).options(
@@ -204,13 +240,14 @@ class ChangeFiles:
             *configured_columns(self._layout), F.col(CHANGE_TYPE).alias(CLASS_FOLDER)
         )
         joining = self._csv.single_file and self._files.can_concatenate(outbox)
-        if self._csv.single_file and not joining:
-            task = F.array_position(F.lit(list(change_types)), F.col(CLASS_FOLDER)).cast("int") - 1
-            changes = changes.repartitionById(len(change_types), task)
-        writer = _writer(changes, self._csv).partitionBy(CLASS_FOLDER)
         hidden = {kind: f"{outbox}/_{CLASS_NAMES[kind]}-{label}" for kind in change_types}
         with WorkFolder(self._files, outbox, "_writing") as work:
-            writer.csv(f"{work}/parts", header=self._csv.header and not joining)
+            if self._csv.single_file and not joining:
+                lines = _single_file_lines(changes, change_types, self._csv)
+                lines.write.partitionBy(CLASS_FOLDER).text(f"{work}/parts", lineSep=_LINE_END)
+            else:
+                writer = _writer(changes, self._csv).partitionBy(CLASS_FOLDER)
+                writer.csv(f"{work}/parts", header=self._csv.header and not joining)
             for change_type, path in hidden.items():
                 self._files.move(self._assemble(work, change_type, joining), path)
         return {path: self.paths[change_type] for change_type, path in hidden.items()}

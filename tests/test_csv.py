@@ -13,7 +13,7 @@ from snapwake import Capture, CsvFormat, Feed, FeedPaths, Layout, cli
 from snapwake.errors import ExtractError
 from snapwake.sources.csv_files import read_csv
 from snapwake.sources.raw_lines import rejected_files
-from tests.support import bag
+from tests.support import bag, plan_of
 
 CONFIG = """
 name: seed shop
@@ -50,6 +50,7 @@ def test_any_text_survives_the_change_files(spark, table, tmp_path, escape, head
     capture.run(table("a string, b string, c string", rows))
     expected = [("I", *(value or None for value in row)) for row in rows]
     assert bag(capture.store.change_files().read()) == bag(expected)
+    assert capture.store.change_files().count_class("I") == len(rows)
 
 
 def test_a_single_file_has_the_records_of_all_partitions_and_one_header(spark, tmp_path):
@@ -60,6 +61,21 @@ def test_a_single_file_has_the_records_of_all_partitions_and_one_header(spark, t
     assert header == "id,v" and sorted(records) == sorted(f"{n},x" for n in range(9_000))
 
 
+def test_lines_are_rendered_before_they_meet_in_one_task(spark, tmp_path, monkeypatch):
+    rows, plans = spark.range(1).selectExpr("CAST(NULL AS string) AS k"), []
+    deal = type(rows).repartitionById
+
+    def watched(frame, *arguments):
+        plans.append(plan_of(frame))
+        return deal(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "repartitionById", watched)
+    paths, csv = FeedPaths.under(str(tmp_path)), CsvFormat(single_file=True)
+    Capture(spark, Feed("keys", Layout(["k"], ["k"]), paths, csv)).run(rows)
+    assert (tmp_path / "outbox/000001/changes_inserted.csv").read_text() == '"k"\n""\n'
+    assert "to_csv" in plans[-1]
+
+
 def test_a_lone_null_is_still_a_record(spark, table, tmp_path):
     capture = Capture(spark, Feed("keys", Layout(["k"], ["k"]), FeedPaths.under(str(tmp_path))))
     capture.run(table("k string", [("a",), (None,), (" ",)]))
