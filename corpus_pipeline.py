@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given.
+
+Stages that hand texts to Python bound the session's Arrow batches, unless it has a size of its own
+for them. The bound outlasts the call, since a stage's rows are computed later; `run` lifts it.
 """
 
 from __future__ import annotations
@@ -22,9 +25,15 @@ from snapwake.sources.scratch import materialize_result
 # The columns that operators read. They change none of them.
 _READ = ["doc_id", "text", "lang", "source"]
 
+# A task holds a batch several times over outside the heap, in the JVM and in its Python worker.
+# At Spark's default of 64 MB, that is some hundred MB for each core.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * 2**20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in a language of the corpus, or have hardly a letter."""
+    _bound_batches(spark)
     identified = identify_language(_shielded(docs), LanguageProfiles.train(docs))
     return _restored(identified.where("kept"), docs)
 
@@ -38,6 +47,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep the one with the smallest id."""
+    _bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into training sequences, each with its token `ids` and their checksum."""
+    _bound_batches(spark)
     return pack(docs, jobs.word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -67,14 +78,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     before it needed is then released.
     """
     docs, previous = jobs.read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        result = materialize_result(name, stage, spark, docs, sf_dir)
-        if previous:
-            previous.folder.remove()
-        docs, previous = result.rows, result
+    own_size = spark.conf.get(_BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            result = materialize_result(name, stage, spark, docs, sf_dir)
+            if previous:
+                previous.folder.remove()
+            docs, previous = result.rows, result
+    finally:
+        if own_size is None:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """`docs` with all further columns in one struct, where no operator's output replaces them."""
     others = [name for name in docs.columns if name not in _READ]

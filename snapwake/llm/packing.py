@@ -52,11 +52,15 @@ def decompose(docs: DataFrame, vocabulary: Vocabulary, max_length: int = MAX_LEN
         raise ValueError(f"max_length must be a power of two, not {max_length}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tokenizer cannot use what earlier tasks of this worker left in Arrow's pool.
+        pa.default_memory_pool().release_unused()
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(vocabulary)
             for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch["doc_id"][rows], *encoder.encode(texts), max_length)
+        # The worker outlives its task, and Arrow would keep the pages that it has freed.
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"

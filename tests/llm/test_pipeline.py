@@ -3,13 +3,27 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from snapwake.llm import packing
 from snapwake.llm.frames import stored
+from snapwake.llm.texts import text_slices
 from tests.llm.corpus import DOCUMENTS, words_of
 from tests.llm.test_jaccard import shingles_of
 from tests.llm.test_quality_rules import counts_of
-from tests.support import bag
+from tests.support import bag, settings
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """Keeps the bound that a single stage leaves on the session away from other tests."""
+    spark.conf.unset(BATCH_SETTING)
+    yield
+    spark.conf.unset(BATCH_SETTING)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +81,35 @@ def test_a_stage_takes_odd_rows_and_leaves_further_columns_alone(
     assert set() < set(kept.collect()) <= set(odd_docs.collect())
 
 
+def test_packing_holds_only_a_few_megabytes_of_text_at_once(spark, data_dir, monkeypatch):
+    seen, in_large_batches = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched_slices(texts, limit):
+        seen.add(len(texts))
+        in_large_batches.add(len(texts) * (texts.nbytes > 4 * 2**20))
+        return text_slices(texts, limit)
+
+    monkeypatch.setattr(packing, "text_slices", watched_slices)
+    text = F.repeat(F.lit("the "), 2_000).alias("text")
+    docs = spark.range(1_500, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
+    assert packed.where("start = 0").count() == seen.value == 1_500
+    assert in_large_batches.value == 0
+
+
+def test_a_batch_size_of_the_session_prevails(spark, data_dir, no_docs):
+    with settings(spark, {BATCH_SETTING: "1000"}):
+        corpus_pipeline.pack_sequences(spark, no_docs, data_dir)
+        assert spark.conf.get(BATCH_SETTING) == "1000"
+
+
+def test_a_run_leaves_the_session_as_it_was_even_if_it_fails(spark, table, tmp_path):
+    table(DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(AnalysisException, match="labels"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(BATCH_SETTING, None) is None
+
+
 def test_no_documents(spark, table, tmp_path):
     table(DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     table("doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
