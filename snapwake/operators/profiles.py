@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -13,11 +14,14 @@ from snapwake.functions.columns import named
 from snapwake.functions.csv_fields import is_blank
 from snapwake.functions.times import utc_date
 from snapwake.operators.series import RUN, run_dates
-from snapwake.sources.scratch import local_table
+from snapwake.sources.scratch import local_table, materialize
 
 # How many runs are counted side by side in one row.
 _RUNS_PER_BLOCK = 16
 
+# About how many groups of candidate keys one task holds at most.
+_GROUPS_PER_TASK = 500_000
+
 
 def compare_profiles(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with exact figures for both extracts side by side.
@@ -64,14 +68,12 @@ def key_candidates(extracts: DataFrame, columns: Sequence[str]) -> DataFrame:
     so these are first folded into one, with a counter per run, and only that is multiplied.
     """
     subsets = [s for size in range(len(columns)) for s in combinations(columns, size + 1)]
-    values = named(columns)
+    values, in_use = named(columns), _in_subset(columns)
     folded, counters = _count_per_run(extracts, columns)
-    in_use = [F.grouping(value) == 0 for value in values]
     label = F.concat_ws(",", *(F.when(used, name) for used, name in zip(in_use, columns)))
     has_null = F.array_max(F.array(*(used & value.isNull() for used, value in zip(in_use, values))))
-    grouped = folded.groupingSets([named(["_block", *s]) for s in subsets], "_block", *values)
-    sizes = [F.sum(counter) for counter in counters]
-    groups = grouped.agg(
+    sizes = named(counters)
+    groups = _sum_per_subset(folded, columns, counters).select(
         label.alias("key_columns"),
         sum((size > 0).cast("bigint") for size in sizes).alias("group_count"),
         sum(F.when(size > 1, size).otherwise(0) for size in sizes).alias("repeated_rows"),
@@ -129,6 +131,35 @@ def _count_per_run(extracts: DataFrame, columns: Sequence[str]) -> tuple[DataFra
     return grouped.agg(*(count.alias(name) for name, count in counters.items())), list(counters)
 
 
+def _sum_per_subset(
+    folded: DataFrame, columns: Sequence[str], counters: Sequence[str]
+) -> DataFrame:
+    """The sums of `counters` per `_block` and per value of each non-empty `_subset` of `columns`.
+    Columns outside the subset are null.
+
+    Spark would size the tasks by the bytes of the rows before they are multiplied, so their number
+    is set here. Each slice of the rows is summed by itself first: a frequent value then reaches its
+    task as one row per slice.
+    """
+    table, subsets = materialize(folded, "folded"), 2 ** len(columns) - 1
+    needed = math.ceil(table.row_count * subsets / _GROUPS_PER_TASK)
+    tasks = max(needed, folded.sparkSession.sparkContext.defaultParallelism)
+    values, key = named(columns), named(["_block", "_subset", *columns])
+    sums = [F.sum(counter).alias(counter) for counter in counters]
+
+    draw = F.pmod(F.xxhash64("_block", *values), F.lit(tasks)).cast("int")
+    sliced = table.rows.withColumn("_slice", draw).repartitionById(tasks, "_slice")
+    copies = sliced.withColumn("_subset", F.explode(F.sequence(F.lit(1), F.lit(subsets))))
+    masked = copies.withColumns(dict(zip(columns, map(F.when, _in_subset(columns), values))))
+    partial = masked.groupBy("_slice", *key).agg(*sums)
+    return partial.repartition(tasks, *key).groupBy(*key).agg(*sums)
+
+
+def _in_subset(columns: Sequence[str]) -> list[Column]:
+    """For each column, whether its bit is set in `_subset`."""
+    return [F.col("_subset").bitwiseAND(1 << place) != 0 for place in range(len(columns))]
+
+
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

@@ -10,6 +10,7 @@ from snapwake import Capture, Feed, FeedPaths
 from snapwake.booktrade import intake, intake_sql
 from snapwake.booktrade.tables import OFFERS, SELLER, offer_series
 from snapwake.functions.text import dollars_as_cents
+from snapwake.operators.profiles import key_candidates
 from snapwake.operators.series import RUN, ExtractSeries
 from snapwake.plans.change_log import ChangeLog, LoggedState
 from snapwake.plans.delete_guard import GuardedState
@@ -18,7 +19,7 @@ from snapwake.plans.running_totals import RunningTotals
 from snapwake.plans.tombstones import TombstoneState
 from snapwake.plans.versions import VersionHistory
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import assert_matches_sql, bag, day, stopping_at_move
+from tests.support import assert_matches_sql, bag, day, plan_of, stopping_at_move
 
 FOLLOWERS = {
     "log": (lambda s, path: LoggedState(s, path, OFFERS), lambda t: [t.read(), t.log.read()]),
@@ -115,3 +116,15 @@ def test_key_candidates_are_counted_per_run_however_many_runs_there_are(spark, t
     data_dir = write_tables(tmp_path, awkward_rows(seed=10, runs=35))
     found = intake.key_candidate_search(spark, data_dir)
     assert_matches_sql(found, intake_sql.KEY_CANDIDATE_SEARCH, data_dir)
+
+
+def test_more_key_candidates_are_summed_by_more_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("snapwake.operators.profiles._GROUPS_PER_TASK", 30, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 11
+    size = 10 * tasks
+    rows = table(f"{RUN} date, id int, `a.b` string", [(day(1), n, None) for n in range(size)])
+    found = key_candidates(rows, ["id", "a.b"])
+    exchanges = [line for line in plan_of(found).splitlines() if "Exchange" in line]
+    assert sum(f", {tasks})" in line for line in exchanges) == 2
+    expected = [("id", size, 0, 1, 0), ("a.b", 1, size, size, size), ("id,a.b", size, 0, 1, size)]
+    assert bag(found) == bag(expected)
