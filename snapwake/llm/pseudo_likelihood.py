@@ -208,8 +208,10 @@ def _score_texts(spark: SparkSession, docs: DataFrame, model: MaskedModel) -> Da
 
 
 def _ending_hashes(words: Words) -> np.ndarray:
-    endings = (word[-_ENDING_BYTES:] for word in words.distinct)
-    return np.fromiter(map(xxhash.xxh32_intdigest, endings), np.int64)
+    spelt = pa.array(words.distinct, pa.large_binary())
+    endings = pc.dictionary_encode(pc.binary_slice(spelt, -_ENDING_BYTES, np.iinfo(np.int32).max))
+    distinct = endings.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64)[endings.indices.to_numpy()]
 
 
 def _length_classes(words: Words) -> np.ndarray:
@@ -286,7 +288,7 @@ def _training_batches(
             tokens = data.view(_TOKEN_TYPE)
             windows = _windows(tokens, bounds // tokens.itemsize, settings.reach, beyond)
             if len(windows):
-                shuffled = windows[random.permutation(len(windows))]
+                shuffled = windows.take(random.permutation(len(windows)), axis=0)
                 yield from np.array_split(shuffled, math.ceil(len(windows) / settings.batch_size))
 
 

@@ -7,15 +7,15 @@ of the cost of one softmax (Goodman, "Classes for Fast Maximum Entropy Training"
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 Parameters = dict[str, np.ndarray]
 
-# An output layer: the names of its weights and its bias, and which of their rows it has.
-Layer = tuple[str, str, slice]
+# Sums of exponentials between this and its inverse are safe in 32-bit floats without a shift.
+_SAFE_TOTAL = 1e25
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,8 @@ class WindowNetwork:
     A window is a row of token numbers whose middle one is masked. The number after the last token
     stands for what lies beyond either end of a text. Later numbers are variants of tokens, with
     embeddings of their own; `outputs` tells for each number as which token it is predicted.
+
+    The output layers, `classes` and `tokens`, have a row per output: its weights, then its bias.
     """
 
     class_bounds: np.ndarray
@@ -51,13 +53,12 @@ class WindowNetwork:
         bounds = np.unique(roots.searchsorted(marks, "right"))
         random, inputs = np.random.default_rng(seed), 2 * reach * embedding
         outputs = np.append(np.arange(len(counts) + 1), variants).astype(np.intp)
+        class_counts, no_weights = np.add.reduceat(counts, bounds[:-1]), ((0, 0), (hidden, 0))
         parameters = {
             "embeddings": random.normal(0, 0.1, (len(outputs), embedding)),
             "hidden": random.normal(0, inputs**-0.5, (inputs, hidden)),
-            "classes": np.zeros((len(bounds) - 1, hidden)),
-            "class_bias": np.log(np.add.reduceat(counts, bounds[:-1]))[:, None],
-            "tokens": np.zeros((len(counts), hidden)),
-            "token_bias": np.log(counts)[:, None],
+            "classes": np.pad(np.log(class_counts)[:, None], no_weights),
+            "tokens": np.pad(np.log(counts)[:, None], no_weights),
         }
         parameters = {name: each.astype(np.float32) for name, each in parameters.items()}
         return cls(bounds, outputs, parameters)
@@ -75,64 +76,134 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log-probability of each window's middle token, given the others."""
-        hidden = np.tanh(self._inputs(_context(windows)) @ self.parameters["hidden"])
-        total = np.zeros(len(windows), np.float32)
-        for rows, layer, right in self._choices(windows):
-            logits = self._logits(layer, hidden[rows])
-            chosen = logits[right, np.arange(len(right))]
-            total[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        order, layers = self._by_class(windows)
+        hidden = self._hidden(self._inputs(_context(windows.take(order, axis=0))))
+        total = np.empty(len(windows), np.float32)
+        total[order] = sum(layer.log_probabilities(hidden) for layer in layers.values())
         return total
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, in the order of `flat`."""
-        size = sum(each.size for each in self.parameters.values())
-        vector = np.zeros(size, self.parameters["hidden"].dtype)
-        slopes, context = self.with_flat(vector).parameters, _context(windows)
+        used, slopes = self.slopes(windows)
+        embeddings = np.zeros_like(self.parameters["embeddings"])
+        embeddings[used] = slopes["embeddings"]
+        return replace(self, parameters=slopes | {"embeddings": embeddings}).flat()
+
+    def slopes(self, windows: np.ndarray) -> tuple[np.ndarray, Parameters]:
+        """The embeddings that the windows use, and the gradient by name, with only their rows."""
+        order, layers = self._by_class(windows)
+        context = _context(windows.take(order, axis=0))
         inputs = self._inputs(context)
-        hidden = np.tanh(inputs @ self.parameters["hidden"])
-        to_hidden = np.zeros_like(hidden)
-        for rows, layer, right in self._choices(windows):
-            weights, bias, span = layer
-            errors = np.exp(self._logits(layer, hidden[rows]))
-            errors /= errors.sum(axis=0)
-            errors[right, np.arange(len(right))] -= 1
-            slopes[weights][span] = errors @ hidden[rows]
-            slopes[bias][span, 0] = errors.sum(axis=1)
-            to_hidden[rows] += errors.T @ self.parameters[weights][span]
-        to_hidden *= 1 - hidden**2
-        slopes["hidden"][:] = inputs.T @ to_hidden
-        width = slopes["embeddings"].shape[1]
-        cells = context.astype(np.intp).reshape(-1, 1) * width + np.arange(width)
-        to_inputs = to_hidden @ self.parameters["hidden"].T
-        np.add.at(slopes["embeddings"].ravel(), cells.ravel(), to_inputs.ravel())
-        vector /= len(windows)
-        return vector
+        hidden = self._hidden(inputs)
+        to_classes, to_hidden = layers["classes"].slopes(hidden)
+        to_tokens, from_tokens = layers["tokens"].slopes(hidden)
+        to_hidden += from_tokens
+        to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        to_sums = to_hidden[:, :-1]
+        to_inputs = (to_sums @ self.parameters["hidden"].T).reshape(context.size, -1)
+        used, to_embeddings = _sum_rows(to_inputs, context.ravel(), len(self.outputs))
+        return used, {
+            "embeddings": to_embeddings,
+            "hidden": inputs.T @ to_sums,
+            "classes": to_classes,
+            "tokens": to_tokens,
+        }
 
     def _inputs(self, context: np.ndarray) -> np.ndarray:
         return self.parameters["embeddings"].take(context, axis=0).reshape(len(context), -1)
 
-    def _choices(
-        self, windows: np.ndarray
-    ) -> Iterator[tuple[np.ndarray | slice, Layer, np.ndarray]]:
-        """Each softmax that is needed: its windows, its layer, and the right outputs."""
-        masked = self.outputs[windows[:, windows.shape[1] // 2]]
+    def _hidden(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden layer of each window, followed by a 1 for the biases."""
+        sums = inputs @ self.parameters["hidden"]
+        hidden = np.ones((len(sums), sums.shape[1] + 1), sums.dtype)
+        hidden[:, :-1] = np.tanh(sums, out=sums)
+        return hidden
+
+    def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, dict[str, _Softmaxes]]:
+        """An order of the windows by their masked token's class, and the output layers for it."""
+        masked = self.outputs.take(windows[:, windows.shape[1] // 2])
         sizes = np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[masked]
-        yield slice(None), ("classes", "class_bias", slice(None)), classes
         order = np.argsort(classes, kind="stable")
-        ends = np.cumsum(np.bincount(classes, minlength=len(sizes)))
-        for first, size, rows in zip(self.class_bounds, sizes, np.split(order, ends[:-1])):
-            if len(rows) and size > 1:
-                layer = "tokens", "token_bias", slice(first, first + size)
-                yield rows, layer, masked[rows] - first
+        members = np.bincount(classes, minlength=len(sizes))
+        classes, places = classes[order], (masked - self.class_bounds.take(classes))[order]
+        return order, {
+            "classes": _Softmaxes(self.parameters["classes"], [len(sizes)], [len(order)], classes),
+            "tokens": _Softmaxes(self.parameters["tokens"], sizes, members, places),
+        }
+
+
+class _Softmaxes:
+    """An output layer on a batch, in blocks: the next `members[b]` windows choose among the next
+    `sizes[b]` rows of `weights`. `right` has each window's right choice within its block.
+
+    All logits lie in one array, so that only the matrix products take a call per block.
+    """
+
+    def __init__(
+        self, weights: np.ndarray, sizes: Sequence[int], members: Sequence[int], right: np.ndarray
+    ):
+        self._weights, self._widths = weights, np.repeat(sizes, members)
+        self._starts = np.cumsum(self._widths) - self._widths
+        self._right = self._starts + right
+        self._values = np.empty(self._widths.sum(), weights.dtype)
+        self._blocks = []
+        window = output = cell = 0
+        for count, size in np.column_stack([members, sizes]).tolist():
+            if count:
+                rows, outputs = slice(window, window + count), slice(output, output + size)
+                block = self._values[cell : cell + count * size].reshape(count, size)
+                self._blocks.append((rows, outputs, block))
+            window, output, cell = window + count, output + size, cell + count * size
 
-    def _logits(self, layer: Layer, hidden: np.ndarray) -> np.ndarray:
-        """One column per window, shifted so that its greatest entry is 0."""
-        weights, bias, span = layer
-        logits = self.parameters[weights][span] @ hidden.T
-        logits += self.parameters[bias][span]
-        logits -= logits.max(axis=0)
-        return logits
+    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        """The log-probability of each window's right choice."""
+        chosen, totals = self._exponentiate(hidden)
+        return chosen - np.log(totals, dtype=float)
+
+    def slopes(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the mean negative log-probability by the weights and by `hidden`."""
+        _, totals = self._exponentiate(hidden)
+        errors, share = self._values, 1 / len(hidden)
+        errors *= np.repeat(share / totals, self._widths)
+        errors[self._right] -= share
+        to_weights, to_hidden = np.zeros_like(self._weights), np.empty_like(hidden)
+        for rows, outputs, block in self._blocks:
+            block.T.dot(hidden[rows], to_weights[outputs])
+            block.dot(self._weights[outputs], to_hidden[rows])
+        return to_weights, to_hidden
+
+    def _exponentiate(
+        self, hidden: np.ndarray, shift: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Fill the blocks with exponentials, and give each window's right logit and its total."""
+        for rows, outputs, block in self._blocks:
+            hidden[rows].dot(self._weights[outputs].T, block)
+        logits = self._values
+        if shift:
+            logits -= np.repeat(np.maximum.reduceat(logits, self._starts), self._widths)
+        chosen = logits[self._right]
+        with np.errstate(over="ignore"):
+            totals = np.add.reduceat(np.exp(logits, out=logits), self._starts)
+        if shift or np.all((totals > 1 / _SAFE_TOTAL) & (totals < _SAFE_TOTAL)):
+            return chosen, totals
+        return self._exponentiate(hidden, shift=True)
+
+
+def _sum_rows(rows: np.ndarray, numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `numbers`, all below `limit`, and for each the sum of its `rows`."""
+    numbers, seen = numbers.astype(np.intp), np.zeros(limit, bool)
+    seen[numbers] = True
+    distinct, places = np.flatnonzero(seen), np.empty(limit, np.intp)
+    places[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), rows.shape[1]), rows.dtype)
+
+    # Scattering costs the same for a complex number as for a float, so floats go in pairs.
+    unit = rows.dtype if rows.shape[1] % 2 else np.promote_types(rows.dtype, np.complex64)
+    targets = sums.view(unit)
+    cells = np.arange(targets.size).reshape(targets.shape).take(places[numbers], axis=0)
+    np.add.at(targets.ravel(), cells.ravel(), rows.view(unit).ravel())
+    return distinct, sums
 
 
 def _context(windows: np.ndarray) -> np.ndarray:
@@ -140,32 +211,55 @@ def _context(windows: np.ndarray) -> np.ndarray:
 
 
 class Trainer:
-    """Improves a copy of a network by RMSProp; `vector` holds its parameters."""
+    """Improves a copy of a network by RMSProp; `vector` holds its parameters.
+
+    Instead of all old squares fading at each step, new ones weigh more. That is the same mean, and
+    lets a step pass over the embeddings that its batch does not use, which are most.
+    """
 
     _DECAY = 0.99
     _LEAST_SCALE = 1e-5
+    _GREATEST_WEIGHT = 10
+    _UPDATED_AT_ONCE = 2**15
 
     def __init__(self, network: WindowNetwork, learning_rate: float):
         self.vector = network.flat()
         self._network = network.with_flat(self.vector)
         self._learning_rate = learning_rate
-        self._squares = np.zeros_like(self.vector)
-        self._work = np.empty_like(self.vector)
-        self._steps = 0
+        self._squares = network.with_flat(np.zeros_like(self.vector)).parameters
+        self._work = np.empty(self._UPDATED_AT_ONCE, self.vector.dtype)
+        self._weight, self._total_weight = 1.0, 0.0
 
     def step(self, windows: np.ndarray) -> None:
         """Learn from one batch."""
-        gradient = self._network.gradient(windows)
-        self._steps += 1
-        share = (1 - self._DECAY) / (1 - self._DECAY**self._steps)
-
-        # In place, since making arrays of this size anew costs more than the arithmetic.
-        change = np.square(gradient, out=self._work)
-        change -= self._squares
-        change *= share
-        self._squares += change
-        scale = np.sqrt(self._squares, out=self._work)
-        scale += self._LEAST_SCALE
-        gradient *= self._learning_rate
-        gradient /= scale
-        self.vector -= gradient
+        used, slopes = self._network.slopes(windows)
+        self._raise_weight()
+        values, squares = self._network.parameters, self._squares
+        rows = [each["embeddings"].take(used, axis=0) for each in (values, squares)]
+        self._update(*rows, slopes.pop("embeddings"))
+        values["embeddings"][used], squares["embeddings"][used] = rows
+        for name, slope in slopes.items():
+            self._update(values[name], squares[name], slope)
+
+    def _raise_weight(self) -> None:
+        if self._weight > self._GREATEST_WEIGHT:
+            for squares in self._squares.values():
+                squares /= self._weight
+            self._weight, self._total_weight = 1.0, self._total_weight / self._weight
+        self._weight /= self._DECAY
+        self._total_weight += self._weight
+
+    def _update(self, values: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
+        # In place and in parts that stay in the cache, since memory costs more than the arithmetic.
+        root, size = self._total_weight**0.5, self._UPDATED_AT_ONCE
+        vectors = values.ravel(), squares.ravel(), slopes.ravel()
+        for first in range(0, values.size, size):
+            value, square, slope = (each[first : first + size] for each in vectors)
+            change = np.square(slope, out=self._work[: len(slope)])
+            change *= self._weight
+            square += change
+            scale = np.sqrt(square, out=change)
+            scale += self._LEAST_SCALE * root
+            slope *= self._learning_rate * root
+            slope /= scale
+            value -= slope

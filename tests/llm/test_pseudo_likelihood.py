@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -59,6 +60,55 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     assert network.gradient(windows) == pytest.approx(slopes, abs=1e-3)
 
 
+@pytest.mark.parametrize("offset", [-200, 200])
+def test_logits_beyond_the_range_of_exp_give_the_same_results(network, offset):
+    windows = np.random.default_rng(1).integers(30, size=(50, 5))
+    moved = network.with_flat(network.flat().astype(np.float32))
+    for layer in ("classes", "tokens"):
+        moved.parameters[layer][:, -1] += offset
+    expected = network.log_probabilities(windows)
+    assert moved.log_probabilities(windows) == pytest.approx(expected, abs=1e-3)
+    assert moved.gradient(windows) == pytest.approx(network.gradient(windows), abs=1e-3)
+
+
+def test_embeddings_of_even_width_get_their_slopes():
+    shaped = WindowNetwork.untrained(np.arange(30, 0, -1), reach=2, embedding=4, hidden=4, seed=0)
+    draw = np.random.default_rng(0)
+    windows = draw.integers(30, size=(50, 5))
+    vector, direction = draw.normal(size=(2, len(shaped.flat())))
+    below, above = (
+        -shaped.with_flat(vector + step * direction).log_probabilities(windows).mean(dtype=float)
+        for step in (-1e-3, 1e-3)
+    )
+    slope = shaped.with_flat(vector).gradient(windows) @ direction
+    assert slope == pytest.approx((above - below) / 2e-3, abs=1e-3)
+
+
+def test_training_equals_plain_rmsprop(network):
+    trainer, vector, squares = Trainer(network, 0.001), network.flat(), 0
+    for step, windows in enumerate(np.random.default_rng(1).integers(30, size=(300, 2, 5)), 1):
+        trainer.step(windows)
+        gradient = network.with_flat(vector).gradient(windows)
+        squares = 0.99 * squares + 0.01 * gradient**2
+        vector -= 0.001 * gradient / (np.sqrt(squares / (1 - 0.99**step)) + 1e-5)
+    assert trainer.vector == pytest.approx(vector, abs=1e-8)
+
+
+def test_a_step_takes_only_a_few_calls_per_class():
+    def calls_and_classes(size):
+        trainer = Trainer(shaped := WindowNetwork.untrained(np.ones(size), 2, 4, 4, seed=0), 0.01)
+        windows, events = np.repeat(np.arange(size)[:, None], 5, axis=1), []
+        sys.setprofile(lambda frame, event, argument: events.append(event))
+        try:
+            trainer.step(windows)
+        finally:
+            sys.setprofile(None)
+        return np.array([sum("call" in event for event in events), len(shaped.class_bounds)])
+
+    calls, classes = calls_and_classes(3_200) - calls_and_classes(200)
+    assert calls <= 5 * classes
+
+
 def test_unseen_text_beats_its_shuffled_words(table, model):
     fresh = [counting(f"unseen {n}") for n in range(20)]
     texts = fresh + [random.Random(0).sample(words, len(words)) for words in fresh]
