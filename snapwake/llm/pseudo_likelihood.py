@@ -7,7 +7,8 @@ averaged after each of a few passes.
 
 The network predicts a frequent word itself, and a rare one by its length. Among the rare words of
 that length, each has the share of its own count. These counts grow with the corpus, so they stay in
-a table that is joined.
+a table that is joined. The highest of them also travel with the tasks, which spares most words the
+join. The model keeps the texts that it was trained on as tokens, and scores them from these.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from snapwake.llm.texts import (
     text_slices,
 )
 from snapwake.llm.window_network import Trainer, WindowNetwork
-from snapwake.sources.scratch import materialize, materialize_result, scratch_scope
+from snapwake.sources.scratch import ScratchTable, materialize, materialize_result
 
 _TOKEN_TYPE = np.dtype("<u2")
 
@@ -50,8 +51,12 @@ _RARE_LENGTHS = 24
 _ENDING_BYTES = 3
 _ENDING_CELLS = 512
 
+# Tasks carry the counts of at most this many words, at 16 bytes each. The rest are joined.
+_CARRIED_WORDS = 2**19
+
 _SLICE_BYTES = 4 * 2**20
-_SCORED_AT_ONCE = 16_384
+_TOKEN_SLICE_BYTES = 2**20
+_SCORED_AT_ONCE = 4_096
 _TEXTS_SHUFFLED_TOGETHER = 2_048
 _AVERAGED_AT_ONCE = 2**15
 
@@ -104,14 +109,21 @@ class Lexicon:
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number in the network, and its entry."""
-        known = pc.index_in(words.distinct_hashes().view(np.int64), pa.array(self.frequent))
-        known, lengths = known.fill_null(-1).to_numpy(), _length_classes(words)
+        inputs, entries, _ = self.look_up(words)
+        return inputs.take(words.codes), entries.take(words.codes)
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct word's number in the network, its entry, and its hash."""
+        hashes = words.distinct_hashes().view(np.int64)
+        known = pc.index_in(hashes, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        spelt = _spellings(words)
+        lengths = _length_classes(spelt)
         entries = np.where(known >= 0, known, len(self.frequent) + lengths)
         inputs = self.tokens[entries]
         if cells := len(self.variants) // _RARE_LENGTHS:
-            variants = len(self.counts) + 1 + lengths * cells + _ending_hashes(words) % cells
+            variants = len(self.counts) + 1 + lengths * cells + _ending_hashes(spelt) % cells
             inputs = np.where(known >= 0, inputs, variants)
-        return inputs.astype(_TOKEN_TYPE)[words.codes], entries[words.codes]
+        return inputs.astype(_TOKEN_TYPE), entries, hashes
 
     def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """The window around each word, and the word's entry."""
@@ -119,20 +131,51 @@ class Lexicon:
         return _windows(tokens, words.bounds, reach, len(self.counts)), entries
 
 
+@dataclass(frozen=True)
+class CommonWords:
+    """The sorted `hashes` and the `counts` of all words seen more than `threshold` times."""
+
+    threshold: int
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame, limit: int) -> CommonWords:
+        """At most `limit` words: the repeated ones with the highest counts."""
+        # N words have fewer than the root of 2 N different counts, so this result is small.
+        by_count = words.where(F.col("count") > 1).groupBy("count").agg(F.count("*").alias("size"))
+        counts, sizes = np.array(sorted(by_count.collect())[::-1], np.int64).reshape(-1, 2).T
+        threshold = int(counts[np.cumsum(sizes) > limit].max(initial=1))
+        common = words.where(F.col("count") > threshold).toArrow().sort_by("word")
+        return cls(threshold, common["word"].to_numpy(), common["count"].to_numpy())
+
+    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word, or 0 if it is not among these."""
+        counts = np.zeros(len(hashes), np.int64)
+        if len(self.hashes):
+            order = np.argsort(hashes)
+            places = self.hashes[:-1].searchsorted(hashes[order])
+            counts[order] = np.where(self.hashes[places] == hashes[order], self.counts[places], 0)
+        return counts
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its lexicon, and the `count` of every `word` of the corpus."""
+    """A trained network with its lexicon, the `count` of every `word` of the corpus, and the
+    corpus's distinct `texts` as tokens."""
 
     lexicon: Lexicon
     network: WindowNetwork
     reach: int
     words: DataFrame
+    common: CommonWords
+    texts: ScratchTable
 
     def measure(self, text: Column | str) -> Column:
-        """A struct of a whole text's `n_tokens`, the hashes of its `rare` words, and the `floor`:
-        the log-likelihood that it would have if each of these had been seen just once."""
+        """A struct of a whole text's `n_tokens`, the hashes of its `rare` words that are not among
+        `common`, and the `floor`: its log-likelihood if each of these had been seen just once."""
         returns = "struct<n_tokens: long, floor: double, rare: array<long>>"
-        measure = partial(_measure, self.lexicon, self.network, self.reach)
+        measure = partial(_measure, self.lexicon, self.common, self.network, self.reach)
         return text_function(measure, returns, _SLICE_BYTES)(text)
 
 
@@ -153,69 +196,109 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """Learn from the `text` of all rows. Copies add to the word counts but are trained on once.
 
-    Without any word, the model finds all lengths of words equally likely. Its table of words lasts
-    as long as the caller's `scratch_scope`, or else as long as the application.
+    Without any word, the model finds all lengths of words equally likely. Its tables of words and
+    texts last as long as the caller's `scratch_scope`, or else as long as the application.
     """
     counted = docs.select("text").mapInArrow(_count_words, "word long, length int, count long")
     words = stored(counted.groupBy("word", "length").agg(F.sum("count").alias("count")), "words")
-    with scratch_scope():
-        lexicon = _build_lexicon(words, settings.vocabulary)
-        counts = np.sort(lexicon.counts)[::-1]
-        shape = settings.reach, settings.embedding, settings.hidden
-        network = WindowNetwork.untrained(counts, *shape, settings.seed, lexicon.variants)
-        encode = text_function(partial(_encode, lexicon), "binary", _SLICE_BYTES)
-        encoded = docs.select(F.xxhash64("text").alias("draw"), encode("text").alias("tokens"))
-        examples = materialize(encoded.distinct(), "tokens", size=F.sum(F.length("tokens")))
-
-        windows = (examples.measures["size"] or 0) / _TOKEN_TYPE.itemsize
-        tasks = math.ceil(windows / settings.passes / settings.windows_per_task)
-        for number in range(settings.passes if windows else 0):
-            share = examples.rows.where(F.pmod("draw", F.lit(settings.passes)) == number)
-            slower = replace(settings, learning_rate=settings.learning_rate / (1 + number))
-            network = _train_pass(share, min(tasks, settings.max_tasks), network, slower)
-    return MaskedModel(lexicon, network, settings.reach, words.drop("length"))
-
-
-def _measure(lexicon: Lexicon, network: WindowNetwork, reach: int, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts, lower=True)
-    windows, entries = lexicon.windows(words, reach)
-    is_rare = entries >= len(lexicon.frequent)
-    scores = np.where(is_rare, -np.log(lexicon.counts)[entries], 0.0)
-    for first in range(0, len(windows), _SCORED_AT_ONCE):
-        some = slice(first, first + _SCORED_AT_ONCE)
-        scores[some] += network.log_probabilities(windows[some])
-    hashes = words.distinct_hashes().view(np.int64)[words.codes[is_rare]]
-    rare = as_lists(hashes, bounds_of(run_sums(is_rare, words.bounds, np.int64)))
-    columns = [np.diff(words.bounds), run_sums(scores, words.bounds), rare]
-    return pa.StructArray.from_arrays(columns, ["n_tokens", "floor", "rare"])
+    lexicon = _build_lexicon(words, settings.vocabulary)
+    common = CommonWords.of(words, _CARRIED_WORDS)
+    counts = np.sort(lexicon.counts)[::-1]
+    shape = settings.reach, settings.embedding, settings.hidden
+    network = WindowNetwork.untrained(counts, *shape, settings.seed, lexicon.variants)
+
+    returns = "struct<tokens: binary, shares: double, rare: array<long>>"
+    encode = text_function(partial(_encode, lexicon, common), returns, _SLICE_BYTES)
+    encoded = with_fields(_keyed(docs), encode("text")).drop("text")
+    distinct = encoded.dropDuplicates(["key", "tokens"])
+    texts = materialize(distinct, "tokens", size=F.sum(F.length("tokens")))
+
+    windows = (texts.measures["size"] or 0) / _TOKEN_TYPE.itemsize
+    tasks = math.ceil(windows / settings.passes / settings.windows_per_task)
+    examples = texts.rows.select(F.col("key").alias("draw"), "tokens")
+    for number in range(settings.passes if windows else 0):
+        share = examples.where(F.pmod("draw", F.lit(settings.passes)) == number)
+        slower = replace(settings, learning_rate=settings.learning_rate / (1 + number))
+        network = _train_pass(share, min(tasks, settings.max_tasks), network, slower)
+    return MaskedModel(lexicon, network, settings.reach, words.drop("length"), common, texts)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("text").alias("key"), "text")
 
 
 def _score_texts(spark: SparkSession, docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each text's hash as `key`, its `n_tokens` and `log_likelihood` as `value`."""
-    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
-    measured = stored(with_fields(keyed, model.measure("text")).drop("text"), "measures")
-    texts = measured.groupBy("key", "n_tokens").agg(
-        F.min("floor").alias("floor"), F.count("*").alias("copies")
-    )
+    measured = stored(_measure_distinct(_keyed(docs), model), "measures")
 
     # A count of one has a logarithm of 0, so such words are already right in the floor.
     rare = measured.select("key", F.explode("rare").alias("word"))
-    repeated = rare.join(model.words.where(F.col("count") > 1), "word")
-    gains = repeated.groupBy("key").agg(F.sum(F.log("count")).alias("gain"))
-    total = F.col("floor") + F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0))
+    repeated = model.words.where(F.col("count").between(2, model.common.threshold))
+    gains = rare.join(repeated, "word").groupBy("key").agg(F.sum(F.log("count")).alias("gain"))
+    total = F.col("floor") + F.coalesce("gain", F.lit(0.0))
     value = F.struct("n_tokens", total.alias("log_likelihood"))
-    return texts.join(gains, "key", "left").select("key", value.alias("value"))
+    return measured.join(gains, "key", "left").select("key", value.alias("value"))
+
 
+def _measure_distinct(keyed: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each text's `key`, once, with the fields of `MaskedModel.measure`.
 
-def _ending_hashes(words: Words) -> np.ndarray:
-    spelt = pa.array(words.distinct, pa.large_binary())
+    If the model has the tokens of all these texts, none is split into words again.
+    """
+    keys, known = materialize(keyed.select("key").distinct(), "keys"), model.texts.rows
+    if not keys.rows.join(known, "key", "left_anti").isEmpty():
+        return with_fields(keyed, model.measure("text")).drop("text").dropDuplicates(["key"])
+    if keys.row_count < model.texts.row_count:
+        known = known.join(keys.rows, "key", "left_semi")
+    network, reach = model.network, model.reach
+
+    def predict(tokens: pa.Array) -> pa.Array:
+        return pa.array(_predict(network, reach, tokens))
+
+    n_tokens = (F.length("tokens") / _TOKEN_TYPE.itemsize).cast("long")
+    floor = F.arrow_udf(predict, "double")("tokens") + F.col("shares")
+    return known.select("key", n_tokens.alias("n_tokens"), floor.alias("floor"), "rare")
+
+
+def _measure(
+    lexicon: Lexicon, common: CommonWords, network: WindowNetwork, reach: int, texts: pa.Array
+) -> pa.Array:
+    tokens, shares, rare = _encode(lexicon, common, texts).flatten()
+    n_tokens = np.diff(text_bytes(tokens)[1]) // _TOKEN_TYPE.itemsize
+    floor = _predict(network, reach, tokens) + shares.to_numpy()
+    return pa.StructArray.from_arrays([n_tokens, floor, rare], ["n_tokens", "floor", "rare"])
+
+
+def _predict(network: WindowNetwork, reach: int, tokens: pa.Array) -> np.ndarray:
+    """For each text, the sum of the log-probabilities of its tokens."""
+    sums = np.zeros(len(tokens))
+    as_texts = tokens.cast(pa.large_binary()).view(pa.large_string())
+    for rows, part in text_slices(as_texts, _TOKEN_SLICE_BYTES):
+        data, bounds = text_bytes(part)
+        masked, bounds = data.view(_TOKEN_TYPE), bounds // _TOKEN_TYPE.itemsize
+        windows = _windows(masked, bounds, reach, network.class_bounds[-1])
+
+        # In the order of the masked tokens, a small batch needs the weights of few classes.
+        order, scores = np.argsort(masked, kind="stable"), np.empty(len(masked), np.float32)
+        for first in range(0, len(order), _SCORED_AT_ONCE):
+            some = order[first : first + _SCORED_AT_ONCE]
+            scores[some] = network.log_probabilities(windows.take(some, axis=0))
+        sums[rows] = run_sums(scores, bounds)
+    return sums
+
+
+def _spellings(words: Words) -> pa.Array:
+    return pa.array(words.distinct, pa.large_binary())
+
+
+def _ending_hashes(spelt: pa.Array) -> np.ndarray:
     endings = pc.dictionary_encode(pc.binary_slice(spelt, -_ENDING_BYTES, np.iinfo(np.int32).max))
     distinct = endings.dictionary.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64)[endings.indices.to_numpy()]
 
 
-def _length_classes(words: Words) -> np.ndarray:
-    return np.minimum(np.fromiter(map(len, words.distinct), np.int32), _RARE_LENGTHS) - 1
+def _length_classes(spelt: pa.Array) -> np.ndarray:
+    return np.minimum(pc.binary_length(spelt).to_numpy(), _RARE_LENGTHS).astype(np.int32) - 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +306,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batch["text"], 2 * _SLICE_BYTES):
             words = Words.of(texts, lower=True)
             counts = np.bincount(words.codes, minlength=len(words.distinct))
-            columns = [words.distinct_hashes().view(np.int64), _length_classes(words), counts]
+            lengths = _length_classes(_spellings(words))
+            columns = [words.distinct_hashes().view(np.int64), lengths, counts]
             yield pa.record_batch(columns, ["word", "length", "count"]).filter(counts > 0)
 
 
@@ -239,9 +323,20 @@ def _build_lexicon(words: DataFrame, size: int) -> Lexicon:
     return Lexicon(frequent, np.append(counts, rare))
 
 
-def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
+def _encode(lexicon: Lexicon, common: CommonWords, texts: pa.Array) -> pa.Array:
+    """Each text's `tokens`, the summed log-`shares` that its rare words have of their lengths, and
+    as `rare` the hashes of those that are not among `common`, which count as seen once."""
     words = Words.of(texts, lower=True)
-    return as_binaries(lexicon.encode(words)[0], words.bounds)
+    inputs, entries, hashes = lexicon.look_up(words)
+    is_rare, counts = entries >= len(lexicon.frequent), common.counts_of(hashes)
+    shares = np.log(np.maximum(counts, 1)) - np.log(lexicon.counts)[entries]
+    places = np.flatnonzero((is_rare & (counts == 0)).take(words.codes))
+    columns = [
+        as_binaries(inputs.take(words.codes), words.bounds),
+        run_sums(np.where(is_rare, shares, 0.0).take(words.codes), words.bounds),
+        as_lists(hashes.take(words.codes.take(places)), places.searchsorted(words.bounds)),
+    ]
+    return pa.StructArray.from_arrays(columns, ["tokens", "shares", "rare"])
 
 
 def _windows(tokens: np.ndarray, bounds: np.ndarray, reach: int, beyond: int) -> np.ndarray:
@@ -249,7 +344,11 @@ def _windows(tokens: np.ndarray, bounds: np.ndarray, reach: int, beyond: int) ->
     firsts = np.arange(len(tokens)) + owners_of(bounds) * reach
     spaced = np.full(len(tokens) + (len(bounds) + 1) * reach + 1, beyond, _TOKEN_TYPE)
     spaced[firsts + reach] = tokens
-    return sliding_window_view(spaced, 2 * reach + 1)[firsts]
+
+    # As one element each, windows are copied several times as fast as token by token.
+    width = 2 * reach + 1
+    whole = sliding_window_view(spaced, width).view(f"V{width * spaced.itemsize}")[:, 0]
+    return whole[firsts].view(_TOKEN_TYPE).reshape(-1, width)
 
 
 def _train_pass(

@@ -7,8 +7,8 @@ of the cost of one softmax (Goodman, "Classes for Fast Maximum Entropy Training"
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,6 +17,9 @@ Parameters = dict[str, np.ndarray]
 # Sums of exponentials between this and its inverse are safe in 32-bit floats without a shift.
 _SAFE_TOTAL = 1e25
 
+# Slopes come in parts that stay in the cache, since memory costs more than the arithmetic.
+_SLOPES_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -84,30 +87,35 @@ class WindowNetwork:
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, in the order of `flat`."""
-        used, slopes = self.slopes(windows)
-        embeddings = np.zeros_like(self.parameters["embeddings"])
-        embeddings[used] = slopes["embeddings"]
-        return replace(self, parameters=slopes | {"embeddings": embeddings}).flat()
+        vector = np.zeros_like(self.flat())
+        parameters = self.with_flat(vector).parameters
+        for name, rows, slopes in self.slopes(windows):
+            parameters[name][rows] = slopes
+        return vector
+
+    def slopes(self, windows: np.ndarray) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
+        """The gradient in parts: a parameter's name, some of its rows, and their slopes.
 
-    def slopes(self, windows: np.ndarray) -> tuple[np.ndarray, Parameters]:
-        """The embeddings that the windows use, and the gradient by name, with only their rows."""
+        Rows that are left out have no slope. Those of a part are not read again, so they may be
+        updated at once, while they are still in the cache.
+        """
         order, layers = self._by_class(windows)
         context = _context(windows.take(order, axis=0))
         inputs = self._inputs(context)
         hidden = self._hidden(inputs)
-        to_classes, to_hidden = layers["classes"].slopes(hidden)
-        to_tokens, from_tokens = layers["tokens"].slopes(hidden)
+        to_hidden, from_tokens = np.empty_like(hidden), np.empty_like(hidden)
+        for name, back in (("classes", to_hidden), ("tokens", from_tokens)):
+            for rows, slopes in layers.pop(name).slopes(hidden, back):
+                yield name, rows, slopes
         to_hidden += from_tokens
         to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         to_sums = to_hidden[:, :-1]
-        to_inputs = (to_sums @ self.parameters["hidden"].T).reshape(context.size, -1)
-        used, to_embeddings = _sum_rows(to_inputs, context.ravel(), len(self.outputs))
-        return used, {
-            "embeddings": to_embeddings,
-            "hidden": inputs.T @ to_sums,
-            "classes": to_classes,
-            "tokens": to_tokens,
-        }
+        to_weights = inputs.T @ to_sums
+        to_inputs = np.matmul(to_sums, self.parameters["hidden"].T, out=inputs)
+        yield "hidden", slice(None), to_weights
+
+        by_neighbour = to_inputs.reshape(context.size, -1)
+        yield "embeddings", *_sum_rows(by_neighbour, context.ravel(), len(self.outputs))
 
     def _inputs(self, context: np.ndarray) -> np.ndarray:
         return self.parameters["embeddings"].take(context, axis=0).reshape(len(context), -1)
@@ -115,8 +123,8 @@ class WindowNetwork:
     def _hidden(self, inputs: np.ndarray) -> np.ndarray:
         """The hidden layer of each window, followed by a 1 for the biases."""
         sums = inputs @ self.parameters["hidden"]
-        hidden = np.ones((len(sums), sums.shape[1] + 1), sums.dtype)
-        hidden[:, :-1] = np.tanh(sums, out=sums)
+        hidden = np.empty((len(sums), sums.shape[1] + 1), sums.dtype)
+        hidden[:, :-1], hidden[:, -1] = np.tanh(sums, out=sums), 1
         return hidden
 
     def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, dict[str, _Softmaxes]]:
@@ -161,17 +169,34 @@ class _Softmaxes:
         chosen, totals = self._exponentiate(hidden)
         return chosen - np.log(totals, dtype=float)
 
-    def slopes(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the mean negative log-probability by the weights and by `hidden`."""
+    def slopes(
+        self, hidden: np.ndarray, to_hidden: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The gradient of the mean negative log-probability by the weights, for the rows of a few
+        adjacent blocks at a time. That by `hidden` is written to `to_hidden` on the way."""
         _, totals = self._exponentiate(hidden)
         errors, share = self._values, 1 / len(hidden)
-        errors *= np.repeat(share / totals, self._widths)
+        if len(self._blocks) == 1:
+            errors.reshape(len(hidden), -1)[:] *= (share / totals)[:, None]
+        else:
+            errors *= np.repeat(share / totals, self._widths)
         errors[self._right] -= share
-        to_weights, to_hidden = np.zeros_like(self._weights), np.empty_like(hidden)
-        for rows, outputs, block in self._blocks:
-            block.T.dot(hidden[rows], to_weights[outputs])
-            block.dot(self._weights[outputs], to_hidden[rows])
-        return to_weights, to_hidden
+        for first, end, blocks in self._runs():
+            to_weights = np.empty((end - first, hidden.shape[1]), errors.dtype)
+            for rows, outputs, block in blocks:
+                block.T.dot(hidden[rows], to_weights[outputs.start - first : outputs.stop - first])
+                block.dot(self._weights[outputs], to_hidden[rows])
+            yield slice(first, end), to_weights
+
+    def _runs(self) -> Iterator[tuple[int, int, list]]:
+        """Adjacent blocks with about a part's weights, after their first row and their end."""
+        height = _SLOPES_AT_ONCE // self._weights.shape[1]
+        outputs, start = [block[1] for block in self._blocks], 0
+        for stop, (last, following) in enumerate(zip(outputs, [*outputs[1:], None]), 1):
+            first = outputs[start].start
+            if not following or following.start > last.stop or last.stop - first >= height:
+                yield first, last.stop, self._blocks[start:stop]
+                start = stop
 
     def _exponentiate(
         self, hidden: np.ndarray, shift: bool = False
@@ -190,6 +215,11 @@ class _Softmaxes:
         return self._exponentiate(hidden, shift=True)
 
 
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, and so is copied in one go."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
 def _sum_rows(rows: np.ndarray, numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `numbers`, all below `limit`, and for each the sum of its `rows`."""
     numbers, seen = numbers.astype(np.intp), np.zeros(limit, bool)
@@ -220,26 +250,26 @@ class Trainer:
     _DECAY = 0.99
     _LEAST_SCALE = 1e-5
     _GREATEST_WEIGHT = 10
-    _UPDATED_AT_ONCE = 2**15
 
     def __init__(self, network: WindowNetwork, learning_rate: float):
         self.vector = network.flat()
         self._network = network.with_flat(self.vector)
         self._learning_rate = learning_rate
         self._squares = network.with_flat(np.zeros_like(self.vector)).parameters
-        self._work = np.empty(self._UPDATED_AT_ONCE, self.vector.dtype)
         self._weight, self._total_weight = 1.0, 0.0
 
     def step(self, windows: np.ndarray) -> None:
         """Learn from one batch."""
-        used, slopes = self._network.slopes(windows)
         self._raise_weight()
-        values, squares = self._network.parameters, self._squares
-        rows = [each["embeddings"].take(used, axis=0) for each in (values, squares)]
-        self._update(*rows, slopes.pop("embeddings"))
-        values["embeddings"][used], squares["embeddings"][used] = rows
-        for name, slope in slopes.items():
-            self._update(values[name], squares[name], slope)
+        for name, rows, slopes in self._network.slopes(windows):
+            values, squares = self._network.parameters[name], self._squares[name]
+            if isinstance(rows, slice):
+                self._update(values[rows], squares[rows], slopes)
+            else:
+                taken = values.take(rows, axis=0), squares.take(rows, axis=0)
+                self._update(*taken, slopes)
+                for whole, part in zip((values, squares), taken):
+                    _whole_rows(whole).put(rows, _whole_rows(part))
 
     def _raise_weight(self) -> None:
         if self._weight > self._GREATEST_WEIGHT:
@@ -250,16 +280,12 @@ class Trainer:
         self._total_weight += self._weight
 
     def _update(self, values: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
-        # In place and in parts that stay in the cache, since memory costs more than the arithmetic.
-        root, size = self._total_weight**0.5, self._UPDATED_AT_ONCE
-        vectors = values.ravel(), squares.ravel(), slopes.ravel()
-        for first in range(0, values.size, size):
-            value, square, slope = (each[first : first + size] for each in vectors)
-            change = np.square(slope, out=self._work[: len(slope)])
-            change *= self._weight
-            square += change
-            scale = np.sqrt(square, out=change)
-            scale += self._LEAST_SCALE * root
-            slope *= self._learning_rate * root
-            slope /= scale
-            value -= slope
+        root = self._total_weight**0.5
+        change = np.square(slopes)
+        change *= self._weight
+        squares += change
+        scale = np.sqrt(squares, out=change)
+        scale += self._LEAST_SCALE * root
+        slopes *= self._learning_rate * root
+        slopes /= scale
+        values -= slopes

@@ -156,6 +156,49 @@ def test_every_word_of_each_distinct_text_is_trained_on(spark, table, monkeypatc
     assert targets.value == sum(map(len, texts))
 
 
+def test_the_training_texts_are_not_split_again_for_scoring(spark, corpus, model, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    class CountingWords(Words):
+        @classmethod
+        def of(cls, texts, lower=False):
+            split.add(len(texts))
+            return super().of(texts, lower)
+
+    monkeypatch.setattr(pseudo_likelihood, "Words", CountingWords)
+    assert [row.n_tokens for row in score_documents(corpus, model).collect()] == [61] * 2500
+    assert split.value == 0
+
+
+def test_stored_tokens_give_the_same_scores_as_the_texts(table, model):
+    known = [counting(n) for n in (0, 1, 1, 2)]
+    stored, afresh = (
+        score_documents(texts_table(table, texts), model).orderBy("doc_id").collect()
+        for texts in (known, [*known, counting("unseen")])
+    )
+    assert [row.n_tokens for row in afresh] == [61] * 5
+    expected = [row.log_likelihood for row in afresh[:-1]]
+    assert [row.log_likelihood for row in stored] == pytest.approx(expected)
+
+
+def test_common_words_are_spared_the_join(corpus, model):
+    assert model.words.count() > SMALL.vocabulary
+    assert not any(row[0].rare for row in corpus.select(model.measure("text")).collect())
+
+
+@pytest.mark.parametrize(("limit", "carried"), [(0, 0), (2, 2), (3, 2), (4, 4), (9, 5)])
+def test_counts_are_exact_whether_carried_or_joined(table, monkeypatch, limit, carried):
+    monkeypatch.setattr(pseudo_likelihood, "_CARRIED_WORDS", limit)
+    counts = {"kale": 20, "leek": 4, "okra": 4, "corn": 2, "dill": 1}
+    texts = [[word] for word, count in counts.items() for _ in range(count)] + [["the"] * 50]
+    docs = texts_table(table, texts)
+    model = train_masked_model(docs, ModelSettings(vocabulary=1, passes=1))
+    scores = {row.text: row.log_likelihood for row in score_documents(docs, model).collect()}
+    odds = {word: math.exp(scores[word] - scores["dill"]) for word in counts}
+    assert odds == pytest.approx(counts, rel=1e-4)
+    assert len(model.common.hashes) == carried
+
+
 def test_scores_do_not_depend_on_neighbours_or_partitioning(corpus, model):
     again = train_masked_model(corpus.repartition(3), SMALL)
     together = score_documents(corpus, model).where("doc_id < 3").orderBy("doc_id").collect()
