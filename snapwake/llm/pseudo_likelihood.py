@@ -56,7 +56,6 @@ _CARRIED_WORDS = 2**19
 
 _SLICE_BYTES = 4 * 2**20
 _TOKEN_SLICE_BYTES = 2**20
-_SCORED_AT_ONCE = 4_096
 _TEXTS_SHUFFLED_TOGETHER = 2_048
 _AVERAGED_AT_ONCE = 2**15
 
@@ -277,13 +276,7 @@ def _predict(network: WindowNetwork, reach: int, tokens: pa.Array) -> np.ndarray
         data, bounds = text_bytes(part)
         masked, bounds = data.view(_TOKEN_TYPE), bounds // _TOKEN_TYPE.itemsize
         windows = _windows(masked, bounds, reach, network.class_bounds[-1])
-
-        # In the order of the masked tokens, a small batch needs the weights of few classes.
-        order, scores = np.argsort(masked, kind="stable"), np.empty(len(masked), np.float32)
-        for first in range(0, len(order), _SCORED_AT_ONCE):
-            some = order[first : first + _SCORED_AT_ONCE]
-            scores[some] = network.log_probabilities(windows.take(some, axis=0))
-        sums[rows] = run_sums(scores, bounds)
+        sums[rows] = run_sums(network.log_probabilities(windows), bounds)
     return sums
 
 
@@ -362,8 +355,9 @@ def _train_pass(
             trainer.step(windows)
             seen += len(windows)
         if seen:
-            size = len(trainer.vector)
-            parts = as_binaries(trainer.vector, np.append(np.r_[:size:_AVERAGED_AT_ONCE], size))
+            vector = trainer.vector
+            size = len(vector)
+            parts = as_binaries(vector, np.append(np.r_[:size:_AVERAGED_AT_ONCE], size))
             columns = [np.arange(len(parts)), np.full(len(parts), seen), parts]
             yield pa.record_batch(columns, ["part", "seen", "values"])
 

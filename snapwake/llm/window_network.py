@@ -7,18 +7,26 @@ of the cost of one softmax (Goodman, "Classes for Fast Maximum Entropy Training"
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 Parameters = dict[str, np.ndarray]
+_Slopes = tuple[str, slice | np.ndarray, np.ndarray]
 
 # Sums of exponentials between this and its inverse are safe in 32-bit floats without a shift.
 _SAFE_TOTAL = 1e25
 
 # Slopes come in parts that stay in the cache, since memory costs more than the arithmetic.
 _SLOPES_AT_ONCE = 2**15
+_SCORED_AT_ONCE = 2_048
+
+# Windows are multiplied in tiles of this height, small enough for BLAS to skip repacking them.
+_TILE = 128
+
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -79,140 +87,233 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log-probability of each window's middle token, given the others."""
-        order, layers = self._by_class(windows)
-        hidden = self._hidden(self._inputs(_context(windows.take(order, axis=0))))
-        total = np.empty(len(windows), np.float32)
-        total[order] = sum(layer.log_probabilities(hidden) for layer in layers.values())
-        return total
+        return _Layers(self).log_probabilities(windows)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, in the order of `flat`."""
-        vector = np.zeros_like(self.flat())
-        parameters = self.with_flat(vector).parameters
-        for name, rows, slopes in self.slopes(windows):
-            parameters[name][rows] = slopes
-        return vector
+        gradient = _Layers(self.with_flat(np.zeros_like(self.flat())))
+        for name, rows, slopes in _Layers(self).slopes(windows, 1 / len(windows)):
+            gradient.weights[name][rows] = slopes
+        return gradient.flat()
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Windows sorted by their masked token's class: where each stood before, its context, that
+    class, and the token's place in it."""
+
+    order: np.ndarray
+    context: np.ndarray
+    classes: np.ndarray
+    places: np.ndarray
+
+    def __getitem__(self, rows: slice) -> _Batch:
+        return _Batch(self.order[rows], self.context[rows], self.classes[rows], self.places[rows])
+
+
+class _Room:
+    """Working arrays for some tiles of windows. Rows beyond a batch's end keep older values."""
+
+    def __init__(self, tiles: int, weights: Parameters):
+        (inputs, hidden), classes = weights["hidden"].shape, weights["classes"].shape[1]
+        self.inputs, self.hidden, self.to_hidden, self.from_tokens, self.classes = (
+            _aligned(np.zeros((tiles * _TILE, width), weights["hidden"].dtype))
+            for width in (inputs, hidden + 1, hidden, hidden, classes)
+        )
+        self.tiles, self.starts = tiles, np.arange(0, self.classes.size, classes)
 
-    def slopes(self, windows: np.ndarray) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
-        """The gradient in parts: a parameter's name, some of its rows, and their slopes.
+
+class _Layers:
+    """A copy of a network's `weights`, laid out for computing, and the arrays that this takes.
+
+    The output layers have a column per output, and `tokens` has one such matrix per class, end to
+    end. Logits are then plain products, which are the fastest at these sizes.
+    """
+
+    def __init__(self, network: WindowNetwork):
+        parameters, bounds = network.parameters, network.class_bounds
+        by_class = [each.T for each in np.split(parameters["tokens"], bounds[1:-1])]
+        turned = {"classes": parameters["classes"].T, "tokens": np.concatenate(by_class, None)}
+        self.weights = {name: _aligned(each) for name, each in (parameters | turned).items()}
+        self._offsets = (bounds * parameters["tokens"].shape[1]).tolist()
+        parts = np.split(self.weights["tokens"], self._offsets[1:-1])
+        self._tokens = [part.reshape(each.shape) for part, each in zip(parts, by_class)]
+        self._sizes = np.diff(bounds)
+        self._classes = (bounds.searchsorted(network.outputs, "right") - 1).astype(np.uint16)
+        self._places = (network.outputs - bounds[self._classes]).astype(np.int32)
+        self._room = _Room(0, self.weights)
+        self._runs = list(self._plan_runs())
+
+    def flat(self) -> np.ndarray:
+        """All weights in the order of `WindowNetwork.flat`."""
+        tokens = np.concatenate([each.T for each in self._tokens])
+        parameters = self.weights | {"classes": self.weights["classes"].T, "tokens": tokens}
+        return np.concatenate([each.ravel() for each in parameters.values()])
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The log-probability of each window's middle token."""
+        whole, scores = self._by_class(windows), np.empty(len(windows), np.float32)
+        for first in range(0, len(windows), _SCORED_AT_ONCE):
+            batch = whole[first : first + _SCORED_AT_ONCE]
+            classes, tokens = self._choose_classes(batch), self._choose_tokens(batch)[0]
+            scores[batch.order] = classes.log_probabilities() + tokens.log_probabilities()
+        return scores
+
+    def slopes(self, windows: np.ndarray, share: float) -> Iterator[_Slopes]:
+        """The gradient of `share` times the summed negative log-probability, in parts: a name in
+        `weights`, some of its rows, and their slopes, which last until the next part.
 
         Rows that are left out have no slope. Those of a part are not read again, so they may be
         updated at once, while they are still in the cache.
         """
-        order, layers = self._by_class(windows)
-        context = _context(windows.take(order, axis=0))
-        inputs = self._inputs(context)
-        hidden = self._hidden(inputs)
-        to_hidden, from_tokens = np.empty_like(hidden), np.empty_like(hidden)
-        for name, back in (("classes", to_hidden), ("tokens", from_tokens)):
-            for rows, slopes in layers.pop(name).slopes(hidden, back):
-                yield name, rows, slopes
-        to_hidden += from_tokens
-        to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        to_sums = to_hidden[:, :-1]
-        to_weights = inputs.T @ to_sums
-        to_inputs = np.matmul(to_sums, self.parameters["hidden"].T, out=inputs)
+        batch = self._by_class(windows)
+        self._choose_classes(batch).to_errors(share)
+        room, weights = self._room, self.weights
+        room.classes[len(windows) :] = room.from_tokens[len(windows) :] = 0
+        _multiply(room.classes, _aligned(weights["classes"][:-1].T), room.to_hidden)
+        yield "classes", slice(None), _outer_sum(room.hidden, room.classes)
+
+        tokens, blocks = self._choose_tokens(batch)
+        tokens.to_errors(share)
+        for cells, to_run, parts in self._runs:
+            for number, backward, to_weights in parts:
+                if number in blocks:
+                    rows, hidden, errors = blocks[number]
+                    hidden.T.dot(errors, to_weights)
+                    errors.dot(backward, room.from_tokens[rows])
+                else:
+                    to_weights[:] = 0
+            yield "tokens", cells, to_run
+
+        to_sums = np.add(room.to_hidden, room.from_tokens, out=room.to_hidden)
+        to_sums *= np.subtract(1, np.square(room.hidden, out=room.hidden), out=room.hidden)[:, :-1]
+        to_weights = _outer_sum(room.inputs, to_sums)
+        _multiply(to_sums, _aligned(weights["hidden"].T), room.inputs)
         yield "hidden", slice(None), to_weights
 
-        by_neighbour = to_inputs.reshape(context.size, -1)
-        yield "embeddings", *_sum_rows(by_neighbour, context.ravel(), len(self.outputs))
-
-    def _inputs(self, context: np.ndarray) -> np.ndarray:
-        return self.parameters["embeddings"].take(context, axis=0).reshape(len(context), -1)
-
-    def _hidden(self, inputs: np.ndarray) -> np.ndarray:
-        """The hidden layer of each window, followed by a 1 for the biases."""
-        sums = inputs @ self.parameters["hidden"]
-        hidden = np.empty((len(sums), sums.shape[1] + 1), sums.dtype)
-        hidden[:, :-1], hidden[:, -1] = np.tanh(sums, out=sums), 1
-        return hidden
-
-    def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, dict[str, _Softmaxes]]:
-        """An order of the windows by their masked token's class, and the output layers for it."""
-        masked = self.outputs.take(windows[:, windows.shape[1] // 2])
-        sizes = np.diff(self.class_bounds)
-        classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[masked]
-        order = np.argsort(classes, kind="stable")
-        members = np.bincount(classes, minlength=len(sizes))
-        classes, places = classes[order], (masked - self.class_bounds.take(classes))[order]
-        return order, {
-            "classes": _Softmaxes(self.parameters["classes"], [len(sizes)], [len(order)], classes),
-            "tokens": _Softmaxes(self.parameters["tokens"], sizes, members, places),
-        }
+        by_neighbour = room.inputs[: len(windows)].reshape(batch.context.size, -1)
+        yield "embeddings", *_sum_rows(by_neighbour, batch.context.ravel(), len(self._classes))
+
+    def _plan_runs(self) -> Iterator[tuple[slice, np.ndarray, list]]:
+        """Adjacent classes with about a part's weights: their cells in `tokens`, room for their
+        slopes, and for each class its number, its weights by token and its share of that room."""
+        offsets, first = self._offsets, 0
+        size = _SLOPES_AT_ONCE + max(each.size for each in self._tokens)
+        slopes = _aligned(np.zeros(size, self.weights["tokens"].dtype))
+        parts = []
+        for number, weights in enumerate(self._tokens):
+            start, end = offsets[number] - first, offsets[number + 1] - first
+            parts.append((number, weights[:-1].T, slopes[start:end].reshape(weights.shape)))
+            if end >= _SLOPES_AT_ONCE or weights is self._tokens[-1]:
+                yield slice(first, first + end), slopes[:end], parts
+                first, parts = first + end, []
+
+    def _by_class(self, windows: np.ndarray) -> _Batch:
+        middle = windows.shape[1] // 2
+        classes = self._classes.take(windows[:, middle])
+        order = classes.argsort(kind="stable")
+        windows = windows.take(order, axis=0)
+        places = self._places.take(windows[:, middle])
+        return _Batch(order, _context(windows), classes.take(order), places)
+
+    def _choose_classes(self, batch: _Batch) -> _Softmaxes:
+        """The softmaxes of the classes. They lie in the room, as do the inputs and the hidden
+        layer, which is followed by a 1 for the biases."""
+        count, weights = len(batch.order), self.weights
+        if self._room.tiles != (tiles := -(-count // _TILE)):
+            self._room = _Room(tiles, weights)
+        room = self._room
+        inputs = room.inputs[:count].reshape(*batch.context.shape, -1)
+        # In its default mode, `take` would fill a buffer first and then copy it.
+        weights["embeddings"].take(batch.context, axis=0, out=inputs, mode="clip")
+        _multiply(room.inputs, weights["hidden"], room.hidden[:, :-1])
+        np.tanh(room.hidden, out=room.hidden)[:, -1] = 1
+        fill = partial(_multiply, room.hidden, weights["classes"], room.classes)
+        values, starts = room.classes[:count].ravel(), room.starts[:count]
+        return _Softmaxes(fill, values, starts, len(self._sizes), batch.classes)
+
+    def _choose_tokens(self, batch: _Batch) -> tuple[_Softmaxes, dict[int, tuple]]:
+        """The softmaxes within the classes, from the room's hidden layer, and for each class with
+        windows their rows, their hidden layer and their block of values.
+
+        All logits lie in one array, so that only the matrix products take a call per class.
+        """
+        hidden, widths = self._room.hidden, self._sizes.take(batch.classes)
+        ends, members = widths.cumsum(), np.bincount(batch.classes)
+        values, blocks = np.empty(ends[-1], hidden.dtype), {}
+        window = cell = 0
+        for number, (count, size) in enumerate(zip(members.tolist(), self._sizes.tolist())):
+            if count:
+                rows, block = slice(window, window + count), values[cell : cell + count * size]
+                blocks[number] = rows, hidden[rows], block.reshape(count, size)
+                window, cell = window + count, cell + count * size
+
+        def fill() -> None:
+            for number, (_, of_members, block) in blocks.items():
+                of_members.dot(self._tokens[number], block)
+
+        alike = int(widths[0]) if len(blocks) == 1 else widths
+        return _Softmaxes(fill, values, ends - widths, alike, batch.places), blocks
 
 
 class _Softmaxes:
-    """An output layer on a batch, in blocks: the next `members[b]` windows choose among the next
-    `sizes[b]` rows of `weights`. `right` has each window's right choice within its block.
+    """Softmaxes of these `starts` and `widths` in `values`, where `fill` writes their logits.
 
-    All logits lie in one array, so that only the matrix products take a call per block.
+    `right` has the right choice of each. The logits are replaced by their exponentials.
     """
 
     def __init__(
-        self, weights: np.ndarray, sizes: Sequence[int], members: Sequence[int], right: np.ndarray
+        self,
+        fill: Callable[[], None],
+        values: np.ndarray,
+        starts: np.ndarray,
+        widths: int | np.ndarray,
+        right: np.ndarray,
     ):
-        self._weights, self._widths = weights, np.repeat(sizes, members)
-        self._starts = np.cumsum(self._widths) - self._widths
-        self._right = self._starts + right
-        self._values = np.empty(self._widths.sum(), weights.dtype)
-        self._blocks = []
-        window = output = cell = 0
-        for count, size in np.column_stack([members, sizes]).tolist():
-            if count:
-                rows, outputs = slice(window, window + count), slice(output, output + size)
-                block = self._values[cell : cell + count * size].reshape(count, size)
-                self._blocks.append((rows, outputs, block))
-            window, output, cell = window + count, output + size, cell + count * size
-
-    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        """The log-probability of each window's right choice."""
-        chosen, totals = self._exponentiate(hidden)
-        return chosen - np.log(totals, dtype=float)
-
-    def slopes(
-        self, hidden: np.ndarray, to_hidden: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """The gradient of the mean negative log-probability by the weights, for the rows of a few
-        adjacent blocks at a time. That by `hidden` is written to `to_hidden` on the way."""
-        _, totals = self._exponentiate(hidden)
-        errors, share = self._values, 1 / len(hidden)
-        if len(self._blocks) == 1:
-            errors.reshape(len(hidden), -1)[:] *= (share / totals)[:, None]
-        else:
-            errors *= np.repeat(share / totals, self._widths)
-        errors[self._right] -= share
-        for first, end, blocks in self._runs():
-            to_weights = np.empty((end - first, hidden.shape[1]), errors.dtype)
-            for rows, outputs, block in blocks:
-                block.T.dot(hidden[rows], to_weights[outputs.start - first : outputs.stop - first])
-                block.dot(self._weights[outputs], to_hidden[rows])
-            yield slice(first, end), to_weights
-
-    def _runs(self) -> Iterator[tuple[int, int, list]]:
-        """Adjacent blocks with about a part's weights, after their first row and their end."""
-        height = _SLOPES_AT_ONCE // self._weights.shape[1]
-        outputs, start = [block[1] for block in self._blocks], 0
-        for stop, (last, following) in enumerate(zip(outputs, [*outputs[1:], None]), 1):
-            first = outputs[start].start
-            if not following or following.start > last.stop or last.stop - first >= height:
-                yield first, last.stop, self._blocks[start:stop]
-                start = stop
-
-    def _exponentiate(
-        self, hidden: np.ndarray, shift: bool = False
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Fill the blocks with exponentials, and give each window's right logit and its total."""
-        for rows, outputs, block in self._blocks:
-            hidden[rows].dot(self._weights[outputs].T, block)
-        logits = self._values
-        if shift:
-            logits -= np.repeat(np.maximum.reduceat(logits, self._starts), self._widths)
-        chosen = logits[self._right]
-        with np.errstate(over="ignore"):
-            totals = np.add.reduceat(np.exp(logits, out=logits), self._starts)
-        if shift or np.all((totals > 1 / _SAFE_TOTAL) & (totals < _SAFE_TOTAL)):
-            return chosen, totals
-        return self._exponentiate(hidden, shift=True)
+        self._values, self._widths, self._right = values, widths, starts + right
+        for shift in (False, True):
+            fill()
+            if shift:
+                values -= np.maximum.reduceat(values, starts).repeat(widths)
+            self._chosen = values.take(self._right)
+            with np.errstate(over="ignore", invalid="ignore"):
+                np.exp(values, out=values)
+                if isinstance(widths, int):
+                    self._totals = values.reshape(-1, widths).dot(np.ones(widths, values.dtype))
+                else:
+                    self._totals = np.add.reduceat(values, starts)
+            if self._totals.min() > 1 / _SAFE_TOTAL and self._totals.max() < _SAFE_TOTAL:
+                break
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log-probability of each right choice."""
+        return self._chosen - np.log(self._totals, dtype=float)
+
+    def to_errors(self, share: float) -> None:
+        """Turn the values into the slopes of `share` times the negative log-probabilities."""
+        self._values *= (share / self._totals).repeat(self._widths)
+        self._values[self._right] -= share
+
+
+def _aligned(array: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that rows and vector loads do not straddle two."""
+    memory = np.empty(array.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[...] = array
+    return copy
+
+
+def _tiled(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, _TILE, rows.shape[1])
+
+
+def _multiply(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
+    np.matmul(_tiled(rows), matrix, out=_tiled(out))
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same as `left.T @ right`."""
+    return (_tiled(left).swapaxes(1, 2) @ _tiled(right)).sum(axis=0)
 
 
 def _whole_rows(matrix: np.ndarray) -> np.ndarray:
@@ -237,11 +338,13 @@ def _sum_rows(rows: np.ndarray, numbers: np.ndarray, limit: int) -> tuple[np.nda
 
 
 def _context(windows: np.ndarray) -> np.ndarray:
-    return np.delete(windows, windows.shape[1] // 2, axis=1)
+    reach = windows.shape[1] // 2
+    sides = _whole_rows(windows[:, :reach]), _whole_rows(windows[:, reach + 1 :])
+    return np.stack(sides, axis=1).view(windows.dtype)
 
 
 class Trainer:
-    """Improves a copy of a network by RMSProp; `vector` holds its parameters.
+    """Improves a copy of a network by RMSProp.
 
     Instead of all old squares fading at each step, new ones weigh more. That is the same mean, and
     lets a step pass over the embeddings that its batch does not use, which are most.
@@ -252,17 +355,25 @@ class Trainer:
     _GREATEST_WEIGHT = 10
 
     def __init__(self, network: WindowNetwork, learning_rate: float):
-        self.vector = network.flat()
-        self._network = network.with_flat(self.vector)
+        self._layers = _Layers(network)
         self._learning_rate = learning_rate
-        self._squares = network.with_flat(np.zeros_like(self.vector)).parameters
+        self._squares = {
+            name: _aligned(np.zeros_like(each)) for name, each in self._layers.weights.items()
+        }
         self._weight, self._total_weight = 1.0, 0.0
 
+    @property
+    def vector(self) -> np.ndarray:
+        """The parameters so far, in the order of `WindowNetwork.flat`."""
+        return self._layers.flat()
+
     def step(self, windows: np.ndarray) -> None:
         """Learn from one batch."""
         self._raise_weight()
-        for name, rows, slopes in self._network.slopes(windows):
-            values, squares = self._network.parameters[name], self._squares[name]
+
+        # Slopes come times the root of the weight, so their squares need no weighing.
+        for name, rows, slopes in self._layers.slopes(windows, self._weight**0.5 / len(windows)):
+            values, squares = self._layers.weights[name], self._squares[name]
             if isinstance(rows, slice):
                 self._update(values[rows], squares[rows], slopes)
             else:
@@ -282,10 +393,9 @@ class Trainer:
     def _update(self, values: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
         root = self._total_weight**0.5
         change = np.square(slopes)
-        change *= self._weight
         squares += change
         scale = np.sqrt(squares, out=change)
         scale += self._LEAST_SCALE * root
-        slopes *= self._learning_rate * root
+        slopes *= self._learning_rate * root / self._weight**0.5
         slopes /= scale
         values -= slopes

@@ -3,13 +3,14 @@
 import math
 import random
 import sys
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from snapwake.llm import jobs, pseudo_likelihood
+from snapwake.llm import jobs, pseudo_likelihood, window_network
 from snapwake.llm.pseudo_likelihood import ModelSettings, score_documents, train_masked_model
 from snapwake.llm.texts import Words
 from snapwake.llm.window_network import Trainer, WindowNetwork
@@ -109,6 +110,54 @@ def test_a_step_takes_only_a_few_calls_per_class():
     assert calls <= 5 * classes
 
 
+def peak_bytes(work, windows):
+    tracemalloc.start()
+    try:
+        work(windows)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("training", [True, False])
+def test_working_arrays_are_reused_from_batch_to_batch(training):
+    wide = WindowNetwork.untrained(np.arange(30, 0, -1), reach=2, embedding=2, hidden=128, seed=0)
+    windows = np.random.default_rng(0).integers(30, size=(50_000, 5), dtype=np.uint16)
+    work = Trainer(wide, 0.01).step if training else wide.log_probabilities
+    work(windows)
+    one_hidden_layer = len(windows) * 128 * 4
+    assert peak_bytes(work, windows) < one_hidden_layer
+
+
+@pytest.mark.parametrize("size", [0, 1, 128, 129, 5_000])
+def test_scores_equal_the_plain_formula(network, size):
+    weights, bounds = network.parameters, network.class_bounds
+
+    def plain(window):
+        inputs = weights["embeddings"][np.delete(window, 2)].ravel()
+        hidden = np.append(np.tanh(inputs @ weights["hidden"]), 1)
+        classes, tokens = (np.exp(weights[name] @ hidden) for name in ("classes", "tokens"))
+        number = bounds.searchsorted(window[2], "right") - 1
+        within = tokens[window[2]] / tokens[bounds[number] : bounds[number + 1]].sum()
+        return math.log(classes[number] / classes.sum() * within)
+
+    windows = np.random.default_rng(1).integers(30, size=(size, 5))
+    assert network.log_probabilities(windows) == pytest.approx(list(map(plain, windows)), abs=1e-5)
+
+
+def test_a_batch_leaves_nothing_behind_for_the_next(network, monkeypatch):
+    monkeypatch.setattr(window_network, "_SLOPES_AT_ONCE", 40)
+    trainer, vector, squares = Trainer(network, 0.001), network.flat(), 0
+    monkeypatch.undo()
+    for step, size in enumerate([300, 257, 128, 100, 1, 129], 1):
+        windows = np.random.default_rng(step).integers(30, size=(size, 5))
+        trainer.step(windows)
+        gradient = np.mean([network.with_flat(vector).gradient(one) for one in windows[:, None]], 0)
+        squares = 0.99 * squares + 0.01 * gradient**2
+        vector -= 0.001 * gradient / (np.sqrt(squares / (1 - 0.99**step)) + 1e-5)
+    assert trainer.vector == pytest.approx(vector, abs=1e-8)
+
+
 def test_unseen_text_beats_its_shuffled_words(table, model):
     fresh = [counting(f"unseen {n}") for n in range(20)]
     texts = fresh + [random.Random(0).sample(words, len(words)) for words in fresh]
