@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from array import array
 from dataclasses import dataclass, field
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from snapwake.llm.texts import Words, bounds_of, ranges, run_sums
@@ -18,6 +22,35 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 2_000
 
+# What tokenizers in the style of CLIP do before their model: compose accents, lower the case, split
+# into parts, and spell each byte as a character. Word by word, that costs more than the model does.
+_PART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PART}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# A byte is spelt as in Latin-1. Those that would be invisible take the characters from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+
+# Words on which Arrow takes those steps exactly as the tokenizer does. Their characters have long
+# been in Unicode, never compose, are no white space, and lower to one character (unlike U+0130).
+# "<" is left out since it marks added tokens.
+_PLAIN_WORD = (
+    "^[!-;=-~\u2010-\u2027"  # ASCII, dashes and quotes
+    "\u00a1-\u012f\u0131-\u024f\u1e00-\u1eff"  # Latin
+    "\u0391-\u03a1\u03a3-\u03ce\u0400-\u045f"  # Greek, Cyrillic
+    "\u05d0-\u05ea\u0621-\u063a\u0641-\u064a"  # Hebrew, Arabic
+    "\u3001\u3002\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3]+$"  # East Asian
+)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -45,6 +78,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._splits_words = vocabulary.by_word and _has_known_steps(vocabulary)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +114,57 @@ class Encoder:
         self._ids = np.empty(0, ID_TYPE)
 
     def _learn(self, words: list[bytes], sorted_hashes: np.ndarray) -> None:
+        ids, lengths = self._by_kind(words) if self._splits_words else self._by_tokenizer(words)
+        spans = np.column_stack([len(self._ids) + bounds_of(lengths)[:-1], lengths])
+        places = self._hashes.searchsorted(sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._spans = np.insert(self._spans, places, spans, axis=0)
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _by_kind(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need only the tokenizer's model; all others take each of its steps."""
+        spelt = pa.array(words, pa.large_binary()).view(pa.large_string())
+        plain = pc.match_substring_regex(spelt, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lengths = np.empty(len(words), np.int64)
+        plain_ids, lengths[plain] = self._by_model(spelt.filter(plain))
+        other_ids, lengths[~plain] = self._by_tokenizer(list(compress(words, ~plain)))
+        of_plain = np.repeat(plain, lengths)
+        ids = np.empty(len(of_plain), ID_TYPE)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+        return ids, lengths
+
+    def _by_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Split plain words all at once, and let the model encode each distinct part."""
+        parts = Words.of(pc.replace_substring_regex(pc.utf8_lower(words), _PART, r"\0 "))
+        characters = _BYTE_CHARACTERS[np.frombuffer(b" ".join(parts.distinct), np.uint8)]
+        spelt = characters.tobytes().decode("utf-16-le").split(chr(_BYTE_CHARACTERS[ord(" ")]))
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = array("I"), array("q", [0])
+        for part in spelt:
+            ids.fromlist([token.id for token in tokenize(part)])
+            bounds.append(len(ids))
+        starts, lengths = np.asarray(bounds)[parts.codes], np.diff(bounds)[parts.codes]
+        counts = run_sums(lengths, parts.bounds, np.int64)
+        return np.asarray(ids, ID_TYPE)[ranges(starts, lengths)], counts
+
+    def _by_tokenizer(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         spelt = b" ".join(words).decode(errors="replace").split(" ")
-        ids, lengths = [self._ids], np.empty(len(words), np.int64)
+        ids, lengths = [np.empty(0, ID_TYPE)], np.empty(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = spelt[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
             owners = np.array(encoding.word_ids, np.intp)
             lengths[first : first + len(some)] = np.bincount(owners, minlength=len(some))
-        spans = np.column_stack([len(self._ids) + bounds_of(lengths)[:-1], lengths])
-        places = self._hashes.searchsorted(sorted_hashes)
-        self._hashes = np.insert(self._hashes, places, sorted_hashes)
-        self._spans = np.insert(self._spans, places, spans, axis=0)
-        self._ids = np.concatenate(ids)
+        return np.concatenate(ids), lengths
+
+
+def _has_known_steps(vocabulary: Vocabulary) -> bool:
+    """Whether the tokenizer does just the steps above to a plain word before merging its bytes."""
+    steps = json.loads(vocabulary.definition)
+    return (
+        steps.get("normalizer") == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and steps.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
+        and steps["model"].get("type") == "BPE"
+        and all("<" in token["content"] for token in steps.get("added_tokens", []))
+    )

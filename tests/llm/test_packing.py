@@ -1,9 +1,11 @@
 """Pieces must add up to exactly the ids that the tokenizer gives each whole text."""
 
+import json
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ def ids_of(vocabulary, texts):
     return [each.ids + [vocabulary.end_id] for each in encoded]
 
 
+def encoded_by(encoder, texts):
+    ids, counts = encoder.encode(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    return [each.tolist() for each in np.split(ids, np.cumsum(counts)[:-1])]
+
+
 def expected_pieces(vocabulary, rows, max_length=2048):
     for (doc_id, *_), ids in zip(rows, ids_of(vocabulary, [row[1] for row in rows])):
         start, length = 0, max_length
@@ -49,6 +56,44 @@ def test_encoding_by_word_equals_encoding_whole_texts(vocabulary):
     assert found == ids_of(vocabulary, texts)
 
 
+def test_only_unusual_words_take_all_steps_of_the_tokenizer(vocabulary):
+    unusual = ["cafe\u0301", "İzmir", "end<|endoftext|>", "no\u00a0break"]
+    texts = [" ".join(["We'll", "«Élève»,", "1984.", "ΟΔΟΣ", "Привет!", "東京。", *unusual])]
+    encoder = Encoder(vocabulary)
+    tokenizer = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    assert encoded_by(encoder, texts) == ids_of(vocabulary, texts)
+    passed = [word for call in tokenizer.encode.call_args_list for word in call.args[0]]
+    assert sorted(passed) == sorted(unusual)
+
+
+def test_every_character_is_split_as_the_tokenizer_splits_it(vocabulary):
+    # Deliberately garbled text, made up for this test.
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    texts = [f"A{c}{c}'S{c}1{c}!{c}" for c in characters]
+    assert encoded_by(Encoder(vocabulary), texts) == ids_of(vocabulary, texts)
+
+
+def test_slices_with_no_new_words_or_only_one_kind(vocabulary):
+    encoder = Encoder(vocabulary)
+    # Deliberately corrupted text in the last slice, made up for this test.
+    for texts in [b""], [b"One, two"], [b"two One,"], [b"<b>"], [b" "], [b"a\xffb c\xc3 one"]:
+        spelt = [text.decode(errors="replace") for text in texts]
+        assert encoded_by(encoder, texts) == ids_of(vocabulary, spelt)
+
+
+@pytest.mark.parametrize("step", ["normalizer", "pre_tokenizer", "added_tokens"])
+def test_a_tokenizer_with_other_steps_keeps_them(vocabulary, step):
+    definition = json.loads(vocabulary.definition)
+    definition[step] = {
+        "normalizer": {"type": "NFD"},
+        "pre_tokenizer": {"type": "WhitespaceSplit"},
+        "added_tokens": [definition["added_tokens"][0] | {"content": "[SEP]"}],
+    }[step]
+    other = Vocabulary(json.dumps(definition), vocabulary.end_id, by_word=True)
+    texts = ["We'll meet[SEP] at the Café, in 1984."]
+    assert encoded_by(Encoder(other), texts) == ids_of(other, texts) != ids_of(vocabulary, texts)
+
+
 def test_the_job_gives_the_checksum_of_every_piece(spark, data_dir, given, vocabulary):
     pieces = expected_pieces(vocabulary, given("documents").collect())
     packed = jobs.packed_pieces(spark, data_dir)
